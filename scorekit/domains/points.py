@@ -86,11 +86,12 @@ def sparse_logistic_weights(points: DataFrame, size: int) -> DataFrame:
     model = fit_logistic(examples.withColumn("features", features), size)
     uses = examples.select(F.explode("indices").alias("position"), F.lit(1).alias("used"))
     every_position = points.sparkSession.range(size).selectExpr("int(id)", "0")
+    weight = constant(model.weights, "array<double>")[F.col("position")]
     return (
         uses.union(every_position)
         .groupBy("position")
         .agg(F.sum("used").alias("n_rows"))
-        .withColumn("weight", constant(model.weights, "array<double>")[F.col("position")])
+        .withColumn("weight", F.when(F.col("n_rows") > 0, weight).otherwise(0.0))
     )
 
 

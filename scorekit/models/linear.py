@@ -4,12 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -18,7 +14,7 @@ from scorekit.functions.labels import class_of_margin
 from scorekit.functions.literals import constant
 from scorekit.functions.metrics import hinge_loss, log_loss, sigmoid
 from scorekit.functions.vectors import dot, sparse_dot
-from scorekit.runtime import cached, concurrently
+from scorekit.runtime import cached, concurrently, for_many_passes
 
 LOGISTIC = "logistic"
 SVM = "svm"
@@ -26,6 +22,10 @@ PENALTY = 0.01
 MAX_ITERATIONS = 100
 
 _ESTIMATORS = {LOGISTIC: LogisticRegression, SVM: LinearSVC}
+# A fit stops once the gradient is this small relative to the objective. What is then left to gain
+# is of the order of its square over the penalty.
+_TOLERANCE = 1e-3
+_BALLAST_VALUE = 1e15
 
 
 @dataclass(frozen=True)
@@ -52,19 +52,16 @@ def fit_linear_models(
 
     Each minimises mean loss + penalty * |weights|^2 / 2, with no intercept and no scaling.
     ``features`` may be an array or a ``pyspark.ml`` vector. Without examples all weights are 0.
+    Stray values many orders of magnitude above the rest can leave a fit short of the optimum.
     """
     if isinstance(examples.schema["features"].dataType, ArrayType):
         examples = examples.withColumn("features", array_to_vector(F.col("features")))
     with cached(examples.select("label", "features")) as vectors:
-        ranges = Summarizer.metrics("min", "max").summary(F.col("features"))
-        by_label = vectors.groupBy(F.col("label") == 1).agg(ranges).collect()
-        if not by_label:
+        n_rows = vectors.count()
+        if not n_rows:
             return [LinearModel(kind, [0.0] * size) for kind, _ in settings]
-        extremes = np.array([bound.toArray() for _, bounds in by_label for bound in bounds])
-        has_constant = ((extremes == extremes[0]).all(axis=0) & (extremes[0] != 0)).any()
-        if has_constant or len(by_label) == 1:
-            vectors = _with_mirror_images(vectors, size)
-        fits = [partial(_fit, vectors, kind, penalty, max_iterations) for kind, penalty in settings]
+        rows = for_many_passes(_with_ballast(vectors, size, n_rows), n_rows)
+        fits = [partial(_fit, rows, kind, penalty, max_iterations) for kind, penalty in settings]
         return concurrently(examples.sparkSession, fits)
 
 
@@ -78,23 +75,35 @@ def fit_svm(examples: DataFrame, size: int, penalty: float = PENALTY) -> LinearM
     return fit_linear_models(examples, size, [(SVM, penalty)])[0]
 
 
-def _with_mirror_images(vectors: DataFrame, size: int) -> DataFrame:
-    """Add every example negated and with the other label.
+def _with_ballast(vectors: DataFrame, size: int, n_rows: int) -> DataFrame:
+    """Add a row of each class that raises every feature's variance by 1 but leaves the loss alone.
 
-    Spark gives a constant feature no weight and refuses a single class. With no intercept a mirror
-    image has the loss of its original, so this removes both obstacles and keeps the objective.
+    Even without standardisation Spark's optimiser divides features by their standard deviation.
+    It then ignores a constant feature, and rare ones slow it so much that a hundred iterations
+    fall short. Variance grows with the square of a value and loss only linearly, so a huge value
+    with a vanishing weight shows in the one and not in the other.
     """
-    negate = ElementwiseProduct(
-        scalingVec=Vectors.dense([-1.0] * size), inputCol="features", outputCol="negated"
+    if n_rows == 1:
+        # Spark takes the variance of a single row to be 0, whatever the ballast.
+        vectors = vectors.union(vectors)
+    ballast = vectors.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").cast("double"),
+        array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), size)),
+        F.lit(n_rows / (2 * _BALLAST_VALUE**2)),
     )
-    return vectors.union(negate.transform(vectors).select(1 - F.col("label"), "negated"))
+    return vectors.withColumn("weight", F.lit(1.0)).union(ballast)
 
 
-def _fit(vectors: DataFrame, kind: str, penalty: float, max_iterations: int) -> LinearModel:
+def _fit(rows: DataFrame, kind: str, penalty: float, max_iterations: int) -> LinearModel:
     estimator = _ESTIMATORS[kind](
-        maxIter=max_iterations, regParam=penalty, fitIntercept=False, standardization=False
+        regParam=penalty,
+        fitIntercept=False,
+        standardization=False,
+        weightCol="weight",
+        maxIter=max_iterations,
+        tol=_TOLERANCE,
     )
-    return LinearModel(kind, estimator.fit(vectors).coefficients.toArray().tolist())
+    return LinearModel(kind, estimator.fit(rows).coefficients.toArray().tolist())
 
 
 def score_linear(points: DataFrame, models: Mapping[int, LinearModel], size: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+MIN_ROWS_PER_PASS_TASK = 200_000
 
 Result = TypeVar("Result")
 
@@ -62,6 +63,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def for_many_passes(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Merge small partitions, whose tasks would cost an iterative fit more than their rows do."""
+    return rows.coalesce(1 + n_rows // MIN_ROWS_PER_PASS_TASK)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all of ``rows``, or fail without collecting them if there are over ``limit``."""
     collected = rows.limit(limit + 1).collect()

@@ -28,6 +28,7 @@ _FORMAT_OPTIONS = {
         "timestampNTZFormat": _MICROSECONDS,
         "header": "true",
         "multiLine": "true",
+        "nullValue": r"\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
