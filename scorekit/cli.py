@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.jobs import intrusions, overheating, points, titles, upserts
+from scorekit.jobs import intrusions, overheating, points, titles, upserts, validation
 from scorekit.jobs.output import JobResult
 from scorekit.plans.catalog import named_queries
 from scorekit.session import session_builder
@@ -19,6 +19,11 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> Dat
     return write_table(named_queries()[name](spark, data_dir), output)
 
 
+def run_stream(spark: SparkSession, name: str, data_dir: str, folder: str) -> DataFrame:
+    """Let a streaming query catch up with a folder of tables, going on from its last run."""
+    return named_queries()[name](spark, data_dir, folder)
+
+
 COMMANDS: dict[str, Callable] = {
     "extract-titles": titles.extract_titles_from_files,
     "title-tree": titles.title_tree_from_files,
@@ -29,9 +34,11 @@ COMMANDS: dict[str, Callable] = {
     "logistic": points.logistic_training_error_from_files,
     "svm": points.svm_training_predictions_from_files,
     "kmeans": points.kmeans_clustering_from_files,
+    "load": validation.load_feed_from_files,
     "merge-elements": upserts.merge_elements_from_files,
     "write-predictions": upserts.write_predictions_from_files,
     "query": run_query,
+    "stream": run_stream,
 }
 
 
@@ -67,8 +74,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(named_queries().items()):
             print(f"{name}: {_summary(query)}")
         return
-    if command == "query" and options["name"] not in named_queries():
-        parser.error(f"there is no query {options['name']!r}; 'scorekit queries' lists them")
+    known = [name for name in named_queries() if command == "query" or name.startswith("stream_")]
+    if "name" in options and options["name"] not in known:
+        parser.error(f"there is no {command} {options['name']!r}; 'scorekit queries' lists them")
     result = COMMANDS[command](session_builder(f"scorekit {command}").getOrCreate(), **options)
     if isinstance(result, JobResult):
         print(json.dumps(result.report, indent=2, sort_keys=True))

@@ -4,20 +4,20 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.functions.labels import label_unless
-from scorekit.functions.vectors import all_finite, assemble_features
+from scorekit.functions.vectors import assemble_features, columns_are_finite
 from scorekit.models.clusters import assign_clusters
 from scorekit.models.kmeans import fit_kmeans
 from scorekit.models.tree_fitting import TreeSpec, fit_tree
 from scorekit.models.trees import score_trees
 from scorekit.operators.categories import distinct_categories, encode_categories
-from scorekit.operators.datasets import having, held_out_rows, training_rows
+from scorekit.operators.datasets import having, held_out_rows, training_rows, with_fold
 from scorekit.operators.metrics import classification_metrics
 from scorekit.operators.profiling import feature_summary
-from scorekit.runtime import concurrently
+from scorekit.runtime import concurrently, spread
 from scorekit.sources.schemas import CONNECTION
 from scorekit.sources.tables import inline_rows
 
@@ -42,14 +42,9 @@ def with_known_outcome(connections: DataFrame) -> DataFrame:
     return having(connections, ["outcome"])
 
 
-def has_finite_numbers() -> Column:
-    """Whether all numeric features are present and finite."""
-    return all_finite(assemble_features(NUMERIC))
-
-
 def complete(connections: DataFrame) -> DataFrame:
     """Keep the connections that have all features, the numeric ones finite."""
-    return having(connections, CATEGORICAL).where(has_finite_numbers())
+    return having(connections, CATEGORICAL).where(columns_are_finite(NUMERIC))
 
 
 def encode(connections: DataFrame) -> DataFrame:
@@ -58,7 +53,7 @@ def encode(connections: DataFrame) -> DataFrame:
     The two labels differ for a missing outcome, which is an attack in one and null in the other.
     """
     dictionary = distinct_categories(training_rows(connections), CATEGORICAL)
-    measured = connections.where(has_finite_numbers())
+    measured = connections.where(columns_are_finite(NUMERIC))
     coded = encode_categories(measured, dictionary, CATEGORICAL, "connection_id")
     return with_label(coded).withColumns(
         {
@@ -83,11 +78,12 @@ def tune_tree_depth(
     A tree grows level by level, so one fit per fold at the greatest depth holds all the others.
     """
     spark = connections.sparkSession
-    labelled = with_label(with_known_outcome(complete(connections)))
+    usable = with_label(with_known_outcome(complete(connections)))
+    labelled = spread(with_fold(usable, "connection_id", folds), reused=True)
     deepest = replace(INTRUSION_TREE, max_depth=max(depths))
 
     def predict(fold: int) -> DataFrame:
-        in_fold = F.pmod("connection_id", F.lit(folds)) == fold
+        in_fold = F.col("fold") == fold
         tree = fit_tree(labelled.where(~in_fold), deepest)
         return score_trees(labelled.where(in_fold), {d: tree.cut_off(d) for d in depths})
 

@@ -8,6 +8,7 @@ from scorekit.functions.labels import label_equals
 from scorekit.functions.vectors import assemble_features
 from scorekit.operators.categories import distinct_categories, encode_categories
 from scorekit.operators.datasets import having, training_rows
+from scorekit.operators.joins import prefilter
 from scorekit.operators.ordering import number_rows
 
 CATEGORICAL = ("tag", "tag_code", "x", "y")
@@ -15,6 +16,8 @@ CONTINUOUS = ("offset_x", "offset_y", "width", "height", "text_length")
 FEATURES = CATEGORICAL + CONTINUOUS
 # The fields that the token model reads as three words.
 TOKEN_FIELDS = ("tag_code", "offset_x", "offset_y")
+# The fields by which a text file identifies an element within its page.
+POSITION = ("tag", "offset_x", "offset_y")
 
 TITLE = "title"
 
@@ -59,13 +62,15 @@ def encode(elements: DataFrame) -> DataFrame:
 def attach_text(elements: DataFrame, texts: DataFrame) -> DataFrame:
     """Pair elements with every text of the same page, tag and offsets, adding ``text``.
 
-    Nothing downstream relies on the join's partitioning, which leaves Spark free to split a
-    partition that one crowded position has made large.
+    Few texts are wanted and titles sit alike on many pages, so texts at other positions are
+    dropped before the shuffle; ``elements`` is read again for that and should be stored. The join
+    comes last, which leaves Spark free to split a partition that one crowded position makes large.
     """
-    offsets = ("offset_x", "offset_y")
-    comparable = elements.withColumns({name: F.col(name).cast("double") for name in offsets})
+    offsets = {name: F.col(name).cast("double") for name in ("offset_x", "offset_y")}
+    comparable = elements.withColumns(offsets)
+    likely = prefilter(texts, comparable.select(*POSITION))
     # A table of files says little about the size of its parsed objects, so never broadcast them.
-    return comparable.join(texts.hint("merge"), ["page_id", "tag", *offsets])
+    return comparable.join(likely.hint("merge"), ["page_id", *POSITION])
 
 
 def audit(elements: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from scorekit.models.linear import (
     score_linear,
 )
 from scorekit.operators.datasets import TESTING, TRAINING, training_rows
-from scorekit.runtime import cached
+from scorekit.runtime import cached, spread
 from scorekit.sources.tables import inline_rows
 
 
@@ -133,7 +133,7 @@ def cluster_count_costs(
     points: DataFrame, cluster_counts: Sequence[int], starts: int = 3
 ) -> DataFrame:
     """Fit k-means for each number of clusters, all in the same scans, and give each fit's cost."""
-    with cached(points.select("features")) as features:
+    with cached(spread(points.select("features"))) as features:
         models = fit_kmeans(features, cluster_counts, starts, spread_starts=True)
         clusterings = measure_clusters(features, models)
     rows = {k: (k, 0, [], 0.0, 0.0) for k in cluster_counts}

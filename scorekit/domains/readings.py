@@ -7,7 +7,8 @@ from scorekit.functions.fields import feature_text
 from scorekit.functions.labels import label_exceeds
 from scorekit.models.per_group import fit_and_score_groups
 from scorekit.models.text import TextClassifier, count_examples, fit_text_classifier
-from scorekit.operators.datasets import having
+from scorekit.models.validation import cross_validate
+from scorekit.operators.datasets import having, with_fold
 
 TEMPERATURES = ("target_temp", "actual_temp")
 SYSTEM = ("system_id", "system_age")
@@ -38,7 +39,7 @@ def with_example_columns(readings: DataFrame) -> DataFrame:
 
 def fit_overheating_model(readings: DataFrame) -> TextClassifier:
     """Learn overheating from system id and age; the model scores ``system_info``."""
-    examples = count_examples(with_example_columns(readings), "system_info")
+    examples = count_examples(with_example_columns(readings), ["system_info"])
     return fit_text_classifier(examples, "system_info", "copies")
 
 
@@ -63,3 +64,25 @@ def building_models(readings: DataFrame) -> DataFrame:
     )
     scored = fit_and_score_groups(counts, "building_id", SYSTEM)
     return scored.withColumnsRenamed({"n_rows": "n_readings", "n_positive": "n_hot"})
+
+
+def validate_by_building(readings: DataFrame, folds: int = 5) -> DataFrame:
+    """Measure the overheating model on each fold of buildings after fitting it to the others.
+
+    ``brier`` is the mean squared error of its probabilities. ``baseline_brier`` is that of giving
+    every system the fold's own rate, which a useful model has to beat.
+    """
+    placed = with_example_columns(with_fold(readings, "building_id", folds))
+    scored = cross_validate(count_examples(placed, ["fold", "system_info"]), "system_info", "fold")
+    label, copies = F.col("label"), F.col("copies")
+
+    def mean(value: Column) -> Column:
+        return F.sum(value.cast("double") * copies) / F.sum(copies)
+
+    return scored.groupBy("fold").agg(
+        F.sum(copies).alias("n_readings"),
+        mean(label).alias("hot_share"),
+        mean(label == F.col("prediction")).alias("accuracy"),
+        mean((label - F.col("probability")) ** 2).alias("brier"),
+        (mean(label) * (1 - mean(label))).alias("baseline_brier"),
+    )

@@ -1,9 +1,7 @@
 """The four models that find titles among page elements, and ways to validate them."""
 
-import operator
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
-from typing import Any
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,23 +18,20 @@ from scorekit.functions.times import week_start
 from scorekit.models.bayes import BayesModel, fit_naive_bayes
 from scorekit.models.text import TextClassifier, count_examples, fit_text_classifier
 from scorekit.models.tree_fitting import TreeSpec, fit_tree
-from scorekit.operators.datasets import having, held_out_rows, training_rows
-from scorekit.operators.hashing import FIELD_BUCKETS, hash_fields, unpack_features
+from scorekit.models.validation import cross_validate, validate_forward
+from scorekit.operators.datasets import having, held_out_rows, training_rows, with_fold
+from scorekit.operators.hashing import FIELD_BUCKETS, field_buckets
 from scorekit.operators.metrics import confusion_counts, with_confusion_rates
-from scorekit.runtime import collect_at_most, concurrently
+from scorekit.runtime import concurrently, spread
 
 FULL_TREE = TreeSpec(CATEGORICAL, CONTINUOUS, max_depth=5, max_bins=1000)
 GEOMETRY_TREE = TreeSpec(("tag_code",), FEATURES[1:], max_depth=4, max_bins=100)
 
-SITE_FOLDS = 5
-# Validation fits one model per fold or week.
-MAX_VALIDATION_FITS = 10_000
-
 
 def token_examples(elements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the elements that have all three tokens by ``feature_text`` and ``label``."""
-    labelled = with_label(with_feature_text(having(elements, TOKEN_FIELDS)))
-    return count_examples(labelled, "feature_text", by)
+    labelled = with_label(having(elements, TOKEN_FIELDS))
+    return with_feature_text(count_examples(labelled, [*by, *TOKEN_FIELDS]))
 
 
 def fit_token_model(elements: DataFrame) -> TextClassifier:
@@ -49,8 +44,9 @@ def _fit_to_examples(examples: DataFrame) -> TextClassifier:
 
 
 def with_field_terms(elements: DataFrame) -> DataFrame:
-    """Add ``indices`` and ``entries``, which count the nine features in hash buckets."""
-    return unpack_features(hash_fields(elements, FEATURES))
+    """Add ``indices`` and ``entries``, which count each of the nine features in a hash bucket."""
+    ones = F.array_repeat(F.lit(1.0), len(FEATURES))
+    return elements.withColumns({"indices": field_buckets(FEATURES), "entries": ones})
 
 
 def fit_field_bayes(labelled: DataFrame) -> BayesModel:
@@ -75,7 +71,7 @@ def token_weights(elements: DataFrame) -> DataFrame:
 def compare_models(elements: DataFrame) -> DataFrame:
     """Fit all four models to the complete training rows and measure them in one testing scan."""
     labelled = with_label(having(elements, FEATURES))
-    training = training_rows(labelled)
+    training = spread(training_rows(labelled).select(*FEATURES, "kind", "label"), reused=True)
     tokens, tree, geometry_tree, bayes = concurrently(
         elements.sparkSession,
         [
@@ -85,7 +81,7 @@ def compare_models(elements: DataFrame) -> DataFrame:
             partial(fit_field_bayes, training),
         ],
     )
-    scored = tokens.score(with_feature_text(held_out_rows(labelled)), "feature_text")
+    scored = tokens.score(with_feature_text(spread(held_out_rows(labelled))), "feature_text")
     scored = bayes.score(with_field_terms(scored.withColumnRenamed("prediction", "logistic")))
     predictions = scored.select(
         "label",
@@ -97,43 +93,19 @@ def compare_models(elements: DataFrame) -> DataFrame:
     return with_confusion_rates(_with_totals(confusion_counts(predictions, ["model"])))
 
 
-def validate_by_site(elements: DataFrame, folds: int = SITE_FOLDS) -> DataFrame:
+def validate_by_site(elements: DataFrame, folds: int = 5) -> DataFrame:
     """Measure the token model on each fold of sites after fitting it to the other folds."""
-    placed = having(elements, ["site_id", *TOKEN_FIELDS]).withColumn(
-        "fold", F.pmod("site_id", F.lit(folds)).cast("int")
-    )
-    results = _validate(token_examples(placed, ["fold"]), "fold", operator.ne)
+    placed = with_fold(having(elements, TOKEN_FIELDS), "site_id", folds)
+    scored = cross_validate(token_examples(placed, ["fold"]), "feature_text", "fold")
     sites = placed.groupBy("fold").agg(F.count_distinct("site_id").alias("n_sites"))
-    return results.join(sites, "fold")
+    return _with_totals(confusion_counts(scored, ["fold"], "copies")).join(sites, "fold")
 
 
 def validate_by_week(elements: DataFrame) -> DataFrame:
     """Measure the token model on each week but the first after fitting it to all earlier weeks."""
     dated = having(elements, ["captured_at"]).withColumn("week", week_start(F.col("captured_at")))
-    return _validate(token_examples(dated, ["week"]), "week", operator.lt, skip_first=True)
-
-
-def _validate(
-    examples: DataFrame, part: str, teaches: Callable[[Any, Any], Any], skip_first: bool = False
-) -> DataFrame:
-    """Give the confusion counts of every ``part`` under a model fitted to the parts that teach it.
-
-    All fits read the same counted examples, so the elements are scanned once in all.
-    """
-    per_part = examples.groupBy(part).sum("copies")
-    sizes = dict(collect_at_most(per_part, MAX_VALIDATION_FITS, f"values of {part}"))
-
-    def predict(own: Any) -> DataFrame:
-        model = _fit_to_examples(examples.where(teaches(F.col(part), own)))
-        n_fit_rows = sum(size for other, size in sizes.items() if teaches(other, own))
-        scored = model.score(examples.where(F.col(part) == own), "feature_text")
-        return scored.drop("probability").withColumn("n_fit_rows", F.lit(n_fit_rows))
-
-    measured = sorted(sizes)[1:] if skip_first else sorted(sizes)
-    parts = concurrently(examples.sparkSession, [partial(predict, own) for own in measured])
-    nothing = examples.limit(0).selectExpr("*", "0D AS prediction", "0L AS n_fit_rows")
-    scored = reduce(DataFrame.unionByName, parts, nothing)
-    return _with_totals(confusion_counts(scored, [part, "n_fit_rows"], "copies"))
+    scored = validate_forward(token_examples(dated, ["week"]), "feature_text", "week")
+    return _with_totals(confusion_counts(scored, ["week", "n_fit_rows"], "copies"))
 
 
 def _with_totals(counts: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.domains.elements import with_label
+from scorekit.functions.labels import DECISION_THRESHOLD
+from scorekit.operators.datasets import having
 from scorekit.operators.joins import salt
 from scorekit.operators.ordering import top_rows
-from scorekit.operators.predictions import filter_correct, filter_predicted, newest_scores
+from scorekit.operators.predictions import filter_correct, newest_scores
 
 _PAGE = ("page_id", "model")
+_PART = (*_PAGE, "part")
 
 
 def current_scores(score_log: DataFrame) -> DataFrame:
@@ -21,15 +24,36 @@ def scored_elements(score_log: DataFrame, elements: DataFrame) -> DataFrame:
     return current_scores(score_log).join(with_label(elements), "element_id")
 
 
+def _in_page_parts(scored: DataFrame, detail: str) -> DataFrame:
+    """Shuffle scores by page and a salt, so that a huge page does not end up in one task.
+
+    ``place`` orders a page's elements: the most probable first, and ties by their ids.
+    """
+    place = F.struct((-F.col("probability")).alias("doubt"), "element_id", "probability", detail)
+    parts = having(scored, _PAGE).select(*_PAGE, salt("element_id"), place)
+    return parts.toDF(*_PART, "place").repartition(*_PART)
+
+
 def best_titles(scored: DataFrame) -> DataFrame:
     """Give each model's most likely title of each page, and the probability of the runner-up."""
-    leaders = top_rows(scored, _PAGE, [F.desc("probability"), "element_id"], 2)
-    best = leaders.groupBy(*_PAGE).agg(
-        *[F.min_by(name, "rank").alias(name) for name in ("element_id", "tag", "probability")],
-        F.max(F.when(F.col("rank") == 2, F.col("probability"))).alias("next_probability"),
+    leads_part = F.row_number().over(Window.partitionBy(*_PART).orderBy("place")) <= 2
+    pages = (
+        _in_page_parts(scored, "tag")
+        .withColumn("leader", F.when(leads_part, F.col("place")))
+        .groupBy(*_PAGE)
+        .agg(
+            F.sort_array(F.collect_list("leader")).alias("leaders"),
+            F.count_if(F.col("place.probability") > DECISION_THRESHOLD).alias("n_predicted"),
+        )
+    )
+    best, runner_up = F.get("leaders", 0), F.get("leaders", 1)
+    return pages.select(
+        "model",
+        "page_id",
+        *[best[name].alias(name) for name in ("element_id", "tag", "probability")],
+        runner_up["probability"].alias("next_probability"),
+        "n_predicted",
     )
-    predicted = filter_predicted(scored).groupBy(*_PAGE).agg(F.count("*").alias("n_predicted"))
-    return best.join(predicted, list(_PAGE), "left").fillna({"n_predicted": 0})
 
 
 def worst_mistakes(scored: DataFrame, limit: int = 50) -> DataFrame:
@@ -45,19 +69,17 @@ def worst_mistakes(scored: DataFrame, limit: int = 50) -> DataFrame:
 def title_ranks(scored: DataFrame) -> DataFrame:
     """Give the ``rank``, from 1, of each page's best-placed true title under each model.
 
-    No page is sorted: the rank is one more than the number of elements ahead of that title, and
-    these are counted in salted parts, so that a huge page does not end up in one task.
+    No page is sorted: the rank is one more than the number of elements ahead of that title.
     """
-    place = F.struct((-F.col("probability")).alias("doubt"), "element_id")
-    placed = scored.select(*_PAGE, "label", salt("element_id").alias("part"), place.alias("place"))
+    parts = _in_page_parts(scored, "label")
     title_places = (
-        placed.groupBy(*_PAGE, "part")
-        .agg(F.min(F.when(F.col("label") == 1, F.col("place"))).alias("title_place"))
+        parts.groupBy(*_PART)
+        .agg(F.min(F.when(F.col("place.label") == 1, F.col("place"))).alias("title_place"))
         .withColumn("title_place", F.min("title_place").over(Window.partitionBy(*_PAGE)))
         .where(F.col("title_place").isNotNull())
     )
     return (
-        placed.join(title_places, [*_PAGE, "part"])
+        parts.join(title_places, list(_PART))
         .groupBy(*_PAGE)
         .agg((F.count_if(F.col("place") < F.col("title_place")) + 1).alias("rank"))
     )

@@ -1,7 +1,7 @@
 """Splitting text into fields, reading numbers strictly, and joining fields into feature text.
 
-Spark's own casts accept ``7d``, ``NaN`` and ``0x1p3``, which in a data file are faults, so a
-value is matched against a pattern before it is cast.
+Spark's own casts accept ``7d``, ``NaN`` and ``0x1p3``, which in a data file are faults. They are
+strict about everything else, so it is enough to rule out foreign characters before casting.
 """
 
 import re
@@ -9,13 +9,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType
+from pyspark.sql.types import ArrayType, DataType
 
 from scorekit.functions.vectors import is_finite
 
-# Possessive quantifiers keep matching linear in the length of a junk field.
-INTEGER_PATTERN = r" *+[+-]?[0-9]++ *+"
-NUMBER_PATTERN = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
+_NUMBER_CHARACTERS = r"\A[-+.0-9eE ]*+\z"
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -35,20 +33,20 @@ def select_fields(fields: Column, positions: Mapping[str, int | range]) -> list[
     ]
 
 
-def cast_fields(fields: Column, count: int, data_type: DataType) -> Column:
-    """Cast ``count`` text fields to numbers, giving null unless all are written as such.
+def cast_fields(fields: Column, data_type: DataType) -> Column:
+    """Cast an array of text fields to numbers.
 
-    A value too large for its type becomes null if it is an integer and infinite otherwise.
+    If one is not a decimal number that fits the type, the result is null or holds a null or an
+    infinity.
     """
-    one = INTEGER_PATTERN if isinstance(data_type, IntegralType) else NUMBER_PATTERN
-    well_written = F.array_join(fields, ";").rlike(rf"\A{one}(?:;{one}){{{count - 1}}}+\z")
-    return F.when(well_written, fields.try_cast(ArrayType(data_type)))
+    plain = F.concat_ws("", fields).rlike(_NUMBER_CHARACTERS)
+    return F.when(plain, fields.try_cast(ArrayType(data_type)))
 
 
 def parse_number(text: Column) -> Column:
     """Return the finite decimal number that ``text`` holds, or null."""
-    number = F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), text.try_cast("double"))
-    return F.when(is_finite(number), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER_CHARACTERS) & is_finite(number), number)
 
 
 def feature_text(*columns: str) -> Column:

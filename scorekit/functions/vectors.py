@@ -22,8 +22,14 @@ def is_finite(value: Column) -> Column:
 
 def all_finite(values: Column) -> Column:
     """True if the array is present and holds no null, NaN or infinity; never null."""
-    not_finite = F.expr("array(double('NaN'), double('inf'), double('-inf'))")
-    return F.arrays_overlap(values, not_finite).eqNullSafe(False)
+    # array_contains is null, not false, when it finds nothing in a list that holds a null.
+    nan, high, low = (F.array_contains(values, bad) for bad in (math.nan, math.inf, -math.inf))
+    return (nan | high | low).eqNullSafe(False)
+
+
+def columns_are_finite(columns: Sequence[str]) -> Column:
+    """True if all the columns are present and finite."""
+    return F.expr(" AND ".join(f"abs({sql_name(name)}) < double('inf')" for name in columns))
 
 
 def is_dense_vector(values: Column, size: int) -> Column:
@@ -33,7 +39,6 @@ def is_dense_vector(values: Column, size: int) -> Column:
 
 def sparse_vector_fault(size: Column, indices: Column, entries: Column) -> Column:
     """Name the first thing wrong with a sparse vector, or give null if it is valid."""
-    # array_contains is null, not false, when it finds nothing in a list that holds a null.
     has_null_index = F.array_contains(indices, -1).isNull()
     out_of_range = (F.array_min(indices) < 0) | (F.array_max(indices) >= size)
     return (
@@ -79,11 +84,17 @@ def sparse_ml_vector(size: int, indices: Column, entries: Column) -> Column:
     return F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))[0]
 
 
+def n_stored_values(vector: str) -> Column:
+    """The number of values that a dense or sparse ``pyspark.ml`` vector stores."""
+    return F.size(F.unwrap_udt(vector)["values"])
+
+
 def dot(left: str, right: str, size: int) -> Column:
     """Dot product of two array columns of ``size`` numbers, added up from first to last."""
     if not 0 < size <= MAX_UNROLLED_TERMS:
         return total(F.zip_with(left, right, lambda a, b: a * b))
-    return F.expr(" + ".join(f"{sql_name(left)}[{i}] * {sql_name(right)}[{i}]" for i in range(size)))
+    terms = [f"{sql_name(left)}[{i}] * {sql_name(right)}[{i}]" for i in range(size)]
+    return F.expr(" + ".join(terms))
 
 
 def sparse_dot(indices: Column, entries: Column, weights: Column) -> Column:

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.runtime import cached, collect_at_most
+from scorekit.runtime import cached, collect_at_most, spread
 from scorekit.sources import filesystem
 from scorekit.sources.line_formats import LineFormat, accepted_rows, check_lines, rejected_lines
 from scorekit.sources.tables import write_table
@@ -61,7 +61,7 @@ class JobOutput:
     @contextmanager
     def intake(self, lines: DataFrame, line_format: LineFormat) -> Iterator[DataFrame]:
         """Parse lines once, report each dataset's size, quarantine faults and give typed rows."""
-        with cached(check_lines(lines, line_format)) as checked:
+        with cached(check_lines(spread(lines), line_format)) as checked:
             counts = checked.groupBy("dataset", "reason").count()
             sizes: dict[str, dict[str, int]] = {}
             for dataset, reason, n in collect_at_most(counts, MAX_REPORT_ROWS, "input sizes"):

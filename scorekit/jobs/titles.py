@@ -18,7 +18,7 @@ from scorekit.models.trees import TreeModel, describe_tree
 from scorekit.operators.datasets import held_out_rows, training_rows
 from scorekit.operators.metrics import classification_metrics, prediction_counts
 from scorekit.operators.predictions import filter_correct, filter_predicted, mark_correct
-from scorekit.runtime import cached
+from scorekit.runtime import cached, spread
 from scorekit.sources import filesystem
 from scorekit.sources.element_text import (
     check_text_files,
@@ -41,7 +41,7 @@ def extract_titles(lines: DataFrame, text_files: DataFrame, output: str) -> JobR
         candidates = title_candidates(held_out_rows(elements), order_by="line_id")
         scored = job.write("candidates", model.score(candidates, "feature_text"))
     job.report_row("predictions", prediction_counts(scored))
-    with cached(check_text_files(text_files)) as files:
+    with cached(check_text_files(spread(text_files))) as files:
         job.write("unreadable_texts", unreadable_files(files))
         titles = attach_text(filter_predicted(scored), element_texts(files))
         columns = ("page_id", "line_id", "id", "tag", "text", "probability")

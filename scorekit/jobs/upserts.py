@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.domains.title_scores import current_scores
-from scorekit.operators.joins import BYTES_PER_ROW, lookup
+from scorekit.operators.joins import lookup, measured_bytes
 from scorekit.operators.ordering import number_rows
-from scorekit.runtime import cached
+from scorekit.runtime import cached, checkpointed, spread
 from scorekit.sources.line_formats import ELEMENTS, accepted_rows, check_lines, rejected_lines
 from scorekit.sources.schemas import ELEMENT, TABLES
 from scorekit.sources.text_files import scan_feed
@@ -37,7 +37,7 @@ def merge_elements(lines: DataFrame, folder: str, measured: DataFrame | None = N
     spark = lines.sparkSession
     table = VersionedTable(spark, f"{folder}/elements", _BY_PAGE)
     quarantine = VersionedTable(spark, f"{folder}/quarantine", _BY_PAGE)
-    with cached(check_lines(lines, ELEMENTS)) as checked:
+    with cached(check_lines(spread(lines), ELEMENTS)) as checked:
         quarantine.upsert(rejected_lines(checked, ELEMENTS), lambda rows: rows.distinct())
         delivered = _in_table_layout(accepted_rows(checked), "line_id", "added")
         if table.exists:
@@ -46,8 +46,8 @@ def merge_elements(lines: DataFrame, folder: str, measured: DataFrame | None = N
             stored = _in_table_layout(measured, "element_id", "kept")
         else:
             stored = delivered.limit(0)
-        with cached(_delivered_pages(delivered, stored)) as pages:
-            table.replace_shards(_replace_pages(stored, delivered, pages))
+        pages = checkpointed(_delivered_pages(delivered, stored))
+        table.replace_shards(_replace_pages(stored, delivered, pages))
     return table.read()
 
 
@@ -72,7 +72,7 @@ def _replace_pages(stored: DataFrame, delivered: DataFrame, pages: DataFrame) ->
         delivered.withColumn("is_new", F.lit(True))
     )
     current = (
-        lookup(both, pages, ["page_id"], pages.count() * BYTES_PER_ROW, row_id="order")
+        lookup(both, pages, ["page_id"], measured_bytes(pages), row_id="order")
         .where(F.col("is_new") | F.col("new_origin").isNull())
         .withColumn("origin", F.coalesce("new_origin", "origin"))
     )

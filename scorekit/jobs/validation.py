@@ -1,31 +1,18 @@
-"""Jobs that check inputs and saved models before anything comes to depend on them."""
+"""Jobs that check raw input and set aside what is malformed, so that nothing is lost unseen."""
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.domains.connections import INTRUSION_TREE, complete, with_label
-from scorekit.domains.points import (
-    in_canonical_form,
-    invalid_sparse,
-    valid_dense,
-    valid_sparse,
-    with_binary_label,
-)
+from scorekit.domains.points import in_canonical_form, invalid_sparse, valid_sparse
 from scorekit.jobs.output import JobOutput, JobResult
-from scorekit.jobs.points import CLUSTERS
-from scorekit.models.clusters import ClusterModel, assign_clusters
-from scorekit.models.kmeans import fit_kmeans
-from scorekit.models.linear import LinearModel, fit_svm, score_linear
-from scorekit.models.storage import load_model, save_model
-from scorekit.models.tree_fitting import fit_tree
-from scorekit.models.trees import TreeModel
-from scorekit.operators.datasets import held_out_rows, training_rows
-from scorekit.runtime import concurrently
-from scorekit.sources.line_formats import LineFormat, check_lines, rejected_lines
-from scorekit.sources.schemas import LABELED_POINT_SIZE, POINT_SIZE
+from scorekit.operators.datasets import TRAINING
+from scorekit.runtime import spread
+from scorekit.sources.element_text import check_text_files, element_texts, unreadable_files
+from scorekit.sources.line_formats import LineFormat, check_lines, format_of_feed, rejected_lines
+from scorekit.sources.tables import write_table
+from scorekit.sources.text_files import dataset_sizes, scan_feed
 
 
 def quarantine_lines(feeds: Iterable[tuple[DataFrame, LineFormat]], output: str) -> JobResult:
@@ -47,55 +34,30 @@ def quarantine_lines(feeds: Iterable[tuple[DataFrame, LineFormat]], output: str)
     return job.finish(quarantine)
 
 
-def validate_sparse_vectors(points: DataFrame, output: str) -> JobResult:
-    """Write sparse points to ``vectors`` in canonical form, or to ``quarantine`` with a reason."""
-    job = JobOutput(points.sparkSession, output)
-    job.write("quarantine", invalid_sparse(points))
-    return job.finish(job.write("vectors", in_canonical_form(valid_sparse(points))))
+def validated_sparse_vectors(points: DataFrame, quarantine: str) -> DataFrame:
+    """Write invalid sparse points to ``quarantine``; return the others in canonical form."""
+    write_table(invalid_sparse(points), quarantine)
+    return in_canonical_form(valid_sparse(points))
 
 
-def model_roundtrip(
-    connections: DataFrame, labeled_points: DataFrame, plain_points: DataFrame, output: str
+def validated_element_texts(files: DataFrame, quarantine: str) -> DataFrame:
+    """Write unreadable text files to ``quarantine``; return the objects of the others."""
+    checked = check_text_files(spread(files))
+    write_table(unreadable_files(checked), quarantine)
+    return element_texts(checked)
+
+
+def load_feed_from_files(
+    spark: SparkSession, feed: str, files: str, output: str, dataset: str = TRAINING
 ) -> JobResult:
-    """Fit a tree, a support vector machine and k-means, save them, and score before and after.
+    """Load a feed's text files into a typed table.
 
-    Writes the models to ``tree``, ``svm`` and ``kmeans``, and both scores to ``predictions``.
+    The feed is elements, readings, connections, labeled_points or points. Writes ``rows`` and
+    ``quarantine``.
     """
-    spark = connections.sparkSession
+    line_format = format_of_feed(feed)
+    lines = scan_feed(spark, line_format, **{dataset: files})
     job = JobOutput(spark, output)
-    records = with_label(complete(connections))
-    examples = valid_dense(labeled_points, LABELED_POINT_SIZE)
-    points = valid_dense(plain_points, POINT_SIZE)
-    tree, svm, clusterings = concurrently(
-        spark,
-        [
-            partial(fit_tree, training_rows(records), INTRUSION_TREE),
-            partial(fit_svm, with_binary_label(training_rows(examples)), LABELED_POINT_SIZE),
-            partial(fit_kmeans, points, [CLUSTERS]),
-        ],
-    )
-    cases = [
-        ("tree", tree, held_out_rows(records), "connection_id"),
-        ("svm", svm, held_out_rows(examples), "point_id"),
-        *[("kmeans", model, points, "point_id") for model in clusterings.values()],
-    ]
-    results = []
-    for name, model, rows, row_id in cases:
-        save_model(spark, model, job.path(name))
-        before = _with_prediction(rows, model, "prediction_before")
-        after = _with_prediction(before, load_model(spark, job.path(name)), "prediction_after")
-        identity = F.lit(name).alias("model"), F.col(row_id).alias("row_id")
-        results.append(after.select(*identity, "prediction_before", "prediction_after"))
-    return job.finish(job.write("predictions", reduce(DataFrame.union, results)))
-
-
-def _with_prediction(
-    rows: DataFrame, model: TreeModel | LinearModel | ClusterModel, name: str
-) -> DataFrame:
-    if isinstance(model, TreeModel):
-        return rows.withColumn(name, model.prediction())
-    if isinstance(model, LinearModel):
-        scored = score_linear(rows, {0: model}, len(model.weights))
-        return scored.select(*rows.columns, F.col("prediction").alias(name))
-    assigned = assign_clusters(rows, {0: model})
-    return assigned.select(*rows.columns, F.col("cluster").cast("double").alias(name))
+    job.report("files", [sizes.asDict() for sizes in dataset_sizes([lines]).collect()])
+    with job.intake(lines, line_format) as rows:
+        return job.finish(job.write("rows", rows))

@@ -1,7 +1,7 @@
 """Multinomial naive Bayes for a 0/1 label, on sparse term counts in ``indices`` and ``entries``.
 
-A model is nothing but counts, so fitting is one aggregation. The counts stay available, and a
-model that has seen a single label predicts that label.
+An index may repeat within a row. A model is nothing but counts, so fitting is one aggregation.
+The counts stay available, and a model that has seen a single label predicts that label.
 """
 
 from dataclasses import dataclass

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.models.clusters import Clustering, ClusterModel, Key, measure_clusters
-from scorekit.runtime import cached
+from scorekit.runtime import cached, spread
 
 MAX_ITERATIONS = 10
 STARTS = 10
@@ -27,7 +27,7 @@ def refine_centres(
 
     A centre without points stays. The sums returned are those of the final centres.
     """
-    with cached(points.select("features")) as features:
+    with cached(spread(points.select("features"))) as features:
         runs = measure_clusters(features, models)
         for _ in range(max_iterations):
             moved = {key: ClusterModel(run.means().tolist()) for key, run in runs.items()}
@@ -53,8 +53,8 @@ def fit_kmeans(
     depend on the points and the seed, not on partitioning. Without points there are no models.
     """
     random = np.random.default_rng(seed)
-    with cached(points.select("features")) as features:
-        pool = _start_pool(features, max(cluster_counts), seed)
+    with cached(spread(points.select("features"))) as features:
+        pool = _start_pool(features, max(cluster_counts) * starts, seed)
         if not len(pool):
             return {}
         candidates = {
@@ -72,17 +72,19 @@ def fit_kmeans(
 
 
 def _start_pool(features: DataFrame, needed: int, seed: int) -> np.ndarray:
-    """Return the distinct ones of the points with the lowest hashes."""
+    """Return the distinct points with the lowest hashes: at least ``needed``, or else all.
 
-    def lowest(rows: DataFrame) -> list[list[float]]:
-        by_hash = rows.orderBy(F.xxhash64("features", F.lit(seed)))
-        return [row.features for row in by_hash.limit(max(_START_POOL, needed)).collect()]
-
-    drawn = lowest(features)
-    if len(drawn) >= _START_POOL and len(np.unique(drawn, axis=0)) < needed:
-        # Copies of a few points filled the pool. Only then is it worth a shuffle to remove them.
-        drawn = lowest(features.distinct())
-    return np.unique(drawn, axis=0)
+    Filtering by hash first means that few rows are shuffled and sorted, however many tasks there
+    are. The filter is widened when most points turn out to be copies.
+    """
+    draw = F.pmod(F.xxhash64("features", F.lit(seed)), F.lit(2**53)) / 2**53
+    size = max(_START_POOL, needed)
+    share = size / max(features.count(), 1)
+    while True:
+        pool = features.where(draw < share).distinct().orderBy(draw).limit(size).collect()
+        if len(pool) >= needed or share >= 1:
+            return np.array([row.features for row in pool])
+        share *= 64
 
 
 def _draw_centres(

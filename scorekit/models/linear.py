@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from scorekit.functions.labels import class_of_margin
 from scorekit.functions.literals import constant
 from scorekit.functions.metrics import hinge_loss, log_loss, sigmoid
-from scorekit.functions.vectors import dot, sparse_dot
+from scorekit.functions.vectors import dot, n_stored_values, sparse_dot
 from scorekit.runtime import cached, concurrently, for_many_passes
 
 LOGISTIC = "logistic"
@@ -57,10 +57,10 @@ def fit_linear_models(
     if isinstance(examples.schema["features"].dataType, ArrayType):
         examples = examples.withColumn("features", array_to_vector(F.col("features")))
     with cached(examples.select("label", "features")) as vectors:
-        n_rows = vectors.count()
+        n_rows, n_values = vectors.agg(F.count("*"), F.sum(n_stored_values("features"))).first()
         if not n_rows:
             return [LinearModel(kind, [0.0] * size) for kind, _ in settings]
-        rows = for_many_passes(_with_ballast(vectors, size, n_rows), n_rows)
+        rows = for_many_passes(_with_ballast(vectors, size, n_rows), n_values)
         fits = [partial(_fit, rows, kind, penalty, max_iterations) for kind, penalty in settings]
         return concurrently(examples.sparkSession, fits)
 
@@ -142,6 +142,32 @@ def score_sparse_linear(points: DataFrame, models: Mapping[int, LinearModel]) ->
     return _with_outcomes(points.select("*", F.inline(typed)).where(F.col("margin").isNotNull()))
 
 
+def score_sparse_by_join(points: DataFrame, models: DataFrame) -> DataFrame:
+    """Score like :func:`score_sparse_linear` with a table of models too large to be constants.
+
+    Gives ``point_id`` and the scores. The sum after the join has other keys than the join, so
+    Spark is free to split the partition of a position that most points use.
+    """
+    sized = models.withColumn("vector_size", F.size("weights"))
+    # The intercept is the weight of a position that every point has, with entry 1.
+    weights = sized.select(
+        "model_id",
+        "kind",
+        "vector_size",
+        F.posexplode(F.array_append("weights", F.col("intercept"))).alias("position", "weight"),
+    )
+    pairs = F.arrays_zip(
+        F.array_append("indices", F.col("vector_size")), F.array_append("entries", 1.0)
+    )
+    margins = (
+        points.select("point_id", "vector_size", F.inline(pairs).alias("position", "entry"))
+        .join(weights.hint("merge"), ["vector_size", "position"])
+        .groupBy("model_id", "kind", "point_id")
+        .agg(F.sum(F.col("entry") * F.col("weight")).alias("margin"))
+    )
+    return _with_outcomes(margins)
+
+
 def _with_outcomes(margins: DataFrame) -> DataFrame:
     margin = F.col("margin")
     return margins.withColumns(

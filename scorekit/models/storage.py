@@ -41,6 +41,11 @@ def save_model(spark: SparkSession, model: Model, path: str, overwrite: bool = F
     log.publish({"model": type(model).__name__, "parameters": parameters})
 
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Say whether a save at ``path`` has been completed."""
+    return "model" in VersionLog(spark, path).latest
+
+
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load the model last saved at ``path``."""
     saved = VersionLog(spark, path).latest
@@ -54,30 +59,33 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return _PLAIN_MODELS[saved["model"]](**parameters)
 
 
+def linear_model_rows(saved_models: DataFrame) -> DataFrame:
+    """Keep the logistic and support vector models of a ``saved_models`` table."""
+    return saved_models.where(F.col("kind").isin(LOGISTIC, SVM))
+
+
 def saved_linear_models(saved_models: DataFrame) -> dict[int, LinearModel]:
     """Load the logistic and support vector models of a ``saved_models`` table, by id."""
-    rows = _collect(saved_models, [LOGISTIC, SVM], "weights")
+    rows = _collect(linear_model_rows(saved_models), "weights")
     return {row.model_id: LinearModel(row.kind, row.weights, row.intercept) for row in rows}
 
 
 def saved_cluster_models(saved_models: DataFrame) -> dict[int, ClusterModel]:
     """Load the k-means models of a ``saved_models`` table, by id."""
-    rows = _collect(saved_models, ["kmeans"], "centres")
+    rows = _collect(saved_models.where(F.col("kind") == "kmeans"), "centres")
     return {row.model_id: ClusterModel(row.centres) for row in rows}
 
 
 def saved_trees(saved_models: DataFrame) -> dict[int, TreeModel]:
     """Load the decision trees of a ``saved_models`` table, by id."""
-    rows = _collect(saved_models, ["tree"], "nodes")
+    rows = _collect(saved_models.where(F.col("kind") == "tree"), "nodes")
     return {row.model_id: TreeModel([Node(**node.asDict()) for node in row.nodes]) for row in rows}
 
 
-def _collect(saved_models: DataFrame, kinds: list[str], parameters: str) -> list[Row]:
-    small_enough = F.octet_length(F.to_json(parameters)) <= MAX_MODEL_BYTES
-    models = saved_models.where(F.col("kind").isin(kinds)).select(
-        "model_id", "kind", "intercept", F.when(small_enough, F.col(parameters)).alias(parameters)
-    )
-    rows = sorted(collect_at_most(models, MAX_MODELS, "saved models"))
+def _collect(models: DataFrame, parameters: str) -> list[Row]:
+    if_small = F.when(F.octet_length(F.to_json(parameters)) <= MAX_MODEL_BYTES, F.col(parameters))
+    checked = models.select("model_id", "kind", "intercept", if_small.alias(parameters))
+    rows = sorted(collect_at_most(checked, MAX_MODELS, "saved models"))
     for row in rows:
         if row[parameters] is None:
             raise SizeLimitError(f"Model {row.model_id} is larger than {MAX_MODEL_BYTES:,} bytes")

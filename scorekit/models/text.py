@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.functions.labels import class_of_probability
-from scorekit.operators.hashing import hash_tokens, unpack_features
-from scorekit.runtime import cached, checkpointed
+from scorekit.functions.vectors import n_stored_values
+from scorekit.operators.hashing import hash_tokens, with_token_vector
+from scorekit.runtime import cached, checkpointed, for_many_passes
 from scorekit.sources.tables import inline_rows
 
 PENALTY = 0.01
@@ -26,17 +27,10 @@ class TextClassifier:
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``probability`` of label 1 and the ``prediction``; both are null for no text."""
-        outputs = {
-            self.regression.rawPredictionCol: "",
-            self.regression.predictionCol: "",
-            self.regression.probabilityCol: "_classes",
-        }
-        scored = self.regression.transform(hash_tokens(rows, text), outputs)
-        probability = F.when(F.col(text).isNotNull(), vector_to_array(F.col("_classes"))[1])
-        return (
-            scored.withColumn("probability", probability)
-            .withColumn("prediction", class_of_probability(F.col("probability")))
-            .drop("features", "_classes")
+        scored = self.regression.transform(with_token_vector(rows, text))
+        probability = F.when(F.col(text).isNotNull(), vector_to_array(F.col("probability"))[1])
+        return scored.select(*rows.columns, probability.alias("probability")).withColumn(
+            "prediction", class_of_probability(F.col("probability"))
         )
 
     def explain(self, tokens: DataFrame, token: str) -> DataFrame:
@@ -49,8 +43,7 @@ class TextClassifier:
             zip(used.tolist(), coefficients[used].tolist(), strict=True),
             "_bucket int, weight double",
         )
-        hashed = unpack_features(hash_tokens(tokens, token))
-        buckets = hashed.withColumn("_bucket", F.get("indices", 0))
+        buckets = hash_tokens(tokens, token).withColumn("_bucket", F.get("buckets", 0))
         return buckets.join(F.broadcast(weights), "_bucket", "left").select(
             *tokens.columns,
             F.coalesce("weight", F.lit(0.0)).alias("weight"),
@@ -58,12 +51,12 @@ class TextClassifier:
         )
 
 
-def count_examples(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce rows to distinct ``text`` and ``label`` pairs with their number of ``copies``.
+def count_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Reduce rows to distinct values of ``columns`` and ``label``, with their number of ``copies``.
 
     Short texts repeat a great deal, so a fit then iterates over far fewer rows than there are.
     """
-    return checkpointed(rows.groupBy(*by, text, "label").agg(F.count("*").alias("copies")))
+    return checkpointed(rows.groupBy(*columns, "label").agg(F.count("*").alias("copies")))
 
 
 def fit_text_classifier(
@@ -79,16 +72,17 @@ def fit_text_classifier(
     gives every text probability 0.
     """
     weight = (F.col(copies) if copies else F.lit(1)).cast("double").alias("weight")
-    with cached(hash_tokens(examples, text).select("label", "features", weight)) as hashed:
-        n, sum_of_squares = hashed.selectExpr("sum(weight)", "sum(weight * weight)").first()
-        if n is None:
-            schema = "text string, label double, weight double"
-            hashed = hash_tokens(inline_rows(examples.sparkSession, [("", 0, 1)], schema), "text")
-        elif n > 1:
+    with cached(with_token_vector(examples, text).select("label", "features", weight)) as hashed:
+        sums = [F.sum(n_stored_values("features")), F.sum("weight"), F.sum(F.col("weight") ** 2)]
+        n_rows, n_values, n, sum_of_squares = hashed.agg(F.count("*"), *sums).first()
+        if n_rows == 0:
+            negative = inline_rows(examples.sparkSession, [("", 0)], "text string, label double")
+            return fit_text_classifier(negative, "text")
+        if n_rows > 1:
             # Spark divides variances by n - sum(w^2) / n, where repeated rows would give n - 1.
             # That scales all features alike, so scaling the penalty restores the objective.
-            penalty *= max(n - sum_of_squares / n, 0.0) / (n - 1)
+            penalty *= (n - sum_of_squares / n) / (n - 1)
         estimator = LogisticRegression(
             family="binomial", maxIter=max_iterations, regParam=penalty, weightCol="weight"
         )
-        return TextClassifier(estimator.fit(hashed))
+        return TextClassifier(estimator.fit(for_many_passes(hashed, n_values)))

@@ -7,6 +7,7 @@ from itertools import count
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,10 @@ from pyspark.sql.types import StringType
 
 from scorekit.functions.vectors import assemble_features
 from scorekit.models.trees import Node, TreeModel
-from scorekit.operators.categories import distinct_values
-from scorekit.runtime import collect_at_most
-from scorekit.sources.tables import inline_rows
+from scorekit.runtime import collect_at_most, spread
 
-# A tree holds its classes and category values, so their numbers are checked before collecting.
-MAX_CLASSES = 1_000
-MAX_CATEGORIES = 200_000
+# A tree holds its classes and category values, so their number is checked before collecting.
+MAX_VALUES = 200_000
 
 # A smaller gain is floating-point error, not a purer split.
 _MIN_GAIN = 1e-14
@@ -45,19 +43,20 @@ def fit_tree(rows: DataFrame, spec: TreeSpec, label: str = "label", seed: int =
     holds only values that occur with label 1: the others are equally pure at every node, so no
     best split parts them, and pooling them keeps bins and model small when positives are rare.
     """
-    class_sizes = dict(collect_at_most(rows.groupBy(label).count(), MAX_CLASSES, "classes"))
+    rows = spread(rows.select(*sorted({label, *spec.categorical, *spec.continuous})), reused=True)
     named = isinstance(rows.schema[label].dataType, StringType)
+    class_sizes, *seen = _count_values(rows, label, spec.categorical, only_positives=not named)
     classes = sorted(class_sizes) if named else []
     if len(class_sizes) < 2:
         only_class = 0.0 if named else float(max(class_sizes, default=0))
         return TreeModel([Node(0, leaf_class=only_class)], classes=classes)
 
+    per_column = zip(spec.categorical, seen, strict=True)
+    dictionaries = {column: sorted(values) for column, values in per_column if values}
     if named:
-        dictionaries = _dictionaries(rows, spec.categorical)
         rows = _with_codes(rows, label, classes, "_class")
     else:
-        dictionaries = _dictionaries(rows.where(F.col(label) == 1), spec.categorical)
-        rows = rows.withColumn("_class", F.col(label))
+        rows = rows.withColumnRenamed(label, "_class")
     # Spark refuses more categories than rows; in that case no row is in the extra category.
     arities = [min(len(values) + 1, sum(class_sizes.values())) for values in dictionaries.values()]
     estimator = DecisionTreeClassifier(
@@ -72,22 +71,25 @@ def fit_tree(rows: DataFrame, spec: TreeSpec, label: str = "label", seed: int =
     return TreeModel(nodes, dictionaries, classes)
 
 
-def _dictionaries(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Return the sorted values of those of ``columns`` that have any."""
-    if not columns:
-        return {}
-    dictionaries: dict[str, list[str]] = {column: [] for column in columns}
-    found = collect_at_most(distinct_values(rows, columns), MAX_CATEGORIES, "category values")
-    for column, value in sorted(found):
-        dictionaries[column].append(value)
-    return {column: values for column, values in dictionaries.items() if values}
-
-
-def _with_codes(rows: DataFrame, column: str, values: Sequence[str], name: str) -> DataFrame:
-    """Add each row's place in ``values``, a list whose size was checked when it was collected."""
-    codes = inline_rows(rows.sparkSession, enumerate(values), f"{name} int, _value string")
-    matched = rows.join(F.broadcast(codes), F.col(column).cast("string") == F.col("_value"), "left")
-    return matched.drop("_value").fillna({name: len(values)})
+def _count_values(
+    rows: DataFrame, label: str, columns: Sequence[str], only_positives: bool
+) -> list[dict[str, int]]:
+    """Count, in one scan, the non-null values of the label and then of each of ``columns``."""
+    texts = [F.col(name).cast("string") for name in (label, *columns)]
+    listed = F.array(*texts)
+    if only_positives:
+        listed = F.when(F.col(label) == 1, listed).otherwise(F.array(texts[0]))
+    values = rows.select(F.posexplode(listed).alias("place", "value")).where("value IS NOT NULL")
+    totals = values.groupBy("place", "value").count()
+    counts: list[dict[str, int]] = [{} for _ in texts]
+    for place, value, n_rows in collect_at_most(totals, MAX_VALUES, "classes and category values"):
+        counts[place][value] = n_rows
+    return counts
+
+
+def _with_codes(rows: DataFrame, column: str, values: list[str], name: str) -> DataFrame:
+    """Add each row's place in ``values``; null and unlisted values get the next free code."""
+    return StringIndexerModel.from_labels(values, column, name, "keep").transform(rows)
 
 
 def _examples(

@@ -8,7 +8,7 @@ import dataclasses
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.functions.literals import constant, sql_name, sql_text
@@ -196,3 +196,25 @@ def describe_trees(trees: Mapping[int, TreeModel], labelled: DataFrame) -> DataF
 def describe_tree(tree: TreeModel, labelled: DataFrame) -> DataFrame:
     """List the nodes of one tree; see :func:`describe_trees`."""
     return describe_trees({0: tree}, labelled).drop("model_id")
+
+
+def feature_importance(nodes: DataFrame) -> DataFrame:
+    """Credit each field with the impurity its splits remove, given described trees.
+
+    ``gain`` is that impurity times the rows concerned, and ``importance`` its share in the tree.
+    """
+    impurity = F.coalesce(F.col("n_rows") * F.col("gini"), F.lit(0.0))
+    children = nodes.select("model_id", "node_id", impurity.alias("after"))
+    branches = nodes.where(~F.col("is_leaf")).select(
+        "model_id",
+        "field",
+        F.explode(F.array("left_id", "right_id")).alias("node_id"),
+        (impurity / 2).alias("before"),
+    )
+    whole_tree = Window.partitionBy("model_id")
+    return (
+        branches.join(children, ["model_id", "node_id"])
+        .groupBy("model_id", "field")
+        .agg(F.expr("count(*) DIV 2 AS n_splits"), F.expr("sum(before - after) AS gain"))
+        .withColumn("importance", F.try_divide("gain", F.sum("gain").over(whole_tree)))
+    )

@@ -8,22 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.operators.datasets import TESTING, TRAINING, field_values
-from scorekit.operators.joins import BYTES_PER_ROW, lookup
+from scorekit.operators.datasets import TESTING, TRAINING, field_values, having
+from scorekit.operators.joins import lookup, table_bytes
 from scorekit.operators.ordering import running_totals
 from scorekit.runtime import checkpointed
 from scorekit.sources.tables import inline_rows
 
 
-def distinct_values(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Return the distinct non-null values of each field, as text: ``field, value``."""
-    return field_values(rows, fields, "string").where(F.col("value").isNotNull()).distinct()
-
-
 def distinct_categories(training: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Return ``field, value, code``: each field's values, numbered from 0 in code point order."""
-    values = distinct_values(training, fields).withColumn("one", F.lit(1))
-    numbered = running_totals(values, ["field"], "value", {"one": "code"})
+    values = having(field_values(training, fields, "string"), ["value"]).distinct()
+    counted = values.withColumn("one", F.lit(1))
+    numbered = running_totals(counted, ["field"], "value", {"one": "code"})
     return numbered.select("field", "value", F.col("code").cast("int"))
 
 
@@ -32,20 +28,18 @@ def encode_categories(
 ) -> DataFrame:
     """Replace each field's values by their codes. Null and unseen values get the next free code."""
     dictionary = checkpointed(dictionary.where(F.col("field").isin(*fields)))
-    measured = dictionary.groupBy("field").agg(
-        F.count("*"), F.sum(F.octet_length("value") + BYTES_PER_ROW)
-    )
+    measured = dictionary.groupBy("field").agg(F.count("*"), table_bytes(dictionary))
     sizes = {field: (n_codes, n_bytes) for field, n_codes, n_bytes in measured.collect()}
     for field in fields:
         n_codes, n_bytes = sizes.get(field, (0, 0))
-        codes = dictionary.where(F.col("field") == field).selectExpr(
-            "value AS _value", "code AS _code"
+        codes = dictionary.where(F.col("field") == field).select(
+            F.col("value").try_cast(rows.schema[field].dataType).alias(field),
+            F.col("code").alias("_code"),
         )
-        as_text = rows.withColumn("_value", F.col(field).cast("string"))
         rows = (
-            lookup(as_text, codes, ["_value"], n_bytes, row_id)
+            lookup(rows, codes, [field], n_bytes, row_id)
             .withColumn(field, F.coalesce("_code", F.lit(n_codes)))
-            .drop("_value", "_code")
+            .drop("_code")
         )
     return rows
 

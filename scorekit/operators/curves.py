@@ -78,6 +78,25 @@ def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def best_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Find the ``min_probability`` from which predicting 1 gives the highest F1.
+
+    Every distinct probability is tried, and the highest of equally good ones is chosen.
+    """
+    levels = counts_by_probability(scored, by).selectExpr(
+        *by,
+        "probability AS min_probability",
+        "positives",
+        "positives_above + positives AS tp",
+        "negatives_above + negatives AS fp",
+    )
+    totals = levels.groupBy(*by).agg(F.sum("positives").alias("n_positive"))
+    counts = levels.join(totals, list(by)).withColumn("fn", F.col("n_positive") - F.col("tp"))
+    columns = ("min_probability", "tp", "fp", "fn", "precision", "recall", "f1")
+    best = F.max_by(F.struct(*columns), F.struct("f1", "min_probability"))
+    return with_confusion_rates(counts).groupBy(*by).agg(best.alias("best")).select(*by, "best.*")
+
+
 def calibration(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
     """Compare the mean probability with the observed share of positives, bin by bin."""
     label, probability = F.col("label"), F.col("probability")

@@ -26,6 +26,11 @@ def having(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{sql_name(field)} IS NOT NULL" for field in fields))
 
 
+def with_fold(rows: DataFrame, key: str, folds: int) -> DataFrame:
+    """Add a ``fold`` to the rows that have the integer ``key``; equal keys share their fold."""
+    return having(rows, [key]).withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))
+
+
 def field_values(
     rows: DataFrame, fields: Sequence[str], data_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:

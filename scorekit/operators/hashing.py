@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF, Tokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorekit.functions.literals import sql_name
+
 TOKEN_BUCKETS = 262_144
 FIELD_BUCKETS = 100
 
@@ -19,28 +21,39 @@ def tokenize(rows: DataFrame, text: str, output: str = "words") -> DataFrame:
     return tokenized.withColumn(output, F.when(F.col(text).isNotNull(), F.col(output)))
 
 
-def hash_tokens(rows: DataFrame, text: str, buckets: int = TOKEN_BUCKETS) -> DataFrame:
-    """Add ``features``, a sparse vector of raw token counts. A null text counts as empty."""
-    return _hash_terms(_tokenize_or_empty(rows, text, "_terms"), buckets)
+def _tokenize_or_empty(rows: DataFrame, text: str, output: str) -> DataFrame:
+    filled = rows.withColumn("_text", F.coalesce(text, F.lit("")))
+    return Tokenizer(inputCol="_text", outputCol=output).transform(filled).drop("_text")
 
 
-def hash_fields(rows: DataFrame, fields: Sequence[str], buckets: int = FIELD_BUCKETS) -> DataFrame:
-    """Add ``features``, a sparse vector that counts each field's exact text as one term."""
-    terms = F.array(*[F.col(field).cast("string") for field in fields])
-    return _hash_terms(rows.withColumn("_terms", terms), buckets)
+def with_token_vector(rows: DataFrame, text: str, buckets: int = TOKEN_BUCKETS) -> DataFrame:
+    """Add ``features``, a sparse ``pyspark.ml`` vector of raw token counts; null is empty."""
+    hasher = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets)
+    return hasher.transform(_tokenize_or_empty(rows, text, "_terms")).drop("_terms")
 
 
-def unpack_features(rows: DataFrame, indices: str = "indices", entries: str = "entries") -> DataFrame:
-    """Replace the sparse ``features`` vector by its ascending indices and their entries."""
+def hash_tokens(rows: DataFrame, text: str, buckets: int = TOKEN_BUCKETS) -> DataFrame:
+    """Add the ``buckets`` of a text's tokens, in ascending order, and their ``counts``."""
     parts = F.unwrap_udt("features")
-    return rows.withColumns({indices: parts["indices"], entries: parts["values"]}).drop("features")
+    lists = {"buckets": parts["indices"], "counts": parts["values"]}
+    return with_token_vector(rows, text, buckets).withColumns(lists).drop("features")
 
 
-def _tokenize_or_empty(rows: DataFrame, text: str, output: str) -> DataFrame:
-    filled = rows.withColumn("_text", F.coalesce(text, F.lit("")))
-    return Tokenizer(inputCol="_text", outputCol=output).transform(filled).drop("_text")
+def field_buckets(fields: Sequence[str], buckets: int = FIELD_BUCKETS) -> Column:
+    """The bucket of each field's exact text, in ascending order and with repeats."""
+    hashes = [f"pmod(hash(CAST({sql_name(field)} AS STRING)), {buckets})" for field in fields]
+    return F.expr(f"sort_array(array({', '.join(hashes)}))")
 
 
-def _hash_terms(rows: DataFrame, buckets: int) -> DataFrame:
-    hasher = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets)
-    return hasher.transform(rows).drop("_terms")
+def hash_fields(rows: DataFrame, fields: Sequence[str], buckets: int = FIELD_BUCKETS) -> DataFrame:
+    """Add the ``buckets`` of a row's fields, in ascending order, and their ``counts``."""
+
+    def count(bucket: Column) -> Column:
+        return float(len(fields)) - F.size(F.array_remove("_each", bucket))
+
+    return (
+        rows.withColumn("_each", field_buckets(fields, buckets))
+        .withColumn("buckets", F.array_distinct("_each"))
+        .withColumn("counts", F.transform("buckets", count))
+        .drop("_each")
+    )

@@ -6,13 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-# Room that a row of a few fixed-width columns takes in a broadcast hash table.
-BYTES_PER_ROW = 64
+# Room that a row of a few columns takes in a broadcast hash table, apart from its text.
+_BYTES_PER_ROW = 64
 
 _SALTS = 4096
 _IDS_PER_SALT_BITS = 10
 
 
+def table_bytes(table: DataFrame) -> Column:
+    """An aggregate that measures what a narrow table would take as the side of a broadcast join."""
+    text = F.concat_ws("", *[name for name, data_type in table.dtypes if data_type == "string"])
+    return F.coalesce(F.sum(F.octet_length(text) + _BYTES_PER_ROW), F.lit(0))
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """Run :func:`table_bytes` over a whole table."""
+    return table.agg(table_bytes(table)).first()[0]
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Thin out ``rows`` ahead of a join, keeping at least those that match a row of ``wanted``.
+
+    This needs no shuffle of ``rows``, and is skipped if the distinct wanted rows are too many.
+    """
+    keys = wanted.distinct()
+    if measured_bytes(keys) > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def salt(row_id: str) -> Column:
     """An extra key that spreads a huge group over thousands of tasks, given an integer row id.
 
@@ -22,14 +44,14 @@ def salt(row_id: str) -> Column:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int, row_id: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], n_bytes: int, row_id: str
 ) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that has one row per key and measures ``table_bytes``.
+    """Left-join ``rows`` to a ``table`` that has one row per key and measures ``n_bytes``.
 
     A small table is broadcast. A larger one is joined on salted keys, and each of its rows is
     copied only for the salts that ask for it.
     """
-    if table_bytes <= MAX_BROADCAST_BYTES:
+    if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
     salted = rows.withColumn("_salt", salt(row_id))
     copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))

@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorekit.functions.literals import sql_name
 from scorekit.runtime import checkpointed
 
 # A unique 64-bit id is cut at these bits. Whatever the ids are, a block then has at most 2^16
 # rows, and a window over block sums at most 2^24.
-_ID_BLOCK_SHIFTS = {"_region": 40, "_block": 16}
+_ID_BLOCKS = {"_region": 40, "_block": 16}
 
 
 def number_rows(
@@ -23,11 +24,11 @@ def number_rows(
 
     ``rows`` is read twice, once for its keys alone, and shuffled once.
     """
-    order = F.col(order_by).cast("bigint")
-    blocks = {block: F.shiftright(order, bits) for block, bits in _ID_BLOCK_SHIFTS.items()}
-    marked = rows.withColumns({**blocks, "_one": F.lit(1)})
-    numbered = _sums_before(marked, partition_by, [*blocks, order_by], {"_one": name})
-    return numbered.drop(*blocks, "_one")
+    order = f"CAST({sql_name(order_by)} AS BIGINT)"
+    blocks = [f"shiftright({order}, {bits}) AS {block}" for block, bits in _ID_BLOCKS.items()]
+    marked = rows.selectExpr("*", *blocks, "1L AS _one")
+    numbered = _sums_before(marked, partition_by, [*_ID_BLOCKS, order_by], {"_one": name})
+    return numbered.drop(*_ID_BLOCKS, "_one")
 
 
 def running_totals(
@@ -52,26 +53,23 @@ def _sums_before(
     What precedes a block enters its window as one extra first row, which needs no join.
     """
     *blocks, order = levels
-    stacked = rows.withColumn("_is_row", F.lit(True))
+    group = [sql_name(name) for name in (*keys, *blocks)]
+    names = {sql_name(column): sql_name(name) for column, name in totals.items()}
+    stacked = rows.selectExpr("*", "true AS _is_row")
     if blocks:
-        block_sums = rows.groupBy(*keys, *blocks).agg(*[F.sum(c).alias(c) for c in totals])
-        carried = _sums_before(block_sums, keys, blocks, totals).where(
-            " OR ".join(f"{name} <> 0" for name in totals.values())
-        )
-        carries = carried.select(
-            *keys,
-            *blocks,
-            *[F.col(name).alias(column) for column, name in totals.items()],
-            F.lit(False).alias("_is_row"),
+        block_sums = rows.groupBy(*group).agg(*[F.expr(f"sum({c}) AS {c}") for c in names])
+        carries = (
+            _sums_before(block_sums, keys, blocks, totals)
+            .where(" OR ".join(f"{name} <> 0" for name in names.values()))
+            .selectExpr(*group, *[f"{n} AS {c}" for c, n in names.items()], "false AS _is_row")
         )
         stacked = stacked.unionByName(carries, allowMissingColumns=True)
     earlier = (
-        Window.partitionBy(*keys, *blocks)
-        .orderBy("_is_row", order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        f"PARTITION BY {', '.join(group) or 'NULL'} ORDER BY _is_row, {sql_name(order)} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
-    sums = {name: F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c, name in totals.items()}
-    return stacked.withColumns(sums).where("_is_row").drop("_is_row")
+    sums = [f"coalesce(sum({c}) OVER ({earlier}), 0) AS {name}" for c, name in names.items()]
+    return stacked.selectExpr("*", *sums).where("_is_row").drop("_is_row")
 
 
 def top_rows(

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorekit.functions.labels import label_equals
 from scorekit.functions.metrics import gini
 from scorekit.functions.vectors import is_finite
-from scorekit.operators.datasets import field_values
+from scorekit.operators.datasets import TESTING, field_values
 from scorekit.operators.ordering import running_totals
 
-# Gains closer than this differ only by floating-point error and count as equal.
-GAIN_TOLERANCE = 1e-12
+# Measures closer than this differ only by floating-point error and count as equal.
+TIE_TOLERANCE = 1e-12
 
 
 def feature_summary(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -33,44 +34,72 @@ def feature_summary(rows: DataFrame, fields: Sequence[str], by: Sequence[str] =
     )
 
 
-def best_splits(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Find each field's threshold with the highest Gini gain for a 0/1 ``label``.
-
-    Every distinct value is tried, with rows at or below it going left; of equal gains the smallest
-    threshold wins. Values must be present and finite. A constant field gives no row.
-    """
+def _counts_by_threshold(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Count rows, and those labelled 1, at or below each finite value of a field and in all."""
     levels = (
         field_values(rows, fields, "double", keep=["label"])
+        .where(is_finite(F.col("value")))
         .groupBy("field", F.col("value").alias("threshold"))
         .agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("positives"))
     )
     below = running_totals(
         levels, ["field"], "threshold", {"n": "n_below", "positives": "positives_below"}
     )
-    # Both broadcast tables have one row per name in ``fields``.
+    # One row per name in ``fields``, so it is safe to broadcast.
     totals = below.groupBy("field").agg(
-        F.sum("n").alias("n_all"), F.sum("positives").alias("positives_all")
+        F.sum("n").alias("n_all"), F.sum("positives").alias("n_all_positive")
     )
-    n, positives = F.col("n_all"), F.col("positives_all")
-    n_left = F.col("n_below") + F.col("n")
-    positives_left = F.col("positives_below") + F.col("positives")
-    left = n_left * gini(positives_left, n_left)
-    right = (n - n_left) * gini(positives - positives_left, n - n_left)
-    splits = (
-        below.join(F.broadcast(totals), "field")
-        .where(n_left < n)
-        .select(
-            "field",
-            "threshold",
-            (gini(positives, n) - (left + right) / n).alias("gain"),
-            n_left.alias("n_left"),
-            positives_left.alias("n_left_positive"),
-        )
+    return below.join(F.broadcast(totals), "field").selectExpr(
+        "field",
+        "threshold",
+        "n_below + n AS n_left",
+        "positives_below + positives AS n_left_positive",
+        "n_all",
+        "n_all_positive",
     )
-    top_gains = splits.groupBy("field").agg(F.max("gain").alias("top_gain"))
+
+
+def _best_per_field(thresholds: DataFrame, measure: str) -> DataFrame:
+    """Keep each field's row with the highest ``measure``; of equal ones, the least threshold."""
+    tops = thresholds.groupBy("field").agg(F.max(measure).alias("_top"))
     return (
-        splits.join(F.broadcast(top_gains), "field")
-        .where(F.col("gain") >= F.col("top_gain") - GAIN_TOLERANCE)
+        thresholds.join(F.broadcast(tops), "field")
+        .where(F.col(measure) >= F.col("_top") - TIE_TOLERANCE)
         .groupBy("field")
-        .agg(*[F.min_by(name, "threshold").alias(name) for name in splits.columns[1:]])
+        .agg(*[F.min_by(name, "threshold").alias(name) for name in thresholds.columns[1:]])
+    )
+
+
+def best_splits(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Find each field's threshold with the highest Gini gain for a 0/1 ``label``.
+
+    Every distinct value is tried, with rows at or below it going left. A constant field gives no
+    row.
+    """
+    n, positives = F.col("n_all"), F.col("n_all_positive")
+    n_left, positives_left = F.col("n_left"), F.col("n_left_positive")
+    left = n_left * gini(positives_left, n_left)
+    right = (n - n_left) * gini(positives - positives_left, n - n_left)
+    gain = gini(positives, n) - (left + right) / n
+    splits = _counts_by_threshold(rows, fields).where(n_left < n)
+    gains = splits.select("field", "threshold", gain.alias("gain"), n_left, positives_left)
+    return _best_per_field(gains, "gain")
+
+
+def feature_shift(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Give each field's exact Kolmogorov-Smirnov ``distance`` between training and testing.
+
+    It is the greatest difference between their shares at or below a ``threshold``. A field without
+    finite values in both datasets gives no row.
+    """
+    marked = rows.withColumn("label", label_equals(F.col("dataset"), TESTING))
+    distances = _counts_by_threshold(marked, fields).selectExpr(
+        "field",
+        "n_all - n_all_positive AS n_training",
+        "n_all_positive AS n_testing",
+        "threshold",
+        "try_divide(n_left - n_left_positive, n_training) AS training_share",
+        "try_divide(n_left_positive, n_testing) AS testing_share",
+        "abs(training_share - testing_share) AS distance",
     )
+    return _best_per_field(distances, "distance")

@@ -127,7 +127,9 @@ system_readings AS (SELECT * FROM readings WHERE system_id IS NOT NULL AND syste
 """
 
 TREE_VISITS = f"""
-tree_nodes AS (SELECT model_id, unnest(nodes, max_depth := 2) FROM saved_models WHERE kind = 'tree'),
+tree_nodes AS (
+    SELECT model_id, unnest(nodes, max_depth := 2) FROM saved_models WHERE kind = 'tree'
+),
 visits AS (
     SELECT model_id, connection_id, node_id FROM tree_nodes, net_connections WHERE node_id = 0
     UNION ALL

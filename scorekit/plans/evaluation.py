@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorekit.domains import elements, title_scores
 from scorekit.functions.times import week_start
 from scorekit.operators import curves, metrics, predictions
+from scorekit.runtime import checkpointed, spread
 from scorekit.sources.element_text import check_text_files, element_texts
 from scorekit.sources.tables import read_table
 
@@ -25,8 +26,11 @@ def _in_title_terms(measures: DataFrame) -> DataFrame:
 
 def attach_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the text of every element that a model predicts to be a title."""
-    texts = element_texts(check_text_files(read_table(spark, data_dir, "page_texts")))
-    titles = elements.attach_text(predictions.filter_predicted(_scored(spark, data_dir)), texts)
+    texts = element_texts(check_text_files(spread(read_table(spark, data_dir, "page_texts"))))
+    predicted = predictions.filter_predicted(_scored(spark, data_dir)).select(
+        "model", "element_id", "probability", "page_id", *elements.POSITION
+    )
+    titles = elements.attach_text(checkpointed(predicted), texts)
     return titles.select("model", "element_id", "page_id", "tag", "text", "probability")
 
 
@@ -44,9 +48,7 @@ def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_title_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each page's most likely title under each model, with the runner-up's probability."""
-    return title_scores.best_titles(_scored(spark, data_dir)).select(
-        "model", "page_id", "element_id", "tag", "probability", "next_probability", "n_predicted"
-    )
+    return title_scores.best_titles(_scored(spark, data_dir))
 
 
 def worst_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +81,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.threshold_sweep(_scored(spark, data_dir), ["model"])
 
 
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each model's cut-off with the highest F1, among all probabilities it has given."""
+    return curves.best_thresholds(_scored(spark, data_dir), ["model"])
+
+
 def roc_and_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's exact area under the ROC curve and its average precision."""
     return _in_title_terms(curves.ranking_quality(_scored(spark, data_dir), ["model"]))

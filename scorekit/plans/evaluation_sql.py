@@ -102,6 +102,17 @@ FROM (
 GROUP BY model, threshold_pct
 """
 
+BEST_THRESHOLDS = f"""
+WITH {_SCORED}
+SELECT DISTINCT ON (model) model, probability AS min_probability,
+    count(*) FILTER (label = 1) OVER falling AS tp,
+    count(*) FILTER (label = 0) OVER falling AS fp,
+    count(*) FILTER (label = 1) OVER (PARTITION BY model) - tp AS fn, {_RATES}
+FROM scored
+WINDOW falling AS (PARTITION BY model ORDER BY probability DESC)
+ORDER BY model, f1 DESC, probability DESC
+"""
+
 ROC_AND_AVERAGE_PRECISION = f"""
 WITH {_SCORED},
 ranked AS (

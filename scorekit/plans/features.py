@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from scorekit.domains import connections, elements, points, readings
 from scorekit.functions.vectors import total
-from scorekit.jobs.validation import validate_sparse_vectors
+from scorekit.jobs.validation import validated_sparse_vectors
 from scorekit.operators import categories, hashing
 from scorekit.operators.datasets import having, held_out_rows, training_rows
-from scorekit.runtime import scratch_path
+from scorekit.runtime import scratch_path, spread
 from scorekit.sources.schemas import LABELED_POINT_SIZE
 from scorekit.sources.tables import read_table
 
@@ -70,8 +70,7 @@ def encode_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine invalid sparse points and give the others with sorted indices and no zeros."""
     sparse = read_table(spark, data_dir, "sparse_points")
-    result = validate_sparse_vectors(sparse, scratch_path(spark, "sparse_vectors"))
-    return result.rows.drop("dataset")
+    return validated_sparse_vectors(sparse, scratch_path(spark, "invalid_vectors")).drop("dataset")
 
 
 def unify_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of each whole document in hash buckets."""
     documents = having(read_table(spark, data_dir, "documents"), ["text"])
-    hashed = hashing.unpack_features(hashing.hash_tokens(documents, "text"), "buckets", "counts")
+    hashed = hashing.hash_tokens(spread(documents), "text")
     n_tokens = total(F.col("counts")).cast("bigint")
     return hashed.select("doc_id", n_tokens.alias("n_tokens"), "buckets", "counts")
 
@@ -98,5 +97,4 @@ def hash_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nine features of each complete element as terms in 100 hash buckets."""
     complete = having(read_table(spark, data_dir, "page_elements"), elements.FEATURES)
     hashed = hashing.hash_fields(elements.with_label(complete), elements.FEATURES)
-    unpacked = hashing.unpack_features(hashed, "buckets", "counts")
-    return unpacked.select("element_id", "label", "buckets", "counts")
+    return hashed.select("element_id", "label", "buckets", "counts")

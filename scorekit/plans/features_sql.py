@@ -99,7 +99,8 @@ WHERE {FINITE_CONNECTION}
 """
 
 SPARSE_VECTORS = f"""
-SELECT point_id, label, vector_size, [p.i FOR p IN pairs] AS indices, [p.e FOR p IN pairs] AS entries
+SELECT point_id, label, vector_size,
+    [p.i FOR p IN pairs] AS indices, [p.e FOR p IN pairs] AS entries
 FROM (
     SELECT *, list_sort([{{'i': indices[k], 'e': entries[k]}}
         FOR k IN generate_series(1, len(indices)) IF entries[k] <> 0]) AS pairs
@@ -124,5 +125,7 @@ SELECT request_id,
     CASE WHEN system_info <> '' AND trimmed = '' THEN []
         ELSE regexp_split_to_array(trimmed, '[\t-\r ]') END AS words,
     len(words)::INTEGER AS n_tokens
-FROM (SELECT *, regexp_replace(lower(system_info), '[\t-\r ]+$', '') AS trimmed FROM system_requests)
+FROM (
+    SELECT *, regexp_replace(lower(system_info), '[\t-\r ]+$', '') AS trimmed FROM system_requests
+)
 """

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.jobs import upserts, validation
-from scorekit.runtime import scratch_path
+from scorekit.runtime import scratch_path, spread
 from scorekit.sources import line_formats, text_files
-from scorekit.sources.element_text import check_text_files, element_texts
 from scorekit.sources.line_formats import ALL_FORMATS, ELEMENTS, LineFormat, parse_lines
 from scorekit.sources.tables import read_table
 from scorekit.sources.text_files import landed_feed
 
 
 def _parsed(spark: SparkSession, data_dir: str, line_format: LineFormat, *keep: str) -> DataFrame:
-    rows = parse_lines(landed_feed(spark, data_dir, line_format), line_format)
+    rows = parse_lines(spread(landed_feed(spark, data_dir, line_format)), line_format)
     return rows.select("line_id", *keep, *line_format.schema.names)
 
 
@@ -49,8 +48,9 @@ def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_element_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per object of the readable JSON files that hold element texts."""
-    return element_texts(check_text_files(read_table(spark, data_dir, "page_texts")))
+    """Quarantine unreadable JSON files of element texts; give one row per object of the others."""
+    files = read_table(spark, data_dir, "page_texts")
+    return validation.validated_element_texts(files, scratch_path(spark, "unreadable_texts"))
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:

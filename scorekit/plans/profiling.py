@@ -7,7 +7,7 @@ from scorekit.domains import connections, elements, readings
 from scorekit.operators import sketches
 from scorekit.operators.datasets import held_out_rows, training_rows
 from scorekit.operators.ordering import preview
-from scorekit.operators.profiling import best_splits, feature_summary
+from scorekit.operators.profiling import best_splits, feature_shift, feature_summary
 from scorekit.sources.tables import read_table
 
 
@@ -63,6 +63,11 @@ def rank_connection_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.withColumnRenamed("n_left_positive", "n_left_attacks")
 
 
+def connection_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each numeric connection feature has moved from training to testing."""
+    return feature_shift(read_table(spark, data_dir, "net_connections"), connections.NUMERIC)
+
+
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values of each element feature, and of title tokens."""
     pools = {field: [field] for field in elements.FEATURES} | {"token": elements.TOKEN_FIELDS}

@@ -13,7 +13,8 @@ _CONNECTION_VALUES = field_values("net_connections", NUMERIC_FEATURES, "DOUBLE")
 
 PREVIEW_ELEMENTS = """
 SELECT dataset,
-    (row_number() OVER (PARTITION BY dataset ORDER BY page_id, element_id) - 1)::INTEGER AS position,
+    (row_number() OVER (PARTITION BY dataset ORDER BY page_id, element_id) - 1)::INTEGER
+        AS position,
     page_id, element_id, tag, tag_code, offset_x, offset_y, kind
 FROM page_elements
 QUALIFY position < 20
@@ -94,3 +95,20 @@ SELECT DISTINCT ON (field) field, threshold, gain, l::BIGINT AS n_left, la::BIGI
 FROM best
 ORDER BY field, threshold
 """
+
+CONNECTION_FEATURE_SHIFT = f"""
+WITH widest AS (
+    SELECT field, count(*) FILTER (dataset = 'training') OVER whole AS n_training,
+        count(*) FILTER (dataset = 'testing') OVER whole AS n_testing, value AS threshold,
+        count(*) FILTER (dataset = 'training') OVER below / nullif(n_training, 0) AS training_share,
+        count(*) FILTER (dataset = 'testing') OVER below / nullif(n_testing, 0) AS testing_share,
+        abs(training_share - testing_share) AS distance
+    FROM {_CONNECTION_VALUES}
+    WHERE isfinite(value)
+    WINDOW whole AS (PARTITION BY field), below AS (PARTITION BY field ORDER BY value)
+)
+SELECT DISTINCT ON (field) *
+FROM widest
+QUALIFY distance >= max(distance) OVER (PARTITION BY field) - 1e-12
+ORDER BY field, threshold
+"""

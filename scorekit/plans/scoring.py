@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from scorekit.domains import connections
 from scorekit.domains.points import valid_dense, valid_sparse, with_binary_label
 from scorekit.models import clusters, linear, trees
-from scorekit.models.storage import saved_cluster_models, saved_linear_models, saved_trees
+from scorekit.models.storage import (
+    linear_model_rows,
+    saved_cluster_models,
+    saved_linear_models,
+    saved_trees,
+)
+from scorekit.operators.metrics import prediction_counts
 from scorekit.operators.ordering import top_rows
 from scorekit.operators.sketches import MAX_SKETCHING_TASKS, approx_quantiles
+from scorekit.runtime import SizeLimitError
 from scorekit.sources.schemas import LABELED_POINT_SIZE, POINT_SIZE
 from scorekit.sources.tables import read_table
 
@@ -18,7 +25,8 @@ RADIUS_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 def _linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     points = valid_dense(read_table(spark, data_dir, "labeled_points"), LABELED_POINT_SIZE)
-    models = saved_linear_models(read_table(spark, data_dir, "saved_models"))
+    saved = read_table(spark, data_dir, "saved_models")
+    models = saved_linear_models(saved.where(F.size("weights") == LABELED_POINT_SIZE))
     return linear.score_linear(points, models, LABELED_POINT_SIZE)
 
 
@@ -31,8 +39,11 @@ def score_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_sparse_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved linear models to the sparse points of their size."""
     points = valid_sparse(read_table(spark, data_dir, "sparse_points"))
-    models = saved_linear_models(read_table(spark, data_dir, "saved_models"))
-    scored = linear.score_sparse_linear(points, models)
+    saved = read_table(spark, data_dir, "saved_models")
+    try:
+        scored = linear.score_sparse_linear(points, saved_linear_models(saved))
+    except SizeLimitError:
+        scored = linear.score_sparse_by_join(points, linear_model_rows(saved))
     return scored.select("model_id", "point_id", "margin", "probability", "prediction")
 
 
@@ -42,22 +53,47 @@ def linear_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.linear_losses(scored, by=["dataset"]).drop("n_positive")
 
 
+def _tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = saved_trees(read_table(spark, data_dir, "saved_models"))
+    return trees.score_trees(read_table(spark, data_dir, "net_connections"), models)
+
+
 def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every connection with each saved decision tree."""
-    models = saved_trees(read_table(spark, data_dir, "saved_models"))
-    scored = trees.score_trees(read_table(spark, data_dir, "net_connections"), models)
+    scored = _tree_scores(spark, data_dir)
     return scored.select("model_id", "connection_id", "leaf_id", "prediction")
 
 
-def tree_node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the labelled connections and the attacks that pass each node of the saved trees."""
+def attack_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which kinds of attack each saved tree catches, and how much normal traffic it flags."""
+    known = connections.with_known_outcome(_tree_scores(spark, data_dir))
+    return prediction_counts(known, ["model_id", "outcome"]).selectExpr(
+        "model_id",
+        "outcome",
+        "n_total AS n_connections",
+        "n_positive AS n_flagged",
+        "n_positive / n_total AS flagged_share",
+    )
+
+
+def _tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     known = connections.with_known_outcome(read_table(spark, data_dir, "net_connections"))
     models = saved_trees(read_table(spark, data_dir, "saved_models"))
-    return trees.describe_trees(models, connections.with_label(known)).selectExpr(
+    return trees.describe_trees(models, connections.with_label(known))
+
+
+def tree_node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the labelled connections and the attacks that pass each node of the saved trees."""
+    return _tree_nodes(spark, data_dir).selectExpr(
         "model_id", "node_id", "depth", "is_leaf", "n_rows", "n_positive AS n_attacks", "gini"
     )
 
 
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each feature contributes to the saved trees on the present connections."""
+    return trees.feature_importance(_tree_nodes(spark, data_dir))
+
+
 def _points_and_centres(
     spark: SparkSession, data_dir: str
 ) -> tuple[DataFrame, dict[int, clusters.ClusterModel]]:

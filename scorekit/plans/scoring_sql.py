@@ -58,6 +58,15 @@ GROUP BY model_id, dataset
 
 SCORE_TREE = f"WITH RECURSIVE {TREE_VISITS} SELECT * FROM leaves"
 
+ATTACK_DETECTION_RATES = f"""
+WITH RECURSIVE {TREE_VISITS}
+SELECT model_id, outcome, count(*) AS n_connections, count(*) FILTER (prediction = 1) AS n_flagged,
+    avg(prediction) AS flagged_share
+FROM leaves JOIN net_connections USING (connection_id)
+WHERE outcome IS NOT NULL
+GROUP BY ALL
+"""
+
 TREE_NODE_TRAFFIC = f"""
 WITH RECURSIVE {TREE_VISITS},
 depths AS (
@@ -77,6 +86,21 @@ LEFT JOIN net_connections USING (connection_id)
 GROUP BY model_id, node_id, depth, is_leaf
 """
 
+TREE_FEATURE_IMPORTANCE = f"""
+WITH traffic AS (SELECT *, coalesce(n_rows * gini, 0) AS impurity FROM ({TREE_NODE_TRAFFIC})),
+nodes AS (SELECT model_id, unnest(nodes, max_depth := 2) FROM saved_models),
+gains AS (
+    SELECT nodes.model_id, field, count(*) AS n_splits,
+        sum(own.impurity - l.impurity - r.impurity) AS gain
+    FROM nodes
+    JOIN traffic own USING (model_id, node_id)
+    JOIN traffic l ON l.model_id = nodes.model_id AND l.node_id = left_id
+    JOIN traffic r ON r.model_id = nodes.model_id AND r.node_id = right_id
+    GROUP BY ALL
+)
+SELECT *, gain / nullif(sum(gain) OVER (PARTITION BY model_id), 0) AS importance FROM gains
+"""
+
 ASSIGN_CLUSTERS = f"""
 WITH {_ASSIGNED} SELECT model_id, point_id, cluster, centre, distance FROM assigned
 """
@@ -103,7 +127,8 @@ CLUSTER_SILHOUETTE = f"""
 WITH {_ASSIGNED},
 to_clusters AS (
     SELECT p.model_id, p.point_id, p.cluster, q.cluster AS other,
-        avg({squared_distance("p.features", "q.features")}) FILTER (p.point_id <> q.point_id) AS mean
+        avg({squared_distance("p.features", "q.features")}) FILTER (p.point_id <> q.point_id)
+            AS mean
     FROM assigned p JOIN assigned q USING (model_id)
     GROUP BY ALL
 ),

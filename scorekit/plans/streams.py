@@ -1,10 +1,13 @@
-"""The continuous jobs, each run until it has caught up with a table in a data folder."""
+"""The continuous jobs, each run until it has caught up with a table in a data folder.
+
+Given the ``folder`` of an earlier run, a job reads only the files that have arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.domains.points import valid_dense
 from scorekit.domains.title_models import fit_token_model
-from scorekit.models.storage import save_model, saved_cluster_models, saved_trees
+from scorekit.models.storage import has_model, save_model, saved_cluster_models, saved_trees
 from scorekit.operators.datasets import held_out_rows, training_rows
 from scorekit.runtime import scratch_path
 from scorekit.sources.schemas import POINT_SIZE
@@ -12,68 +15,70 @@ from scorekit.sources.tables import read_table, stream_table
 from scorekit.streaming import elements, learning, monitors
 
 
-def stream_element_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_element_ingest(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Load element lines into a typed table and a quarantine, and count both per page."""
-    folder = scratch_path(spark, "element_ingest")
+    folder = folder or scratch_path(spark, "element_ingest")
     elements.start_ingest(stream_table(spark, data_dir, "element_lines"), folder).awaitTermination()
     return elements.read_ingest_counts(spark, folder)
 
 
-def stream_title_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the title model, then score the testing elements as they arrive."""
-    model_path, folder = scratch_path(spark, "title_model"), scratch_path(spark, "title_scoring")
-    training = training_rows(read_table(spark, data_dir, "page_elements"))
-    save_model(spark, fit_token_model(training), model_path)
+def stream_title_scoring(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Fit and save the title model once, then score the testing elements as they arrive."""
+    folder = folder or scratch_path(spark, "title_scoring")
+    model_path = f"{folder}/model"
+    if not has_model(spark, model_path):
+        training = training_rows(read_table(spark, data_dir, "page_elements"))
+        save_model(spark, fit_token_model(training), model_path, overwrite=True)
     arriving = held_out_rows(stream_table(spark, data_dir, "page_elements"))
     elements.start_title_scoring(arriving, model_path, folder).awaitTermination()
     return elements.read_title_scores(spark, folder)
 
 
-def stream_intrusion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_intrusion_alerts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Classify arriving connections with the saved trees; count attacks by sensor and hour."""
-    folder = scratch_path(spark, "intrusion_alerts")
+    folder = folder or scratch_path(spark, "intrusion_alerts")
     trees = saved_trees(read_table(spark, data_dir, "saved_models"))
     arriving = stream_table(spark, data_dir, "net_connections")
     monitors.start_intrusion_alerts(arriving, trees, folder).awaitTermination()
     return monitors.read_intrusion_alerts(spark, folder)
 
 
-def stream_attack_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attack_bursts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Group arriving attacks into incidents per sensor, separated by quiet gaps."""
-    folder = scratch_path(spark, "attack_bursts")
+    folder = folder or scratch_path(spark, "attack_bursts")
     arriving = stream_table(spark, data_dir, "net_connections")
     monitors.start_attack_bursts(arriving, folder).awaitTermination()
     return monitors.read_attack_bursts(spark, folder)
 
 
-def stream_overheating_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overheating_daily(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep daily overheating counts per building despite repeated and late readings."""
-    folder = scratch_path(spark, "overheating_daily")
+    folder = folder or scratch_path(spark, "overheating_daily")
     arriving = stream_table(spark, data_dir, "hvac_readings")
     monitors.start_overheating_daily(arriving, folder).awaitTermination()
     return monitors.read_overheating_daily(spark, folder)
 
 
-def stream_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_accuracy(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep each model's daily accuracy by joining arriving scores to the true labels."""
-    folder = scratch_path(spark, "model_accuracy")
+    folder = folder or scratch_path(spark, "model_accuracy")
     arriving = stream_table(spark, data_dir, "score_log")
     labelled = read_table(spark, data_dir, "page_elements")
     monitors.start_model_accuracy(arriving, labelled, folder).awaitTermination()
     return monitors.read_model_accuracy(spark, folder)
 
 
-def stream_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_naive_bayes(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep a naive Bayes title model up to date as labelled elements arrive."""
-    folder = scratch_path(spark, "title_bayes")
+    folder = folder or scratch_path(spark, "title_bayes")
     arriving = training_rows(stream_table(spark, data_dir, "page_elements"))
     learning.start_title_bayes(arriving, folder).awaitTermination()
     return learning.read_title_bayes(spark, folder)
 
 
-def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kmeans(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Let the saved cluster centres follow arriving points, forgetting old ones gradually."""
-    folder = scratch_path(spark, "moving_centres")
+    folder = folder or scratch_path(spark, "moving_centres")
     models = saved_cluster_models(read_table(spark, data_dir, "saved_models"))
     arriving = valid_dense(stream_table(spark, data_dir, "plain_points"), POINT_SIZE)
     learning.start_kmeans(arriving, models, folder).awaitTermination()

@@ -1,16 +1,16 @@
 """Queries that fit, explain, compare and tune models on the typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scorekit.domains import connections, points, readings, title_models
+from scorekit.domains import connections, elements, points, readings, title_models
 from scorekit.models import bayes, kmeans, trees
 from scorekit.models.clusters import describe_clusters
 from scorekit.models.storage import saved_cluster_models
 from scorekit.models.text import fit_text_classifier
-from scorekit.models.tree_fitting import fit_tree
+from scorekit.models.tree_fitting import TreeSpec, fit_tree
 from scorekit.operators.datasets import having, held_out_rows, training_rows
 from scorekit.operators.metrics import CONFUSION_CELLS
+from scorekit.runtime import spread
 from scorekit.sources.schemas import LABELED_POINT_SIZE, POINT_SIZE, TERM_VECTOR_SIZE
 from scorekit.sources.tables import read_table
 
@@ -21,7 +21,7 @@ _TITLE_COUNTS = ("n_rows", "n_titles", *CONFUSION_CELLS)
 
 def classify_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the hashed-token classifier to the labelled documents and score all documents."""
-    documents = having(read_table(spark, data_dir, "documents"), ["text"])
+    documents = spread(having(read_table(spark, data_dir, "documents"), ["text"]))
     rated = read_table(spark, data_dir, "labels").selectExpr("doc_id", "double(quality) AS label")
     labels = points.with_binary_label(rated)
     model = fit_text_classifier(documents.join(labels, "doc_id"), "text")
@@ -60,12 +60,8 @@ def score_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("point_id", "label", "score_0", "score_1", "prediction")
 
 
-def describe_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the intrusion tree and give its splits, class counts and leaves as a table."""
-    training = training_rows(read_table(spark, data_dir, "net_connections"))
-    labelled = connections.with_label(connections.complete(training))
-    tree = fit_tree(labelled, connections.INTRUSION_TREE)
-    return trees.describe_tree(tree, labelled).selectExpr(
+def _node_table(labelled: DataFrame, spec: TreeSpec, positives: str) -> DataFrame:
+    return trees.describe_tree(fit_tree(labelled, spec), labelled).selectExpr(
         "node_id",
         "depth",
         "field",
@@ -74,11 +70,25 @@ def describe_tree(spark: SparkSession, data_dir: str) -> DataFrame:
         "left_id",
         "right_id",
         "n_rows",
-        "n_positive AS n_attacks",
+        f"n_positive AS {positives}",
         "leaf_class AS prediction",
     )
 
 
+def describe_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the intrusion tree and give its splits, class counts and leaves as a table."""
+    training = training_rows(read_table(spark, data_dir, "net_connections"))
+    labelled = connections.with_label(connections.complete(training))
+    return _node_table(labelled, connections.INTRUSION_TREE, "n_attacks")
+
+
+def describe_title_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the depth-5 title tree and give its splits, class counts and leaves as a table."""
+    training = training_rows(read_table(spark, data_dir, "page_elements"))
+    labelled = elements.with_label(having(training, elements.FEATURES))
+    return _node_table(labelled, title_models.FULL_TREE, "n_titles")
+
+
 def classify_attack_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which attack each testing connection belongs to, with a multi-class tree."""
     classified = connections.classify_attack_types(read_table(spark, data_dir, "net_connections"))
@@ -91,6 +101,12 @@ def building_overheating_models(spark: SparkSession, data_dir: str) -> DataFrame
     return readings.building_models(distinct)
 
 
+def overheating_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the overheating model, to see how it does in buildings it never saw."""
+    distinct = readings.distinct_readings(read_table(spark, data_dir, "hvac_readings"))
+    return readings.validate_by_building(distinct)
+
+
 def refine_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue k-means from each saved model's centres on the current points."""
     valid = points.valid_dense(read_table(spark, data_dir, "plain_points"), POINT_SIZE)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.jobs import intrusions, overheating, points, titles, validation
+from scorekit.jobs import intrusions, overheating, points, roundtrip, titles
 from scorekit.runtime import scratch_path
 from scorekit.sources.line_formats import CONNECTIONS, ELEMENTS, LABELED_POINTS, POINTS, READINGS
 from scorekit.sources.tables import read_table
@@ -76,4 +76,4 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score rows with a tree, a support vector machine and k-means before and after saving them."""
     names = ("net_connections", "labeled_points", "plain_points")
     tables = [read_table(spark, data_dir, name) for name in names]
-    return validation.model_roundtrip(*tables, scratch_path(spark, "model_roundtrip")).rows
+    return roundtrip.model_roundtrip(*tables, scratch_path(spark, "model_roundtrip")).rows

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from scorekit.functions.fields import cast_fields, select_fields, split_fields
 from scorekit.functions.literals import sql_name
-from scorekit.functions.vectors import all_finite
+from scorekit.functions.vectors import is_finite
 from scorekit.sources import schemas
 
 
@@ -50,6 +50,14 @@ POINTS = LineFormat("points", " ", schemas.POINT, schemas.POINT_SIZE)
 ALL_FORMATS = (ELEMENTS, READINGS, CONNECTIONS, LABELED_POINTS, POINTS)
 
 
+def format_of_feed(feed: str) -> LineFormat:
+    """Return the line format of the feed with this name."""
+    formats = {line_format.feed: line_format for line_format in ALL_FORMATS}
+    if feed not in formats:
+        raise ValueError(f"The feed must be one of {', '.join(formats)}, not {feed!r}")
+    return formats[feed]
+
+
 @dataclass(frozen=True)
 class _Run:
     """Neighbouring fields of one type. Casting them as one array keeps generated code small."""
@@ -66,7 +74,7 @@ class _Run:
     def typed(self) -> Column:
         fields = F.col(self.name)
         if self.is_numeric:
-            fields = cast_fields(fields, len(self.positions), self.field_type)
+            fields = cast_fields(fields, self.field_type)
         return fields.alias(self.name)
 
 
@@ -126,7 +134,10 @@ def _reason(line_format: LineFormat, runs: list[_Run]) -> Column:
     reason = F.when(F.coalesce("line", F.lit("")) == "", "empty").when(~right_count, "field_count")
     for run in runs:
         if run.is_numeric:
-            reason = reason.when(~all_finite(F.col(run.name)), "bad_number")
+            # A higher-order function also ends the generated method here. With forty fields in
+            # one method the JIT compiler would give up on it.
+            usable = F.forall(run.name, lambda value: is_finite(value.cast("double")))
+            reason = reason.when(~usable.eqNullSafe(True), "bad_number")
     if line_format.label:
         label = F.col(line_format.label)
         reason = reason.when((label != 0) & (label != 1), "bad_label")

@@ -49,11 +49,8 @@ def page_id_of_file(file_name: Column) -> Column:
 
 def scan_feed(spark: SparkSession, line_format: LineFormat, **paths: str) -> DataFrame:
     """Read a feed's files, given as ``dataset=path``, into one table of lines."""
-    scans = [
-        scan_lines(spark, path).withColumns({"feed": F.lit(line_format.feed), "dataset": F.lit(name)})
-        for name, path in paths.items()
-    ]
-    lines = reduce(DataFrame.unionByName, scans)
+    scans = [scan_lines(spark, paths[name]).withColumn("dataset", F.lit(name)) for name in paths]
+    lines = reduce(DataFrame.union, scans).withColumn("feed", F.lit(line_format.feed))
     if line_format.feed == ELEMENTS.feed:
         return lines.withColumn("page_id", page_id_of_file(F.col("file_name")))
     return lines

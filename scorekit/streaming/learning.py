@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorekit.domains.elements import FEATURES, with_label
+from scorekit.functions.vectors import euclidean_distance
 from scorekit.models.bayes import LABELS, SMOOTHING
 from scorekit.models.clusters import Clustering, ClusterModel, measure_clusters
 from scorekit.operators.datasets import having
@@ -18,7 +19,10 @@ from scorekit.streaming.sinks import accumulate, open_table, update_each_batch
 HALF_LIFE_POINTS = 100_000
 
 _COUNTS = [f"count_{label}" for label in LABELS]
-_CENTRES = "model_id bigint, cluster int, centre array<double>, weight double, n_points bigint"
+_CENTRES = (
+    "model_id bigint, cluster int, centre array<double>, weight double, n_points bigint, "
+    "start array<double>"
+)
 
 
 def start_title_bayes(
@@ -79,7 +83,7 @@ def start_kmeans(
     table = open_table(spark, folder)
     if not table.exists:
         unmoved = [
-            (model_id, cluster, centre, 0.0, 0)
+            (model_id, cluster, centre, 0.0, 0, centre)
             for model_id, model in models.items()
             for cluster, centre in enumerate(model.centres)
         ]
@@ -104,9 +108,14 @@ def _moved(stored: Row, batch: Clustering, half_life: float) -> tuple:
     if n_new:
         centre = (remembered * centre + batch.sum_features[stored.cluster]) / (remembered + n_new)
     totals = remembered + n_new, stored.n_points + n_new
-    return stored.model_id, stored.cluster, centre.tolist(), *totals
+    return stored.model_id, stored.cluster, centre.tolist(), *totals, stored.start
 
 
 def read_centres(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the current centres, with their decayed ``weight`` and all points they ever received."""
-    return open_table(spark, folder).read()
+    """Read the current centres.
+
+    Each has its decayed ``weight``, the ``n_points`` it ever received, and its ``shift``: the
+    distance from where it started.
+    """
+    shift = euclidean_distance(F.col("centre"), F.col("start"))
+    return open_table(spark, folder).read().withColumn("shift", shift).drop("start")

@@ -153,16 +153,15 @@ def _page_texts(random: Random) -> Records:
         offsets = [15, 15.0, "15", " 1.5e1 ", 0, -0.0, "auto", "NaN", "15d", True, [15], {"px": 15}]
         texts = ["", 'a "quoted"\n\\ line', "Øre \U0001f600", "x" * 20_000]
         choices = {"tag": TAGS, "offset_x": offsets, "offset_y": offsets, "text": texts, "Tag": [1]}
-        objects = [
-            dict(random.sample(list(_record(random, 0.05, **choices).items()), random.randint(4, 5)))
-            for _ in range(40)
-        ]
+        pairs = [list(_record(random, 0.05, **choices).items()) for _ in range(40)]
+        objects = [dict(random.sample(own, random.randint(4, 5))) for own in pairs]
         indent, escaped = random.choice([None, 1]), random.random() < 0.5
         return json.dumps([*objects, *objects[:5], {}], indent=indent, ensure_ascii=escaped)
 
     one = '{"tag": "H1", "offset_x": 15, "offset_y": 15, "text": "t"}'
     unreadable = [None, "", "null", one, f"[{one}", f"[{one}, 1]", f"[{one}, null]", f"[[{one}]]"]
-    unreadable += [f"[{one}] x", f"[{one}]]", f"[{one}], [{one}]", f"[{one}], []]", "[{'tag': 'A'}]"]
+    unreadable += [f"[{one}] x", f"[{one}]]", f"[{one}], [{one}]", f"[{one}], []]"]
+    unreadable += ["[{'tag': 'A'}]"]
     files = [{"page_id": page, "body": body()} for page in [*PAGES, 70_000, 99]]
     return [*files, files[0], *({"page_id": 1, "body": text} for text in [*unreadable, " [ ] "])]
 
@@ -250,7 +249,8 @@ def _sparse_points(random: Random) -> Records:
         size, count = random.choice([16, 10_000, 10_000, 3]), random.randrange(4)
         indices = random.sample([0, 1, size - 1], count)
         entries = random.choices([1.0, 1.0, 2.0, 0.5, 0.5, 0.0, -0.0, -1.0], k=count)
-        faults = [{"vector_size": v} for v in (None, 0, -16)] + [{"indices": None}, {"entries": None}]
+        faults = [{"vector_size": v} for v in (None, 0, -16)]
+        faults += [{"indices": None}, {"entries": None}]
         faults += [{"indices": [0, i], "entries": [1.0, 1.0]} for i in (None, -1, 0, size)]
         faults += [{"indices": [0], "entries": e} for e in ([None], [NAN], [INF], [], [1.0, 1.0])]
         good = {"vector_size": size, "indices": indices, "entries": entries}

@@ -3,7 +3,9 @@
 import numpy as np
 
 
-def objective(kind: str, x: np.ndarray, y: np.ndarray, weights: np.ndarray, penalty: float) -> float:
+def objective(
+    kind: str, x: np.ndarray, y: np.ndarray, weights: np.ndarray, penalty: float
+) -> float:
     """Mean log loss or hinge loss, plus the L2 penalty."""
     agreement = (2 * y - 1) * (x @ weights)
     loss = np.logaddexp(0, -agreement) if kind == "logistic" else np.maximum(0, 1 - agreement)

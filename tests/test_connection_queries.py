@@ -8,6 +8,7 @@ from scorekit.domains.connections import FEATURES, NUMERIC
 from scorekit.plans import training, workflows
 from scorekit.plans.common_sql import ATTACK_LABEL, COMPLETE_CONNECTION, valid_dense
 from scorekit.plans.loading_sql import READ_CONNECTIONS
+from tests.node_tables import checked_accuracy
 from tests.support import duck, roc_area, tuples, write_tables
 
 
@@ -19,10 +20,6 @@ def complete_rows(data_dir: str, dataset: str) -> pd.DataFrame:
     return duck(data_dir, statement).df()
 
 
-def impurity(labels: pd.Series) -> float:
-    return 2 * labels.sum() * (1 - labels.mean())
-
-
 def test_detect_intrusions_is_accurate_on_lines_with_an_outcome(spark, sample_dir):
     lines = duck(sample_dir, READ_CONNECTIONS).df().query("dataset == 'testing'")
     result = workflows.detect_intrusions(spark, sample_dir).toPandas()
@@ -36,28 +33,8 @@ def test_detect_intrusions_is_accurate_on_lines_with_an_outcome(spark, sample_di
 @pytest.mark.parametrize(("folder", "least_accuracy"), [("sample_dir", 0.9), ("awkward_dir", 0.5)])
 def test_described_tree_agrees_with_routing_the_rows(spark, request, folder, least_accuracy):
     data_dir = request.getfixturevalue(folder)
-    rows = complete_rows(data_dir, "training")
-    nodes = {node.node_id: node for node in training.describe_tree(spark, data_dir).collect()}
-
-    def n_correct(node_id: int, reached: pd.DataFrame, depth: int) -> int:
-        node = nodes.pop(node_id)
-        assert (node.n_rows, node.n_attacks) == (len(reached), reached.label.sum())
-        assert node.depth == depth <= 4
-        assert node.prediction == (reached.label.mean() > 0.5)
-        if node.left_id is None:
-            assert node.field is node.threshold is node.categories is node.right_id is None
-            return (reached.label == node.prediction).sum()
-        if node.field in NUMERIC:
-            goes_left = reached[node.field] <= node.threshold
-        else:
-            assert node.categories == sorted(node.categories)
-            goes_left = reached[node.field].isin(node.categories)
-        left, right = reached[goes_left], reached[~goes_left]
-        assert impurity(left.label) + impurity(right.label) < impurity(reached.label)
-        return n_correct(node.left_id, left, depth + 1) + n_correct(node.right_id, right, depth + 1)
-
-    assert n_correct(0, rows, 0) / len(rows) >= least_accuracy
-    assert not nodes
+    nodes = training.describe_tree(spark, data_dir).collect()
+    assert checked_accuracy(nodes, complete_rows(data_dir, "training"), 4) >= least_accuracy
 
 
 def test_attack_types_are_told_apart(spark, sample_dir):
@@ -80,7 +57,8 @@ def test_tree_depth_is_chosen_by_accuracy(spark, sample_dir):
 
 def test_attacks_lie_far_from_normal_traffic(spark, sample_dir):
     result = training.connection_anomalies(spark, sample_dir).toPandas()
-    assert sorted(result.connection_id) == sorted(complete_rows(sample_dir, "testing").connection_id)
+    testing = complete_rows(sample_dir, "testing")
+    assert sorted(result.connection_id) == sorted(testing.connection_id)
     assert result.cluster.between(0, 7).all()
     known = result.dropna()
     assert roc_area(known.outcome != "normal.", known.distance) >= 0.7

@@ -8,6 +8,7 @@ from tests.test_exact_queries import EXACT, QUERIES
 ROWS_WITHOUT_DATA = {
     "approx_category_counts": 10,
     "choose_cluster_count": 7,
+    "describe_title_tree": 1,
     "describe_tree": 1,
     "fit_sparse_logistic": 10_000,
     "logistic_training_error": 1,

@@ -10,8 +10,13 @@ from pyspark.errors import AnalysisException
 from scorekit import cli
 from scorekit.jobs.overheating import predict_overheating
 from scorekit.jobs.upserts import merge_elements, write_predictions
-from scorekit.jobs.validation import quarantine_lines, validate_sparse_vectors
+from scorekit.jobs.validation import (
+    quarantine_lines,
+    validated_element_texts,
+    validated_sparse_vectors,
+)
 from scorekit.models.storage import load_model
+from scorekit.plans.common_sql import ELEMENT_TEXTS
 from scorekit.plans.loading_sql import MERGE_ELEMENT_FILES, WRITE_PREDICTIONS
 from scorekit.sources.line_formats import LABELED_POINTS, READINGS
 from scorekit.sources.schemas import TABLES
@@ -182,12 +187,28 @@ def test_rejected_lines_are_counted_by_feed_and_reason(spark, output, tmp_path):
 
 def test_every_sparse_point_is_either_delivered_or_quarantined(spark, output, awkward_dir):
     points = read_table(spark, awkward_dir, "sparse_points")
-    validate_sparse_vectors(points, str(output.path))
-    written = output.rows("vectors", "point_id") + output.rows("quarantine", "point_id")
-    assert sorted(written) == tuples(points, "point_id")
+    vectors = validated_sparse_vectors(points, str(output.path / "quarantine"))
+    both = tuples(vectors, "point_id") + output.rows("quarantine", "point_id")
+    assert sorted(both) == tuples(points, "point_id")
     assert len(set(output.rows("quarantine", "reason"))) == 6
 
 
+def test_unreadable_text_files_are_quarantined_unchanged(spark, output, awkward_dir):
+    validated_element_texts(read_table(spark, awkward_dir, "page_texts"), str(output.path / "bad"))
+    statement = f"WITH {ELEMENT_TEXTS} SELECT page_id, body FROM checked_bodies WHERE NOT readable"
+    assert_same_rows(output.rows("bad"), duck(awkward_dir, statement).fetchall())
+
+
+def test_a_feed_is_loaded_into_a_typed_table(output, pages):
+    run("load", feed="elements", files=pages["testing"], dataset="testing", output=output.path)
+    assert output.rows("rows", "page_id", "height")[:4] == [(2, 0), (2, 15), (2, 40), (2, 200)]
+    assert output.report["files"] == [
+        {"feed": "elements", "dataset": "testing", "n_files": 2, "n_lines": 10, "n_empty": 0}
+    ]
+    with pytest.raises(ValueError, match="one of elements, readings"):
+        run("load", feed="pages", files=pages["testing"], output=output.path)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_predictions_do_not_depend_on_the_deliveries(spark, awkward_dir, tmp_path, file_format):
     log = list(awkward_tables()["score_log"])

@@ -19,11 +19,12 @@ from scorekit.models.per_group import fit_and_score_groups
 from scorekit.models.text import count_examples, fit_text_classifier
 from scorekit.models.tree_fitting import TreeSpec, fit_tree
 from scorekit.models.trees import Node, TreeModel
-from scorekit.operators.hashing import hash_fields, unpack_features
+from scorekit.operators.hashing import hash_tokens, with_token_vector
+from scorekit.plans import scoring, scoring_sql
 from scorekit.runtime import SizeLimitError
 from scorekit.sources.tables import inline_rows, read_table
 from tests.optimum import least_objective, objective
-from tests.support import tuples
+from tests.support import assert_same_rows, duck, tuples
 
 SPEC = TreeSpec(["colour"], ["size"], max_depth=4, max_bins=64)
 SHAPES = "colour string, size double, label double"
@@ -103,15 +104,16 @@ def test_counted_examples_give_the_model_of_the_repeated_rows(spark):
     rows = [("0 0", 0)] * 400 + [("1 0", 1)] * 7 + [("1 2", 1), ("1 2", 0), ("2 2", 0)] * 3
     table = inline_rows(spark, rows, "text string, label double").coalesce(1)
     repeated = fit_text_classifier(table, "text", max_iterations=50)
-    counted = fit_text_classifier(count_examples(table, "text"), "text", "copies", max_iterations=50)
-    for got, wanted in zip(*(tuples(m.score(table.distinct(), "text")) for m in (counted, repeated))):
-        assert got == pytest.approx(wanted, abs=1e-4)
+    examples = count_examples(table, ["text"])
+    counted = fit_text_classifier(examples, "text", "copies", max_iterations=50)
+    got, wanted = (tuples(model.score(examples, "text")) for model in (counted, repeated))
+    assert got == [pytest.approx(row, abs=1e-4) for row in wanted]
 
 
 @pytest.mark.parametrize(("labels", "probability"), [([], 0), ([0, 0], 0), ([1], 1)])
 def test_a_text_classifier_without_both_classes_is_constant(spark, tmp_path, labels, probability):
     table = inline_rows(spark, [("a", label) for label in labels], "text string, label double")
-    model = fit_text_classifier(count_examples(table, "text"), "text", "copies")
+    model = fit_text_classifier(count_examples(table, ["text"]), "text", "copies")
     storage.save_model(spark, model, str(tmp_path / "model"))
     reloaded = storage.load_model(spark, str(tmp_path / "model"))
     scored = reloaded.score(inline_rows(spark, [("a b",)], "text string"), "text")
@@ -119,14 +121,14 @@ def test_a_text_classifier_without_both_classes_is_constant(spark, tmp_path, lab
 
 
 def test_naive_bayes_equals_the_estimator_of_spark(shapes):
-    hashed = hash_fields(shapes, ["colour", "size"], buckets=40)
-    expected = NaiveBayes().fit(hashed)
-    model = fit_naive_bayes(unpack_features(hashed), 40)
+    texts = shapes.selectExpr("concat_ws(' ', colour, size) AS text", "label")
+    vectors = with_token_vector(texts, "text", buckets=40)
+    lists = hash_tokens(texts, "text", buckets=40).toDF("text", "label", "indices", "entries")
+    model, expected = fit_naive_bayes(lists, 40), NaiveBayes().fit(vectors)
     assert [model.log_prior(label) for label in (0, 1)] == pytest.approx(expected.pi.toArray())
     assert model.log_likelihoods(1) == pytest.approx(expected.theta.toArray()[1])
-    columns = "colour", "size", "prediction"
-    scored = model.score(unpack_features(hashed))
-    assert tuples(scored, *columns) == tuples(expected.transform(hashed), *columns)
+    columns = "text", "prediction"
+    assert tuples(model.score(lists), *columns) == tuples(expected.transform(vectors), *columns)
 
 
 def test_naive_bayes_with_a_tie_one_label_or_none(spark):
@@ -198,3 +200,9 @@ def test_the_size_of_saved_models_is_checked(spark, awkward_dir, monkeypatch, li
     monkeypatch.setattr(storage, limit, 2)
     with pytest.raises(SizeLimitError):
         storage.saved_linear_models(read_table(spark, awkward_dir, "saved_models"))
+
+
+def test_weights_too_large_for_a_plan_are_joined_instead(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_MODEL_BYTES", 1000)
+    expected = duck(awkward_dir, scoring_sql.SCORE_SPARSE_LINEAR).fetchall()
+    assert_same_rows(scoring.score_sparse_linear(spark, awkward_dir).collect(), expected)

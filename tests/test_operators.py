@@ -18,7 +18,7 @@ from scorekit.operators.metrics import classification_metrics
 from scorekit.operators.ordering import number_rows, running_totals
 from scorekit.operators.predictions import filter_correct, filter_predicted
 from scorekit.operators.sessions import merge_into_bursts, merge_into_slots, single_event_spans
-from scorekit.plans import features, features_sql, loading, loading_sql
+from scorekit.plans import evaluation, evaluation_sql, features, features_sql, loading, loading_sql
 from scorekit.sources.tables import inline_rows
 from tests.support import assert_same_rows, duck, settings, tuples
 
@@ -58,8 +58,9 @@ def test_running_totals_carry_over_range_partitions(spark):
     [
         (features.encode_elements, features_sql.ENCODE_ELEMENTS),
         (loading.merge_element_files, loading_sql.MERGE_ELEMENT_FILES),
+        (evaluation.attach_text, evaluation_sql.ATTACH_TEXT),
     ],
-    ids=["encode_elements", "merge_element_files"],
+    ids=["encode_elements", "merge_element_files", "attach_text"],
 )
 def test_lookups_too_large_to_broadcast_give_the_same_rows(
     spark, awkward_dir, monkeypatch, query, statement

@@ -82,7 +82,7 @@ def test_sparse_logistic_regression_reaches_the_optimum(spark, request, folder):
     value = np.logaddexp(0, (1 - 2 * y) * margin).mean() + 0.01 * weights @ weights / 2
     residual = 1 / (1 + np.exp(-margin)) - y
     gradient = np.bincount(indices, entries * residual[row_of], 10_000) / len(y) + 0.01 * weights
-    # The penalty makes the objective strongly convex, so the gradient bounds the gap to its minimum.
+    # The objective is strongly convex, so its gradient bounds the gap to its minimum.
     assert gradient @ gradient / (2 * 0.01) <= 0.005 * value
 
 

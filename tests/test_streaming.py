@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from scorekit import cli
 from scorekit.domains.elements import with_feature_text
 from scorekit.domains.title_models import fit_token_model
 from scorekit.models.clusters import ClusterModel
@@ -169,7 +170,7 @@ def test_centres_follow_new_points_and_forget_old_ones(spark, tmp_path):
         forget_last_commit(folder)
     # The four points at 2 have come to weigh 2, against four new ones at 8.
     centres = learning.read_centres(spark, str(folder))
-    assert tuples(centres) == [(5, 0, [6.0], 6.0, 8), (5, 1, [100.0], 0.0, 0)]
+    assert tuples(centres) == [(5, 0, [6.0], 6.0, 8, 6.0), (5, 1, [100.0], 0.0, 0, 0.0)]
 
 
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
@@ -188,3 +189,13 @@ def test_a_table_is_not_continued_without_its_checkpoint(spark, tmp_path):
     connections = Inbox(spark, tmp_path, "net_connections").deliver([])
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         monitors.start_attack_bursts(connections, str(tmp_path / "job"))
+
+
+def test_the_stream_command_goes_on_from_its_last_run(spark, awkward_dir, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, "net_connections"), str(tmp_path / "job")
+    options = ["--name=stream_attack_bursts", f"--data-dir={tmp_path}", f"--folder={folder}"]
+    for records in deliveries("net_connections", 2):
+        inbox.deliver(records)
+        cli.main(["stream", *options])
+    expected = duck(awkward_dir, streams_sql.STREAM_ATTACK_BURSTS).fetchall()
+    assert_same_rows(monitors.read_attack_bursts(spark, folder).collect(), expected)

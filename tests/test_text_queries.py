@@ -12,6 +12,7 @@ from scorekit.domains.elements import FEATURES
 from scorekit.plans import features, training, workflows
 from scorekit.plans.common_sql import COMPLETE_ELEMENT, READINGS, TITLE_LABEL
 from scorekit.plans.loading_sql import READ_READINGS
+from scorekit.sources.tables import inline_rows
 from tests.optimum import logistic_weights
 from tests.support import assert_same_rows, duck, roc_area, tuples
 
@@ -41,14 +42,16 @@ def test_whole_documents_are_hashed(spark, data_root, awkward_dir):
 
 
 def test_each_element_is_hashed_by_its_own_fields(spark, awkward_dir):
-    bucket_of = cache(HashingTF(numFeatures=100).indexOf)
     statement = f"""
-        SELECT element_id, {TITLE_LABEL}, {", ".join(FEATURES)}
+        SELECT element_id, {TITLE_LABEL}, [{", ".join(f"{name}::VARCHAR" for name in FEATURES)}]
         FROM page_elements WHERE {COMPLETE_ELEMENT}
     """
+    elements = duck(awkward_dir, statement).fetchall()
+    vocabulary = inline_rows(spark, {(t,) for *_, terms in elements for t in terms}, "term string")
+    bucket_of = {term: code % 100 for term, code in vocabulary.selectExpr("*", "hash(*)").collect()}
     expected = [
-        (element_id, label, *bucket_counts([bucket_of(str(term)) for term in terms]))
-        for element_id, label, *terms in duck(awkward_dir, statement).fetchall()
+        (element_id, label, *bucket_counts([bucket_of[term] for term in terms]))
+        for element_id, label, terms in elements
     ]
     assert_same_rows(features.hash_fields(spark, awkward_dir).collect(), expected)
 
@@ -106,3 +109,14 @@ def test_building_models_equal_separate_exact_fits(spark, request, folder):
     assert sorted(row[:3] for row in result) == sorted(expected)
     for row in result:
         assert row[3:] == pytest.approx(expected[row[:3]], abs=1e-6)
+
+
+def test_overheating_model_beats_the_base_rate_in_unseen_buildings(spark, large_dir):
+    statement = f"""
+        WITH {READINGS}
+        SELECT building_id % 5 AS fold, count(*), avg((excess > 0)::DOUBLE)
+        FROM system_readings WHERE building_id IS NOT NULL GROUP BY fold
+    """
+    result = training.overheating_validation(spark, large_dir).collect()
+    assert_same_rows([row[:3] for row in result], duck(large_dir, statement).fetchall())
+    assert sum(row.n_readings * (row.baseline_brier - row.brier) for row in result) > 0

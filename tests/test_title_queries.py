@@ -12,6 +12,7 @@ from scorekit.plans import streams, training, workflows
 from scorekit.plans.common_sql import CHECKED_LINES, ELEMENT_TEXTS, TITLE_LABEL
 from scorekit.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
+from tests.node_tables import checked_accuracy
 from tests.support import duck, f1_score, tuples, write_tables
 
 TESTING_LINES = f"""
@@ -78,6 +79,13 @@ def test_token_weights_add_up_to_an_accurate_model(spark, sample_dir):
     assert f1_score(rows.label, log_odds > 0) >= 0.7
 
 
+def test_described_title_tree_agrees_with_routing_the_rows(spark, sample_dir):
+    rows = elements_with_tokens(sample_dir).query("dataset == 'training'")
+    complete = rows.dropna(subset=list(FEATURES))
+    nodes = training.describe_title_tree(spark, sample_dir).collect()
+    assert checked_accuracy(nodes, complete, 5) > 1 - complete.label.mean() / 2
+
+
 def test_all_four_models_are_compared_on_the_same_rows(spark, large_dir):
     rows = elements_with_tokens(large_dir).dropna(subset=list(FEATURES))
     testing = rows[rows.dataset == "testing"]
@@ -138,8 +146,8 @@ def test_held_out_labels_do_not_affect_predictions(
 
 
 def test_stream_scoring_equals_batch_scoring(spark, sample_dir):
-    rows = elements_with_tokens(sample_dir)
-    candidates = rows.query("dataset == 'testing' and text_length > 0 and (offset_x > 0 or offset_y > 0)")
+    rows = elements_with_tokens(sample_dir).query("dataset == 'testing'")
+    candidates = rows.query("text_length > 0 and (offset_x > 0 or offset_y > 0)")
     elements = read_table(spark, sample_dir, "page_elements")
     model = fit_token_model(training_rows(elements))
     batch = model.score(with_feature_text(elements), "feature_text")
