@@ -9,7 +9,6 @@ from scorekit.functions.vectors import assemble_features
 from scorekit.operators.categories import distinct_categories, encode_categories
 from scorekit.operators.datasets import having, training_rows
 from scorekit.operators.joins import prefilter
-from scorekit.operators.ordering import number_rows
 
 CATEGORICAL = ("tag", "tag_code", "x", "y")
 CONTINUOUS = ("offset_x", "offset_y", "width", "height", "text_length")
@@ -47,9 +46,9 @@ def is_candidate() -> Column:
     return is_positioned() & has_text()
 
 
-def title_candidates(elements: DataFrame, order_by: str) -> DataFrame:
-    """Keep the candidates, adding their ``feature_text`` and a gap-free ``id`` within the page."""
-    return with_feature_text(number_rows(elements.where(is_candidate()), ["page_id"], order_by))
+def title_candidates(elements: DataFrame) -> DataFrame:
+    """Keep the elements that could be titles, adding their ``feature_text``."""
+    return with_feature_text(elements.where(is_candidate()))
 
 
 def encode(elements: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ def detect_intrusions(lines: DataFrame, output: str) -> JobResult:
     with job.intake(lines, CONNECTIONS) as connections:
         labelled = with_label(connections)
         tree = fit_tree(training_rows(labelled), INTRUSION_TREE)
-        job.write("tree", describe_tree(tree, training_rows(labelled)))
         scored = held_out_rows(labelled).select(
             "file_name",
             "line_id",
@@ -32,7 +31,8 @@ def detect_intrusions(lines: DataFrame, output: str) -> JobResult:
             "label",
             tree.prediction().alias("prediction"),
         )
-        predictions = job.write("predictions", scored)
+        with job.writing("tree", lambda: describe_tree(tree, training_rows(labelled))):
+            predictions = job.write("predictions", scored)
     job.report_row("metrics", classification_metrics(predictions))
     job.report_row("metrics_with_outcome", classification_metrics(with_known_outcome(predictions)))
     return job.finish(predictions)

@@ -2,14 +2,14 @@
 
 import json
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.runtime import cached, collect_at_most, spread
+from scorekit.runtime import alongside, cached, collect_at_most, spread
 from scorekit.sources import filesystem
 from scorekit.sources.line_formats import LineFormat, accepted_rows, check_lines, rejected_lines
 from scorekit.sources.tables import write_table
@@ -49,6 +49,10 @@ class JobOutput:
         """Write a table and return it as read back, so that later steps do not recompute it."""
         return write_table(rows, self.path(name))
 
+    def writing(self, name: str, make: Callable[[], DataFrame]) -> AbstractContextManager[None]:
+        """Make and write a side table while a block does the job's main work."""
+        return alongside(self._spark, lambda: self.write(name, make()))
+
     def report(self, name: str, figures: Any) -> None:
         """Log figures and add them to the report."""
         _log.info("%s: %s", name, figures)
@@ -69,8 +73,8 @@ class JobOutput:
                 size["lines"] += n
                 size[reason or "well_formed"] = n
             self.report("input", sizes)
-            self.write("quarantine", rejected_lines(checked, line_format))
-            yield accepted_rows(checked)
+            with self.writing("quarantine", lambda: rejected_lines(checked, line_format)):
+                yield accepted_rows(checked)
 
     def finish(self, rows: DataFrame) -> JobResult:
         """Write the report, which marks the run as complete."""

@@ -17,6 +17,7 @@ from scorekit.models.tree_fitting import fit_tree
 from scorekit.models.trees import TreeModel, describe_tree
 from scorekit.operators.datasets import held_out_rows, training_rows
 from scorekit.operators.metrics import classification_metrics, prediction_counts
+from scorekit.operators.ordering import number_rows
 from scorekit.operators.predictions import filter_correct, filter_predicted, mark_correct
 from scorekit.runtime import cached, spread
 from scorekit.sources import filesystem
@@ -36,16 +37,19 @@ def extract_titles(lines: DataFrame, text_files: DataFrame, output: str) -> JobR
     Writes ``titles``, ``candidates``, ``quarantine`` and ``unreadable_texts``.
     """
     job = JobOutput(lines.sparkSession, output)
-    with job.intake(lines, ELEMENTS) as elements:
-        model = fit_token_model(training_rows(elements))
-        candidates = title_candidates(held_out_rows(elements), order_by="line_id")
-        scored = job.write("candidates", model.score(candidates, "feature_text"))
-    job.report_row("predictions", prediction_counts(scored))
-    with cached(check_text_files(spread(text_files))) as files:
-        job.write("unreadable_texts", unreadable_files(files))
+    with (
+        cached(check_text_files(spread(text_files))) as files,
+        job.writing("unreadable_texts", lambda: unreadable_files(files)),
+    ):
+        with job.intake(lines, ELEMENTS) as elements:
+            model = fit_token_model(training_rows(elements))
+            scores = model.score(title_candidates(held_out_rows(elements)), "feature_text")
+            scored = job.write("candidates", number_rows(scores, ["page_id"], "line_id"))
+        job.report_row("predictions", prediction_counts(scored))
         titles = attach_text(filter_predicted(scored), element_texts(files))
         columns = ("page_id", "line_id", "id", "tag", "text", "probability")
-        return job.finish(job.write("titles", titles.select(*columns)))
+        written = job.write("titles", titles.select(*columns))
+    return job.finish(written)
 
 
 def title_tree(lines: DataFrame, output: str) -> JobResult:
@@ -76,11 +80,11 @@ def title_tree_geometry(lines: DataFrame, output: str) -> JobResult:
 
 
 def _deliver_tree(job: JobOutput, tree: TreeModel, labelled: DataFrame) -> JobResult:
-    job.write("tree", describe_tree(tree, training_rows(labelled)))
-    scored = held_out_rows(labelled).withColumn("prediction", tree.prediction())
-    predictions = job.write("predictions", mark_correct(scored))
-    job.report_row("metrics", classification_metrics(predictions))
-    job.write("correct", filter_correct(predictions))
+    with job.writing("tree", lambda: describe_tree(tree, training_rows(labelled))):
+        scored = held_out_rows(labelled).withColumn("prediction", tree.prediction())
+        predictions = job.write("predictions", mark_correct(scored))
+        job.report_row("metrics", classification_metrics(predictions))
+        job.write("correct", filter_correct(predictions))
     return job.finish(predictions)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.models.clusters import Clustering, ClusterModel, Key, measure_clusters
+from scorekit.models.kernels import squared_distances
 from scorekit.runtime import cached, spread
 
 MAX_ITERATIONS = 10
@@ -18,6 +19,7 @@ STARTS = 10
 
 # Starting centres are drawn from this many points; the iterations then use all points.
 _START_POOL = 2048
+_TRIALS_PER_CENTRE = 4
 
 
 def refine_centres(
@@ -53,12 +55,13 @@ def fit_kmeans(
     depend on the points and the seed, not on partitioning. Without points there are no models.
     """
     random = np.random.default_rng(seed)
+    draw = _spread_centres if spread_starts else _random_centres
     with cached(spread(points.select("features"))) as features:
         pool = _start_pool(features, max(cluster_counts) * starts, seed)
         if not len(pool):
             return {}
         candidates = {
-            (k, start): _draw_centres(pool, k, spread_starts, random)
+            (k, start): ClusterModel(draw(pool, k, random).tolist())
             for k in cluster_counts
             for start in range(starts)
         }
@@ -87,13 +90,17 @@ def _start_pool(features: DataFrame, needed: int, seed: int) -> np.ndarray:
         share *= 64
 
 
-def _draw_centres(
-    pool: np.ndarray, k: int, spread: bool, random: np.random.Generator
-) -> ClusterModel:
-    centres = [random.choice(pool)]
-    gaps = np.square(pool - centres[0]).sum(axis=1)
-    while len(centres) < k and gaps.any():
-        chances = gaps if spread and np.isfinite(gaps.sum()) else gaps > 0
-        centres.append(random.choice(pool, p=chances / chances.sum()))
-        gaps = np.minimum(gaps, np.square(pool - centres[-1]).sum(axis=1))
-    return ClusterModel(np.array(centres).tolist())
+def _random_centres(pool: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    return random.choice(pool, min(k, len(pool)), replace=False)
+
+
+def _spread_centres(pool: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: of a few points drawn by squared distance, add the one that helps most."""
+    centres = _random_centres(pool, 1, random)
+    gaps = squared_distances(pool.T, centres)[0]
+    while len(centres) < k and 0 < gaps.sum() < np.inf:
+        trials = random.choice(pool, _TRIALS_PER_CENTRE, p=gaps / gaps.sum())
+        narrowed = np.minimum(gaps, squared_distances(pool.T, trials))
+        best = narrowed.sum(axis=1).argmin()
+        centres, gaps = np.vstack([centres, trials[best]]), narrowed[best]
+    return centres if len(centres) == k else _random_centres(pool, k, random)

@@ -1,5 +1,6 @@
-"""Saving a model to a folder, loading it again, and loading a table of saved models."""
+"""Saving and loading models: one to a folder, or many as the rows of a table."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -13,6 +14,8 @@ from scorekit.models.text import TextClassifier
 from scorekit.models.trees import Node, TreeModel
 from scorekit.runtime import SizeLimitError, collect_at_most
 from scorekit.sources import filesystem
+from scorekit.sources.schemas import TABLES
+from scorekit.sources.tables import inline_rows
 from scorekit.sources.versioned import VersionLog
 
 Model = BayesModel | ClusterModel | LinearModel | TextClassifier | TreeModel
@@ -21,6 +24,8 @@ Model = BayesModel | ClusterModel | LinearModel | TextClassifier | TreeModel
 MAX_MODELS = 256
 MAX_MODEL_BYTES = 4 * 2**20
 
+_KMEANS = "kmeans"
+_TREE = "tree"
 _PLAIN_MODELS = {kind.__name__: kind for kind in (BayesModel, ClusterModel, LinearModel)}
 
 
@@ -59,6 +64,21 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return _PLAIN_MODELS[saved["model"]](**parameters)
 
 
+def saved_model_table(
+    spark: SparkSession, models: Mapping[int, ClusterModel | LinearModel | TreeModel]
+) -> DataFrame:
+    """Lay out models by id as rows of a ``saved_models`` table, for the queries that apply them."""
+    rows = []
+    for model_id, model in models.items():
+        if isinstance(model, LinearModel):
+            rows.append((model_id, model.kind, model.intercept, model.weights, [], []))
+        elif isinstance(model, ClusterModel):
+            rows.append((model_id, _KMEANS, 0.0, [], model.centres, []))
+        else:
+            rows.append((model_id, _TREE, 0.0, [], [], [asdict(node) for node in model.nodes]))
+    return inline_rows(spark, rows, TABLES["saved_models"])
+
+
 def linear_model_rows(saved_models: DataFrame) -> DataFrame:
     """Keep the logistic and support vector models of a ``saved_models`` table."""
     return saved_models.where(F.col("kind").isin(LOGISTIC, SVM))
@@ -72,13 +92,13 @@ def saved_linear_models(saved_models: DataFrame) -> dict[int, LinearModel]:
 
 def saved_cluster_models(saved_models: DataFrame) -> dict[int, ClusterModel]:
     """Load the k-means models of a ``saved_models`` table, by id."""
-    rows = _collect(saved_models.where(F.col("kind") == "kmeans"), "centres")
+    rows = _collect(saved_models.where(F.col("kind") == _KMEANS), "centres")
     return {row.model_id: ClusterModel(row.centres) for row in rows}
 
 
 def saved_trees(saved_models: DataFrame) -> dict[int, TreeModel]:
     """Load the decision trees of a ``saved_models`` table, by id."""
-    rows = _collect(saved_models.where(F.col("kind") == "tree"), "nodes")
+    rows = _collect(saved_models.where(F.col("kind") == _TREE), "nodes")
     return {row.model_id: TreeModel([Node(**node.asDict()) for node in row.nodes]) for row in rows}
 
 

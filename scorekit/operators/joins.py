@@ -9,7 +9,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # Room that a row of a few columns takes in a broadcast hash table, apart from its text.
 _BYTES_PER_ROW = 64
 
-_SALTS = 4096
+_SALT_BITS = 12
 _IDS_PER_SALT_BITS = 10
 
 
@@ -40,7 +40,8 @@ def salt(row_id: str) -> Column:
 
     Neighbouring ids share a salt, so a small group of adjacent rows is hardly split at all.
     """
-    return F.pmod(F.xxhash64(F.shiftright(row_id, _IDS_PER_SALT_BITS)), F.lit(_SALTS))
+    mixed = F.xxhash64(F.shiftright(row_id, _IDS_PER_SALT_BITS))
+    return F.shiftrightunsigned(mixed, 64 - _SALT_BITS)
 
 
 def lookup(

@@ -10,6 +10,7 @@ from scorekit.functions.vectors import total
 from scorekit.jobs.validation import validated_sparse_vectors
 from scorekit.operators import categories, hashing
 from scorekit.operators.datasets import having, held_out_rows, training_rows
+from scorekit.operators.ordering import number_rows
 from scorekit.runtime import scratch_path, spread
 from scorekit.sources.schemas import LABELED_POINT_SIZE
 from scorekit.sources.tables import read_table
@@ -18,7 +19,7 @@ from scorekit.sources.tables import read_table
 def title_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the visible testing elements that have text, and build their feature text."""
     testing = held_out_rows(read_table(spark, data_dir, "page_elements"))
-    candidates = elements.title_candidates(testing, order_by="element_id")
+    candidates = number_rows(elements.title_candidates(testing), ["page_id"], "element_id")
     return candidates.select("element_id", "page_id", "id", "tag", "feature_text")
 
 

@@ -102,3 +102,12 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def alongside(spark: SparkSession, task: Callable[[], object]) -> Iterator[None]:
+    """Run a side action, such as a small write, during a block, and wait for it at the end."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(task))
+        yield
+        future.result()

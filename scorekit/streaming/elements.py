@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorekit.domains.elements import TOKEN_FIELDS, is_candidate, with_feature_text
+from scorekit.domains.elements import TOKEN_FIELDS, is_candidate, title_candidates
 from scorekit.models.storage import load_model
 from scorekit.operators.datasets import having
 from scorekit.sources.line_formats import ELEMENTS, accepted_rows, check_lines, rejected_lines
@@ -55,8 +55,7 @@ def start_title_scoring(
 ) -> StreamingQuery:
     """Score arriving title candidates with the token model saved at ``model_path``."""
     model = load_model(elements.sparkSession, model_path)
-    candidates = with_feature_text(having(elements, TOKEN_FIELDS).where(is_candidate()))
-    scored = model.score(candidates, "feature_text")
+    scored = model.score(title_candidates(having(elements, TOKEN_FIELDS)), "feature_text")
     columns = ("element_id", "page_id", "probability", "prediction")
     return append_rows(scored.select(*columns), folder, interval)
 

@@ -98,7 +98,8 @@ def start_model_accuracy(
 ) -> StreamingQuery:
     """Keep each model's daily confusion counts against the labels in the ``elements`` table.
 
-    Equal log rows count once; different scores of one element all count.
+    Equal log rows count once; different scores of one element all count. A score of an element
+    that is not in the table is left out.
     """
     labels = with_label(elements).select("element_id", "label")
 
@@ -106,11 +107,12 @@ def start_model_accuracy(
         return counts.groupBy("model", "day").agg(*[F.sum(c).alias(c) for c in CONFUSION_CELLS])
 
     def summarise(batch: DataFrame) -> DataFrame:
-        scores = checkpointed(batch.withColumn("day", F.col("scored_at").cast("date")))
+        day = F.col("scored_at").cast("date").alias("day")
+        scores = checkpointed(batch.groupBy("element_id", "model", day, "prediction").count())
         # New scores are mostly of new elements, so the scan of the labels can skip most files.
         lowest, highest = scores.agg(F.min("element_id"), F.max("element_id")).first()
         nearby = labels.where(F.col("element_id").between(lowest, highest))
-        return confusion_counts(scores.join(nearby, "element_id"), ["model", "day"])
+        return confusion_counts(scores.join(nearby, "element_id"), ["model", "day"], "count")
 
     new_scores = first_arrivals(successful_scores(score_log))
     return accumulate(new_scores, folder, summarise, combine, shard_by_week("day"), interval)

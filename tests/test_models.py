@@ -183,6 +183,14 @@ def test_models_come_back_from_their_folder_unchanged(spark, shapes, tmp_path):
         assert storage.load_model(spark, str(tmp_path / str(number))) == model
 
 
+def test_models_come_back_from_a_table_unchanged(spark, shapes):
+    tree, svm, centres = fit_tree(shapes, SPEC), LinearModel("svm", [0.5]), ClusterModel([[1.0]])
+    table = storage.saved_model_table(spark, {1: tree, 2: svm, 3: centres})
+    assert storage.saved_trees(table) == {1: TreeModel(tree.nodes)}
+    assert storage.saved_linear_models(table) == {2: svm}
+    assert storage.saved_cluster_models(table) == {3: centres}
+
+
 def test_a_saved_model_is_replaced_only_on_request(spark, tmp_path):
     path, first, second = str(tmp_path / "model"), ClusterModel([[1.0]]), ClusterModel([[2.0]])
     with pytest.raises(FileNotFoundError):
