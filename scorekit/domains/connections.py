@@ -17,7 +17,7 @@ from scorekit.operators.categories import distinct_categories, encode_categories
 from scorekit.operators.datasets import having, held_out_rows, training_rows, with_fold
 from scorekit.operators.metrics import classification_metrics
 from scorekit.operators.profiling import feature_summary
-from scorekit.runtime import concurrently, spread
+from scorekit.runtime import concurrently
 from scorekit.sources.schemas import CONNECTION
 from scorekit.sources.tables import inline_rows
 
@@ -28,7 +28,7 @@ NUMERIC = tuple(name for name in FEATURES if name not in CATEGORICAL)
 # The outcome of a harmless connection; the full stop is part of it.
 NORMAL = "normal."
 
-INTRUSION_TREE = TreeSpec(CATEGORICAL, NUMERIC, max_depth=4, max_bins=100)
+INTRUSION_TREE = TreeSpec(CATEGORICAL, NUMERIC, max_depth=4, max_bins=100, row_id="connection_id")
 ATTACK_TYPE_TREE = replace(INTRUSION_TREE, max_depth=5)
 
 
@@ -78,8 +78,8 @@ def tune_tree_depth(
     A tree grows level by level, so one fit per fold at the greatest depth holds all the others.
     """
     spark = connections.sparkSession
-    usable = with_label(with_known_outcome(complete(connections)))
-    labelled = spread(with_fold(usable, "connection_id", folds), reused=True)
+    usable = with_known_outcome(complete(connections))
+    labelled = with_label(with_fold(usable, "connection_id", folds))
     deepest = replace(INTRUSION_TREE, max_depth=max(depths))
 
     def predict(fold: int) -> DataFrame:

@@ -25,7 +25,8 @@ from scorekit.models.linear import (
     score_linear,
 )
 from scorekit.operators.datasets import TESTING, TRAINING, training_rows
-from scorekit.runtime import cached, spread
+from scorekit.operators.partitioning import spread
+from scorekit.runtime import cached
 from scorekit.sources.tables import inline_rows
 
 

@@ -22,10 +22,11 @@ from scorekit.models.validation import cross_validate, validate_forward
 from scorekit.operators.datasets import having, held_out_rows, training_rows, with_fold
 from scorekit.operators.hashing import FIELD_BUCKETS, field_buckets
 from scorekit.operators.metrics import confusion_counts, with_confusion_rates
-from scorekit.runtime import concurrently, spread
+from scorekit.operators.partitioning import spread
+from scorekit.runtime import concurrently
 
-FULL_TREE = TreeSpec(CATEGORICAL, CONTINUOUS, max_depth=5, max_bins=1000)
-GEOMETRY_TREE = TreeSpec(("tag_code",), FEATURES[1:], max_depth=4, max_bins=100)
+FULL_TREE = TreeSpec(CATEGORICAL, CONTINUOUS, max_depth=5, max_bins=1000, row_id="element_id")
+GEOMETRY_TREE = TreeSpec(["tag_code"], FEATURES[1:], max_depth=4, max_bins=100, row_id="element_id")
 
 
 def token_examples(elements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +72,7 @@ def token_weights(elements: DataFrame) -> DataFrame:
 def compare_models(elements: DataFrame) -> DataFrame:
     """Fit all four models to the complete training rows and measure them in one testing scan."""
     labelled = with_label(having(elements, FEATURES))
-    training = spread(training_rows(labelled).select(*FEATURES, "kind", "label"), reused=True)
+    training = training_rows(labelled)
     tokens, tree, geometry_tree, bayes = concurrently(
         elements.sparkSession,
         [

@@ -1,5 +1,7 @@
 """The job that learns attacks from connection record files and classifies new records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def detect_intrusions(lines: DataFrame, output: str) -> JobResult:
     job = JobOutput(lines.sparkSession, output)
     with job.intake(lines, CONNECTIONS) as connections:
         labelled = with_label(connections)
-        tree = fit_tree(training_rows(labelled), INTRUSION_TREE)
+        tree = fit_tree(training_rows(labelled), replace(INTRUSION_TREE, row_id="line_id"))
         scored = held_out_rows(labelled).select(
             "file_name",
             "line_id",

@@ -9,7 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.runtime import alongside, cached, collect_at_most, spread
+from scorekit.operators.partitioning import spread
+from scorekit.runtime import alongside, cached, collect_at_most
 from scorekit.sources import filesystem
 from scorekit.sources.line_formats import LineFormat, accepted_rows, check_lines, rejected_lines
 from scorekit.sources.tables import write_table

@@ -1,5 +1,7 @@
 """Jobs that learn from labelled element files where titles are, and find them on new pages."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from scorekit.models.trees import TreeModel, describe_tree
 from scorekit.operators.datasets import held_out_rows, training_rows
 from scorekit.operators.metrics import classification_metrics, prediction_counts
 from scorekit.operators.ordering import number_rows
+from scorekit.operators.partitioning import spread
 from scorekit.operators.predictions import filter_correct, filter_predicted, mark_correct
-from scorekit.runtime import cached, spread
+from scorekit.runtime import cached
 from scorekit.sources import filesystem
 from scorekit.sources.element_text import (
     check_text_files,
@@ -61,11 +64,12 @@ def title_tree(lines: DataFrame, output: str) -> JobResult:
     job = JobOutput(spark, output)
     with job.intake(lines, ELEMENTS) as elements:
         labelled = with_label(elements)
-        tree = fit_tree(training_rows(labelled), FULL_TREE)
+        tree = fit_tree(training_rows(labelled), replace(FULL_TREE, row_id="line_id"))
         scored = held_out_rows(labelled).withColumn("prediction", tree.prediction())
         job.report_row("metrics_before_saving", classification_metrics(scored))
         save_model(spark, tree, job.path("model"))
-        return _deliver_tree(job, load_model(spark, job.path("model")), labelled)
+        predictions = _deliver_tree(job, load_model(spark, job.path("model")), labelled)
+    return job.finish(predictions)
 
 
 def title_tree_geometry(lines: DataFrame, output: str) -> JobResult:
@@ -76,16 +80,19 @@ def title_tree_geometry(lines: DataFrame, output: str) -> JobResult:
     job = JobOutput(lines.sparkSession, output)
     with job.intake(lines, ELEMENTS) as elements:
         labelled = with_label(elements)
-        return _deliver_tree(job, fit_tree(training_rows(labelled), GEOMETRY_TREE), labelled)
+        tree = fit_tree(training_rows(labelled), replace(GEOMETRY_TREE, row_id="line_id"))
+        predictions = _deliver_tree(job, tree, labelled)
+    return job.finish(predictions)
 
 
-def _deliver_tree(job: JobOutput, tree: TreeModel, labelled: DataFrame) -> JobResult:
+def _deliver_tree(job: JobOutput, tree: TreeModel, labelled: DataFrame) -> DataFrame:
+    """Describe the tree, then write, measure and return its predictions for the testing lines."""
     with job.writing("tree", lambda: describe_tree(tree, training_rows(labelled))):
         scored = held_out_rows(labelled).withColumn("prediction", tree.prediction())
         predictions = job.write("predictions", mark_correct(scored))
         job.report_row("metrics", classification_metrics(predictions))
         job.write("correct", filter_correct(predictions))
-    return job.finish(predictions)
+    return predictions
 
 
 def title_naive_bayes(lines: DataFrame, output: str) -> JobResult:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from scorekit.domains.title_scores import current_scores
 from scorekit.operators.joins import lookup, measured_bytes
 from scorekit.operators.ordering import number_rows
-from scorekit.runtime import cached, checkpointed, spread
+from scorekit.operators.partitioning import spread
+from scorekit.runtime import cached, checkpointed
 from scorekit.sources.line_formats import ELEMENTS, accepted_rows, check_lines, rejected_lines
 from scorekit.sources.schemas import ELEMENT, TABLES
 from scorekit.sources.text_files import scan_feed
@@ -14,7 +15,9 @@ from scorekit.sources.versioned import VersionedTable, shard_by_id_range
 
 _BY_PAGE = shard_by_id_range("page_id", width=2**16)
 _BY_ELEMENT = shard_by_id_range("element_id", width=2**22)
+_FILES_PER_SHARD = 8
 _ELEMENT_COLUMNS = ("origin", "dataset", *ELEMENT.names)
+_QUARANTINE_COLUMNS = ("page_id", "line_id", "dataset", "reason", "line")
 
 
 def write_predictions(scores: DataFrame, table: str, file_format: str = "parquet") -> DataFrame:
@@ -22,7 +25,8 @@ def write_predictions(scores: DataFrame, table: str, file_format: str = "parquet
 
     Returns the table as read back. It does not depend on how the log is cut into deliveries.
     """
-    predictions = VersionedTable(scores.sparkSession, table, _BY_ELEMENT, file_format)
+    spark = scores.sparkSession
+    predictions = VersionedTable(spark, table, _BY_ELEMENT, file_format, _FILES_PER_SHARD)
     predictions.upsert(current_scores(scores), current_scores)
     return predictions.read()
 
@@ -35,10 +39,11 @@ def merge_elements(lines: DataFrame, folder: str, measured: DataFrame | None = N
     says how a page relates to those first elements: ``kept``, ``replaced`` or ``added``.
     """
     spark = lines.sparkSession
-    table = VersionedTable(spark, f"{folder}/elements", _BY_PAGE)
+    table = VersionedTable(spark, f"{folder}/elements", _BY_PAGE, files_per_shard=_FILES_PER_SHARD)
     quarantine = VersionedTable(spark, f"{folder}/quarantine", _BY_PAGE)
     with cached(check_lines(spread(lines), ELEMENTS)) as checked:
-        quarantine.upsert(rejected_lines(checked, ELEMENTS), lambda rows: rows.distinct())
+        rejected = rejected_lines(checked, ELEMENTS).select(*_QUARANTINE_COLUMNS)
+        quarantine.upsert(rejected, lambda rows: rows.distinct())
         delivered = _in_table_layout(accepted_rows(checked), "line_id", "added")
         if table.exists:
             stored = table.read_shards_of(delivered).withColumnRenamed("position", "order")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorekit.domains.points import in_canonical_form, invalid_sparse, valid_sparse
 from scorekit.jobs.output import JobOutput, JobResult
 from scorekit.operators.datasets import TRAINING
-from scorekit.runtime import spread
+from scorekit.operators.partitioning import spread
 from scorekit.sources.element_text import check_text_files, element_texts, unreadable_files
 from scorekit.sources.line_formats import LineFormat, check_lines, format_of_feed, rejected_lines
 from scorekit.sources.tables import write_table
@@ -60,4 +60,5 @@ def load_feed_from_files(
     job = JobOutput(spark, output)
     job.report("files", [sizes.asDict() for sizes in dataset_sizes([lines]).collect()])
     with job.intake(lines, line_format) as rows:
-        return job.finish(job.write("rows", rows))
+        written = job.write("rows", rows)
+    return job.finish(written)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from scorekit.models.clusters import Clustering, ClusterModel, Key, measure_clusters
 from scorekit.models.kernels import squared_distances
-from scorekit.runtime import cached, spread
+from scorekit.operators.partitioning import spread
+from scorekit.runtime import cached
 
 MAX_ITERATIONS = 10
 STARTS = 10
@@ -80,11 +81,14 @@ def _start_pool(features: DataFrame, needed: int, seed: int) -> np.ndarray:
     Filtering by hash first means that few rows are shuffled and sorted, however many tasks there
     are. The filter is widened when most points turn out to be copies.
     """
-    draw = F.pmod(F.xxhash64("features", F.lit(seed)), F.lit(2**53)) / 2**53
+    # Single precision hides the last-digit noise of features that were scaled by computed means.
+    hashed = F.xxhash64(F.col("features").cast("array<float>"), F.lit(seed))
+    draw = F.pmod(hashed, F.lit(2**53)) / 2**53
     size = max(_START_POOL, needed)
     share = size / max(features.count(), 1)
     while True:
-        pool = features.where(draw < share).distinct().orderBy(draw).limit(size).collect()
+        drawn = features.where(draw < share).distinct()
+        pool = drawn.orderBy(draw, "features").limit(size).collect()
         if len(pool) >= needed or share >= 1:
             return np.array([row.features for row in pool])
         share *= 64

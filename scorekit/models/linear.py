@@ -14,7 +14,8 @@ from scorekit.functions.labels import class_of_margin
 from scorekit.functions.literals import constant
 from scorekit.functions.metrics import hinge_loss, log_loss, sigmoid
 from scorekit.functions.vectors import dot, n_stored_values, sparse_dot
-from scorekit.runtime import cached, concurrently, for_many_passes
+from scorekit.operators.partitioning import for_many_passes
+from scorekit.runtime import cached, concurrently
 
 LOGISTIC = "logistic"
 SVM = "svm"
@@ -62,7 +63,10 @@ def fit_linear_models(
             return [LinearModel(kind, [0.0] * size) for kind, _ in settings]
         rows = for_many_passes(_with_ballast(vectors, size, n_rows), n_values)
         fits = [partial(_fit, rows, kind, penalty, max_iterations) for kind, penalty in settings]
-        return concurrently(examples.sparkSession, fits)
+        # Each fit caches its own copy of the rows, so fits overlap only while cores are idle.
+        spark = examples.sparkSession
+        at_once = max(spark.sparkContext.defaultParallelism // rows.rdd.getNumPartitions(), 1)
+        return concurrently(spark, fits, at_once)
 
 
 def fit_logistic(examples: DataFrame, size: int, penalty: float = PENALTY) -> LinearModel:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scorekit.functions.labels import class_of_probability
 from scorekit.functions.vectors import n_stored_values
 from scorekit.operators.hashing import hash_tokens, with_token_vector
-from scorekit.runtime import cached, checkpointed, for_many_passes
+from scorekit.operators.partitioning import for_many_passes
+from scorekit.runtime import cached, checkpointed
 from scorekit.sources.tables import inline_rows
 
 PENALTY = 0.01

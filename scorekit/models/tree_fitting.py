@@ -15,7 +15,8 @@ from pyspark.sql.types import StringType
 
 from scorekit.functions.vectors import assemble_features
 from scorekit.models.trees import Node, TreeModel
-from scorekit.runtime import collect_at_most, spread
+from scorekit.operators.partitioning import in_fixed_layout
+from scorekit.runtime import collect_at_most
 
 # A tree holds its classes and category values, so their number is checked before collecting.
 MAX_VALUES = 200_000
@@ -26,12 +27,22 @@ _MIN_GAIN = 1e-14
 
 @dataclass(frozen=True)
 class TreeSpec:
-    """What a tree is grown from. Bins are added beyond ``max_bins`` if categories need them."""
+    """What a tree is grown from.
+
+    Attributes:
+        categorical: Columns whose values are unordered categories.
+        continuous: Numeric columns, which are split at thresholds.
+        max_depth: Most splits on the way to a leaf.
+        max_bins: Bins per column; more are used if categories need them.
+        row_id: Unique column, if there is one. Spark takes bin edges from a sample, and with an
+            id that sample does not depend on how a modest input is stored.
+    """
 
     categorical: Sequence[str]
     continuous: Sequence[str]
     max_depth: int
     max_bins: int
+    row_id: str | None = None
 
 
 def fit_tree(rows: DataFrame, spec: TreeSpec, label: str = "label", seed: int = 0) -> TreeModel:
@@ -43,7 +54,9 @@ def fit_tree(rows: DataFrame, spec: TreeSpec, label: str = "label", seed: int =
     holds only values that occur with label 1: the others are equally pure at every node, so no
     best split parts them, and pooling them keeps bins and model small when positives are rare.
     """
-    rows = spread(rows.select(*sorted({label, *spec.categorical, *spec.continuous})), reused=True)
+    if spec.row_id:
+        needed = dict.fromkeys([spec.row_id, label, *spec.categorical, *spec.continuous])
+        rows = in_fixed_layout(rows.select(*needed), spec.row_id)
     named = isinstance(rows.schema[label].dataType, StringType)
     class_sizes, *seen = _count_values(rows, label, spec.categorical, only_positives=not named)
     classes = sorted(class_sizes) if named else []
@@ -105,7 +118,8 @@ def _examples(
         rows = _with_codes(rows, column, values, code)
     columns = [*codes, *spec.continuous]
     nominal = [{"idx": index, "num_vals": arity} for index, arity in enumerate(arities)]
-    about_features = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(columns)}}
+    attributes = {"nominal": nominal} if nominal else {}
+    about_features = {"ml_attr": {"attrs": attributes, "num_attrs": len(columns)}}
     about_label = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     return rows.select(
         array_to_vector(assemble_features(columns)).alias("features", metadata=about_features),

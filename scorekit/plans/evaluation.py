@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from scorekit.domains import elements, title_scores
 from scorekit.functions.times import week_start
 from scorekit.operators import curves, metrics, predictions
-from scorekit.runtime import checkpointed, spread
+from scorekit.operators.partitioning import spread
+from scorekit.runtime import checkpointed
 from scorekit.sources.element_text import check_text_files, element_texts
 from scorekit.sources.tables import read_table
 

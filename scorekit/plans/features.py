@@ -11,7 +11,8 @@ from scorekit.jobs.validation import validated_sparse_vectors
 from scorekit.operators import categories, hashing
 from scorekit.operators.datasets import having, held_out_rows, training_rows
 from scorekit.operators.ordering import number_rows
-from scorekit.runtime import scratch_path, spread
+from scorekit.operators.partitioning import spread
+from scorekit.runtime import scratch_path
 from scorekit.sources.schemas import LABELED_POINT_SIZE
 from scorekit.sources.tables import read_table
 

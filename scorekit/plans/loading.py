@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.jobs import upserts, validation
-from scorekit.runtime import scratch_path, spread
+from scorekit.operators.partitioning import spread
+from scorekit.runtime import scratch_path
 from scorekit.sources import line_formats, text_files
 from scorekit.sources.line_formats import ALL_FORMATS, ELEMENTS, LineFormat, parse_lines
 from scorekit.sources.tables import read_table

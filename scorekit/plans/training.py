@@ -10,7 +10,7 @@ from scorekit.models.text import fit_text_classifier
 from scorekit.models.tree_fitting import TreeSpec, fit_tree
 from scorekit.operators.datasets import having, held_out_rows, training_rows
 from scorekit.operators.metrics import CONFUSION_CELLS
-from scorekit.runtime import spread
+from scorekit.operators.partitioning import spread
 from scorekit.sources.schemas import LABELED_POINT_SIZE, POINT_SIZE, TERM_VECTOR_SIZE
 from scorekit.sources.tables import read_table
 

@@ -12,10 +12,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
-MIN_VALUES_PER_PASS_TASK = 2_000_000
-# Bounds on the stored size of one core's share of an input that is worth spreading.
-MIN_SPREAD_BYTES = 128 * 2**10
-MAX_SPREAD_BYTES = 16 * 2**20
 
 Result = TypeVar("Result")
 
@@ -66,26 +62,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, reused: bool = False) -> DataFrame:
-    """Share a modest input among idle cores ahead of costly work on each row.
-
-    A few well-compressed files give Spark too few tasks. A large input has enough of them and is
-    returned as it is, so this never adds a large shuffle. Rows that will be ``reused`` by several
-    actions are shuffled only once.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(size // MIN_SPREAD_BYTES, cores)
-    if tasks < 2 or size > cores * MAX_SPREAD_BYTES or rows.rdd.getNumPartitions() >= tasks:
-        return rows
-    return checkpointed(rows.repartition(tasks)) if reused else rows.repartition(tasks)
-
-
-def for_many_passes(rows: DataFrame, n_values: int) -> DataFrame:
-    """Merge partitions of vectors so small that tasks would cost a fit more than their values."""
-    return rows.coalesce(1 + n_values // MIN_VALUES_PER_PASS_TASK)
-
-
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all of ``rows``, or fail without collecting them if there are over ``limit``."""
     collected = rows.limit(limit + 1).collect()
@@ -94,12 +70,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, tasks: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 
     An iterative fit leaves executors idle between its steps; other fits fill those gaps.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
 

@@ -27,6 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """Return the name that sorts last among the matches of a pattern, if there are any."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Return the content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -51,10 +51,10 @@ class VersionLog:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = f"{path}/versions"
-        names = [n for n in filesystem.list_names(spark, self._folder) if n.endswith(".json")]
-        self._number = int(names[-1].removesuffix(".json")) if names else 0
+        name = filesystem.last_name(spark, f"{self._folder}/*.json")
+        self._number = int(name.removesuffix(".json")) if name else 0
         self.latest: dict[str, Any] = (
-            json.loads(filesystem.read_text(spark, self._file(self._number))) if names else {}
+            json.loads(filesystem.read_text(spark, self._file(self._number))) if name else {}
         )
 
     @staticmethod
@@ -77,13 +77,20 @@ class VersionedTable:
 
     ``shard_by`` is a SQL expression over a row's key that gives a small non-negative integer.
     It and ``file_format`` are fixed when the table is first written, so readers need only the path.
+    A shard's rows are divided among ``files_per_shard`` writers by their first column.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, shard_by: str = "0", file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        shard_by: str = "0",
+        file_format: str = "parquet",
+        files_per_shard: int = 1,
     ):
         self._spark = spark
         self._path = path
+        self._files_per_shard = files_per_shard
         self._log = VersionLog(spark, path)
         self._shard_by = self._log.latest.get("shard_by", shard_by)
         self._format = self._log.latest.get("format", file_format)
@@ -117,8 +124,10 @@ class VersionedTable:
     def replace_shards(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Publish a version in which ``rows`` replace the shards they belong to."""
         folder = self._log.new_data_folder()
-        # Rebalancing gives few, evenly sized files per shard, and splits a large shard.
-        sharded = rows.withColumn(_SHARD, self._shard()).hint("rebalance", _SHARD)
+        file = F.pmod(F.xxhash64(rows.columns[0]), F.lit(self._files_per_shard))
+        placed = rows.withColumns({_SHARD: self._shard(), "_file": file})
+        # Rebalancing keeps every task from writing to every shard, and splits what grows large.
+        sharded = placed.hint("rebalance", _SHARD, "_file").drop("_file")
         writer = sharded.write.format(self._format).options(**self._options)
         writer.partitionBy(_SHARD).save(f"{self._path}/{folder}")
         written = {

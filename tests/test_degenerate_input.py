@@ -1,7 +1,10 @@
 """Queries that fit or estimate still finish, with the same columns, on awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
+from scorekit.runtime import concurrently
 from tests.test_exact_queries import EXACT, QUERIES
 
 # Queries that list their settings, nodes or positions, and so have rows without any data.
@@ -19,6 +22,7 @@ ROWS_WITHOUT_DATA = {
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
 def test_query_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    awkward, empty = QUERIES[name](spark, awkward_dir), QUERIES[name](spark, empty_dir)
+    runs = [partial(QUERIES[name], spark, data_dir) for data_dir in (awkward_dir, empty_dir)]
+    awkward, empty = concurrently(spark, runs)
     assert awkward.dtypes == empty.dtypes
     assert len(awkward.collect()) >= len(empty.collect()) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -1,11 +1,13 @@
 """Every query whose result SQL can state returns what DuckDB computes from that statement."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from scorekit.plans.catalog import named_queries
+from scorekit.runtime import concurrently
 from tests.support import assert_same_rows, duck
 
 QUERIES = named_queries()
@@ -19,11 +21,12 @@ def statement_of(name: str) -> str | None:
 EXACT = [name for name in QUERIES if statement_of(name)]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = duck(data_dir, statement_of(name))
-    actual = QUERIES[name](spark, data_dir)
-    assert actual.columns == [column[0] for column in expected.description]
-    assert_same_rows(actual.collect(), expected.fetchall())
+def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        expected = duck(data_dir, statement_of(name))
+        actual = QUERIES[name](spark, data_dir)
+        assert actual.columns == [column[0] for column in expected.description]
+        assert_same_rows(actual.collect(), expected.fetchall())
+
+    concurrently(spark, [partial(compare, each) for each in (sample_dir, awkward_dir, empty_dir)])

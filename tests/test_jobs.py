@@ -5,7 +5,8 @@ from pathlib import Path
 from random import Random
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame
 
 from scorekit import cli
 from scorekit.jobs.overheating import predict_overheating
@@ -114,6 +115,16 @@ def test_a_folder_with_earlier_results_is_refused(output, pages):
     assert output.report == {}
 
 
+def test_a_run_whose_quarantine_fails_has_no_report(output, pages, monkeypatch):
+    def unwritable(checked: DataFrame, line_format: object) -> DataFrame:
+        return checked.selectExpr("string(raise_error('storage is away')) AS line")
+
+    monkeypatch.setattr("scorekit.jobs.output.rejected_lines", unwritable)
+    with pytest.raises(PySparkException, match="storage is away"):
+        run("title-tree-geometry", **pages, output=output.path)
+    assert not (output.path / "report.json").exists()
+
+
 def test_title_tree_measures_the_same_before_and_after_reloading(spark, output, pages):
     run("title-tree", **pages, output=output.path)
     assert output.report["metrics"] == output.report["metrics_before_saving"]

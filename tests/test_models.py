@@ -61,6 +61,14 @@ def test_a_tree_cut_off_predicts_like_a_shallower_one(shapes):
     assert predictions(shapes, fit_tree(shapes, SPEC).cut_off(2)) == predictions(shapes, shallow)
 
 
+def test_a_tree_does_not_depend_on_how_its_rows_are_stored(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id", "hash(id) / 1e9 AS size", "double(sin(3 * size) > hash(-id) / 4e9) AS label"
+    )
+    spec = TreeSpec([], ["size"], max_depth=3, max_bins=32, row_id="id")
+    assert fit_tree(rows, spec) == fit_tree(rows.repartition(3), spec)
+
+
 def test_categories_may_outnumber_bins_and_be_unseen(spark):
     rows = [(f"c{i:03}", 0.0, float(i % 2)) for i in range(200)]
     tree = fit_tree(inline_rows(spark, rows, SHAPES), SPEC)

@@ -12,7 +12,7 @@ from scorekit.sources import text_files
 from scorekit.sources.element_text import read_element_text
 from scorekit.sources.line_formats import ELEMENTS, POINTS
 from scorekit.sources.tables import inline_rows, write_table
-from scorekit.sources.versioned import VersionedTable, shard_by_id_range
+from scorekit.sources.versioned import VersionedTable, VersionLog, shard_by_id_range
 from tests.support import settings, tuples
 
 HEADING = "H1, 121, 1, 2, 3, 4, 5, 6, 7, title"
@@ -127,6 +127,13 @@ def test_an_upsert_rewrites_only_the_shards_it_touches(spark, tmp_path):
     assert tuples(earlier) == [(-31, 1), (1, 1), (2, 1), (25, 1)]
 
 
+def test_the_latest_of_many_versions_is_found(spark, tmp_path):
+    for number in range(30):
+        log = VersionLog(spark, str(tmp_path))
+        assert log.latest.get("number", 0) == number
+        log.publish({"number": number + 1})
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     first, second = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
     first.replace_shards(spark.range(1))
