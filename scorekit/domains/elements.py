@@ -109,8 +109,10 @@ def audit(elements: DataFrame) -> DataFrame:
 
 def label_conflicts(elements: DataFrame) -> DataFrame:
     """Find feature texts with both labels, and the errors that any model on them has to make."""
+    worded = having(elements, TOKEN_FIELDS)
+    title_texts = worded.where(F.col("kind") == TITLE).select(*TOKEN_FIELDS)
     per_page = (
-        having(elements, TOKEN_FIELDS)
+        prefilter(worded, title_texts)
         .groupBy(*TOKEN_FIELDS, "page_id")
         .agg(F.count("*").alias("n"), F.count_if(F.col("kind") == TITLE).alias("titles"))
     )

@@ -8,15 +8,15 @@ from scorekit.functions.labels import DECISION_THRESHOLD
 from scorekit.operators.datasets import having
 from scorekit.operators.joins import salt
 from scorekit.operators.ordering import top_rows
-from scorekit.operators.predictions import filter_correct, newest_scores
+from scorekit.operators.predictions import filter_correct, newest_scores, with_prediction
 
 _PAGE = ("page_id", "model")
 _PART = (*_PAGE, "part")
 
 
 def current_scores(score_log: DataFrame) -> DataFrame:
-    """Keep the latest successful score of each model and element."""
-    return newest_scores(score_log, ["element_id", "model"])
+    """Keep the latest successful score of each model and element, with its ``prediction``."""
+    return with_prediction(newest_scores(score_log, ["element_id", "model"]))
 
 
 def scored_elements(score_log: DataFrame, elements: DataFrame) -> DataFrame:

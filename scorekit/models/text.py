@@ -9,10 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.functions.labels import class_of_probability
 from scorekit.functions.vectors import n_stored_values
 from scorekit.operators.hashing import hash_tokens, with_token_vector
 from scorekit.operators.partitioning import for_many_passes
+from scorekit.operators.predictions import with_prediction
 from scorekit.runtime import cached, checkpointed
 from scorekit.sources.tables import inline_rows
 
@@ -30,9 +30,7 @@ class TextClassifier:
         """Add the ``probability`` of label 1 and the ``prediction``; both are null for no text."""
         scored = self.regression.transform(with_token_vector(rows, text))
         probability = F.when(F.col(text).isNotNull(), vector_to_array(F.col("probability"))[1])
-        return scored.select(*rows.columns, probability.alias("probability")).withColumn(
-            "prediction", class_of_probability(F.col("probability"))
-        )
+        return with_prediction(scored.select(*rows.columns, probability.alias("probability")))
 
     def explain(self, tokens: DataFrame, token: str) -> DataFrame:
         """Add each token's ``weight`` in log odds per occurrence, and the model's ``intercept``."""

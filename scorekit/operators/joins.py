@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorekit.runtime import checkpointed
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 # Room that a row of a few columns takes in a broadcast hash table, apart from its text.
 _BYTES_PER_ROW = 64
@@ -29,7 +31,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     This needs no shuffle of ``rows``, and is skipped if the distinct wanted rows are too many.
     """
-    keys = wanted.distinct()
+    keys = checkpointed(wanted.distinct())
     if measured_bytes(keys) > MAX_BROADCAST_BYTES:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")

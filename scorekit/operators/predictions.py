@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from scorekit.functions.labels import class_of_probability
 
 
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add the 0/1 ``prediction`` that each ``probability`` stands for."""
+    return scored.withColumn("prediction", class_of_probability(F.col("probability")))
+
+
 def successful_scores(log: DataFrame) -> DataFrame:
-    """Drop logged failures, whose probability is null or outside [0, 1], and add ``prediction``."""
-    probability = F.col("probability")
-    return log.where(probability.between(0, 1)).withColumn(
-        "prediction", class_of_probability(probability)
-    )
+    """Drop logged failures, whose probability is null or outside [0, 1]."""
+    return log.where(F.col("probability").between(0, 1))
 
 
 def newest_scores(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep each key's latest successful score; of two at the same time, the higher."""
-    newest = F.max(F.struct("scored_at", "probability", "prediction")).alias("newest")
+    """Keep each key's latest successful score; of two at the same time, the higher.
+
+    As an aggregate it reduces a key's rows before the shuffle, however many there are.
+    """
+    newest = F.max(F.struct("scored_at", "probability")).alias("newest")
     return successful_scores(log).groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 

@@ -13,6 +13,8 @@ ATTACK_LABEL = "(outcome IS DISTINCT FROM 'normal.')::DOUBLE"
 COMPLETE_ELEMENT = " AND ".join(f"{name} IS NOT NULL" for name in ELEMENT_FEATURES)
 FINITE_CONNECTION = " AND ".join(f"isfinite({name})" for name in NUMERIC_FEATURES)
 COMPLETE_CONNECTION = f"protocol || service || flag IS NOT NULL AND {FINITE_CONNECTION}"
+# Parquet statistics leave out NaN, so DuckDB may skip a range test that they seem to settle.
+SUCCESSFUL_SCORE = "isfinite(probability) AND probability BETWEEN 0 AND 1"
 VALID_SPARSE = """
     vector_size > 0 AND len(indices) = len(entries)
     AND len(list_distinct([i FOR i IN indices IF i >= 0 AND i < vector_size])) = len(indices)

@@ -1,6 +1,6 @@
 """What the queries in :mod:`scorekit.plans.evaluation` return, stated for DuckDB."""
 
-from scorekit.plans.common_sql import CONFUSION, ELEMENT_TEXTS, TITLE_LABEL
+from scorekit.plans.common_sql import CONFUSION, ELEMENT_TEXTS, SUCCESSFUL_SCORE, TITLE_LABEL
 from scorekit.plans.loading_sql import WRITE_PREDICTIONS
 
 _SCORED = f"""
@@ -64,7 +64,7 @@ SCORE_DRIFT = f"""
 WITH scores AS (
     SELECT DISTINCT *, date_trunc('week', scored_at)::DATE AS week, {_BIN} AS bin
     FROM score_log
-    WHERE probability BETWEEN 0 AND 1
+    WHERE {SUCCESSFUL_SCORE}
 ),
 shares AS (
     SELECT model, week, b, count(*) AS n_scores, avg((probability > 0.5)::DOUBLE) AS positive_share,

@@ -1,6 +1,7 @@
 """Queries that turn typed rows into labels, feature texts and vectors."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from scorekit.operators import categories, hashing
 from scorekit.operators.datasets import having, held_out_rows, training_rows
 from scorekit.operators.ordering import number_rows
 from scorekit.operators.partitioning import spread
-from scorekit.runtime import scratch_path
+from scorekit.runtime import concurrently, scratch_path
 from scorekit.sources.schemas import LABELED_POINT_SIZE
 from scorekit.sources.tables import read_table
 
@@ -38,9 +39,14 @@ def _per_categorical_source(
         described = describe(read_table(spark, data_dir, table), fields)
         return described.select(F.lit(name).alias("source"), "*")
 
-    return source("elements", "page_elements", elements.CATEGORICAL).union(
-        source("connections", "net_connections", connections.CATEGORICAL)
+    of_elements, of_connections = concurrently(
+        spark,
+        [
+            partial(source, "elements", "page_elements", elements.CATEGORICAL),
+            partial(source, "connections", "net_connections", connections.CATEGORICAL),
+        ],
     )
+    return of_elements.union(of_connections)
 
 
 def category_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:

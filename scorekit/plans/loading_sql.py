@@ -1,6 +1,11 @@
 """What the queries in :mod:`scorekit.plans.loading` return, stated for DuckDB."""
 
-from scorekit.plans.common_sql import CHECKED_LINES, ELEMENT_FEATURES, ELEMENT_TEXTS
+from scorekit.plans.common_sql import (
+    CHECKED_LINES,
+    ELEMENT_FEATURES,
+    ELEMENT_TEXTS,
+    SUCCESSFUL_SCORE,
+)
 
 _ELEMENT_FIELDS = ", ".join([*ELEMENT_FEATURES, "kind"])
 
@@ -71,10 +76,10 @@ SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY id) - 1 AS posi
 FROM merged
 """
 
-WRITE_PREDICTIONS = """
+WRITE_PREDICTIONS = f"""
 SELECT model, element_id, scored_at, probability, (probability > 0.5)::DOUBLE AS prediction
 FROM score_log
-WHERE probability BETWEEN 0 AND 1
+WHERE {SUCCESSFUL_SCORE}
 QUALIFY row_number() OVER (
     PARTITION BY model, element_id ORDER BY scored_at DESC, probability DESC) = 1
 """

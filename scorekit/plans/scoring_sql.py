@@ -51,7 +51,7 @@ SELECT model_id, dataset, count(*) AS n_points,
     count(*) FILTER ((margin > 0) <> (label = 1)) AS n_wrong, n_wrong / n_points AS error_rate,
     avg(CASE WHEN kind = 'svm' THEN greatest(0, 1 - z) WHEN z < -50 THEN -z
         ELSE ln(1 + exp(-z)) END) AS mean_loss,
-    mean_loss + 0.01 * any_value(list_dot_product(weights, weights)) / 2 AS objective
+    mean_loss + 0.01 * any_value(list_sum([w * w FOR w IN weights])) / 2 AS objective
 FROM (SELECT *, (2 * label - 1) * margin AS z FROM margins WHERE label IN (0, 1))
 GROUP BY model_id, dataset
 """

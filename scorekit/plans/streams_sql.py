@@ -6,6 +6,7 @@ from scorekit.plans.common_sql import (
     CONFUSION,
     ELEMENT_FEATURES,
     READINGS,
+    SUCCESSFUL_SCORE,
     TITLE_LABEL,
     TREE_VISITS,
     field_values,
@@ -62,7 +63,7 @@ WITH scored AS (
     SELECT model, scored_at::DATE AS day, {TITLE_LABEL} AS label,
         (probability > 0.5)::DOUBLE AS prediction
     FROM (SELECT DISTINCT * FROM score_log) JOIN page_elements USING (element_id)
-    WHERE probability BETWEEN 0 AND 1
+    WHERE {SUCCESSFUL_SCORE}
 )
 SELECT model, day, {CONFUSION}, (tp + tn) / count(*) AS accuracy FROM scored GROUP BY model, day
 """

@@ -14,7 +14,7 @@ from scorekit.functions.times import parse_month_day_year, slot_start
 from scorekit.models.trees import TreeModel, score_trees
 from scorekit.operators.datasets import having
 from scorekit.operators.metrics import CONFUSION_CELLS, confusion_counts
-from scorekit.operators.predictions import successful_scores
+from scorekit.operators.predictions import successful_scores, with_prediction
 from scorekit.operators.sessions import merge_into_bursts, merge_into_slots, single_event_spans
 from scorekit.runtime import checkpointed
 from scorekit.sources.versioned import shard_by_week
@@ -114,7 +114,7 @@ def start_model_accuracy(
         nearby = labels.where(F.col("element_id").between(lowest, highest))
         return confusion_counts(scores.join(nearby, "element_id"), ["model", "day"], "count")
 
-    new_scores = first_arrivals(successful_scores(score_log))
+    new_scores = with_prediction(first_arrivals(successful_scores(score_log)))
     return accumulate(new_scores, folder, summarise, combine, shard_by_week("day"), interval)
 
 

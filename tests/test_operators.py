@@ -1,15 +1,18 @@
 """Operators and column functions, on small rows that reach their corners."""
 
 import math
+import re
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType
 
 from scorekit import runtime
-from scorekit.functions.fields import select_fields, split_fields
+from scorekit.functions.fields import cast_fields, select_fields, split_fields
 from scorekit.functions.labels import label_exceeds
 from scorekit.functions.metrics import rounded_ratio
 from scorekit.functions.vectors import dot, euclidean_distance, sparse_ml_vector
@@ -112,6 +115,21 @@ def test_fields_are_split_at_a_literal_separator(spark):
     assert tuples(spark.range(1).select(*picked)) == [("a", ["", "c.d"], None)]
 
 
+@pytest.mark.parametrize(
+    ("data_type", "pattern"),
+    [
+        (IntegerType(), r" *[+-]?[0-9]+ *"),
+        (DoubleType(), r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"),
+    ],
+)
+def test_exactly_the_decimal_spellings_are_cast(spark, data_type, pattern):
+    texts = ["".join(letters) for n in range(6) for letters in product("+-.7e d\t", repeat=n)]
+    table = inline_rows(spark, [(text,) for text in texts], "text string")
+    cast = table.select("text", cast_fields(F.array("text"), data_type)[0].alias("number"))
+    expected = {text: float(text) for text in texts if re.fullmatch(pattern, text)}
+    assert dict(cast.where("number IS NOT NULL").collect()) == expected
+
+
 def test_an_unknown_comparison_is_refused(spark):
     with pytest.raises(ValueError, match="numeric"):
         label_exceeds(F.lit(1), F.lit(2), compare="alphabetic")
