@@ -15,7 +15,8 @@ from scorekit.sources.versioned import VersionedTable, shard_by_id_range
 
 _BY_PAGE = shard_by_id_range("page_id", width=2**16)
 _BY_ELEMENT = shard_by_id_range("element_id", width=2**22)
-_FILES_PER_SHARD = 8
+_SPLIT_PAGES = "pmod(hash(page_id, position DIV 65536), 8)"
+_SPLIT_ELEMENTS = "pmod(element_id DIV 16384, 8)"
 _ELEMENT_COLUMNS = ("origin", "dataset", *ELEMENT.names)
 _QUARANTINE_COLUMNS = ("page_id", "line_id", "dataset", "reason", "line")
 
@@ -26,7 +27,7 @@ def write_predictions(scores: DataFrame, table: str, file_format: str = "parquet
     Returns the table as read back. It does not depend on how the log is cut into deliveries.
     """
     spark = scores.sparkSession
-    predictions = VersionedTable(spark, table, _BY_ELEMENT, file_format, _FILES_PER_SHARD)
+    predictions = VersionedTable(spark, table, _BY_ELEMENT, file_format, _SPLIT_ELEMENTS)
     predictions.upsert(current_scores(scores), current_scores)
     return predictions.read()
 
@@ -39,7 +40,7 @@ def merge_elements(lines: DataFrame, folder: str, measured: DataFrame | None = N
     says how a page relates to those first elements: ``kept``, ``replaced`` or ``added``.
     """
     spark = lines.sparkSession
-    table = VersionedTable(spark, f"{folder}/elements", _BY_PAGE, files_per_shard=_FILES_PER_SHARD)
+    table = VersionedTable(spark, f"{folder}/elements", _BY_PAGE, split_by=_SPLIT_PAGES)
     quarantine = VersionedTable(spark, f"{folder}/quarantine", _BY_PAGE)
     with cached(check_lines(spread(lines), ELEMENTS)) as checked:
         rejected = rejected_lines(checked, ELEMENTS).select(*_QUARANTINE_COLUMNS)

@@ -77,7 +77,7 @@ class VersionedTable:
 
     ``shard_by`` is a SQL expression over a row's key that gives a small non-negative integer.
     It and ``file_format`` are fixed when the table is first written, so readers need only the path.
-    A shard's rows are divided among ``files_per_shard`` writers by their first column.
+    ``split_by`` is another such expression, by which several tasks share the writing of a shard.
     """
 
     def __init__(
@@ -86,11 +86,11 @@ class VersionedTable:
         path: str,
         shard_by: str = "0",
         file_format: str = "parquet",
-        files_per_shard: int = 1,
+        split_by: str = "0",
     ):
         self._spark = spark
         self._path = path
-        self._files_per_shard = files_per_shard
+        self._split_by = split_by
         self._log = VersionLog(spark, path)
         self._shard_by = self._log.latest.get("shard_by", shard_by)
         self._format = self._log.latest.get("format", file_format)
@@ -124,10 +124,9 @@ class VersionedTable:
     def replace_shards(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Publish a version in which ``rows`` replace the shards they belong to."""
         folder = self._log.new_data_folder()
-        file = F.pmod(F.xxhash64(rows.columns[0]), F.lit(self._files_per_shard))
-        placed = rows.withColumns({_SHARD: self._shard(), "_file": file})
+        placed = rows.withColumns({_SHARD: self._shard(), "_split": F.expr(self._split_by)})
         # Rebalancing keeps every task from writing to every shard, and splits what grows large.
-        sharded = placed.hint("rebalance", _SHARD, "_file").drop("_file")
+        sharded = placed.hint("rebalance", _SHARD, "_split").drop("_split")
         writer = sharded.write.format(self._format).options(**self._options)
         writer.partitionBy(_SHARD).save(f"{self._path}/{folder}")
         written = {

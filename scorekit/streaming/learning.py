@@ -40,8 +40,8 @@ def start_title_bayes(
         F.explode(F.array(*[F.col(name).cast("string") for name in FEATURES])).alias("term"),
         *[(F.col("label") == label).cast("bigint").alias(_COUNTS[label]) for label in LABELS],
     )
-    # Every batch touches most of the vocabulary, so there is nothing to gain from shards.
-    return accumulate(terms, folder, combine, combine, "0", interval)
+    # Every batch touches most of the vocabulary, so shards serve only to share out the writing.
+    return accumulate(terms, folder, combine, combine, "pmod(hash(term), 8)", interval)
 
 
 def read_title_bayes(spark: SparkSession, folder: str) -> DataFrame:
