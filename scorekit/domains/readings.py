@@ -1,5 +1,7 @@
 """Temperature readings of building systems, and models of which systems run too hot."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def with_example_columns(readings: DataFrame) -> DataFrame:
 def fit_overheating_model(readings: DataFrame) -> TextClassifier:
     """Learn overheating from system id and age; the model scores ``system_info``."""
     examples = count_examples(with_example_columns(readings), ["system_info"])
-    return fit_text_classifier(examples, "system_info", "copies")
+    return fit_text_classifier(examples, "system_info")
 
 
 def overheating_rates(readings: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def validate_by_building(readings: DataFrame, folds: int = 5) -> DataFrame:
     every system the fold's own rate, which a useful model has to beat.
     """
     placed = with_example_columns(with_fold(readings, "building_id", folds))
-    scored = cross_validate(count_examples(placed, ["fold", "system_info"]), "system_info", "fold")
+    examples = count_examples(placed, ["fold", "system_info"])
+    scored = cross_validate(examples, partial(fit_text_classifier, text="system_info"), "fold")
     label, copies = F.col("label"), F.col("copies")
 
     def mean(value: Column) -> Column:

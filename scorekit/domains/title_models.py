@@ -6,17 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.domains.elements import (
-    CATEGORICAL,
-    CONTINUOUS,
-    FEATURES,
-    TOKEN_FIELDS,
-    with_feature_text,
-    with_label,
-)
+from scorekit.domains.elements import CATEGORICAL, CONTINUOUS, FEATURES, TOKEN_FIELDS, with_label
 from scorekit.functions.times import week_start
 from scorekit.models.bayes import BayesModel, fit_naive_bayes
-from scorekit.models.text import TextClassifier, count_examples, fit_text_classifier
+from scorekit.models.text import FieldClassifier, count_examples, fit_field_classifier
 from scorekit.models.tree_fitting import TreeSpec, fit_tree
 from scorekit.models.validation import cross_validate, validate_forward
 from scorekit.operators.datasets import having, held_out_rows, training_rows, with_fold
@@ -29,19 +22,17 @@ FULL_TREE = TreeSpec(CATEGORICAL, CONTINUOUS, max_depth=5, max_bins=1000, row_id
 GEOMETRY_TREE = TreeSpec(["tag_code"], FEATURES[1:], max_depth=4, max_bins=100, row_id="element_id")
 
 
-def token_examples(elements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count the elements that have all three tokens by ``feature_text`` and ``label``."""
-    labelled = with_label(having(elements, TOKEN_FIELDS))
-    return with_feature_text(count_examples(labelled, [*by, *TOKEN_FIELDS]))
+def _token_examples(elements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return count_examples(with_label(having(elements, TOKEN_FIELDS)), [*by, *TOKEN_FIELDS])
 
 
-def fit_token_model(elements: DataFrame) -> TextClassifier:
-    """Fit logistic regression on the tag code and offsets; it scores ``feature_text``."""
-    return _fit_to_examples(token_examples(elements))
+def _fit_to_examples(examples: DataFrame) -> FieldClassifier:
+    return fit_field_classifier(examples, TOKEN_FIELDS)
 
 
-def _fit_to_examples(examples: DataFrame) -> TextClassifier:
-    return fit_text_classifier(examples, "feature_text", "copies")
+def fit_token_model(elements: DataFrame) -> FieldClassifier:
+    """Fit logistic regression to the elements that have a tag code and both offsets, as tokens."""
+    return _fit_to_examples(_token_examples(elements))
 
 
 def with_field_terms(elements: DataFrame) -> DataFrame:
@@ -57,16 +48,17 @@ def fit_field_bayes(labelled: DataFrame) -> BayesModel:
 
 def token_weights(elements: DataFrame) -> DataFrame:
     """Fit the token model and list every token with the rows that hold it and its weight."""
-    examples = token_examples(elements)
+    examples = _token_examples(elements)
     tokens = (
-        examples.withColumn("token", F.explode(F.array_distinct(F.split("feature_text", " "))))
+        examples.withColumn("token", F.explode(F.array_distinct(F.array(*TOKEN_FIELDS))))
         .groupBy("token")
         .agg(
             F.sum("copies").alias("n_rows"),
             F.sum(F.col("copies") * F.col("label").cast("int")).alias("n_titles"),
         )
     )
-    return _fit_to_examples(examples).explain(tokens, "token")
+    explained = _fit_to_examples(examples).explain(tokens, "token")
+    return explained.withColumn("token", F.col("token").cast("string"))
 
 
 def compare_models(elements: DataFrame) -> DataFrame:
@@ -82,7 +74,7 @@ def compare_models(elements: DataFrame) -> DataFrame:
             partial(fit_field_bayes, training),
         ],
     )
-    scored = tokens.score(with_feature_text(spread(held_out_rows(labelled))), "feature_text")
+    scored = tokens.score(spread(held_out_rows(labelled)))
     scored = bayes.score(with_field_terms(scored.withColumnRenamed("prediction", "logistic")))
     predictions = scored.select(
         "label",
@@ -97,7 +89,7 @@ def compare_models(elements: DataFrame) -> DataFrame:
 def validate_by_site(elements: DataFrame, folds: int = 5) -> DataFrame:
     """Measure the token model on each fold of sites after fitting it to the other folds."""
     placed = with_fold(having(elements, TOKEN_FIELDS), "site_id", folds)
-    scored = cross_validate(token_examples(placed, ["fold"]), "feature_text", "fold")
+    scored = cross_validate(_token_examples(placed, ["fold"]), _fit_to_examples, "fold")
     sites = placed.groupBy("fold").agg(F.count_distinct("site_id").alias("n_sites"))
     return _with_totals(confusion_counts(scored, ["fold"], "copies")).join(sites, "fold")
 
@@ -105,7 +97,7 @@ def validate_by_site(elements: DataFrame, folds: int = 5) -> DataFrame:
 def validate_by_week(elements: DataFrame) -> DataFrame:
     """Measure the token model on each week but the first after fitting it to all earlier weeks."""
     dated = having(elements, ["captured_at"]).withColumn("week", week_start(F.col("captured_at")))
-    scored = validate_forward(token_examples(dated, ["week"]), "feature_text", "week")
+    scored = validate_forward(_token_examples(dated, ["week"]), _fit_to_examples, "week")
     return _with_totals(confusion_counts(scored, ["week", "n_fit_rows"], "copies"))
 
 

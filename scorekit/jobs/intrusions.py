@@ -19,12 +19,13 @@ def detect_intrusions(lines: DataFrame, output: str) -> JobResult:
     """Fit the intrusion tree to the training lines and classify the testing lines.
 
     A line without an outcome is labelled an attack, so accuracy is also reported for the lines
-    that have one. Writes ``predictions``, ``tree`` and ``quarantine``.
+    that have one. Writes ``predictions``, ``tree``, ``model`` and ``quarantine``.
     """
     job = JobOutput(lines.sparkSession, output)
     with job.intake(lines, CONNECTIONS) as connections:
         labelled = with_label(connections)
         tree = fit_tree(training_rows(labelled), replace(INTRUSION_TREE, row_id="line_id"))
+        job.save(tree)
         scored = held_out_rows(labelled).select(
             "file_name",
             "line_id",

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorekit.models.storage import Model, save_model
 from scorekit.operators.partitioning import spread
 from scorekit.runtime import alongside, cached, collect_at_most
 from scorekit.sources import filesystem
@@ -42,18 +43,19 @@ class JobOutput:
         self._folder = folder
         self._report: dict[str, Any] = {}
 
-    def path(self, name: str) -> str:
-        """Return the path of an output."""
-        return f"{self._folder}/{name}"
-
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back, so that later steps do not recompute it."""
-        return write_table(rows, self.path(name))
+        return write_table(rows, self._path(name))
 
     def writing(self, name: str, make: Callable[[], DataFrame]) -> AbstractContextManager[None]:
         """Make and write a side table while a block does the job's main work."""
         return alongside(self._spark, lambda: self.write(name, make()))
 
+    def save(self, model: Model, name: str = "model") -> str:
+        """Save a fitted model and return the path to load it from."""
+        save_model(self._spark, model, self._path(name))
+        return self._path(name)
+
     def report(self, name: str, figures: Any) -> None:
         """Log figures and add them to the report."""
         _log.info("%s: %s", name, figures)
@@ -80,5 +82,8 @@ class JobOutput:
     def finish(self, rows: DataFrame) -> JobResult:
         """Write the report, which marks the run as complete."""
         text = json.dumps(self._report, indent=2, sort_keys=True)
-        filesystem.publish_text(self._spark, self.path(REPORT_FILE), text)
+        filesystem.publish_text(self._spark, self._path(REPORT_FILE), text)
         return JobResult(rows, self._report)
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}"

@@ -21,7 +21,7 @@ def predict_overheating(
     """Fit the overheating model to all reading lines and score the requests.
 
     Requests are a table of ``request_id`` and ``system_info``, or pairs such as ``(1, "12 7")``
-    that ask about system 12 at the age of 7. Writes ``predictions`` and ``quarantine``.
+    that ask about system 12 at the age of 7. Writes ``predictions``, ``model`` and ``quarantine``.
     """
     spark = lines.sparkSession
     if not isinstance(requests, DataFrame):
@@ -29,7 +29,8 @@ def predict_overheating(
     job = JobOutput(spark, output)
     with job.intake(lines, READINGS) as readings:
         model = fit_overheating_model(readings)
-    predictions = job.write("predictions", model.score(requests, "system_info"))
+    job.save(model)
+    predictions = job.write("predictions", model.score(requests))
     job.report_row("predictions", prediction_counts(predictions))
     return job.finish(predictions)
 

@@ -9,7 +9,6 @@ from scorekit.jobs.output import JobOutput, JobResult
 from scorekit.models.clusters import assign_clusters
 from scorekit.models.kmeans import fit_kmeans
 from scorekit.models.linear import fit_logistic, fit_svm, linear_losses, score_linear
-from scorekit.models.storage import save_model
 from scorekit.operators.metrics import classification_metrics
 from scorekit.sources.line_formats import LABELED_POINTS, POINTS
 from scorekit.sources.schemas import LABELED_POINT_SIZE, POINT_SIZE
@@ -31,7 +30,7 @@ def logistic_training_error(
     with job.intake(lines, replace(LABELED_POINTS, vector_size=size)) as points:
         model = fit_logistic(points, size)
         fit = linear_losses(score_linear(points, {0: model}, size)).first()
-    save_model(spark, model, job.path("model"))
+    job.save(model)
     figures = (0, 0, 0, None, None, None)
     if fit is not None:
         counts = fit.n_points, fit.n_positive, fit.n_wrong
@@ -59,7 +58,7 @@ def svm_training_predictions(
         scored = score_linear(points, {0: model}, size)
         columns = ("file_name", "line_id", "label", "margin", "prediction")
         predictions = job.write("predictions", scored.select(*columns))
-    save_model(lines.sparkSession, model, job.path("model"))
+    job.save(model)
     job.report_row("metrics", classification_metrics(predictions))
     return job.finish(predictions)
 
@@ -77,7 +76,7 @@ def kmeans_clustering(
         columns = ("file_name", "line_id", "cluster", "centre", "distance")
         assignments = job.write("assignments", assign_clusters(points, models).select(*columns))
     if models:
-        save_model(lines.sparkSession, models[clusters], job.path("model"))
+        job.save(models[clusters])
     costs = assignments.groupBy("cluster", "centre").agg(
         F.count("*").alias("n_points"),
         F.sum("distance").alias("sum_distance"),

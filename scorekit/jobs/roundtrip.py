@@ -12,7 +12,7 @@ from scorekit.jobs.points import CLUSTERS
 from scorekit.models.clusters import ClusterModel, assign_clusters
 from scorekit.models.kmeans import fit_kmeans
 from scorekit.models.linear import LinearModel, fit_svm, score_linear
-from scorekit.models.storage import load_model, save_model
+from scorekit.models.storage import load_model
 from scorekit.models.tree_fitting import fit_tree
 from scorekit.models.trees import TreeModel
 from scorekit.operators.datasets import held_out_rows, training_rows
@@ -47,9 +47,9 @@ def model_roundtrip(
     ]
     results = []
     for name, model, rows, row_id in cases:
-        save_model(spark, model, job.path(name))
+        reloaded = load_model(spark, job.save(model, name))
         before = _with_prediction(rows, model, "prediction_before")
-        after = _with_prediction(before, load_model(spark, job.path(name)), "prediction_after")
+        after = _with_prediction(before, reloaded, "prediction_after")
         identity = F.lit(name).alias("model"), F.col(row_id).alias("row_id")
         results.append(after.select(*identity, "prediction_before", "prediction_after"))
     return job.finish(job.write("predictions", reduce(DataFrame.union, results)))

@@ -14,7 +14,7 @@ from scorekit.domains.title_models import (
     with_field_terms,
 )
 from scorekit.jobs.output import JobOutput, JobResult
-from scorekit.models.storage import load_model, save_model
+from scorekit.models.storage import load_model
 from scorekit.models.tree_fitting import fit_tree
 from scorekit.models.trees import TreeModel, describe_tree
 from scorekit.operators.datasets import held_out_rows, training_rows
@@ -37,7 +37,7 @@ from scorekit.sources.text_files import scan_feed
 def extract_titles(lines: DataFrame, text_files: DataFrame, output: str) -> JobResult:
     """Fit the token model, score the testing pages and look up the text of predicted titles.
 
-    Writes ``titles``, ``candidates``, ``quarantine`` and ``unreadable_texts``.
+    Writes ``titles``, ``candidates``, ``model``, ``quarantine`` and ``unreadable_texts``.
     """
     job = JobOutput(lines.sparkSession, output)
     with (
@@ -46,7 +46,8 @@ def extract_titles(lines: DataFrame, text_files: DataFrame, output: str) -> JobR
     ):
         with job.intake(lines, ELEMENTS) as elements:
             model = fit_token_model(training_rows(elements))
-            scores = model.score(title_candidates(held_out_rows(elements)), "feature_text")
+            job.save(model)
+            scores = model.score(title_candidates(held_out_rows(elements)))
             scored = job.write("candidates", number_rows(scores, ["page_id"], "line_id"))
         job.report_row("predictions", prediction_counts(scored))
         titles = attach_text(filter_predicted(scored), element_texts(files))
@@ -67,20 +68,20 @@ def title_tree(lines: DataFrame, output: str) -> JobResult:
         tree = fit_tree(training_rows(labelled), replace(FULL_TREE, row_id="line_id"))
         scored = held_out_rows(labelled).withColumn("prediction", tree.prediction())
         job.report_row("metrics_before_saving", classification_metrics(scored))
-        save_model(spark, tree, job.path("model"))
-        predictions = _deliver_tree(job, load_model(spark, job.path("model")), labelled)
+        predictions = _deliver_tree(job, load_model(spark, job.save(tree)), labelled)
     return job.finish(predictions)
 
 
 def title_tree_geometry(lines: DataFrame, output: str) -> JobResult:
     """Fit the depth-4 tree on tag code and geometry, and classify the testing lines.
 
-    Writes ``predictions``, ``correct``, ``tree`` and ``quarantine``.
+    Writes ``predictions``, ``correct``, ``model``, ``tree`` and ``quarantine``.
     """
     job = JobOutput(lines.sparkSession, output)
     with job.intake(lines, ELEMENTS) as elements:
         labelled = with_label(elements)
         tree = fit_tree(training_rows(labelled), replace(GEOMETRY_TREE, row_id="line_id"))
+        job.save(tree)
         predictions = _deliver_tree(job, tree, labelled)
     return job.finish(predictions)
 
@@ -98,12 +99,13 @@ def _deliver_tree(job: JobOutput, tree: TreeModel, labelled: DataFrame) -> DataF
 def title_naive_bayes(lines: DataFrame, output: str) -> JobResult:
     """Fit naive Bayes on each element's hashed fields, and classify the testing lines.
 
-    Writes ``predictions`` and ``quarantine``.
+    Writes ``predictions``, ``model`` and ``quarantine``.
     """
     job = JobOutput(lines.sparkSession, output)
     with job.intake(lines, ELEMENTS) as elements:
         labelled = with_label(elements)
         model = fit_field_bayes(training_rows(labelled))
+        job.save(model)
         scored = model.score(with_field_terms(held_out_rows(labelled)))
         predictions = job.write("predictions", scored.drop("indices", "entries"))
     job.report_row("metrics", classification_metrics(predictions))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorekit.models.bayes import BayesModel
 from scorekit.models.clusters import ClusterModel
 from scorekit.models.linear import LOGISTIC, SVM, LinearModel
-from scorekit.models.text import TextClassifier
+from scorekit.models.text import FieldClassifier, TextClassifier
 from scorekit.models.trees import Node, TreeModel
 from scorekit.runtime import SizeLimitError, collect_at_most
 from scorekit.sources import filesystem
@@ -18,7 +18,7 @@ from scorekit.sources.schemas import TABLES
 from scorekit.sources.tables import inline_rows
 from scorekit.sources.versioned import VersionLog
 
-Model = BayesModel | ClusterModel | LinearModel | TextClassifier | TreeModel
+Model = BayesModel | ClusterModel | FieldClassifier | LinearModel | TextClassifier | TreeModel
 
 # Models become constants of a plan that goes to every executor, so their size is checked first.
 MAX_MODELS = 256
@@ -26,7 +26,9 @@ MAX_MODEL_BYTES = 4 * 2**20
 
 _KMEANS = "kmeans"
 _TREE = "tree"
-_PLAIN_MODELS = {kind.__name__: kind for kind in (BayesModel, ClusterModel, LinearModel)}
+_PLAIN_MODELS = {
+    kind.__name__: kind for kind in (BayesModel, ClusterModel, FieldClassifier, LinearModel)
+}
 
 
 def save_model(spark: SparkSession, model: Model, path: str, overwrite: bool = False) -> None:
@@ -39,7 +41,7 @@ def save_model(spark: SparkSession, model: Model, path: str, overwrite: bool = F
         raise FileExistsError(f"{path} exists; pass overwrite=True to replace the model there")
     log = VersionLog(spark, path)
     if isinstance(model, TextClassifier):
-        parameters = {"folder": log.new_data_folder()}
+        parameters = {"text": model.text, "folder": log.new_data_folder()}
         model.regression.save(f"{path}/{parameters['folder']}")
     else:
         parameters = asdict(model)
@@ -58,7 +60,8 @@ def load_model(spark: SparkSession, path: str) -> Model:
         raise FileNotFoundError(f"No model has been saved at {path}")
     parameters = saved["parameters"]
     if saved["model"] == TextClassifier.__name__:
-        return TextClassifier(LogisticRegressionModel.load(f"{path}/{parameters['folder']}"))
+        regression = LogisticRegressionModel.load(f"{path}/{parameters['folder']}")
+        return TextClassifier(parameters["text"], regression)
     if saved["model"] == TreeModel.__name__:
         return TreeModel(**{**parameters, "nodes": [Node(**node) for node in parameters["nodes"]]})
     return _PLAIN_MODELS[saved["model"]](**parameters)

@@ -1,4 +1,7 @@
-"""Logistic regression on the hashed tokens of a text."""
+"""Logistic regression on hashed tokens: the words of a text, or the values of integer fields.
+
+The size of a model is bounded by the number of hash buckets, whatever the vocabulary.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,8 +12,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorekit.functions.metrics import sigmoid
 from scorekit.functions.vectors import n_stored_values
-from scorekit.operators.hashing import hash_tokens, with_token_vector
+from scorekit.operators.hashing import integer_bucket, with_integer_vector, with_token_vector
 from scorekit.operators.partitioning import for_many_passes
 from scorekit.operators.predictions import with_prediction
 from scorekit.runtime import cached, checkpointed
@@ -22,32 +26,56 @@ MAX_ITERATIONS = 10
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A fitted model. Its size is fixed by the number of hash buckets, not by the vocabulary."""
+    """A model of the words in the column named by ``text``."""
 
+    text: str
     regression: LogisticRegressionModel
 
-    def score(self, rows: DataFrame, text: str) -> DataFrame:
+    def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1 and the ``prediction``; both are null for no text."""
-        scored = self.regression.transform(with_token_vector(rows, text))
-        probability = F.when(F.col(text).isNotNull(), vector_to_array(F.col("probability"))[1])
+        scored = self.regression.transform(with_token_vector(rows, self.text))
+        probability = F.when(F.col(self.text).isNotNull(), vector_to_array(F.col("probability"))[1])
         return with_prediction(scored.select(*rows.columns, probability.alias("probability")))
 
+
+@dataclass(frozen=True)
+class FieldClassifier:
+    """A model whose tokens are the values of a few integer ``fields``, regardless of field.
+
+    It is the text model of those values written out as words. Scoring builds neither text nor
+    vectors: it looks up one weight per field, among the ``buckets`` whose ``weights`` are not 0.
+    """
+
+    fields: list[str]
+    buckets: list[int]
+    weights: list[float]
+    intercept: float
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of label 1 and the ``prediction``. A null field is no token."""
+        weighed = self._with_weights(rows, self.fields)
+        # Adding in sorted order gives the same tokens the same sum, whichever fields they are in.
+        log_odds = sum(F.col("_weights")[i] for i in range(len(self.fields))) + self.intercept
+        probability = sigmoid(log_odds).alias("probability")
+        return with_prediction(weighed.select(*rows.columns, probability))
+
     def explain(self, tokens: DataFrame, token: str) -> DataFrame:
         """Add each token's ``weight`` in log odds per occurrence, and the model's ``intercept``."""
-        coefficients = self.regression.coefficients.toArray()
-        used = np.flatnonzero(coefficients)
-        # At most one row per hash bucket, so it is safe to broadcast.
-        weights = inline_rows(
-            tokens.sparkSession,
-            zip(used.tolist(), coefficients[used].tolist(), strict=True),
-            "_bucket int, weight double",
-        )
-        buckets = hash_tokens(tokens, token).withColumn("_bucket", F.get("buckets", 0))
-        return buckets.join(F.broadcast(weights), "_bucket", "left").select(
-            *tokens.columns,
-            F.coalesce("weight", F.lit(0.0)).alias("weight"),
-            F.lit(self.regression.intercept).alias("intercept"),
-        )
+        weight, intercept = F.col("_weights")[0], F.lit(self.intercept)
+        weighed = self._with_weights(tokens, [token])
+        return weighed.select(*tokens.columns, weight.alias("weight"), intercept.alias("intercept"))
+
+    def _with_weights(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Add the sorted ``_weights`` of the fields. The broadcast has at most a row per bucket."""
+        pairs = zip(self.buckets, self.weights, strict=True)
+        table = inline_rows(rows.sparkSession, pairs, "bucket int, weight double")
+        found = []
+        for number, field in enumerate(fields):
+            bucket, weight = f"_bucket_{number}", f"_weight_{number}"
+            matches = integer_bucket(field) == F.col(bucket)
+            rows = rows.join(F.broadcast(table.toDF(bucket, weight)), matches, "left")
+            found.append(F.coalesce(weight, F.lit(0.0)))
+        return rows.withColumn("_weights", F.sort_array(F.array(*found)))
 
 
 def count_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,24 +87,37 @@ def count_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_text_classifier(
-    examples: DataFrame,
-    text: str,
-    copies: str | None = None,
-    penalty: float = PENALTY,
-    max_iterations: int = MAX_ITERATIONS,
+    examples: DataFrame, text: str, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
 ) -> TextClassifier:
     """Fit to a 0/1 ``label``, with an intercept and an L2 penalty on standardised token counts.
 
-    A row with several ``copies`` weighs as much as that many rows. Without any examples the model
-    gives every text probability 0.
+    If the examples are counted, each weighs as much as its ``copies``. Without any examples the
+    model gives everything probability 0.
     """
-    weight = (F.col(copies) if copies else F.lit(1)).cast("double").alias("weight")
-    with cached(with_token_vector(examples, text).select("label", "features", weight)) as hashed:
+    return TextClassifier(text, _fit(with_token_vector(examples, text), penalty, max_iterations))
+
+
+def fit_field_classifier(
+    examples: DataFrame,
+    fields: Sequence[str],
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
+) -> FieldClassifier:
+    """Fit like :func:`fit_text_classifier`, to integer ``fields`` that are all present."""
+    regression = _fit(with_integer_vector(examples, fields), penalty, max_iterations)
+    weights = regression.coefficients.toArray()
+    used = np.flatnonzero(weights)
+    return FieldClassifier([*fields], used.tolist(), weights[used].tolist(), regression.intercept)
+
+
+def _fit(hashed: DataFrame, penalty: float, max_iterations: int) -> LogisticRegressionModel:
+    weight = "double(copies) AS weight" if "copies" in hashed.columns else "1D AS weight"
+    with cached(hashed.selectExpr("label", "features", weight)) as vectors:
         sums = [F.sum(n_stored_values("features")), F.sum("weight"), F.sum(F.col("weight") ** 2)]
-        n_rows, n_values, n, sum_of_squares = hashed.agg(F.count("*"), *sums).first()
+        n_rows, n_values, n, sum_of_squares = vectors.agg(F.count("*"), *sums).first()
         if n_rows == 0:
-            negative = inline_rows(examples.sparkSession, [("", 0)], "text string, label double")
-            return fit_text_classifier(negative, "text")
+            negative = inline_rows(hashed.sparkSession, [("", 0)], "text string, label double")
+            return fit_text_classifier(negative, "text").regression
         if n_rows > 1:
             # Spark divides variances by n - sum(w^2) / n, where repeated rows would give n - 1.
             # That scales all features alike, so scaling the penalty restores the objective.
@@ -84,4 +125,4 @@ def fit_text_classifier(
         estimator = LogisticRegression(
             family="binomial", maxIter=max_iterations, regParam=penalty, weightCol="weight"
         )
-        return TextClassifier(estimator.fit(for_many_passes(hashed, n_values)))
+        return estimator.fit(for_many_passes(vectors, n_values))

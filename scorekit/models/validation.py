@@ -1,4 +1,4 @@
-"""Scoring each part of the examples with a text classifier that never saw that part."""
+"""Scoring each part of the examples with a token model that never saw that part."""
 
 import operator
 from collections.abc import Callable
@@ -8,25 +8,27 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.models.text import fit_text_classifier
+from scorekit.models.text import FieldClassifier, TextClassifier
 from scorekit.runtime import collect_at_most, concurrently
 
 # One model is fitted and held per part.
 MAX_PARTS = 1_000
 
+Fit = Callable[[DataFrame], FieldClassifier | TextClassifier]
 
-def cross_validate(examples: DataFrame, text: str, fold: str) -> DataFrame:
+
+def cross_validate(examples: DataFrame, fit: Fit, fold: str) -> DataFrame:
     """Score every fold of counted examples with a model fitted to the other folds."""
-    return _score_parts(examples, text, fold, operator.ne, skip=0)
+    return _score_parts(examples, fit, fold, operator.ne, skip=0)
 
 
-def validate_forward(examples: DataFrame, text: str, period: str) -> DataFrame:
+def validate_forward(examples: DataFrame, fit: Fit, period: str) -> DataFrame:
     """Score every period but the first with a model fitted to all earlier periods."""
-    return _score_parts(examples, text, period, operator.lt, skip=1)
+    return _score_parts(examples, fit, period, operator.lt, skip=1)
 
 
 def _score_parts(
-    examples: DataFrame, text: str, part: str, teaches: Callable[[Any, Any], Any], skip: int
+    examples: DataFrame, fit: Fit, part: str, teaches: Callable[[Any, Any], Any], skip: int
 ) -> DataFrame:
     """Add ``probability``, ``prediction`` and the ``n_fit_rows`` behind them to each part.
 
@@ -35,9 +37,9 @@ def _score_parts(
     sizes = dict(collect_at_most(examples.groupBy(part).sum("copies"), MAX_PARTS, f"{part} values"))
 
     def score(own: Any) -> DataFrame:
-        model = fit_text_classifier(examples.where(teaches(F.col(part), own)), text, "copies")
+        model = fit(examples.where(teaches(F.col(part), own)))
         n_fit_rows = sum(size for other, size in sizes.items() if teaches(other, own))
-        scored = model.score(examples.where(F.col(part) == own), text)
+        scored = model.score(examples.where(F.col(part) == own))
         return scored.withColumn("n_fit_rows", F.lit(n_fit_rows))
 
     tasks = [partial(score, own) for own in sorted(sizes)[skip:]]

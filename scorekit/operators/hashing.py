@@ -28,8 +28,27 @@ def _tokenize_or_empty(rows: DataFrame, text: str, output: str) -> DataFrame:
 
 def with_token_vector(rows: DataFrame, text: str, buckets: int = TOKEN_BUCKETS) -> DataFrame:
     """Add ``features``, a sparse ``pyspark.ml`` vector of raw token counts; null is empty."""
+    return _hash_terms(_tokenize_or_empty(rows, text, "_terms"), buckets)
+
+
+def with_integer_vector(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``features`` like :func:`with_token_vector`, with integer fields as the tokens."""
+    terms = F.array(*[F.col(field).cast("bigint") for field in fields])
+    return _hash_terms(rows.withColumn("_terms", terms), TOKEN_BUCKETS)
+
+
+def integer_bucket(field: str) -> Column:
+    """The position at which :func:`with_integer_vector` counts a field's value; null for null.
+
+    For integers, though not for strings, SQL's hash function is the one that Spark ML uses.
+    """
+    value = F.col(field).cast("bigint")
+    return F.when(value.isNotNull(), F.pmod(F.hash(value), F.lit(TOKEN_BUCKETS)))
+
+
+def _hash_terms(rows: DataFrame, buckets: int) -> DataFrame:
     hasher = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets)
-    return hasher.transform(_tokenize_or_empty(rows, text, "_terms")).drop("_terms")
+    return hasher.transform(rows).drop("_terms")
 
 
 def hash_tokens(rows: DataFrame, text: str, buckets: int = TOKEN_BUCKETS) -> DataFrame:

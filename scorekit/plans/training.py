@@ -25,7 +25,7 @@ def classify_text(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = read_table(spark, data_dir, "labels").selectExpr("doc_id", "double(quality) AS label")
     labels = points.with_binary_label(rated)
     model = fit_text_classifier(documents.join(labels, "doc_id"), "text")
-    scored = model.score(documents, "text").join(labels, "doc_id", "left")
+    scored = model.score(documents).join(labels, "doc_id", "left")
     return scored.select("doc_id", "label", "probability", "prediction")
 
 

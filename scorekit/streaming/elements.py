@@ -55,7 +55,7 @@ def start_title_scoring(
 ) -> StreamingQuery:
     """Score arriving title candidates with the token model saved at ``model_path``."""
     model = load_model(elements.sparkSession, model_path)
-    scored = model.score(title_candidates(having(elements, TOKEN_FIELDS)), "feature_text")
+    scored = model.score(title_candidates(having(elements, TOKEN_FIELDS)))
     columns = ("element_id", "page_id", "probability", "prediction")
     return append_rows(scored.select(*columns), folder, interval)
 

@@ -10,13 +10,19 @@ from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
+from scorekit.functions.fields import feature_text
 from scorekit.models import storage
 from scorekit.models.bayes import BayesModel, fit_naive_bayes
 from scorekit.models.clusters import ClusterModel, measure_clusters
 from scorekit.models.kmeans import fit_kmeans
 from scorekit.models.linear import LinearModel, fit_linear_models
 from scorekit.models.per_group import fit_and_score_groups
-from scorekit.models.text import count_examples, fit_text_classifier
+from scorekit.models.text import (
+    FieldClassifier,
+    count_examples,
+    fit_field_classifier,
+    fit_text_classifier,
+)
 from scorekit.models.tree_fitting import TreeSpec, fit_tree
 from scorekit.models.trees import Node, TreeModel
 from scorekit.operators.hashing import hash_tokens, with_token_vector
@@ -113,21 +119,34 @@ def test_counted_examples_give_the_model_of_the_repeated_rows(spark):
     table = inline_rows(spark, rows, "text string, label double").coalesce(1)
     repeated = fit_text_classifier(table, "text", max_iterations=50)
     examples = count_examples(table, ["text"])
-    counted = fit_text_classifier(examples, "text", "copies", max_iterations=50)
-    got, wanted = (tuples(model.score(examples, "text")) for model in (counted, repeated))
+    counted = fit_text_classifier(examples, "text", max_iterations=50)
+    got, wanted = (tuples(model.score(examples)) for model in (counted, repeated))
     assert got == [pytest.approx(row, abs=1e-4) for row in wanted]
 
 
 @pytest.mark.parametrize(("labels", "probability"), [([], 0), ([0, 0], 0), ([1], 1)])
 def test_a_text_classifier_without_both_classes_is_constant(spark, tmp_path, labels, probability):
     table = inline_rows(spark, [("a", label) for label in labels], "text string, label double")
-    model = fit_text_classifier(count_examples(table, ["text"]), "text", "copies")
+    model = fit_text_classifier(count_examples(table, ["text"]), "text")
     storage.save_model(spark, model, str(tmp_path / "model"))
     reloaded = storage.load_model(spark, str(tmp_path / "model"))
-    scored = reloaded.score(inline_rows(spark, [("a b",)], "text string"), "text")
+    scored = reloaded.score(inline_rows(spark, [("a b",)], "text string"))
     assert tuples(scored) == [("a b", probability, probability)]
 
 
+def test_fields_as_tokens_give_the_model_of_their_text(spark):
+    rows = spark.range(400, numPartitions=1).selectExpr(
+        "int(id % 7 - 2) AS a", "id % 5 * 3 AS b", "double(hash(id) % 9 > a - b) AS label"
+    )
+    strangers = inline_rows(spark, [(None, 3, 0), (3, None, 0), (99, 2**40, 0)], rows.schema)
+    worded, wanted = (
+        table.withColumn("text", feature_text("a", "b")) for table in (rows, rows.union(strangers))
+    )
+    by_text = tuples(fit_text_classifier(worded, "text").score(wanted))
+    by_fields = tuples(fit_field_classifier(rows, ["a", "b"]).score(wanted))
+    assert by_fields == [pytest.approx(row) for row in by_text]
+
+
 def test_naive_bayes_equals_the_estimator_of_spark(shapes):
     texts = shapes.selectExpr("concat_ws(' ', colour, size) AS text", "label")
     vectors = with_token_vector(texts, "text", buckets=40)
@@ -184,6 +203,7 @@ def test_models_come_back_from_their_folder_unchanged(spark, shapes, tmp_path):
         fit_tree(shapes, SPEC),
         LinearModel("svm", [0.1 + 0.2, -1e-300], 3.0),
         ClusterModel([[0.0, 1 / 3]]),
+        FieldClassifier(["a"], [7], [0.5], -np.inf),
         BayesModel([2, 0], [[1.0, 0.5], [0.0, 0.0]]),
     ]
     for number, model in enumerate(models):

@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from scorekit import cli
-from scorekit.domains.elements import with_feature_text
 from scorekit.domains.title_models import fit_token_model
 from scorekit.models.clusters import ClusterModel
 from scorekit.models.storage import save_model, saved_trees
@@ -153,7 +152,7 @@ def test_scoring_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp
         "text_length > 0 AND greatest(offset_x, offset_y) > 0"
     )
     streamed = elements.read_title_scores(spark, str(folder))
-    expected = model.score(with_feature_text(candidates), "feature_text")
+    expected = model.score(candidates)
     assert tuples(streamed) == tuples(expected, *streamed.columns)
 
 

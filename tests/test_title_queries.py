@@ -5,7 +5,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from scorekit.domains.elements import FEATURES, TOKEN_FIELDS, with_feature_text
+from scorekit.domains.elements import FEATURES, TOKEN_FIELDS
 from scorekit.domains.title_models import fit_token_model
 from scorekit.operators.datasets import training_rows
 from scorekit.plans import streams, training, workflows
@@ -150,7 +150,7 @@ def test_stream_scoring_equals_batch_scoring(spark, sample_dir):
     candidates = rows.query("text_length > 0 and (offset_x > 0 or offset_y > 0)")
     elements = read_table(spark, sample_dir, "page_elements")
     model = fit_token_model(training_rows(elements))
-    batch = model.score(with_feature_text(elements), "feature_text")
+    batch = model.score(elements)
     expected = dict(batch.select("element_id", "probability").collect())
     streamed = streams.stream_title_scoring(spark, sample_dir).toPandas()
     paired = candidates.merge(streamed, on=["element_id", "page_id"], validate="1:1")
