@@ -7,8 +7,9 @@ import re
 
 import pytest
 
+from scorekit.domains.elements import attach_text
 from scorekit.plans.catalog import named_queries
-from tests.support import settings
+from tests.support import settings, tuples
 
 QUERIES = named_queries()
 
@@ -79,3 +80,18 @@ def test_lines_and_files_are_parsed_once(plan_of):
 
 def test_top_rows_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("worst_mistakes"))
+
+
+def test_a_crowded_position_is_split_in_the_text_lookup(spark):
+    position = ["'H1' AS tag", "1D AS offset_x", "2D AS offset_y"]
+    crowded = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS page_id", *position)
+    texts = spark.range(90_000).selectExpr("id AS page_id", *position, "'t' AS text")
+    as_if_large = {
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, as_if_large):
+        result = attach_text(crowded, texts).selectExpr("count(text)", "sum(id)")
+        assert tuples(result) == [(90_000, sum(range(90_000)))]
+        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
