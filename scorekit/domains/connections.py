@@ -112,5 +112,5 @@ def anomaly_scores(connections: DataFrame, clusters: int = 8, starts: int = 3) -
     standardised = [f"({row.field} - {row.mean!r}D) / {row.stddev!r}D" for row in varying]
     points = usable.withColumn("features", F.expr(f"array({', '.join(standardised) or '0D'})"))
     baseline = training_rows(points).where(is_normal)
-    models = fit_kmeans(baseline, [clusters], starts, spread_starts=True)
+    models = fit_kmeans(baseline, [clusters], starts=starts, spread_starts=True)
     return assign_clusters(held_out_rows(points), models).drop("model_id", "centre", "features")

@@ -14,8 +14,7 @@ from scorekit.functions.vectors import (
     sparse_ml_vector,
     sparse_vector_fault,
 )
-from scorekit.models.clusters import measure_clusters
-from scorekit.models.kmeans import fit_kmeans
+from scorekit.models.kmeans import best_clusterings
 from scorekit.models.linear import (
     LOGISTIC,
     SVM,
@@ -25,8 +24,6 @@ from scorekit.models.linear import (
     score_linear,
 )
 from scorekit.operators.datasets import TESTING, TRAINING, training_rows
-from scorekit.operators.partitioning import spread
-from scorekit.runtime import cached
 from scorekit.sources.tables import inline_rows
 
 
@@ -134,13 +131,11 @@ def cluster_count_costs(
     points: DataFrame, cluster_counts: Sequence[int], starts: int = 3
 ) -> DataFrame:
     """Fit k-means for each number of clusters, all in the same scans, and give each fit's cost."""
-    with cached(spread(points.select("features"))) as features:
-        models = fit_kmeans(features, cluster_counts, starts, spread_starts=True)
-        clusterings = measure_clusters(features, models)
+    clusterings = best_clusterings(points, cluster_counts, starts, spread_starts=True)
     rows = {k: (k, 0, [], 0.0, 0.0) for k in cluster_counts}
     for k, found in clusterings.items():
         distances = found.sum_distance.sum(), found.sum_squared_distance.sum()
-        rows[k] = (k, found.n_points.sum(), found.model.centres, *distances)
+        rows[k] = (k, found.n_points.sum(), sorted(found.model.centres), *distances)
     return inline_rows(
         points.sparkSession,
         rows.values(),

@@ -31,29 +31,35 @@ def refine_centres(
     A centre without points stays. The sums returned are those of the final centres.
     """
     with cached(spread(points.select("features"))) as features:
-        runs = measure_clusters(features, models)
-        for _ in range(max_iterations):
-            moved = {key: ClusterModel(run.means().tolist()) for key, run in runs.items()}
-            moving = {key: model for key, model in moved.items() if model != runs[key].model}
-            if not moving:
-                break
-            runs |= measure_clusters(features, moving)
+        return _iterate(features, models, max_iterations)
+
+
+def _iterate(
+    features: DataFrame, models: Mapping[Key, ClusterModel], max_iterations: int
+) -> dict[Key, Clustering]:
+    runs = measure_clusters(features, models)
+    for _ in range(max_iterations):
+        moved = {key: ClusterModel(run.means().tolist()) for key, run in runs.items()}
+        moving = {key: model for key, model in moved.items() if model != runs[key].model}
+        if not moving:
+            break
+        runs |= measure_clusters(features, moving)
     return runs
 
 
-def fit_kmeans(
+def best_clusterings(
     points: DataFrame,
     cluster_counts: Sequence[int],
     starts: int = STARTS,
     spread_starts: bool = False,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = 0,
-) -> dict[int, ClusterModel]:
+) -> dict[int, Clustering]:
     """For each number of clusters, keep the start that ends with the least squared distance.
 
-    Starts are distinct random points; with ``spread_starts`` they are drawn as in k-means++.
-    Centres come in ascending order, and are fewer only if distinct points run out. The starts
-    depend on the points and the seed, not on partitioning. Without points there are no models.
+    Starts are distinct random points; with ``spread_starts`` they are drawn as in k-means++. They
+    depend on the points and the seed, not on partitioning. Centres are fewer than asked for only
+    if distinct points run out, and without points the result is empty.
     """
     random = np.random.default_rng(seed)
     draw = _spread_centres if spread_starts else _random_centres
@@ -66,13 +72,20 @@ def fit_kmeans(
             for k in cluster_counts
             for start in range(starts)
         }
-        runs = refine_centres(features, candidates, max_iterations)
+        runs = _iterate(features, candidates, max_iterations)
 
-    def best_run(k: int) -> Clustering:
-        own_runs = [runs[k, start] for start in range(starts)]
-        return min(own_runs, key=lambda run: run.sum_squared_distance.sum())
+    def cost(run: Clustering) -> float:
+        return run.sum_squared_distance.sum()
 
-    return {k: ClusterModel(sorted(best_run(k).model.centres)) for k in cluster_counts}
+    return {k: min((runs[k, start] for start in range(starts)), key=cost) for k in cluster_counts}
+
+
+def fit_kmeans(
+    points: DataFrame, cluster_counts: Sequence[int], **settings: int
+) -> dict[int, ClusterModel]:
+    """Return the models of :func:`best_clusterings`, with their centres in ascending order."""
+    best = best_clusterings(points, cluster_counts, **settings)
+    return {k: ClusterModel(sorted(run.model.centres)) for k, run in best.items()}
 
 
 def _start_pool(features: DataFrame, needed: int, seed: int) -> np.ndarray:

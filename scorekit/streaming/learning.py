@@ -1,9 +1,12 @@
 """Models that keep learning from a stream without going back to earlier rows."""
 
+import math
 from collections.abc import Mapping
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,11 +15,14 @@ from scorekit.functions.vectors import euclidean_distance
 from scorekit.models.bayes import LABELS, SMOOTHING
 from scorekit.models.clusters import Clustering, ClusterModel, measure_clusters
 from scorekit.operators.datasets import having
+from scorekit.operators.sketches import approx_quantiles
+from scorekit.runtime import cached
 from scorekit.sources.tables import inline_rows
 from scorekit.streaming.sinks import accumulate, open_table, update_each_batch
 
 # A point's influence on the centres halves whenever this many newer points have arrived.
-HALF_LIFE_POINTS = 100_000
+HALF_LIFE_POINTS = 1_000
+MAX_STEPS_PER_BATCH = 8
 
 _COUNTS = [f"count_{label}" for label in LABELS]
 _CENTRES = (
@@ -67,6 +73,26 @@ def read_title_bayes(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select(F.inline(per_label))
 
 
+class _Centre(NamedTuple):
+    """One row of the stored centres."""
+
+    model_id: int
+    cluster: int
+    centre: list[float]
+    weight: float
+    n_points: int
+    start: list[float]
+
+    def moved(self, found: Clustering, half_life: float) -> "_Centre":
+        n_new, centre = found.n_points[self.cluster], self.centre
+        remembered = self.weight * 0.5 ** (found.n_points.sum() / half_life)
+        weight = remembered + n_new
+        if n_new:
+            total = remembered * np.array(centre) + found.sum_features[self.cluster]
+            centre = (total / weight).tolist()
+        return self._replace(centre=centre, weight=weight, n_points=self.n_points + n_new)
+
+
 def start_kmeans(
     points: DataFrame,
     models: Mapping[int, ClusterModel],
@@ -76,14 +102,14 @@ def start_kmeans(
 ) -> StreamingQuery:
     """Let centres follow a stream of valid points, starting from ``models`` on the first run.
 
-    Each batch moves a centre to the weighted mean of its old position and its new points. The old
+    Each step moves a centre to the weighted mean of its old position and its new points. The old
     position weighs as much as the points behind it, halved for every ``half_life`` points since.
     """
     spark = points.sparkSession
     table = open_table(spark, folder)
     if not table.exists:
         unmoved = [
-            (model_id, cluster, centre, 0.0, 0, centre)
+            _Centre(model_id, cluster, centre, weight=0.0, n_points=0, start=centre)
             for model_id, model in models.items()
             for cluster, centre in enumerate(model.centres)
         ]
@@ -91,24 +117,33 @@ def start_kmeans(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # The table has one row per centre of the models it started from.
-        stored = sorted(table.read().collect())
-        centres: dict[int, list[list[float]]] = {}
-        for row in stored:
-            centres.setdefault(row.model_id, []).append(row.centre)
-        found = measure_clusters(batch, {key: ClusterModel(own) for key, own in centres.items()})
-        moved = [_moved(row, found[row.model_id], half_life) for row in stored]
-        table.replace_shards(inline_rows(spark, moved, _CENTRES), batch_id)
-
-    return update_each_batch(points.select("features"), folder, table, update, interval)
-
-
-def _moved(stored: Row, batch: Clustering, half_life: float) -> tuple:
-    n_new, centre = batch.n_points[stored.cluster], np.array(stored.centre)
-    remembered = stored.weight * 0.5 ** (batch.n_points.sum() / half_life)
-    if n_new:
-        centre = (remembered * centre + batch.sum_features[stored.cluster]) / (remembered + n_new)
-    totals = remembered + n_new, stored.n_points + n_new
-    return stored.model_id, stored.cluster, centre.tolist(), *totals, stored.start
+        centres = sorted(_Centre(*row) for row in table.read().collect())
+        with cached(batch):
+            for step in _in_steps(batch, half_life):
+                centres = _follow(centres, step, half_life)
+        table.replace_shards(inline_rows(spark, centres, _CENTRES), batch_id)
+
+    return update_each_batch(points.select("point_id", "features"), folder, table, update, interval)
+
+
+def _in_steps(batch: DataFrame, half_life: float) -> list[DataFrame]:
+    """Cut a batch longer than the half-life by ``point_id``, so that a backlog fades in order."""
+    n_steps = min(math.ceil(batch.count() / half_life), MAX_STEPS_PER_BATCH)
+    if n_steps < 2:
+        return [batch]
+    quantiles = approx_quantiles("point_id", [step / n_steps for step in range(1, n_steps)])
+    cuts, order = batch.agg(quantiles).first()[0], F.col("point_id")
+    between = [(order > low) & (order <= high) for low, high in pairwise(cuts)]
+    return [batch.where(step) for step in (order <= cuts[0], *between, order > cuts[-1])]
+
+
+def _follow(centres: list[_Centre], points: DataFrame, half_life: float) -> list[_Centre]:
+    """Move the centres of all models, given in cluster order, with one scan of new points."""
+    models: dict[int, ClusterModel] = {}
+    for each in centres:
+        models.setdefault(each.model_id, ClusterModel([])).centres.append(each.centre)
+    found = measure_clusters(points, models)
+    return [each.moved(found[each.model_id], half_life) for each in centres]
 
 
 def read_centres(spark: SparkSession, folder: str) -> DataFrame:

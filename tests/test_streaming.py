@@ -157,7 +157,8 @@ def test_scoring_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp
 
 
 def points_at(position: float, count: int) -> Records:
-    return [{"features": [position]}] * count
+    """Equal points, whose ids rise with their position."""
+    return [{"point_id": int(100 * position) + i, "features": [position]} for i in range(count)]
 
 
 def test_centres_follow_new_points_and_forget_old_ones(spark, tmp_path):
@@ -172,6 +173,15 @@ def test_centres_follow_new_points_and_forget_old_ones(spark, tmp_path):
     assert tuples(centres) == [(5, 0, [6.0], 6.0, 8, 6.0), (5, 1, [100.0], 0.0, 0, 0.0)]
 
 
+def test_a_backlog_fades_like_separate_batches(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, "plain_points"), str(tmp_path / "job")
+    points = inbox.deliver([*points_at(8.0, 4), *points_at(13.0, 4), *points_at(2.0, 4)])
+    models = {5: ClusterModel([[0.0]])}
+    learning.start_kmeans(points, models, folder, half_life=4).awaitTermination()
+    # The points at 2, 8 and 13 have come to weigh 1, 2 and 4.
+    assert tuples(learning.read_centres(spark, folder)) == [(5, 0, [10.0], 7.0, 12, 10.0)]
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     inbox, folder = Inbox(spark, tmp_path, "plain_points"), str(tmp_path / "job")
     points, models = inbox.deliver(points_at(1.0, 3)), {0: ClusterModel([[0.0]])}
