@@ -5,7 +5,7 @@ Distances are computed on Arrow batches: written as column expressions, a dozen
 more generated code than the JVM will compile, and run many times slower.
 """
 
-from collections.abc import Callable, Hashable, Iterator, Mapping
+from collections.abc import Hashable, Mapping
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.functions.literals import constant
+from scorekit.models.batch_sums import add_up
 from scorekit.models.kernels import cluster_sums, coordinates, nearest_centres, silhouettes
 from scorekit.sources.tables import inline_rows
 
@@ -86,7 +87,7 @@ def measure_clusters(
     if not models:
         return {}
     centre_sets = [np.array(model.centres) for model in models.values()]
-    sums = _add_up(
+    sums = add_up(
         points,
         centre_sets[0].shape[1],
         lambda batch: np.concatenate([cluster_sums(batch, centres) for centres in centre_sets]),
@@ -135,27 +136,9 @@ def silhouette(points: DataFrame, models: Mapping[int, ClusterModel]) -> DataFra
             ]
         )
 
-    totals = _add_up(points, summaries[0][0].shape[1], batch_totals)
+    totals = add_up(points, summaries[0][0].shape[1], batch_totals)
     rows = []
     for (model_id, found), total in zip(clusterings.items(), totals, strict=True):
         n_points, n_clusters = found.n_points.sum(), np.count_nonzero(found.n_points)
         rows.append((model_id, n_points, n_clusters, total / n_points if n_clusters > 1 else None))
     return inline_rows(points.sparkSession, rows, schema)
-
-
-def _add_up(
-    points: DataFrame, size: int, summarise: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """Add up a fixed-shape summary over all batches of points. Only summaries are shuffled."""
-    zeros = summarise(np.empty((size, 0))).astype(float)
-
-    def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((summarise(coordinates(batch.column(0), size)) for batch in batches), zeros)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "total": total.ravel()[cells]})
-
-    partials = points.select("features").mapInArrow(partition_total, "cell bigint, total double")
-    result = zeros.copy()
-    for cell, total in partials.groupBy("cell").sum("total").collect():
-        result.flat[cell] = total
-    return result

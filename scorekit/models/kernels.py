@@ -63,6 +63,24 @@ def silhouettes(
     return np.divide(between - within, largest, out=np.zeros(len(cluster)), where=defined)
 
 
+def smooth_losses(signed: np.ndarray, weights: np.ndarray, hinge: bool, width: float) -> np.ndarray:
+    """Per row of ``weights``: the summed log loss, or hinge loss smoothed over ``width``.
+
+    ``signed`` points are negated where their label is 0.
+    """
+    return width * np.logaddexp(0, (hinge - weights @ signed) / width).sum(axis=1)
+
+
+def loss_moments(signed: np.ndarray, weights: np.ndarray, hinge: bool, width: float) -> np.ndarray:
+    """Sums of the true loss, its slack against the dual, and the smooth loss's two derivatives."""
+    shortfall = hinge - weights @ signed
+    pull = np.exp(-np.logaddexp(0, -shortfall / width))
+    loss = np.maximum(shortfall, 0) if hinge else np.logaddexp(0, shortfall)
+    slack = (loss - pull * shortfall).sum() if hinge else 0.0
+    curvature = (signed * (pull * (1 - pull) / width)) @ signed.T
+    return np.concatenate([[loss.sum(), slack], -signed @ pull, curvature.ravel()])
+
+
 def token_logistic_probabilities(
     tokens: np.ndarray, n_rows: np.ndarray, n_positive: np.ndarray, penalty: float
 ) -> np.ndarray:

@@ -14,6 +14,7 @@ from scorekit.functions.labels import class_of_margin
 from scorekit.functions.literals import constant
 from scorekit.functions.metrics import hinge_loss, log_loss, sigmoid
 from scorekit.functions.vectors import dot, n_stored_values, sparse_dot
+from scorekit.models.optimality import MAX_FEATURES, MAX_NEWTON_STEPS, Search, reach_optima
 from scorekit.operators.partitioning import for_many_passes
 from scorekit.runtime import cached, concurrently
 
@@ -23,9 +24,9 @@ PENALTY = 0.01
 MAX_ITERATIONS = 100
 
 _ESTIMATORS = {LOGISTIC: LogisticRegression, SVM: LinearSVC}
-# A fit stops once the gradient is this small relative to the objective. What is then left to gain
-# is of the order of its square over the penalty.
-_TOLERANCE = 1e-3
+# Spark may stop early if its result is going to be checked, and leaves steps for finishing it.
+_CHECKED_STOP = {"maxIter": MAX_ITERATIONS - MAX_NEWTON_STEPS, "tol": 1e-3}
+_UNCHECKED_STOP = {"maxIter": MAX_ITERATIONS, "tol": 1e-6}
 _BALLAST_VALUE = 1e15
 
 
@@ -44,29 +45,30 @@ class LinearModel:
 
 
 def fit_linear_models(
-    examples: DataFrame,
-    size: int,
-    settings: Sequence[tuple[str, float]],
-    max_iterations: int = MAX_ITERATIONS,
+    examples: DataFrame, size: int, settings: Sequence[tuple[str, float]]
 ) -> list[LinearModel]:
     """Fit one model per ``(kind, penalty)`` to a 0/1 ``label`` and ``features`` of ``size``.
 
     Each minimises mean loss + penalty * |weights|^2 / 2, with no intercept and no scaling.
     ``features`` may be an array or a ``pyspark.ml`` vector. Without examples all weights are 0.
-    Stray values many orders of magnitude above the rest can leave a fit short of the optimum.
+    Fits to narrow arrays are then checked, and finished if they have stopped short.
     """
-    if isinstance(examples.schema["features"].dataType, ArrayType):
-        examples = examples.withColumn("features", array_to_vector(F.col("features")))
-    with cached(examples.select("label", "features")) as vectors:
+    dense = isinstance(examples.schema["features"].dataType, ArrayType)
+    checked = dense and size <= MAX_FEATURES
+    features = array_to_vector(F.col("features")) if dense else F.col("features")
+    with cached(examples.select("label", features.alias("features"))) as vectors:
         n_rows, n_values = vectors.agg(F.count("*"), F.sum(n_stored_values("features"))).first()
         if not n_rows:
             return [LinearModel(kind, [0.0] * size) for kind, _ in settings]
         rows = for_many_passes(_with_ballast(vectors, size, n_rows), n_values)
-        fits = [partial(_fit, rows, kind, penalty, max_iterations) for kind, penalty in settings]
+        fits = [partial(_fit, rows, kind, penalty, checked) for kind, penalty in settings]
         # Each fit caches its own copy of the rows, so fits overlap only while cores are idle.
         spark = examples.sparkSession
         at_once = max(spark.sparkContext.defaultParallelism // rows.rdd.getNumPartitions(), 1)
-        return concurrently(spark, fits, at_once)
+        searches = concurrently(spark, fits, at_once)
+    if checked:
+        reach_optima(examples, n_rows, searches)
+    return [LinearModel(SVM if each.hinge else LOGISTIC, each.best.tolist()) for each in searches]
 
 
 def fit_logistic(examples: DataFrame, size: int, penalty: float = PENALTY) -> LinearModel:
@@ -98,16 +100,15 @@ def _with_ballast(vectors: DataFrame, size: int, n_rows: int) -> DataFrame:
     return vectors.withColumn("weight", F.lit(1.0)).union(ballast)
 
 
-def _fit(rows: DataFrame, kind: str, penalty: float, max_iterations: int) -> LinearModel:
+def _fit(rows: DataFrame, kind: str, penalty: float, checked: bool) -> Search:
     estimator = _ESTIMATORS[kind](
         regParam=penalty,
         fitIntercept=False,
         standardization=False,
         weightCol="weight",
-        maxIter=max_iterations,
-        tol=_TOLERANCE,
+        **(_CHECKED_STOP if checked else _UNCHECKED_STOP),
     )
-    return LinearModel(kind, estimator.fit(rows).coefficients.toArray().tolist())
+    return Search(estimator.fit(rows).coefficients.toArray(), penalty, hinge=kind == SVM)
 
 
 def score_linear(points: DataFrame, models: Mapping[int, LinearModel], size: int) -> DataFrame:

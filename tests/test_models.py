@@ -16,6 +16,7 @@ from scorekit.models.bayes import BayesModel, fit_naive_bayes
 from scorekit.models.clusters import ClusterModel, measure_clusters
 from scorekit.models.kmeans import fit_kmeans
 from scorekit.models.linear import LinearModel, fit_linear_models
+from scorekit.models.optimality import Search, reach_optima
 from scorekit.models.per_group import fit_and_score_groups
 from scorekit.models.text import (
     FieldClassifier,
@@ -114,6 +115,31 @@ def test_linear_fits_reach_the_optimum_on_degenerate_rows(spark, case):
         assert reached <= 1.01 * least_objective(model.kind, x, y, 0.01)
 
 
+def test_linear_fits_are_not_derailed_by_stray_values(spark):
+    random = np.random.default_rng(0)
+    x = random.normal(size=(300, 3))
+    y = (x @ [2, -1, 1] > random.normal(size=300)) * 1.0
+    x[:2], y[:2] = [[1e9, 0, 0], [0, 1e6, 0]], [1, 0]
+    table = inline_rows(spark, zip(y, x.tolist()), "label double, features array<double>")
+    for model in fit_linear_models(table, 3, [("logistic", 0.01), ("svm", 0.01)]):
+        # The two strays lie on the right side, so at the optimum they cost nothing.
+        without_strays = least_objective(model.kind, x[2:], y[2:], 0.01)
+        assert objective(model.kind, x, y, np.array(model.weights), 0.01) <= 1.01 * without_strays
+
+
+def test_searches_reach_a_proven_optimum_from_poor_weights(spark):
+    random = np.random.default_rng(1)
+    x = random.normal(2, size=(200, 3))
+    y = (x @ [1, -1, 0] > random.normal(size=200)) * 1.0
+    table = inline_rows(spark, zip(y, x.tolist()), "label double, features array<double>")
+    searches = {kind: Search(np.full(3, 5.0), 0.1, kind == "svm") for kind in ("logistic", "svm")}
+    reach_optima(table.coalesce(2), 200, list(searches.values()))
+    for kind, search in searches.items():
+        least = least_objective(kind, x, y, 0.1)
+        assert search.is_done and search.lower_bound <= 1.001 * least
+        assert objective(kind, x, y, search.best, 0.1) <= 1.006 * least
+
+
 def test_counted_examples_give_the_model_of_the_repeated_rows(spark):
     rows = [("0 0", 0)] * 400 + [("1 0", 1)] * 7 + [("1 2", 1), ("1 2", 0), ("2 2", 0)] * 3
     table = inline_rows(spark, rows, "text string, label double").coalesce(1)
