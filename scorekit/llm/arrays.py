@@ -61,7 +61,9 @@ class Ragged:
 
     def row_sums(self, amounts: np.ndarray) -> np.ndarray:
         """Sum one integer or flag per value over each row."""
-        return np.diff(bounds_of(amounts)[self.bounds])
+        sums, filled = np.zeros(len(self), np.int64), self.sizes > 0
+        sums[filled] = np.add.reduceat(amounts, self.bounds[:-1][filled], dtype=np.int64)
+        return sums
 
     def window_starts(self, width: int) -> np.ndarray:
         """Flag the values at which ``width`` values of one row begin."""
