@@ -3,9 +3,69 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorekit.llm.decontamination import mark_contaminated
+from scorekit.llm.extraction import extract_main_text
 from scorekit.llm.jaccard import Similarity, similar_groups
+from scorekit.llm.licenses import scan_licenses
+from scorekit.llm.quality_classifier import fit_grade_model, grade_documents
+from scorekit.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from scorekit.llm.repeats import remove_repeats
-from scorekit.llm.tables import read_corpus_table
+from scorekit.llm.stages import pack_sequences
+from scorekit.llm.tables import CLEAN, read_corpus_table, read_grades
+from scorekit.llm.token_store import read_token_store, write_token_store
+from scorekit.llm.tokens import Encoding, read_tokenizer
+from scorekit.llm.warc import scan_archives, write_archives
+from scorekit.runtime import scratch_path
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without the template of its host."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, even with other parameters."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return mark_contaminated(documents, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences whose text or notice each document holds."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a decision list from the quality labels, and judge every document by it."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    return apply_quality_rules(documents, fit_quality_rules(documents, labels)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "rule",
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its expected grade, from junk to clean, and its chance of being clean."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = fit_grade_model(documents, read_grades(spark, data_dir))
+    graded = grade_documents(documents, model, min_grade=CLEAN)
+    return graded.select("doc_id", "score", "expected_grade", "tail_probability", "kept")
+
+
+def warc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, equal ones as revisits, and list the records as read back."""
+    path = scratch_path(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), path)
+    return scan_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
+    )
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +83,18 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles overlap by 90% or more."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return similar_groups(documents, Similarity(shingle_words=3, threshold=0.9))
+
+
+def token_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a binary token store, and list them as read back."""
+    path = scratch_path(spark, "tokens")
+    encoding = Encoding(read_tokenizer("byte_bpe_50k.json"), end_id=0, by_words=True)
+    write_token_store(read_corpus_table(spark, data_dir, "documents"), path, encoding)
+    stored = read_token_store(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and say where each piece lies."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return pack_sequences(spark, documents, data_dir).drop("token_ids")

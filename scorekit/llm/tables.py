@@ -1,12 +1,25 @@
 """The corpus tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorekit.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+JUNK, TOXIC, CLEAN = range(3)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``pages``, ``benchmark`` or ``labels``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate the labelled documents as junk, fluent but toxic, or clean; null if the labels leave it open."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    grade = (
+        F.when(quality == 0, JUNK)
+        .when((quality == 1) & (toxic == 1), TOXIC)
+        .when((quality == 1) & (toxic == 0), CLEAN)
+    )
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("label"))
