@@ -77,8 +77,11 @@ def map_group_pairs(
 ) -> DataFrame:
     """Apply ``task`` to every bounded group of ``left`` and the rows of ``right`` with its keys."""
     build = _table_builder(left.sparkSession, schema)
-    pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys))
-    return pairs.applyInArrow(lambda group, others: build(task(group, others)), schema)
+
+    def run(group: pa.Table, others: pa.Table) -> pa.Table:
+        return build(task(group, others) if len(group) else {})
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
 
 
 def _table_builder(spark: SparkSession, schema: StructType | str) -> Callable[[Columns], pa.Table]:
