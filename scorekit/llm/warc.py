@@ -7,8 +7,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -60,7 +59,7 @@ def write_archives(
     n_records``; this table is stored last, as ``_manifest``, and marks the folder as complete.
 
     Null html is an empty payload, and long html is written whole. A null id counts as the greatest.
-    Rows with equal ids are ordered by URL, and of repeated rows one is the response. Spaces and
+    Rows with equal ids are ordered by URL, and a repeated row repeats its record. Spaces and
     control characters in a URL are percent-encoded. Other columns are ignored, and an empty table
     gives no files.
     """
@@ -78,9 +77,9 @@ def write_archives(
         F.unhex(F.sha2(utf8("html"), 256)).alias("content"),
     )
     originals = rows.groupBy("content").agg(F.min("page").alias("original"))
-    ordered = rows.join(originals, "content").sortWithinPartitions("content", "page")
     write = partial(_write_archive, folder, date, compress)
-    return write_table(map_batches(ordered, write, "file string, n_records long"), f"{path}/_manifest")
+    written = map_batches(rows.join(originals, "content"), write, "file string, n_records long")
+    return write_table(written, f"{path}/_manifest")
 
 
 def scan_archives(
@@ -131,27 +130,24 @@ def _write_archive(
     name, n_records = files.task_file_name("warc.gz" if compress else "warc"), 0
     rows = chain.from_iterable(batch.to_pylist() for batch in chain([first], batches))
     with files.published(f"{folder}/{name}") as file:
-        for _, copies in groupby(rows, itemgetter("content", "page")):
-            for copy, row in enumerate(copies):
-                response_id = _record_id(f"{folder}#{row['content'].hex()}")
-                if copy == 0 and row["page"] == row["original"]:
-                    record = _page_record(row, date, response_id, None)
-                else:
-                    own_id = _record_id(f"{folder}/{name}#{n_records}")
-                    record = _page_record(row, date, own_id, response_id)
-                file.write(gzip.compress(record, compresslevel=4, mtime=0) if compress else record)
-                n_records += 1
+        for row in rows:
+            record = _page_record(row, date)
+            file.write(gzip.compress(record, compresslevel=4, mtime=0) if compress else record)
+            n_records += 1
     yield {"file": [name], "n_records": [n_records]}
 
 
-def _record_id(name: str) -> str:
+def _record_id(page: dict, content: bytes, date: str) -> str:
+    """An id that a revisit can derive for its response, and a retried task derives again."""
+    name = f"{page['url']} {page['page_id']} {date} {content.hex()}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
-def _page_record(row: dict, date: str, record_id: str, refers_to: str | None) -> bytes:
+def _page_record(row: dict, date: str) -> bytes:
+    is_response = row["page"] == row["original"]
     fields = {
-        "WARC-Type": "revisit" if refers_to else "response",
-        "WARC-Record-ID": record_id,
+        "WARC-Type": "response" if is_response else "revisit",
+        "WARC-Record-ID": _record_id(row["page"], row["content"], date),
         "WARC-Date": date,
         "WARC-Target-URI": _escaped(row["page"]["url"]),
         "WARC-Payload-Digest": f"sha1:{digest(row['payload'])}",
@@ -159,11 +155,11 @@ def _page_record(row: dict, date: str, record_id: str, refers_to: str | None) ->
         "Page-ID": row["page"]["page_id"],
     }
     head = _HTTP_HEAD % len(row["payload"])
-    if not refers_to:
+    if is_response:
         return encode_record(fields, head + row["payload"])
     reference = {
         "WARC-Profile": REVISIT_PROFILE,
-        "WARC-Refers-To": refers_to,
+        "WARC-Refers-To": _record_id(row["original"], row["content"], date),
         "WARC-Refers-To-Target-URI": _escaped(row["original"]["url"]),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": row["original"]["page_id"],
