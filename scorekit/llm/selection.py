@@ -1,6 +1,8 @@
 """Joining small tables of verdicts, labels and patterns to a corpus."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.llm.chunks import row_key
@@ -8,6 +10,7 @@ from scorekit.operators import joins
 from scorekit.runtime import checkpointed
 
 ROW = ("doc_id", "row_key")
+_SALTS = 1024
 
 
 def identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -25,6 +28,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if joins.measured_bytes(as_text) <= joins.MAX_BROADCAST_BYTES else table
 
 
+def with_group_values(
+    rows: DataFrame, key: str, member: str, **values: tuple[Callable[[Column], Column], Column]
+) -> DataFrame:
+    """Add to each row the minimum, maximum or sum of a value over its group, however large.
+
+    A group's rows are salted by ``member``. Only the results of its salts meet in one task.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)))
+    parts = salted.groupBy(key, "_salt").agg(
+        *[combine(value).alias(name) for name, (combine, value) in values.items()]
+    )
+    group = Window.partitionBy(key)
+    totals = {name: combine(F.col(name)).over(group) for name, (combine, _) in values.items()}
+    return salted.join(parts.withColumns(totals), [key, "_salt"]).drop("_salt")
+
+
 def per_row(docs: DataFrame, findings: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Return each row's ``doc_id`` and its ``findings``, which are keyed by ``doc_id, row_key``."""
     rows = identified(docs, id_column, text_column).select(F.struct(*ROW).alias("row"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.llm import files
+from scorekit.llm.selection import with_group_values
 from scorekit.llm.tasks import SLICE_BYTES, Columns, map_batches, utf8
 from scorekit.llm.warc_format import (
     MAX_RECORD_BYTES,
@@ -76,9 +77,9 @@ def write_archives(
         utf8("html").alias("payload"),
         F.unhex(F.sha2(utf8("html"), 256)).alias("content"),
     )
-    originals = rows.groupBy("content").agg(F.min("page").alias("original"))
+    rows = with_group_values(rows, "content", "page", original=(F.min, F.col("page")))
     write = partial(_write_archive, folder, date, compress)
-    written = map_batches(rows.join(originals, "content"), write, "file string, n_records long")
+    written = map_batches(rows, write, "file string, n_records long")
     return write_table(written, f"{path}/_manifest")
 
 
