@@ -46,3 +46,9 @@ def class_of_probability(probability: Column) -> Column:
 def class_of_margin(margin: Column) -> Column:
     """1.0 for a positive margin; a point on the boundary is 0.0."""
     return (margin > 0).cast("double")
+
+
+def class_label(column: str, n_classes: int = 2) -> Column:
+    """``label`` for Spark's classifiers, which then do not infer the classes from the rows."""
+    about = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    return F.col(column).cast("double").alias("label", metadata=about)

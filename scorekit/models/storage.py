@@ -1,9 +1,10 @@
 """Saving and loading models: one to a folder, or many as the rows of a table."""
 
-from collections.abc import Mapping
-from dataclasses import asdict
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, replace
+from typing import Any
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from scorekit.models.clusters import ClusterModel
 from scorekit.models.linear import LOGISTIC, SVM, LinearModel
 from scorekit.models.text import FieldClassifier, TextClassifier
 from scorekit.models.trees import Node, TreeModel
-from scorekit.runtime import SizeLimitError, collect_at_most
+from scorekit.runtime import SizeLimitError, checkpointed
 from scorekit.sources import filesystem
 from scorekit.sources.schemas import TABLES
 from scorekit.sources.tables import inline_rows
@@ -20,9 +21,10 @@ from scorekit.sources.versioned import VersionLog
 
 Model = BayesModel | ClusterModel | FieldClassifier | LinearModel | TextClassifier | TreeModel
 
-# Models become constants of a plan that goes to every executor, so their size is checked first.
-MAX_MODELS = 256
-MAX_MODEL_BYTES = 4 * 2**20
+# Models become constants of a plan that goes to every executor, so their total size is checked.
+MAX_MODEL_BYTES = 16 * 2**20
+# What a model adds to a plan and its generated code, apart from its parameters.
+_BYTES_PER_MODEL = 2**16
 
 _KMEANS = "kmeans"
 _TREE = "tree"
@@ -31,8 +33,14 @@ _PLAIN_MODELS = {
 }
 
 
-def save_model(spark: SparkSession, model: Model, path: str, overwrite: bool = False) -> None:
-    """Save a model with all it needs to score raw rows, category dictionaries included.
+def save_model(
+    spark: SparkSession,
+    model: Model,
+    path: str,
+    overwrite: bool = False,
+    settings: Mapping[str, Any] | None = None,
+) -> None:
+    """Save a model with all it needs to score raw rows, and the ``settings`` it was fitted with.
 
     An existing path is refused unless ``overwrite`` is set. Overwriting adds a newer version
     there, so a save that fails leaves the earlier model loadable.
@@ -43,9 +51,14 @@ def save_model(spark: SparkSession, model: Model, path: str, overwrite: bool = F
     if isinstance(model, TextClassifier):
         parameters = {"text": model.text, "folder": log.new_data_folder()}
         model.regression.save(f"{path}/{parameters['folder']}")
+    elif isinstance(model, TreeModel) and model.category_table is not None:
+        parameters = asdict(replace(model, category_table=None)) | {"folder": log.new_data_folder()}
+        model.category_table.write.parquet(f"{path}/{parameters['folder']}")
     else:
         parameters = asdict(model)
-    log.publish({"model": type(model).__name__, "parameters": parameters})
+    log.publish(
+        {"model": type(model).__name__, "parameters": parameters, "settings": settings or {}}
+    )
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
@@ -55,18 +68,30 @@ def has_model(spark: SparkSession, path: str) -> bool:
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load the model last saved at ``path``."""
-    saved = VersionLog(spark, path).latest
-    if "model" not in saved:
-        raise FileNotFoundError(f"No model has been saved at {path}")
+    saved = _last_saved(spark, path)
     parameters = saved["parameters"]
+    folder = parameters.pop("folder", None)
     if saved["model"] == TextClassifier.__name__:
-        regression = LogisticRegressionModel.load(f"{path}/{parameters['folder']}")
-        return TextClassifier(parameters["text"], regression)
+        return TextClassifier(parameters["text"], PipelineModel.load(f"{path}/{folder}"))
     if saved["model"] == TreeModel.__name__:
-        return TreeModel(**{**parameters, "nodes": [Node(**node) for node in parameters["nodes"]]})
+        parameters["nodes"] = [Node(**node) for node in parameters["nodes"]]
+        parameters["category_table"] = folder and spark.read.parquet(f"{path}/{folder}")
+        return TreeModel(**parameters)
     return _PLAIN_MODELS[saved["model"]](**parameters)
 
 
+def load_settings(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Load the settings that were saved with the model at ``path``."""
+    return _last_saved(spark, path).get("settings", {})
+
+
+def _last_saved(spark: SparkSession, path: str) -> dict[str, Any]:
+    saved = VersionLog(spark, path).latest
+    if "model" not in saved:
+        raise FileNotFoundError(f"No model has been saved at {path}")
+    return saved
+
+
 def saved_model_table(
     spark: SparkSession, models: Mapping[int, ClusterModel | LinearModel | TreeModel]
 ) -> DataFrame:
@@ -105,11 +130,26 @@ def saved_trees(saved_models: DataFrame) -> dict[int, TreeModel]:
     return {row.model_id: TreeModel([Node(**node.asDict()) for node in row.nodes]) for row in rows}
 
 
+def apply_saved(
+    saved_models: DataFrame,
+    load: Callable[[DataFrame], dict[int, Model]],
+    apply: Callable[[dict[int, Model]], DataFrame],
+) -> DataFrame:
+    """Load models and apply them: all at once or, if they would not fit a plan, by halves."""
+    try:
+        models = load(saved_models)
+    except SizeLimitError:
+        low, high = saved_models.agg(F.min("model_id"), F.max("model_id")).first()
+        if low == high:
+            raise
+        is_early = F.col("model_id") <= (low + high) // 2
+        halves = saved_models.where(is_early), saved_models.where(~is_early)
+        return DataFrame.union(*[checkpointed(apply_saved(half, load, apply)) for half in halves])
+    return apply(models)
+
+
 def _collect(models: DataFrame, parameters: str) -> list[Row]:
-    if_small = F.when(F.octet_length(F.to_json(parameters)) <= MAX_MODEL_BYTES, F.col(parameters))
-    checked = models.select("model_id", "kind", "intercept", if_small.alias(parameters))
-    rows = sorted(collect_at_most(checked, MAX_MODELS, "saved models"))
-    for row in rows:
-        if row[parameters] is None:
-            raise SizeLimitError(f"Model {row.model_id} is larger than {MAX_MODEL_BYTES:,} bytes")
-    return rows
+    (n_bytes,) = models.agg(F.sum(F.octet_length(F.to_json(parameters)) + _BYTES_PER_MODEL)).first()
+    if n_bytes and n_bytes > MAX_MODEL_BYTES:
+        raise SizeLimitError(f"Models of {n_bytes:,} bytes are too large for one plan")
+    return sorted(models.select("model_id", "kind", "intercept", parameters).collect())

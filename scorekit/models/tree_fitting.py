@@ -1,25 +1,35 @@
-"""Growing Gini trees with Spark ML, and restating them in terms of the raw columns."""
+"""Growing Gini trees with Spark ML, and restating them in terms of the raw columns.
+
+A tree depends on the training rows and the seed alone, not on their order or storage or on the
+number of cores. Dictionaries of any size are coded alike, by the sorted order of their values; a
+short one travels in the plan, and a long one stays a distributed table.
+"""
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from scorekit.functions.labels import class_label
+from scorekit.functions.literals import constant
 from scorekit.functions.vectors import assemble_features
 from scorekit.models.trees import Node, TreeModel
+from scorekit.operators.categories import encode_categories
+from scorekit.operators.datasets import field_values, having
+from scorekit.operators.ordering import running_totals
 from scorekit.operators.partitioning import in_fixed_layout
-from scorekit.runtime import collect_at_most
+from scorekit.runtime import SizeLimitError, checkpointed, collect_at_most
+from scorekit.sources.tables import inline_rows
 
-# A tree holds its classes and category values, so their number is checked before collecting.
-MAX_VALUES = 200_000
+MAX_LISTED_VALUES = 10_000
 
 # A smaller gain is floating-point error, not a purer split.
 _MIN_GAIN = 1e-14
@@ -34,15 +44,12 @@ class TreeSpec:
         continuous: Numeric columns, which are split at thresholds.
         max_depth: Most splits on the way to a leaf.
         max_bins: Bins per column; more are used if categories need them.
-        row_id: Unique column, if there is one. Spark takes bin edges from a sample, and with an
-            id that sample does not depend on how a modest input is stored.
     """
 
     categorical: Sequence[str]
     continuous: Sequence[str]
     max_depth: int
     max_bins: int
-    row_id: str | None = None
 
 
 def fit_tree(rows: DataFrame, spec: TreeSpec, label: str = "label", seed: int = 0) -> TreeModel:
@@ -50,113 +57,178 @@ def fit_tree(rows: DataFrame, spec: TreeSpec, label: str = "label", seed: int =
 
     Labels and continuous values must be present. With fewer than two classes the tree is one leaf.
 
-    Values outside a column's dictionary form one extra category. For a 0/1 label the dictionary
-    holds only values that occur with label 1: the others are equally pure at every node, so no
-    best split parts them, and pooling them keeps bins and model small when positives are rare.
+    Values outside a column's dictionary form one extra category. For a 0/1 label, the values that
+    occur with only one label are equally pure at every node, so no best split parts them. Those of
+    label 0 are left out of the dictionary, and those of label 1 share a code. That matters, since
+    Spark's search for a split takes time in the square of the number of codes.
     """
-    if spec.row_id:
-        needed = dict.fromkeys([spec.row_id, label, *spec.categorical, *spec.continuous])
-        rows = in_fixed_layout(rows.select(*needed), spec.row_id)
     named = isinstance(rows.schema[label].dataType, StringType)
-    class_sizes, *seen = _count_values(rows, label, spec.categorical, only_positives=not named)
+    class_sizes, coding = _classes_and_coding(rows, label, spec.categorical, pool=not named)
     classes = sorted(class_sizes) if named else []
     if len(class_sizes) < 2:
         only_class = 0.0 if named else float(max(class_sizes, default=0))
         return TreeModel([Node(0, leaf_class=only_class)], classes=classes)
 
-    per_column = zip(spec.categorical, seen, strict=True)
-    dictionaries = {column: sorted(values) for column, values in per_column if values}
     if named:
-        rows = _with_codes(rows, label, classes, "_class")
+        rows = _with_places(rows, label, classes, "_class")
     else:
-        rows = rows.withColumnRenamed(label, "_class")
+        rows = rows.withColumn("_class", F.col(label))
+    columns = [*map(_code_name, coding.sizes), *spec.continuous]
+    # Equal rows become one with a weight, so that a flood of copies does not crowd one task.
+    counted = coding.encode(rows).groupBy(*columns, "_class").agg(F.count("*").alias("_copies"))
+    distinct = in_fixed_layout(counted, sum(class_sizes.values()))
     # Spark refuses more categories than rows; in that case no row is in the extra category.
-    arities = [min(len(values) + 1, sum(class_sizes.values())) for values in dictionaries.values()]
+    n_distinct = distinct.count()
+    arities = [min(size + 1, n_distinct) for size in coding.sizes.values()]
     estimator = DecisionTreeClassifier(
         impurity="gini",
         maxDepth=spec.max_depth,
         maxBins=max([spec.max_bins, *arities]),
         minInfoGain=_MIN_GAIN,
+        weightCol="_copies",
         seed=seed,
     )
-    fitted = estimator.fit(_examples(rows, dictionaries, arities, spec, len(class_sizes)))
-    nodes = _raw_nodes(rows.sparkSession, fitted, dictionaries, spec.continuous)
-    return TreeModel(nodes, dictionaries, classes)
-
-
-def _count_values(
-    rows: DataFrame, label: str, columns: Sequence[str], only_positives: bool
-) -> list[dict[str, int]]:
-    """Count, in one scan, the non-null values of the label and then of each of ``columns``."""
-    texts = [F.col(name).cast("string") for name in (label, *columns)]
-    listed = F.array(*texts)
-    if only_positives:
-        listed = F.when(F.col(label) == 1, listed).otherwise(F.array(texts[0]))
-    values = rows.select(F.posexplode(listed).alias("place", "value")).where("value IS NOT NULL")
-    totals = values.groupBy("place", "value").count()
-    counts: list[dict[str, int]] = [{} for _ in texts]
-    for place, value, n_rows in collect_at_most(totals, MAX_VALUES, "classes and category values"):
-        counts[place][value] = n_rows
-    return counts
-
-
-def _with_codes(rows: DataFrame, column: str, values: list[str], name: str) -> DataFrame:
-    """Add each row's place in ``values``; null and unlisted values get the next free code."""
-    return StringIndexerModel.from_labels(values, column, name, "keep").transform(rows)
+    examples = distinct.select(
+        coded_vector(columns, arities), class_label("_class", len(class_sizes)), "_copies"
+    )
+    nodes, codes = _raw_nodes(rows.sparkSession, estimator.fit(examples), coding.sizes, spec)
+    return replace(coding.decode(nodes, codes), classes=classes)
 
 
-def _examples(
-    rows: DataFrame,
-    dictionaries: dict[str, list[str]],
-    arities: Sequence[int],
-    spec: TreeSpec,
-    n_classes: int,
-) -> DataFrame:
-    """Encode rows as labelled vectors, with the metadata that marks codes as unordered."""
-    codes = [f"_code_{index}" for index in range(len(dictionaries))]
-    for code, (column, values) in zip(codes, dictionaries.items(), strict=True):
-        rows = _with_codes(rows, column, values, code)
-    columns = [*codes, *spec.continuous]
+def coded_vector(columns: Sequence[str], arities: Sequence[int]) -> Column:
+    """``features`` for Spark's trees, whose first columns are unordered codes of these arities."""
     nominal = [{"idx": index, "num_vals": arity} for index, arity in enumerate(arities)]
-    attributes = {"nominal": nominal} if nominal else {}
-    about_features = {"ml_attr": {"attrs": attributes, "num_attrs": len(columns)}}
-    about_label = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    return rows.select(
-        array_to_vector(assemble_features(columns)).alias("features", metadata=about_features),
-        F.col("_class").cast("double").alias("label", metadata=about_label),
+    attributes = {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(columns)}
+    vector = array_to_vector(assemble_features(columns))
+    return vector.alias("features", metadata={"ml_attr": attributes})
+
+
+class _ListedCoding:
+    """Dictionaries that are short enough to be constants of a plan."""
+
+    def __init__(self, entries: Sequence[Row], columns: Sequence[str]):
+        self._dictionaries, self._codes = {}, {}
+        for column in columns:
+            own = sorted((each.is_pooled, each.value) for each in entries if each.field == column)
+            if own:
+                n_apart = sum(not is_pooled for is_pooled, _ in own)
+                self._codes[column] = {value: min(n, n_apart) for n, (_, value) in enumerate(own)}
+                self._dictionaries[column] = sorted(self._codes[column])
+        self.sizes = {column: max(codes.values()) + 1 for column, codes in self._codes.items()}
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        for column, codes in self._codes.items():
+            name = _code_name(column)
+            by_place = constant([*codes.values(), self.sizes[column]], "array<int>")
+            rows = _with_places(rows, column, list(codes), name)
+            rows = rows.withColumn(name, by_place[F.col(name).cast("int")])
+        return rows
+
+    def decode(self, nodes: dict[int, Node], left_codes: dict[int, set[int]]) -> TreeModel:
+        for node_id, codes in left_codes.items():
+            known = self._codes[nodes[node_id].field]
+            listed = sorted(value for value, code in known.items() if code in codes)
+            nodes[node_id] = replace(nodes[node_id], categories=listed)
+        return TreeModel(list(nodes.values()), self._dictionaries)
+
+
+class _TabledCoding:
+    """Dictionaries of any length. Only their sizes are collected."""
+
+    def __init__(self, entries: DataFrame, columns: Sequence[str]):
+        ordered = entries.selectExpr(
+            "*", "(is_pooled, value) AS order", "int(NOT is_pooled) AS step"
+        )
+        numbered = running_totals(ordered, ["field"], "order", {"step": "code"})
+        self._table = checkpointed(numbered.selectExpr("field", "value", "int(code) AS code"))
+        sizes = dict(self._table.groupBy("field").agg(F.max("code") + 1).collect())
+        self.sizes = {column: sizes[column] for column in columns if column in sizes}
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        texts = {_code_name(column): F.col(column).cast("string") for column in self.sizes}
+        names = constant({name: _code_name(name) for name in self.sizes}, "map<string, string>")
+        dictionary = self._table.withColumn("field", names[F.col("field")])
+        salted = rows.withColumns(texts | {"_row": F.xxhash64(*rows.columns)})
+        return encode_categories(salted, dictionary, list(texts), "_row")
+
+    def decode(self, nodes: dict[int, Node], left_codes: dict[int, set[int]]) -> TreeModel:
+        splits = inline_rows(
+            self._table.sparkSession,
+            [(node_id, nodes[node_id].field, list(codes)) for node_id, codes in left_codes.items()],
+            "node_id int, field string, codes array<int>",
+        )
+        sides = (
+            splits.withColumn("code", F.explode("codes"))
+            .groupBy("field", "code")
+            .agg(F.collect_list("node_id").alias("left_at"))
+        )
+        table = self._table.join(sides, ["field", "code"], "left").drop("code")
+        return TreeModel(list(nodes.values()), category_table=checkpointed(table))
+
+
+def _classes_and_coding(
+    rows: DataFrame, label: str, columns: Sequence[str], pool: bool
+) -> tuple[dict[str, int], _ListedCoding | _TabledCoding]:
+    """Count the rows of each class and find the dictionaries, in one scan if those are short."""
+    marked = rows.withColumn("_positive", F.col(label) == 1 if pool else F.lit(True))
+    is_class = F.col("field") == label
+    entries = (
+        having(field_values(marked, [label, *columns], "string", keep=["_positive"]), ["value"])
+        .groupBy("field", "value")
+        .agg(F.count("*").alias("n_rows"), F.count_if("_positive").alias("n_positive"))
+        .where(is_class | (F.col("n_positive") > 0))
+        .withColumn("is_pooled", (F.col("n_positive") == F.col("n_rows")) & F.lit(pool))
     )
+    try:
+        listed = collect_at_most(entries, MAX_LISTED_VALUES, "classes and category values")
+        coding = _ListedCoding(listed, columns)
+    except SizeLimitError:
+        entries = checkpointed(entries)
+        listed = entries.where(is_class).collect()
+        coding = _TabledCoding(entries.where(~is_class), columns)
+    return {each.value: each.n_rows for each in listed if each.field == label}, coding
+
+
+def _code_name(column: str) -> str:
+    return f"_code_{column}"
+
+
+def _with_places(rows: DataFrame, column: str, values: list[str], name: str) -> DataFrame:
+    """Add each row's place in ``values``; null and unlisted values get the next free place."""
+    return StringIndexerModel.from_labels(values, column, name, "keep").transform(rows)
 
 
 def _raw_nodes(
     spark: SparkSession,
     model: DecisionTreeClassificationModel,
-    dictionaries: dict[str, list[str]],
-    continuous: Sequence[str],
-) -> list[Node]:
-    """Translate feature positions and category codes back into column names and values."""
-    columns = [*dictionaries, *continuous]
-    nodes, ids = [], count()
+    sizes: dict[str, int],
+    spec: TreeSpec,
+) -> tuple[dict[int, Node], dict[int, set[int]]]:
+    """Return the nodes with their columns' names, and the codes that each split sends left."""
+    columns = [*sizes, *spec.continuous]
+    nodes, left_codes, ids = {}, {}, count()
 
     def add(source: JavaObject) -> int:
         node_id, majority = next(ids), source.prediction()
         if source.getClass().getSimpleName() == "LeafNode":
-            nodes.append(Node(node_id, leaf_class=majority))
+            nodes[node_id] = Node(node_id, leaf_class=majority)
             return node_id
         split, left, right = source.split(), source.leftChild(), source.rightChild()
-        feature, threshold, categories = split.featureIndex(), None, None
-        if feature >= len(dictionaries):
+        feature, threshold = split.featureIndex(), None
+        if feature >= len(sizes):
             threshold = split.threshold()
         else:
-            values = dictionaries[columns[feature]]
-            codes = set(json.loads(spark._jvm.java.util.Arrays.toString(split.leftCategories())))
-            if len(values) in codes:
+            extra = sizes[columns[feature]]
+            listed = spark._jvm.java.util.Arrays.toString(split.leftCategories())
+            codes = set(map(int, json.loads(listed)))
+            if extra in codes:
                 # The extra category cannot be listed, so its side has to be the right one.
-                left, right, codes = right, left, set(range(len(values))) - codes
-            categories = [value for code, value in enumerate(values) if code in codes]
+                left, right, codes = right, left, set(range(extra)) - codes
+            left_codes[node_id] = codes
         children = add(left), add(right)
-        nodes.append(Node(node_id, columns[feature], threshold, categories, *children, majority))
+        nodes[node_id] = Node(node_id, columns[feature], threshold, None, *children, majority)
         return node_id
 
     # PySpark has no accessor for the nodes, which are public in the JVM model.
     add(model._java_obj.rootNode())
-    return sorted(nodes, key=lambda node: node.node_id)
+    return dict(sorted(nodes.items())), left_codes

@@ -1,11 +1,12 @@
 """Decision trees as column expressions over raw rows.
 
 A tree names the columns and category values it tests. Scoring therefore needs no encoding step
-and reads only the columns that the tree uses.
+and reads only the columns that the tree uses. Values too many to name are looked up in a table.
 """
 
 import dataclasses
-from collections.abc import Mapping
+import operator
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scorekit.functions.literals import constant, sql_name, sql_text
 from scorekit.functions.metrics import gini
+from scorekit.operators.joins import lookup, measured_bytes
 from scorekit.sources.schemas import TREE_NODE
 from scorekit.sources.tables import inline_rows
 
@@ -29,6 +31,7 @@ class Node:
     A row goes left if its ``field`` is at most ``threshold`` or, as text, one of ``categories``.
     Everything else goes right, including null, NaN and values never seen in training.
     A fitted split also has a ``leaf_class``: what it predicts if the tree is cut off there.
+    A split with neither threshold nor categories has its values in the tree's category table.
     """
 
     node_id: int
@@ -57,11 +60,14 @@ class TreeModel:
         nodes: All nodes, in any order.
         dictionaries: Per categorical column, the values that were told apart in training.
         classes: Names of classes 0, 1, ... if the tree was fitted to a text label.
+        category_table: Stands in for long dictionaries: per ``field`` and ``value``, the ids of the
+            splits that send it left, ``left_at``. Such a tree is applied by :meth:`score`.
     """
 
     nodes: list[Node]
     dictionaries: dict[str, list[str]] = dataclasses.field(default_factory=dict)
     classes: list[str] = dataclasses.field(default_factory=list)
+    category_table: DataFrame | None = None
 
     @cached_property
     def depths(self) -> dict[int, int]:
@@ -89,11 +95,28 @@ class TreeModel:
         ]
         return dataclasses.replace(self, nodes=nodes)
 
+    def score(
+        self, rows: DataFrame, name: str = "prediction", result: Column | None = None
+    ) -> DataFrame:
+        """Add each row's predicted class, or another ``result`` such as :meth:`leaf`."""
+        tabled = {n.field for n in self.nodes if n.threshold is n.categories is None} - {None}
+        for field in sorted(tabled):
+            table = self.category_table.where(F.col("field") == field).dropna()
+            sides = table.select(
+                F.col("value").alias("_value"), F.col("left_at").alias(_sides(field))
+            )
+            keys = {"_value": F.col(field).cast("string"), "_row": F.xxhash64(*rows.columns)}
+            rows = lookup(rows.withColumns(keys), sides, ["_value"], measured_bytes(sides), "_row")
+            rows = rows.drop(*keys)
+        scored = rows.withColumn(name, self.prediction() if result is None else result)
+        return scored.drop(*map(_sides, tabled))
+
     def leaf(self) -> Column:
         """The leaf that a row reaches, as a struct of ``leaf_id`` and ``prediction``."""
         leaves = [{"leaf_id": node.node_id, "prediction": node.leaf_class} for node in self.nodes]
         depth = max(self.depths.values())
-        if len(self.nodes) <= MAX_COMPILED_NODES and depth <= MAX_COMPILED_DEPTH:
+        is_small = len(self.nodes) <= MAX_COMPILED_NODES and depth <= MAX_COMPILED_DEPTH
+        if is_small or self.category_table is not None:
             place = F.expr(self._nested_case(self.node(0)))
         else:
             place = self._walk(depth)
@@ -116,6 +139,8 @@ class TreeModel:
             return str(self._places[node.node_id])
         if node.threshold is not None:
             goes_left = f"{sql_name(node.field)} <= {node.threshold!r}D"
+        elif node.categories is None:
+            goes_left = f"array_contains({sql_name(_sides(node.field))}, {node.node_id})"
         else:
             listed = [sql_text(value) for value in node.categories if value is not None]
             goes_left = f"CAST({sql_name(node.field)} AS STRING) IN ({', '.join(listed) or 'NULL'})"
@@ -150,6 +175,10 @@ class TreeModel:
         return F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(self._places[0]), step)
 
 
+def _sides(field: str) -> str:
+    return f"_left_at_{field}"
+
+
 def _column_named(name: Column, choices: set[str], data_type: str) -> Column:
     """The value of whichever of the columns in ``choices`` has this name, or null."""
     values = [F.when(name == c, F.col(sql_name(c)).cast(data_type)) for c in sorted(choices)]
@@ -158,38 +187,50 @@ def _column_named(name: Column, choices: set[str], data_type: str) -> Column:
 
 def score_trees(rows: DataFrame, trees: Mapping[int, TreeModel]) -> DataFrame:
     """Score with every tree in one scan, adding ``model_id``, ``leaf_id`` and ``prediction``."""
-    leaves = F.array(*[F.struct(F.lit(model_id), tree.leaf()) for model_id, tree in trees.items()])
-    typed = leaves.cast(
+    columns, leaves = rows.columns, []
+    for model_id, tree in trees.items():
+        leaf = tree.leaf()
+        if tree.category_table is not None:
+            rows, leaf = tree.score(rows, f"_leaf_{len(leaves)}", leaf), f"_leaf_{len(leaves)}"
+        leaves.append(F.struct(F.lit(model_id), leaf))
+    typed = F.array(*leaves).cast(
         "array<struct<model_id: bigint, _leaf: struct<leaf_id: int, prediction: double>>>"
     )
-    return rows.select("*", F.inline(typed)).select("*", "_leaf.*").drop("_leaf")
+    return rows.select("*", F.inline(typed)).select(*columns, "model_id", "_leaf.*")
 
 
-def describe_trees(trees: Mapping[int, TreeModel], labelled: DataFrame) -> DataFrame:
-    """List every node with its depth, and the count and purity of the rows that pass through it.
+def node_counts(
+    trees: Mapping[int, TreeModel], rows: DataFrame, conditions: Sequence[Column]
+) -> dict[int, dict[int, list[int]]]:
+    """Count, per tree and node, the rows that pass through it and meet each of the conditions.
 
     Rows are counted per leaf, which bounds what is collected by the size of the trees.
     """
-    per_leaf = (
-        score_trees(labelled, trees)
-        .groupBy("model_id", "leaf_id")
-        .agg(F.count("*"), F.count_if(F.col("label") == 1))
-    )
-    counts = {(model_id, leaf): (n, hits) for model_id, leaf, n, hits in per_leaf.collect()}
-    rows = []
+    per_leaf = score_trees(rows, trees).groupBy("model_id", "leaf_id")
+    counts = {key: dict.fromkeys(tree.depths, [0] * len(conditions)) for key, tree in trees.items()}
+    for model_id, leaf_id, *found in per_leaf.agg(*map(F.count_if, conditions)).collect():
+        counts[model_id][leaf_id] = found
     for model_id, tree in trees.items():
-        for node_id, depth in reversed(tree.depths.items()):
-            node = tree.node(node_id)
+        own = counts[model_id]
+        for node in map(tree.node, reversed(tree.depths)):
             if not node.is_leaf:
-                left, right = counts[model_id, node.left_id], counts[model_id, node.right_id]
-                counts[model_id, node_id] = (left[0] + right[0], left[1] + right[1])
-            reached = counts.setdefault((model_id, node_id), (0, 0))
+                own[node.node_id] = list(map(operator.add, own[node.left_id], own[node.right_id]))
+    return counts
+
+
+def describe_trees(trees: Mapping[int, TreeModel], labelled: DataFrame) -> DataFrame:
+    """List every node with its depth, and the count and purity of the rows that pass through it."""
+    counts = node_counts(trees, labelled, [F.lit(True), F.col("label") == 1])
+    rows = []
+    for model_id, tree in trees.items():
+        for node_id, depth in tree.depths.items():
+            node, reached = tree.node(node_id), counts[model_id][node_id]
             rows.append((model_id, *dataclasses.astuple(node), depth, node.is_leaf, *reached))
     schema = (
         f"model_id bigint, {TREE_NODE.toDDL()}, depth int, is_leaf boolean, "
         "n_rows bigint, n_positive bigint"
     )
-    nodes = inline_rows(labelled.sparkSession, reversed(rows), schema)
+    nodes = inline_rows(labelled.sparkSession, rows, schema)
     return nodes.withColumn("gini", gini(F.col("n_positive"), F.col("n_rows")))
 
 

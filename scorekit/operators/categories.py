@@ -28,7 +28,7 @@ def encode_categories(
 ) -> DataFrame:
     """Replace each field's values by their codes. Null and unseen values get the next free code."""
     dictionary = checkpointed(dictionary.where(F.col("field").isin(*fields)))
-    measured = dictionary.groupBy("field").agg(F.count("*"), table_bytes(dictionary))
+    measured = dictionary.groupBy("field").agg(F.max("code") + 1, table_bytes(dictionary))
     sizes = {field: (n_codes, n_bytes) for field, n_codes, n_bytes in measured.collect()}
     for field in fields:
         n_codes, n_bytes = sizes.get(field, (0, 0))

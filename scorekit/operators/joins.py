@@ -26,6 +26,12 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(table_bytes(table)).first()[0]
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table, nested columns included, and mark it for broadcast if it is small enough."""
+    as_text = table.select(F.to_json(F.struct("*")).alias("row"))
+    return F.broadcast(table) if measured_bytes(as_text) <= MAX_BROADCAST_BYTES else table
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Thin out ``rows`` ahead of a join, keeping at least those that match a row of ``wanted``.
 

@@ -1,10 +1,9 @@
-"""Partitioning of modest inputs, for which Spark's own choice is a poor one.
+"""Partitioning for cases in which Spark's own choice is a poor one."""
 
-A large input already has many well-filled partitions and passes through unchanged, so nothing
-here ever adds a large shuffle.
-"""
+import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorekit.runtime import checkpointed
 
@@ -23,14 +22,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
-def in_fixed_layout(rows: DataFrame, row_id: str) -> DataFrame:
-    """Store rows in partitions and an order that depend on their ids alone.
+def in_fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Store up to ``n_rows`` distinct rows in partitions and an order that their values decide.
 
-    A seeded sample of them is then the same however they were stored and whatever lay between them.
+    A seeded sample of them is then the same on any cluster, however they were stored. Partitions
+    grow in number and size alike: 100,000 rows get 8 of them, and a trillion about 22,000.
     """
-    if _stored_bytes(rows) > _cores(rows) * MODEST_BYTES_PER_CORE:
-        return rows
-    return checkpointed(rows.repartition(_cores(rows), row_id).sortWithinPartitions(row_id))
+    draw = F.xxhash64(*rows.columns)
+    placed = rows.repartition(1 + math.isqrt(n_rows // 2000), draw)
+    return checkpointed(placed.sortWithinPartitions(draw))
 
 
 def for_many_passes(vectors: DataFrame, n_values: int) -> DataFrame:
