@@ -1,30 +1,39 @@
-"""Sums over dense vectors that are computed with NumPy in tasks and merged by Spark."""
+"""Sums that are computed with NumPy in tasks and merged by Spark."""
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from scorekit.models.kernels import coordinates
 
 
-def add_up(
-    points: DataFrame, size: int, summarise: Callable[[np.ndarray], np.ndarray]
+def add_up_batches(
+    rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray]
 ) -> np.ndarray:
-    """Add up a summary of fixed shape over all batches of ``features``, one point to a column.
+    """Add up a summary of fixed shape over all batches of ``rows``.
 
     Only summaries are shuffled, and what is collected has the size of one of them.
     """
-    zeros = summarise(np.empty((size, 0))).astype(float)
+    zeros = summarise(pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema))).astype(float)
 
     def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((summarise(coordinates(batch.column(0), size)) for batch in batches), zeros)
+        total = sum(map(summarise, batches), zeros)
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "total": total.ravel()[cells]})
 
-    partials = points.select("features").mapInArrow(partition_total, "cell bigint, total double")
+    partials = rows.mapInArrow(partition_total, "cell bigint, total double")
     result = zeros.copy()
     for cell, total in partials.groupBy("cell").sum("total").collect():
         result.flat[cell] = total
     return result
+
+
+def add_up(
+    points: DataFrame, size: int, summarise: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Add up a summary of dense ``features``, which it receives with one point to a column."""
+    features = points.select("features")
+    return add_up_batches(features, lambda batch: summarise(coordinates(batch.column(0), size)))

@@ -40,6 +40,14 @@ def cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.column_stack([np.bincount(cluster, values, len(centres)) for values in addends])
 
 
+def weighted_cluster_sums(weighted: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre: its points' count, weight and weighted coordinates. Row 0 holds the weights."""
+    weights, points = weighted[0], weighted[1:]
+    cluster, _ = nearest_centres(points, centres)
+    addends = [None, weights, *(points * weights)]
+    return np.column_stack([np.bincount(cluster, values, len(centres)) for values in addends])
+
+
 def silhouettes(
     points: np.ndarray,
     cluster: np.ndarray,
@@ -63,22 +71,50 @@ def silhouettes(
     return np.divide(between - within, largest, out=np.zeros(len(cluster)), where=defined)
 
 
-def smooth_losses(signed: np.ndarray, weights: np.ndarray, hinge: bool, width: float) -> np.ndarray:
-    """Per row of ``weights``: the summed log loss, or hinge loss smoothed over ``width``.
+class SignedExamples:
+    """A batch of dense or sparse vectors, negated where their label is 0, and sums of their losses.
 
-    ``signed`` points are negated where their label is 0.
+    The loss is the log loss, or the hinge loss smoothed over ``width``.
     """
-    return width * np.logaddexp(0, (hinge - weights @ signed) / width).sum(axis=1)
 
-
-def loss_moments(signed: np.ndarray, weights: np.ndarray, hinge: bool, width: float) -> np.ndarray:
-    """Sums of the true loss, its slack against the dual, and the smooth loss's two derivatives."""
-    shortfall = hinge - weights @ signed
-    pull = np.exp(-np.logaddexp(0, -shortfall / width))
-    loss = np.maximum(shortfall, 0) if hinge else np.logaddexp(0, shortfall)
-    slack = (loss - pull * shortfall).sum() if hinge else 0.0
-    curvature = (signed * (pull * (1 - pull) / width)) @ signed.T
-    return np.concatenate([[loss.sum(), slack], -signed @ pull, curvature.ravel()])
+    def __init__(self, labels: pa.Array, indices: pa.Array, entries: pa.Array):
+        sizes = entries.value_lengths().to_numpy()
+        self._n_rows, self._rows = len(sizes), np.repeat(np.arange(len(sizes)), sizes)
+        self._positions = np.arange(len(self._rows)) - (np.cumsum(sizes) - sizes)[self._rows]
+        self._positions[np.array(indices.is_valid())[self._rows]] = indices.flatten()
+        self._entries = np.array(entries.flatten()) * (2 * np.array(labels) - 1)[self._rows]
+
+    def moments(self, weights: np.ndarray, hinge: bool, width: float) -> np.ndarray:
+        """The true loss, its slack against the dual, and two derivatives by each weight."""
+        shortfall = hinge - self._dot(weights)
+        pull, bend = _sigmoid_and_slope(shortfall / width)
+        loss = np.maximum(shortfall, 0) if hinge else np.logaddexp(0, shortfall)
+        slack = (loss - pull * shortfall).sum() if hinge else 0.0
+        terms = -pull[self._rows] * self._entries, bend[self._rows] / width * self._entries**2
+        derivatives = [np.bincount(self._positions, each, len(weights)) for each in terms]
+        return np.concatenate([[loss.sum(), slack], *derivatives])
+
+    def curvature(
+        self, weights: np.ndarray, hinge: bool, width: float, free: np.ndarray, others: np.ndarray
+    ) -> np.ndarray:
+        """The second derivatives by the ``free`` weights and along the ``others`` directions."""
+        places = np.full(len(weights), len(free))
+        places[free] = np.arange(len(free))
+        columns = np.zeros((len(free) + 1, self._n_rows))
+        columns[places[self._positions], self._rows] = self._entries
+        projected = np.vstack([columns[:-1], *map(self._dot, others)])
+        _, bend = _sigmoid_and_slope((hinge - self._dot(weights)) / width)
+        return (projected * bend / width) @ projected.T
+
+    def losses_along(
+        self, weights: np.ndarray, hinge: bool, width: float, step: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """The smooth loss at each of the lengths of a step."""
+        shortfalls = hinge - self._dot(weights) - np.outer(lengths, self._dot(step))
+        return width * np.logaddexp(0, shortfalls / width).sum(axis=1)
+
+    def _dot(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, self._entries * vector[self._positions], self._n_rows)
 
 
 def token_logistic_probabilities(
@@ -86,7 +122,8 @@ def token_logistic_probabilities(
 ) -> np.ndarray:
     """Fit L2 logistic regression to counted rows of tokens and return each row's probability.
 
-    The intercept is not penalised. Newton's method reaches the exact optimum in a few steps.
+    The intercept is not penalised. Newton's method reaches the exact optimum in a few steps, and
+    as they are found by conjugate gradients, time and memory are linear in the number of rows.
     """
     share, hits = n_rows / n_rows.sum(), n_positive / n_rows.sum()
     rate = n_positive.sum() / n_rows.sum()
@@ -94,19 +131,56 @@ def token_logistic_probabilities(
         return np.full(len(tokens), float(rate))
     vocabulary, positions = np.unique(tokens, return_inverse=True)
     intercept = len(vocabulary)
-    terms = np.column_stack([positions.reshape(tokens.shape), np.full(len(tokens), intercept)])
+    terms = np.vstack([positions.reshape(tokens.shape).T, np.full(len(tokens), intercept)])
     penalties = np.append(np.full(intercept, penalty), 0.0)
     weights = np.append(np.zeros(intercept), np.log(rate / (1 - rate)))
     for _ in range(_NEWTON_STEPS):
-        probability = 1 / (1 + np.exp(-weights[terms].sum(axis=1)))
-        gradient, hessian = penalties * weights, np.diag(penalties)
-        np.add.at(gradient, terms, (share * probability - hits)[:, None])
-        curvature = share * probability * (1 - probability)
-        np.add.at(hessian, (terms[:, :, None], terms[:, None, :]), curvature[:, None, None])
-        step = np.linalg.solve(hessian, gradient)
-        change = np.abs(step[terms].sum(axis=1)).max()
+        probability, bend = _sigmoid_and_slope(weights[terms].sum(axis=0))
+        gradient = penalties * weights + _per_term(terms, share * probability - hits)
+        step = _conjugate_gradients(terms, share * bend, penalties, gradient)
+        change = np.abs(step[terms].sum(axis=0)).max()
         if change < _NEWTON_TOLERANCE:
             break
         # Log odds move by at most 1, a range in which a Newton step always lowers the loss.
         weights -= step / max(change, 1.0)
     return probability
+
+
+def pool_violators(levels: pa.Table) -> pa.Table:
+    """Merge sorted rows of ``group, low, high, n_rows, n_positive`` until their rates rise."""
+    pools = []
+    for group, low, high, n_rows, n_positive in zip(*levels.to_pydict().values(), strict=True):
+        while pools and pools[-1][0] == group:
+            _, earlier_low, earlier_rows, earlier_positive = pools[-1]
+            if earlier_positive * n_rows < n_positive * earlier_rows:
+                break
+            pools.pop()
+            low = earlier_low
+            n_rows, n_positive = n_rows + earlier_rows, n_positive + earlier_positive
+        pools.append((group, low, high, n_rows, n_positive))
+    return pa.table(list(zip(*pools, strict=True)), schema=levels.schema)
+
+
+def _conjugate_gradients(
+    terms: np.ndarray, curvature: np.ndarray, penalties: np.ndarray, residual: np.ndarray
+) -> np.ndarray:
+    """Divide by the Hessian of counted rows of terms, without forming it."""
+    diagonal = penalties + _per_term(terms, curvature)
+    solution, direction = np.zeros_like(residual), residual / diagonal
+    error = first_error = residual @ direction
+    while error > _NEWTON_TOLERANCE * first_error:
+        image = penalties * direction + _per_term(terms, curvature * direction[terms].sum(axis=0))
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / last_error * direction
+    return solution
+
+
+def _per_term(terms: np.ndarray, per_row: np.ndarray) -> np.ndarray:
+    return np.bincount(terms.ravel(), np.tile(per_row, len(terms)))
+
+
+def _sigmoid_and_slope(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sigmoid = np.exp(-np.logaddexp(0, -values))
+    return sigmoid, sigmoid * np.exp(-np.logaddexp(0, values))

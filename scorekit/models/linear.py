@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from scorekit.functions.labels import class_of_margin
+from scorekit.functions.labels import class_label, class_of_margin
 from scorekit.functions.literals import constant
 from scorekit.functions.metrics import hinge_loss, log_loss, sigmoid
 from scorekit.functions.vectors import dot, n_stored_values, sparse_dot
-from scorekit.models.optimality import MAX_FEATURES, MAX_NEWTON_STEPS, Search, reach_optima
+from scorekit.models.optimality import Search, means_over, reach_optima
+from scorekit.operators.joins import broadcast_if_small
 from scorekit.operators.partitioning import for_many_passes
 from scorekit.runtime import cached, concurrently
 
@@ -24,10 +25,9 @@ PENALTY = 0.01
 MAX_ITERATIONS = 100
 
 _ESTIMATORS = {LOGISTIC: LogisticRegression, SVM: LinearSVC}
-# Spark may stop early if its result is going to be checked, and leaves steps for finishing it.
-_CHECKED_STOP = {"maxIter": MAX_ITERATIONS - MAX_NEWTON_STEPS, "tol": 1e-3}
-_UNCHECKED_STOP = {"maxIter": MAX_ITERATIONS, "tol": 1e-6}
-_BALLAST_VALUE = 1e15
+# Spark gets this share of the iterations, and may stop early, as its result is checked.
+_SPARK_SHARE = 0.4
+_SPARK_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -45,70 +45,59 @@ class LinearModel:
 
 
 def fit_linear_models(
-    examples: DataFrame, size: int, settings: Sequence[tuple[str, float]]
+    examples: DataFrame,
+    size: int,
+    settings: Sequence[tuple[str, float]],
+    max_iterations: int = MAX_ITERATIONS,
 ) -> list[LinearModel]:
     """Fit one model per ``(kind, penalty)`` to a 0/1 ``label`` and ``features`` of ``size``.
 
     Each minimises mean loss + penalty * |weights|^2 / 2, with no intercept and no scaling.
     ``features`` may be an array or a ``pyspark.ml`` vector. Without examples all weights are 0.
-    Fits to narrow arrays are then checked, and finished if they have stopped short.
+    Every fit is checked against its optimum, and finished if it has stopped short.
     """
+    if any(penalty <= 0 for _, penalty in settings):
+        raise ValueError("The penalty must be positive")
     dense = isinstance(examples.schema["features"].dataType, ArrayType)
-    checked = dense and size <= MAX_FEATURES
     features = array_to_vector(F.col("features")) if dense else F.col("features")
     with cached(examples.select("label", features.alias("features"))) as vectors:
         n_rows, n_values = vectors.agg(F.count("*"), F.sum(n_stored_values("features"))).first()
         if not n_rows:
             return [LinearModel(kind, [0.0] * size) for kind, _ in settings]
-        rows = for_many_passes(_with_ballast(vectors, size, n_rows), n_values)
-        fits = [partial(_fit, rows, kind, penalty, checked) for kind, penalty in settings]
+        rows, n_first = for_many_passes(vectors, n_values), int(_SPARK_SHARE * max_iterations)
+        fits = [partial(_fit, rows, kind, penalty, n_first) for kind, penalty in settings]
         # Each fit caches its own copy of the rows, so fits overlap only while cores are idle.
         spark = examples.sparkSession
         at_once = max(spark.sparkContext.defaultParallelism // rows.rdd.getNumPartitions(), 1)
         searches = concurrently(spark, fits, at_once)
-    if checked:
-        reach_optima(examples, n_rows, searches)
+        reach_optima(means_over(rows, n_rows), searches, max_iterations - n_first)
     return [LinearModel(SVM if each.hinge else LOGISTIC, each.best.tolist()) for each in searches]
 
 
-def fit_logistic(examples: DataFrame, size: int, penalty: float = PENALTY) -> LinearModel:
+def fit_logistic(
+    examples: DataFrame, size: int, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
+) -> LinearModel:
     """Fit one logistic regression; see :func:`fit_linear_models`."""
-    return fit_linear_models(examples, size, [(LOGISTIC, penalty)])[0]
+    return fit_linear_models(examples, size, [(LOGISTIC, penalty)], max_iterations)[0]
 
 
-def fit_svm(examples: DataFrame, size: int, penalty: float = PENALTY) -> LinearModel:
+def fit_svm(
+    examples: DataFrame, size: int, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
+) -> LinearModel:
     """Fit one linear support vector machine; see :func:`fit_linear_models`."""
-    return fit_linear_models(examples, size, [(SVM, penalty)])[0]
+    return fit_linear_models(examples, size, [(SVM, penalty)], max_iterations)[0]
 
 
-def _with_ballast(vectors: DataFrame, size: int, n_rows: int) -> DataFrame:
-    """Add a row of each class that raises every feature's variance by 1 but leaves the loss alone.
-
-    Even without standardisation Spark's optimiser divides features by their standard deviation.
-    It then ignores a constant feature, and rare ones slow it so much that a hundred iterations
-    fall short. Variance grows with the square of a value and loss only linearly, so a huge value
-    with a vanishing weight shows in the one and not in the other.
-    """
-    if n_rows == 1:
-        # Spark takes the variance of a single row to be 0, whatever the ballast.
-        vectors = vectors.union(vectors)
-    ballast = vectors.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"),
-        array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), size)),
-        F.lit(n_rows / (2 * _BALLAST_VALUE**2)),
-    )
-    return vectors.withColumn("weight", F.lit(1.0)).union(ballast)
-
-
-def _fit(rows: DataFrame, kind: str, penalty: float, checked: bool) -> Search:
+def _fit(rows: DataFrame, kind: str, penalty: float, max_iterations: int) -> Search:
     estimator = _ESTIMATORS[kind](
         regParam=penalty,
         fitIntercept=False,
         standardization=False,
-        weightCol="weight",
-        **(_CHECKED_STOP if checked else _UNCHECKED_STOP),
+        maxIter=max_iterations,
+        tol=_SPARK_TOLERANCE,
     )
-    return Search(estimator.fit(rows).coefficients.toArray(), penalty, hinge=kind == SVM)
+    fitted = estimator.fit(rows.select(class_label("label"), "features"))
+    return Search(fitted.coefficients.toArray(), penalty, hinge=kind == SVM)
 
 
 def score_linear(points: DataFrame, models: Mapping[int, LinearModel], size: int) -> DataFrame:
@@ -154,23 +143,25 @@ def score_sparse_by_join(points: DataFrame, models: DataFrame) -> DataFrame:
     Spark is free to split the partition of a position that most points use.
     """
     sized = models.withColumn("vector_size", F.size("weights"))
-    # The intercept is the weight of a position that every point has, with entry 1.
     weights = sized.select(
-        "model_id",
-        "kind",
-        "vector_size",
-        F.posexplode(F.array_append("weights", F.col("intercept"))).alias("position", "weight"),
-    )
-    pairs = F.arrays_zip(
-        F.array_append("indices", F.col("vector_size")), F.array_append("entries", 1.0)
+        "model_id", "vector_size", F.posexplode("weights").alias("position", "weight")
     )
-    margins = (
-        points.select("point_id", "vector_size", F.inline(pairs).alias("position", "entry"))
+    terms = (
+        points.select("point_id", "vector_size", F.inline(F.arrays_zip("indices", "entries")))
+        .toDF("point_id", "vector_size", "position", "entry")
         .join(weights.hint("merge"), ["vector_size", "position"])
-        .groupBy("model_id", "kind", "point_id")
-        .agg(F.sum(F.col("entry") * F.col("weight")).alias("margin"))
+        .selectExpr("model_id", "point_id", "entry * weight AS term")
+    )
+    heads = broadcast_if_small(sized.select("model_id", "kind", "intercept", "vector_size"))
+    pairs = points.select("point_id", "vector_size").join(heads, "vector_size").drop("vector_size")
+    margin = F.zeroifnull(F.sum("term")) + F.max("intercept")
+    return _with_outcomes(
+        pairs.unionByName(terms, allowMissingColumns=True)
+        .groupBy("model_id", "point_id")
+        .agg(F.bool_or(F.col("kind") == SVM).alias("is_svm"), margin.alias("margin"))
+        .withColumn("kind", F.when(F.col("is_svm"), SVM).otherwise(LOGISTIC))
+        .drop("is_svm")
     )
-    return _with_outcomes(margins)
 
 
 def _with_outcomes(margins: DataFrame) -> DataFrame:

@@ -1,102 +1,140 @@
 """Proving that a linear model is near its optimum, and finishing a fit that is not.
 
-Spark's optimisers can stop far short, and say nothing, when features have a large common offset or
-a few stray values. One scan gives a duality gap, which bounds how far any number of models are
-from their optima. A model that fails is finished by Newton's method, which such scales do not
-affect. The hinge loss is smoothed for both purposes, over a ``width`` that narrows as needed.
+Spark's optimisers can stop far short, and say nothing, when features are constant or rare, or have
+a large common offset or a few stray values. One scan for the gradient gives a duality gap, which
+bounds how far any number of models are from their optima.
+
+A model that fails is finished by Newton steps, which such scales do not affect. Each step is taken
+within a subspace of bounded size, so vectors may be dense or sparse and of any width. The hinge
+loss is smoothed for both purposes, over a ``width`` that narrows as needed.
 """
 
 import logging
+from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.models.batch_sums import add_up
-from scorekit.models.kernels import loss_moments, smooth_losses
+from scorekit.models.batch_sums import add_up_batches
+from scorekit.models.kernels import SignedExamples
 
-# Scans add up a square matrix of this many features at most.
-MAX_FEATURES = 128
 MAX_RELATIVE_GAP = 0.005
-MAX_NEWTON_STEPS = 60
 
+# A step may change this many weights freely, and the others along the gradient and recent steps.
+_FREE_WEIGHTS = 160
+_REMEMBERED_STEPS = 20
 _HINGE_WIDTH = 0.05
 # All are tried in one scan. A stray value can make the best step a very short one.
 _STEP_LENGTHS = np.append(0, 2 ** np.arange(6, -64, -0.5))
 
+# Averages a method of SignedExamples over all examples, once for each tuple of arguments.
+Means = Callable[[Callable, Sequence[tuple]], np.ndarray]
+
 _log = logging.getLogger(__name__)
 
 
-@dataclass
 class Search:
     """One model's way to its optimum. ``best`` holds the weights with the least objective yet."""
 
-    weights: np.ndarray
-    penalty: float
-    hinge: bool
-    best: np.ndarray = field(init=False)
-    width: float = field(init=False)
-    upper_bound: float = np.inf
-    lower_bound: float = 0.0
-    just_narrowed: bool = False
-
-    def __post_init__(self) -> None:
-        self.best, self.width = self.weights, _HINGE_WIDTH if self.hinge else 1.0
+    def __init__(self, weights: np.ndarray, penalty: float, hinge: bool):
+        self.weights = self.best = weights
+        self.penalty, self.hinge = penalty, hinge
+        self.upper_bound, self.lower_bound = np.inf, 0.0
+        self.is_stuck = self._just_narrowed = False
+        self._width = _HINGE_WIDTH if hinge else 1.0
+        self._gradient = self._diagonal = np.zeros_like(weights)
+        self._steps = deque(maxlen=_REMEMBERED_STEPS)
 
     @property
     def is_done(self) -> bool:
         """Whether ``best`` is proven to be near the optimum."""
         return self.upper_bound <= (1 + MAX_RELATIVE_GAP) * self.lower_bound
 
-    def assess(self, moments: np.ndarray) -> np.ndarray:
-        """Tighten the bounds with the mean moments at ``weights``; return weights to try next."""
-        size = len(self.weights)
-        (loss, slack), slope, curvature = np.split(moments, [2, 2 + size])
+    @property
+    def position(self) -> tuple[np.ndarray, bool, float]:
+        """The weights, and the loss by which they are judged at present."""
+        return self.weights, self.hinge, self._width
+
+    def assess(self, moments: np.ndarray) -> None:
+        """Tighten the bounds with the mean moments at ``weights``."""
+        (loss, slack), slope, curvature = np.split(moments, [2, 2 + len(self.weights)])
         objective = loss + self.penalty * self.weights @ self.weights / 2
-        gradient = slope + self.penalty * self.weights
-        descent = gradient @ gradient / (2 * self.penalty)
+        self._gradient = slope + self.penalty * self.weights
+        self._diagonal = curvature + self.penalty
+        descent = self._gradient @ self._gradient / (2 * self.penalty)
         if objective < self.upper_bound:
             self.upper_bound, self.best = objective, self.weights
         self.lower_bound = max(self.lower_bound, objective - slack - descent)
-        self.just_narrowed = slack > descent
-        if self.just_narrowed:
-            self.width /= 2
-        hessian = curvature.reshape(size, size) + self.penalty * np.eye(size)
-        if not np.isfinite(hessian).all():
-            return np.tile(self.weights, (len(_STEP_LENGTHS), 1))
-        scale = np.sqrt(np.diag(hessian))
-        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale, rcond=None)[0]
-        return self.weights - np.outer(_STEP_LENGTHS, step / scale)
-
-
-def reach_optima(examples: DataFrame, n_rows: int, searches: Sequence[Search]) -> None:
-    """Advance searches over ``n_rows`` dense examples until each is done or cannot get further."""
-    signed = F.transform("features", lambda value: value * (2 * F.col("label") - 1))
-    points, size = examples.select(signed.alias("features")), len(searches[0].weights)
-
-    def means(kernel: Callable, cases: Sequence[tuple[Search, np.ndarray]]) -> np.ndarray:
-        arguments = [(weights, search.hinge, search.width) for search, weights in cases]
-        sums = add_up(points, size, lambda batch: np.array([kernel(batch, *a) for a in arguments]))
-        return sums / n_rows
-
+        self.is_stuck |= not np.isfinite(moments).all()
+        self._just_narrowed = slack > descent
+
+    def subspace(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weights that promise the most, and directions in which to move all others."""
+        scaled = self._gradient / self._diagonal
+        free = np.argsort(-self._gradient * scaled)[:_FREE_WEIGHTS]
+        directions = np.array([scaled, self.weights, *self._steps])
+        directions[:, free] = 0
+        return free, directions
+
+    def newton_step(self, curvature: np.ndarray) -> np.ndarray:
+        """The step within the subspace, given the mean curvature of the loss there."""
+        free, directions = self.subspace()
+        overlaps = np.eye(len(curvature))
+        overlaps[len(free) :, len(free) :] = directions @ directions.T
+        hessian = curvature + self.penalty * overlaps
+        scale = np.where(np.diag(hessian) > 0, np.sqrt(np.diag(hessian)), 1)
+        slope = np.append(self._gradient[free], directions @ self._gradient)
+        shares = -np.linalg.lstsq(hessian / scale / scale[:, None], slope / scale, None)[0] / scale
+        step = shares[len(free) :] @ directions
+        step[free] = shares[: len(free)]
+        return step
+
+    def advance(self, step: np.ndarray, losses: np.ndarray) -> None:
+        """Go as far along ``step`` as is best, given the mean loss at each length."""
+        norms = _STEP_LENGTHS * (2 * self.weights @ step + _STEP_LENGTHS * (step @ step))
+        length = _STEP_LENGTHS[np.argmin(losses + self.penalty * norms / 2)]
+        self.weights = self.weights + length * step
+        self._steps.append(step)
+        self.is_stuck = length == 0 and not self._just_narrowed
+        if self._just_narrowed:
+            self._width /= 2
+
+
+def reach_optima(means: Means, searches: Sequence[Search], max_steps: int) -> None:
+    """Advance the searches, in shared scans, until each is done or cannot get further."""
     active = list(searches)
-    for _ in range(MAX_NEWTON_STEPS):
-        moments = means(loss_moments, [(search, search.weights) for search in active])
-        trials = [(search, search.assess(own)) for search, own in zip(active, moments, strict=True)]
-        trials = [(search, weights) for search, weights in trials if not search.is_done]
-        if not trials:
-            break
-        active = []
-        for (search, weights), losses in zip(trials, means(smooth_losses, trials), strict=True):
-            choice = np.argmin(losses + search.penalty * np.square(weights).sum(axis=1) / 2)
-            if choice > 0 or search.just_narrowed:
-                search.weights = weights[choice]
-                active.append(search)
-        if not active:
+    for steps_left in range(max_steps, -1, -1):
+        moments = means(SignedExamples.moments, [search.position for search in active])
+        for search, own in zip(active, moments, strict=True):
+            search.assess(own)
+        active = [search for search in active if not (search.is_done or search.is_stuck)]
+        if not active or not steps_left:
             break
+        subspaces = [(*search.position, *search.subspace()) for search in active]
+        steps = list(map(Search.newton_step, active, means(SignedExamples.curvature, subspaces)))
+        lines = [(*s.position, step, _STEP_LENGTHS) for s, step in zip(active, steps, strict=True)]
+        losses = means(SignedExamples.losses_along, lines)
+        for search, step, own in zip(active, steps, losses, strict=True):
+            search.advance(step, own)
     for search in searches:
         if not search.is_done:
             bounds = search.upper_bound, search.lower_bound
             _log.warning("A linear fit ended at %g; its optimum may be as low as %g", *bounds)
+
+
+def means_over(vectors: DataFrame, n_rows: int) -> Means:
+    """Average over ``n_rows`` of a 0/1 ``label`` and a ``pyspark.ml`` vector of ``features``."""
+    parts = vectors.select("label", F.unwrap_udt("features").alias("parts"))
+    return partial(_means, parts.select("label", "parts.indices", "parts.values"), n_rows)
+
+
+def _means(rows: DataFrame, n_rows: int, method: Callable, cases: Sequence[tuple]) -> np.ndarray:
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        examples = SignedExamples(*batch.columns)
+        return np.array([method(examples, *arguments) for arguments in cases])
+
+    return add_up_batches(rows, summarise) / n_rows

@@ -5,46 +5,24 @@ and ``n_positive``. A group's size thus depends on its distinct tokens, not on i
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorekit.models.kernels import token_logistic_probabilities
-from scorekit.runtime import checkpointed, collect_at_most, concurrently
 
 PENALTY = 0.01
 
-# A group with up to this many distinct tokens is fitted within one task.
-MAX_TOKENS_PER_TASK = 1024
-MAX_LARGE_GROUPS = 10_000
-
 
 def fit_and_score_groups(
-    counts: DataFrame,
-    group: str,
-    tokens: Sequence[str],
-    penalty: float = PENALTY,
-    max_tokens_per_task: int = MAX_TOKENS_PER_TASK,
+    counts: DataFrame, group: str, tokens: Sequence[str], penalty: float = PENALTY
 ) -> DataFrame:
     """Add each row's ``probability`` under a model fitted to its own group alone.
 
     Features are the counts of the values in the ``tokens`` columns, regardless of column. Weights
-    have an L2 penalty and are not scaled. Groups too large for a task get a distributed fit each.
+    have an L2 penalty and are not scaled. All groups are fitted in one stage, by one sparse solver.
     """
-    counts = checkpointed(counts)
-    vocabulary_sizes = (
-        counts.select(group, F.explode(F.array(*tokens)).alias("token"))
-        .groupBy(group)
-        .agg(F.count_distinct("token").alias("n_tokens"))
-        .where(F.col("n_tokens") > max_tokens_per_task)
-    )
-    large = dict(collect_at_most(vocabulary_sizes, MAX_LARGE_GROUPS, "groups too large for a task"))
 
     def fit_in_task(rows: pa.Table) -> pa.Table:
         values = np.column_stack([rows[token].to_numpy() for token in tokens])
@@ -52,32 +30,5 @@ def fit_and_score_groups(
         probability = token_logistic_probabilities(values, n_rows, n_positive, penalty)
         return rows.append_column("probability", pa.array(probability))
 
-    small_groups = counts.where(~F.col(group).isin(list(large))).groupBy(group)
-    scored = small_groups.applyInArrow(fit_in_task, f"{counts.schema.toDDL()}, probability double")
-    fits = [
-        partial(_fit_distributed, counts.where(F.col(group) == key), tokens, n_tokens, penalty)
-        for key, n_tokens in large.items()
-    ]
-    return reduce(DataFrame.unionByName, concurrently(counts.sparkSession, fits), scored)
-
-
-def _fit_distributed(
-    counts: DataFrame, tokens: Sequence[str], n_tokens: int, penalty: float
-) -> DataFrame:
-    worded = counts.withColumn("_words", F.array(*tokens).cast("array<string>"))
-    vectorizer = CountVectorizer(inputCol="_words", outputCol="features", vocabSize=n_tokens)
-    vectors = vectorizer.fit(worded).transform(worded)
-    examples = vectors.selectExpr(
-        "features", "stack(2, 1, n_positive, 0, n_rows - n_positive) AS (label, weight)"
-    )
-    estimator = LogisticRegression(
-        family="binomial",
-        regParam=penalty,
-        standardization=False,
-        weightCol="weight",
-        maxIter=500,
-        tol=1e-9,
-    )
-    scored = estimator.fit(examples.where("weight > 0")).transform(vectors)
-    probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(*counts.columns, probability.alias("probability"))
+    schema = f"{counts.schema.toDDL()}, probability double"
+    return counts.groupBy(group).applyInArrow(fit_in_task, schema)
