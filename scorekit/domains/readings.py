@@ -1,16 +1,21 @@
 """Temperature readings of building systems, and models of which systems run too hot."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.functions.fields import feature_text
 from scorekit.functions.labels import label_exceeds
 from scorekit.models.per_group import fit_and_score_groups
-from scorekit.models.text import TextClassifier, count_examples, fit_text_classifier
+from scorekit.models.text import (
+    MAX_ITERATIONS,
+    PENALTY,
+    TextClassifier,
+    count_examples,
+    fit_text_classifier,
+)
 from scorekit.models.validation import cross_validate
 from scorekit.operators.datasets import having, with_fold
+from scorekit.operators.hashing import with_token_buckets
 
 TEMPERATURES = ("target_temp", "actual_temp")
 SYSTEM = ("system_id", "system_age")
@@ -39,10 +44,12 @@ def with_example_columns(readings: DataFrame) -> DataFrame:
     )
 
 
-def fit_overheating_model(readings: DataFrame) -> TextClassifier:
+def fit_overheating_model(
+    readings: DataFrame, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
+) -> TextClassifier:
     """Learn overheating from system id and age; the model scores ``system_info``."""
     examples = count_examples(with_example_columns(readings), ["system_info"])
-    return fit_text_classifier(examples, "system_info")
+    return fit_text_classifier(examples, "system_info", penalty, max_iterations)
 
 
 def overheating_rates(readings: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def validate_by_building(readings: DataFrame, folds: int = 5) -> DataFrame:
     """
     placed = with_example_columns(with_fold(readings, "building_id", folds))
     examples = count_examples(placed, ["fold", "system_info"])
-    scored = cross_validate(examples, partial(fit_text_classifier, text="system_info"), "fold")
+    scored = cross_validate(with_token_buckets(examples, "system_info"), "fold")
     label, copies = F.col("label"), F.col("copies")
 
     def mean(value: Column) -> Column:

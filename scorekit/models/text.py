@@ -1,20 +1,22 @@
 """Logistic regression on hashed tokens: the words of a text, or the values of integer fields.
 
-The size of a model is bounded by the number of hash buckets, whatever the vocabulary.
+The size of a model is bounded by the number of hash buckets, whatever the vocabulary. An empty
+bucket weighs 0 in any case, so a fit holds only the occupied ones.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.functions.metrics import sigmoid
-from scorekit.functions.vectors import n_stored_values
-from scorekit.operators.hashing import integer_bucket, with_integer_vector, with_token_vector
+from scorekit.operators.hashing import integer_bucket, with_integer_buckets, with_token_buckets
 from scorekit.operators.partitioning import for_many_passes
 from scorekit.operators.predictions import with_prediction
 from scorekit.runtime import cached, checkpointed
@@ -29,11 +31,11 @@ class TextClassifier:
     """A model of the words in the column named by ``text``."""
 
     text: str
-    regression: LogisticRegressionModel
+    regression: PipelineModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1 and the ``prediction``; both are null for no text."""
-        scored = self.regression.transform(with_token_vector(rows, self.text))
+        scored = self.regression.transform(_with_terms(with_token_buckets(rows, self.text)))
         probability = F.when(F.col(self.text).isNotNull(), vector_to_array(F.col("probability"))[1])
         return with_prediction(scored.select(*rows.columns, probability.alias("probability")))
 
@@ -94,7 +96,8 @@ def fit_text_classifier(
     If the examples are counted, each weighs as much as its ``copies``. Without any examples the
     model gives everything probability 0.
     """
-    return TextClassifier(text, _fit(with_token_vector(examples, text), penalty, max_iterations))
+    hashed = with_token_buckets(examples, text)
+    return TextClassifier(text, fit_to_buckets(hashed, penalty, max_iterations))
 
 
 def fit_field_classifier(
@@ -104,25 +107,42 @@ def fit_field_classifier(
     max_iterations: int = MAX_ITERATIONS,
 ) -> FieldClassifier:
     """Fit like :func:`fit_text_classifier`, to integer ``fields`` that are all present."""
-    regression = _fit(with_integer_vector(examples, fields), penalty, max_iterations)
-    weights = regression.coefficients.toArray()
-    used = np.flatnonzero(weights)
-    return FieldClassifier([*fields], used.tolist(), weights[used].tolist(), regression.intercept)
+    regression = fit_to_buckets(with_integer_buckets(examples, fields), penalty, max_iterations)
+    return FieldClassifier([*fields], *bucket_weights(regression))
 
 
-def _fit(hashed: DataFrame, penalty: float, max_iterations: int) -> LogisticRegressionModel:
+def fit_to_buckets(
+    hashed: DataFrame, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
+) -> PipelineModel:
+    """Fit like :func:`fit_text_classifier`, to examples that list their ``buckets``."""
     weight = "double(copies) AS weight" if "copies" in hashed.columns else "1D AS weight"
-    with cached(hashed.selectExpr("label", "features", weight)) as vectors:
-        sums = [F.sum(n_stored_values("features")), F.sum("weight"), F.sum(F.col("weight") ** 2)]
-        n_rows, n_values, n, sum_of_squares = vectors.agg(F.count("*"), *sums).first()
+    with cached(_with_terms(hashed).selectExpr("label", "_terms", weight)) as rows:
+        sums = [F.sum(F.size("_terms")), F.sum("weight"), F.sum(F.col("weight") ** 2)]
+        n_rows, n_values, n, sum_of_squares = rows.agg(F.count("*"), *sums).first()
         if n_rows == 0:
-            negative = inline_rows(hashed.sparkSession, [("", 0)], "text string, label double")
-            return fit_text_classifier(negative, "text").regression
+            schema = "buckets array<int>, label double"
+            return fit_to_buckets(inline_rows(hashed.sparkSession, [([0], 0)], schema))
         if n_rows > 1:
             # Spark divides variances by n - sum(w^2) / n, where repeated rows would give n - 1.
             # That scales all features alike, so scaling the penalty restores the objective.
             penalty *= (n - sum_of_squares / n) / (n - 1)
+        rows = for_many_passes(rows, n_values)
+        occupied = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=2**31 - 1)
+        counter = occupied.fit(rows)
         estimator = LogisticRegression(
             family="binomial", maxIter=max_iterations, regParam=penalty, weightCol="weight"
         )
-        return estimator.fit(for_many_passes(vectors, n_values))
+        return PipelineModel([counter, estimator.fit(counter.transform(rows))])
+
+
+def bucket_weights(regression: PipelineModel) -> tuple[list[int], list[float], float]:
+    """The buckets whose weights are not 0, in ascending order; those weights; and the intercept."""
+    counter, fitted = regression.stages
+    buckets, weights = np.array(counter.vocabulary, int), fitted.coefficients.toArray()
+    used = [place for place in np.argsort(buckets) if weights[place]]
+    return buckets[used].tolist(), weights[used].tolist(), fitted.intercept
+
+
+def _with_terms(hashed: DataFrame) -> DataFrame:
+    # Spark needs at least one feature. This one is in every row once, and so gets no weight.
+    return hashed.withColumn("_terms", F.array_append("buckets", -1).cast("array<string>"))

@@ -1,49 +1,69 @@
-"""Scoring each part of the examples with a token model that never saw that part."""
+"""Scoring each part of the examples with a token model that never saw that part.
+
+Examples are counted, so no two are equal, and they list the ``buckets`` of their tokens.
+"""
 
 import operator
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.models.text import FieldClassifier, TextClassifier
-from scorekit.runtime import collect_at_most, concurrently
-
-# One model is fitted and held per part.
-MAX_PARTS = 1_000
+from scorekit.functions.metrics import sigmoid
+from scorekit.models.text import bucket_weights, fit_to_buckets
+from scorekit.operators.joins import lookup, measured_bytes
+from scorekit.operators.predictions import with_prediction
+from scorekit.runtime import concurrently, scratch_path
+from scorekit.sources.tables import inline_rows
 
-Fit = Callable[[DataFrame], FieldClassifier | TextClassifier]
+FITS_AT_ONCE = 4
 
 
-def cross_validate(examples: DataFrame, fit: Fit, fold: str) -> DataFrame:
-    """Score every fold of counted examples with a model fitted to the other folds."""
-    return _score_parts(examples, fit, fold, operator.ne, skip=0)
+def cross_validate(examples: DataFrame, fold: str) -> DataFrame:
+    """Score every fold with a model fitted to the other folds."""
+    return _score_parts(examples, fold, operator.ne, skip=0)
 
 
-def validate_forward(examples: DataFrame, fit: Fit, period: str) -> DataFrame:
+def validate_forward(examples: DataFrame, period: str) -> DataFrame:
     """Score every period but the first with a model fitted to all earlier periods."""
-    return _score_parts(examples, fit, period, operator.lt, skip=1)
+    return _score_parts(examples, period, operator.lt, skip=1)
 
 
 def _score_parts(
-    examples: DataFrame, fit: Fit, part: str, teaches: Callable[[Any, Any], Any], skip: int
+    examples: DataFrame, part: str, teaches: Callable[[Any, Any], Any], skip: int
 ) -> DataFrame:
     """Add ``probability``, ``prediction`` and the ``n_fit_rows`` behind them to each part.
 
-    All fits read the same counted examples, so the raw rows are scanned once in all.
+    All fits read the same counted examples, so the raw rows are scanned once in all. Each stores
+    its weights in one shared table, so neither memory nor the plan grows with the number of parts.
     """
-    sizes = dict(collect_at_most(examples.groupBy(part).sum("copies"), MAX_PARTS, f"{part} values"))
+    spark = examples.sparkSession
+    sizes = dict(examples.groupBy(part).sum("copies").collect())
+    key = examples.select(part).schema.toDDL()
+    folder, schema = scratch_path(spark, "weights"), f"{key}, _bucket int, _weight double"
 
-    def score(own: Any) -> DataFrame:
-        model = fit(examples.where(teaches(F.col(part), own)))
-        n_fit_rows = sum(size for other, size in sizes.items() if teaches(other, own))
-        scored = model.score(examples.where(F.col(part) == own))
-        return scored.withColumn("n_fit_rows", F.lit(n_fit_rows))
+    def fit(number: int, own: Any) -> tuple:
+        regression = fit_to_buckets(examples.where(teaches(F.col(part), own)))
+        buckets, weights, intercept = bucket_weights(regression)
+        rows = [(own, *pair) for pair in zip(buckets, weights, strict=True)]
+        inline_rows(spark, rows, schema).coalesce(1).write.parquet(f"{folder}/{number}")
+        return own, intercept, sum(size for other, size in sizes.items() if teaches(other, own))
 
-    tasks = [partial(score, own) for own in sorted(sizes)[skip:]]
-    no_rows = examples.limit(0).selectExpr(
-        "*", "0D AS probability", "0D AS prediction", "0L AS n_fit_rows"
+    tasks = [partial(fit, *numbered) for numbered in enumerate(sorted(sizes)[skip:])]
+    fitted = concurrently(spark, tasks, FITS_AT_ONCE)
+    parts = inline_rows(spark, fitted, f"{key}, _intercept double, n_fit_rows bigint")
+    weights = spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in range(len(tasks))])
+
+    tokens = examples.select(
+        "*", F.xxhash64("buckets").alias("_row"), F.explode_outer("buckets").alias("_bucket")
+    )
+    sums = (
+        lookup(tokens, weights, [part, "_bucket"], measured_bytes(weights), "_row")
+        .groupBy(*examples.columns, "_row")
+        .agg(F.zeroifnull(F.sum("_weight")).alias("_sum"))
     )
-    return reduce(DataFrame.unionByName, concurrently(examples.sparkSession, tasks), no_rows)
+    scored = lookup(sums, parts, [part], measured_bytes(parts), "_row").where("n_fit_rows >= 0")
+    probability = sigmoid(F.col("_sum") + F.col("_intercept")).alias("probability")
+    return with_prediction(scored.select(*examples.columns, probability, "n_fit_rows"))

@@ -28,29 +28,29 @@ def _tokenize_or_empty(rows: DataFrame, text: str, output: str) -> DataFrame:
 
 def with_token_vector(rows: DataFrame, text: str, buckets: int = TOKEN_BUCKETS) -> DataFrame:
     """Add ``features``, a sparse ``pyspark.ml`` vector of raw token counts; null is empty."""
-    return _hash_terms(_tokenize_or_empty(rows, text, "_terms"), buckets)
+    hasher = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets)
+    return hasher.transform(_tokenize_or_empty(rows, text, "_terms")).drop("_terms")
 
 
-def with_integer_vector(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``features`` like :func:`with_token_vector`, with integer fields as the tokens."""
-    terms = F.array(*[F.col(field).cast("bigint") for field in fields])
-    return _hash_terms(rows.withColumn("_terms", terms), TOKEN_BUCKETS)
+def with_token_buckets(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``buckets``: the bucket of each of a text's tokens, with repeats; null is empty."""
+    repeated = F.zip_with(
+        "buckets", "counts", lambda bucket, n: F.array_repeat(bucket, n.cast("int"))
+    )
+    return hash_tokens(rows, text).withColumn("buckets", F.flatten(repeated)).drop("counts")
 
 
-def integer_bucket(field: str) -> Column:
-    """The position at which :func:`with_integer_vector` counts a field's value; null for null.
+def with_integer_buckets(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``buckets`` like :func:`with_token_buckets`, with integer fields as the tokens."""
+    return rows.withColumn("buckets", F.array(*map(integer_bucket, fields)))
 
-    For integers, though not for strings, SQL's hash function is the one that Spark ML uses.
-    """
+
+def integer_bucket(field: str) -> Column:
+    """The bucket of an integer field's value; null for null."""
     value = F.col(field).cast("bigint")
     return F.when(value.isNotNull(), F.pmod(F.hash(value), F.lit(TOKEN_BUCKETS)))
 
 
-def _hash_terms(rows: DataFrame, buckets: int) -> DataFrame:
-    hasher = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets)
-    return hasher.transform(rows).drop("_terms")
-
-
 def hash_tokens(rows: DataFrame, text: str, buckets: int = TOKEN_BUCKETS) -> DataFrame:
     """Add the ``buckets`` of a text's tokens, in ascending order, and their ``counts``."""
     parts = F.unwrap_udt("features")

@@ -8,15 +8,18 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorekit.functions.fields import feature_text
-from scorekit.models import storage
+from scorekit.functions.vectors import sparse_ml_vector
+from scorekit.models import storage, tree_fitting
 from scorekit.models.bayes import BayesModel, fit_naive_bayes
 from scorekit.models.clusters import ClusterModel, measure_clusters
 from scorekit.models.kmeans import fit_kmeans
 from scorekit.models.linear import LinearModel, fit_linear_models
-from scorekit.models.optimality import Search, reach_optima
+from scorekit.models.optimality import Search, means_over, reach_optima
 from scorekit.models.per_group import fit_and_score_groups
 from scorekit.models.text import (
     FieldClassifier,
@@ -25,12 +28,12 @@ from scorekit.models.text import (
     fit_text_classifier,
 )
 from scorekit.models.tree_fitting import TreeSpec, fit_tree
-from scorekit.models.trees import Node, TreeModel
+from scorekit.models.trees import Node, TreeModel, describe_tree
 from scorekit.operators.hashing import hash_tokens, with_token_vector
 from scorekit.plans import scoring, scoring_sql
 from scorekit.runtime import SizeLimitError
 from scorekit.sources.tables import inline_rows, read_table
-from tests.optimum import least_objective, objective
+from tests.optimum import least_objective, logistic_weights, objective
 from tests.support import assert_same_rows, duck, tuples
 
 SPEC = TreeSpec(["colour"], ["size"], max_depth=4, max_bins=64)
@@ -72,8 +75,34 @@ def test_a_tree_does_not_depend_on_how_its_rows_are_stored(spark):
     rows = spark.range(40_000).selectExpr(
         "id", "hash(id) / 1e9 AS size", "double(sin(3 * size) > hash(-id) / 4e9) AS label"
     )
-    spec = TreeSpec([], ["size"], max_depth=3, max_bins=32, row_id="id")
-    assert fit_tree(rows, spec) == fit_tree(rows.repartition(3), spec)
+    spec = TreeSpec([], ["size"], max_depth=3, max_bins=32)
+    # Spark takes the result of a join to be huge.
+    seemingly_large = rows.join(spark.range(10**6), "id")
+    assert fit_tree(rows, spec) == fit_tree(rows.repartition(3), spec) == fit_tree(
+        seemingly_large, spec
+    )
+
+
+def test_a_dictionary_gives_the_same_tree_as_a_list_and_as_a_table(shapes, monkeypatch):
+    shapes = shapes.union(shapes.where("label = 1").withColumn("colour", F.expr("'only' || size")))
+    listed = fit_tree(shapes, SPEC)
+    monkeypatch.setattr(tree_fitting, "MAX_LISTED_VALUES", 5)
+    tabled = fit_tree(shapes, SPEC)
+    assert tabled.nodes == [replace(node, categories=None) for node in listed.nodes]
+    counts = [tuples(describe_tree(tree, shapes).drop("categories")) for tree in (listed, tabled)]
+    assert counts[0] == counts[1]
+
+
+def test_a_huge_dictionary_is_fitted_saved_and_applied_as_a_table(spark, tmp_path):
+    rows = spark.range(315_000).selectExpr(
+        "'c' || id AS colour", "0D AS size", "double(id % 3 > 0) AS label"
+    )
+    storage.save_model(spark, fit_tree(rows, replace(SPEC, max_depth=1)), str(tmp_path / "tree"))
+    tree = storage.load_model(spark, str(tmp_path / "tree"))
+    assert tree.dictionaries == {} and tree.nodes[0].categories is None
+    assert tree.category_table.count() == 210_000
+    strangers = inline_rows(spark, [(None, 0, 0), ("new", 0, 0)], SHAPES)
+    assert tree.score(rows.union(strangers)).where("prediction = label").count() == 315_002
 
 
 def test_categories_may_outnumber_bins_and_be_unseen(spark):
@@ -127,13 +156,45 @@ def test_linear_fits_are_not_derailed_by_stray_values(spark):
         assert objective(model.kind, x, y, np.array(model.weights), 0.01) <= 1.01 * without_strays
 
 
+@pytest.mark.parametrize("width", [128, 129, 400])
+def test_an_svm_reaches_its_optimum_at_every_width(spark, width):
+    random = np.random.default_rng(2)
+    x, weights = random.normal(size=(1000, 128)), random.normal(size=128)
+    y = (x @ (weights - weights.mean()) > 12 * random.normal(size=len(x))) * 1.0
+    # An offset along which the best weights cancel, and a stray on the right side, cost nothing.
+    least = least_objective("svm", x - x.mean(axis=1, keepdims=True), y, 0.01)
+    x = np.pad(x + 10, ((0, 0), (0, width - 128)))
+    x[0, weights.argmax()], y[0] = 1e6, 1
+    table = inline_rows(spark, zip(y, x.tolist()), "label double, features array<double>")
+    (model,) = fit_linear_models(table, width, [("svm", 0.01)])
+    assert objective("svm", x, y, np.array(model.weights), 0.01) <= 1.03 * least
+
+
+def test_a_sparse_fit_is_not_derailed_by_huge_entries(spark):
+    random = np.random.default_rng(4)
+    x, weights = random.poisson(0.1, size=(800, 300)) * 1.0, random.normal(size=300)
+    y = (x @ weights > 3 * random.normal(size=len(x))) * 1.0
+    # Five rows contradict the strongest features, whose weights can then be no more than 0.
+    barred = np.argsort(weights)[-5:]
+    least = least_objective("logistic", np.delete(x, barred, axis=1), y, 0.01)
+    x, y = np.vstack([x, 1e9 * np.eye(300)[barred]]), np.append(y, np.zeros(5))
+    rows = [(label, 30 * np.flatnonzero(row), row[row != 0]) for label, row in zip(y, x)]
+    table = inline_rows(spark, rows, "label double, indices array<int>, entries array<double>")
+    features = sparse_ml_vector(10_000, F.col("indices"), F.col("entries"))
+    (model,) = fit_linear_models(
+        table.withColumn("features", features), 10_000, [("logistic", 0.01)]
+    )
+    assert objective("logistic", x, y, np.array(model.weights)[:9000:30], 0.01) <= 1.01 * least
+
+
 def test_searches_reach_a_proven_optimum_from_poor_weights(spark):
     random = np.random.default_rng(1)
     x = random.normal(2, size=(200, 3))
     y = (x @ [1, -1, 0] > random.normal(size=200)) * 1.0
     table = inline_rows(spark, zip(y, x.tolist()), "label double, features array<double>")
     searches = {kind: Search(np.full(3, 5.0), 0.1, kind == "svm") for kind in ("logistic", "svm")}
-    reach_optima(table.coalesce(2), 200, list(searches.values()))
+    vectors = table.coalesce(2).withColumn("features", array_to_vector("features"))
+    reach_optima(means_over(vectors, 200), list(searches.values()), max_steps=60)
     for kind, search in searches.items():
         least = least_objective(kind, x, y, 0.1)
         assert search.is_done and search.lower_bound <= 1.001 * least
@@ -160,6 +221,11 @@ def test_a_text_classifier_without_both_classes_is_constant(spark, tmp_path, lab
     assert tuples(scored) == [("a b", probability, probability)]
 
 
+def test_a_token_fit_holds_only_the_occupied_buckets(spark):
+    table = inline_rows(spark, [("a b", 0), ("b c c", 1), (" ", 0)], "text string, label double")
+    assert fit_text_classifier(table, "text").regression.stages[-1].numFeatures == 4
+
+
 def test_fields_as_tokens_give_the_model_of_their_text(spark):
     rows = spark.range(400, numPartitions=1).selectExpr(
         "int(id % 7 - 2) AS a", "id % 5 * 3 AS b", "double(hash(id) % 9 > a - b) AS label"
@@ -214,14 +280,26 @@ def test_kmeans_does_not_depend_on_partitioning(spark):
     assert one == many
 
 
-def test_groups_too_large_for_a_task_get_the_same_model(spark):
+def test_every_group_gets_the_optimum_of_its_own_rows(spark):
     rows = [(1, a, b, 10 + a, (a * b) % 7) for a in range(6) for b in range(5)]
+    x = np.array([[*np.bincount([a, b], minlength=6), 1] for _, a, b, *_ in rows])
+    labels = np.array([copy < hits for *_, n, hits in rows for copy in range(n)])
+    weights = logistic_weights(
+        x.repeat([row[3] for row in rows], 0), labels, np.append([0.01] * 6, 0)
+    )
     rows += [(2, a, 1, 5, 5) for a in range(6)] + [(3, 1, 2, 10**12, 1), (3, 1, 1, 4, 4)]
     counts = inline_rows(spark, rows, "site long, a long, b int, n_rows long, n_positive long")
-    in_task = tuples(fit_and_score_groups(counts, "site", ["a", "b"]))
-    distributed = tuples(fit_and_score_groups(counts, "site", ["a", "b"], max_tokens_per_task=3))
-    assert np.array(distributed) == pytest.approx(np.array(in_task), abs=1e-4)
-    assert {row[-1] for row in in_task if row[0] == 2} == {1}
+    found = [row[-1] for row in tuples(fit_and_score_groups(counts, "site", ["a", "b"]))]
+    assert found == pytest.approx([*1 / (1 + np.exp(-x @ weights)), *[1] * 6, 0, 0], abs=1e-6)
+
+
+def test_groups_of_very_many_tokens_are_fitted_in_the_same_single_stage(spark):
+    counts = spark.range(200_000).selectExpr(
+        "id % 2 AS site", "id AS a", "-1 - id % 3 AS b", "4L AS n_rows", "1 + id % 3 AS n_positive"
+    )
+    means = fit_and_score_groups(counts, "site", ["a", "b"]).groupBy("site").avg("probability")
+    assert tuples(means) == [(0, pytest.approx(0.5, abs=1e-4)), (1, pytest.approx(0.5, abs=1e-4))]
+    assert "Union" not in means._jdf.queryExecution().executedPlan().toString()
 
 
 def test_models_come_back_from_their_folder_unchanged(spark, shapes, tmp_path):
@@ -257,11 +335,18 @@ def test_a_saved_model_is_replaced_only_on_request(spark, tmp_path):
     assert storage.load_model(spark, path) == second
 
 
-@pytest.mark.parametrize("limit", ["MAX_MODELS", "MAX_MODEL_BYTES"])
-def test_the_size_of_saved_models_is_checked(spark, awkward_dir, monkeypatch, limit):
-    monkeypatch.setattr(storage, limit, 2)
+def test_the_total_size_of_saved_models_is_checked(spark):
+    models = {number: ClusterModel([[0.0]]) for number in range(300)}
+    with pytest.raises(SizeLimitError):
+        storage.saved_cluster_models(storage.saved_model_table(spark, models))
+
+
+def test_models_too_many_for_one_plan_are_applied_in_turns(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_MODEL_BYTES", 100_000)
     with pytest.raises(SizeLimitError):
-        storage.saved_linear_models(read_table(spark, awkward_dir, "saved_models"))
+        storage.saved_cluster_models(read_table(spark, awkward_dir, "saved_models"))
+    expected = duck(awkward_dir, scoring_sql.ASSIGN_CLUSTERS).fetchall()
+    assert_same_rows(scoring.assign_clusters(spark, awkward_dir).collect(), expected)
 
 
 def test_weights_too_large_for_a_plan_are_joined_instead(spark, awkward_dir, monkeypatch):
