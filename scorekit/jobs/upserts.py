@@ -7,18 +7,18 @@ from scorekit.domains.title_scores import current_scores
 from scorekit.operators.joins import lookup, measured_bytes
 from scorekit.operators.ordering import number_rows
 from scorekit.operators.partitioning import spread
-from scorekit.runtime import cached, checkpointed
+from scorekit.runtime import checkpointed, scratch_path
+from scorekit.sources.deliveries import DeliveryTable
 from scorekit.sources.line_formats import ELEMENTS, accepted_rows, check_lines, rejected_lines
 from scorekit.sources.schemas import ELEMENT, TABLES
+from scorekit.sources.tables import write_table
 from scorekit.sources.text_files import scan_feed
 from scorekit.sources.versioned import VersionedTable, shard_by_id_range
 
-_BY_PAGE = shard_by_id_range("page_id", width=2**16)
 _BY_ELEMENT = shard_by_id_range("element_id", width=2**22)
-_SPLIT_PAGES = "pmod(hash(page_id, position DIV 65536), 8)"
 _SPLIT_ELEMENTS = "pmod(element_id DIV 16384, 8)"
 _ELEMENT_COLUMNS = ("origin", "dataset", *ELEMENT.names)
-_QUARANTINE_COLUMNS = ("page_id", "line_id", "dataset", "reason", "line")
+_QUARANTINE_COLUMNS = ("page_id", "line_no", "dataset", "reason", "line")
 
 
 def write_predictions(scores: DataFrame, table: str, file_format: str = "parquet") -> DataFrame:
@@ -36,53 +36,51 @@ def merge_elements(lines: DataFrame, folder: str, measured: DataFrame | None = N
     """Replace or add, whole, every page that has a well-formed line, and return the new table.
 
     ``folder`` holds the tables ``elements`` and ``quarantine``. The first merge starts from the
-    ``measured`` elements; later ones rewrite only the shards with delivered pages. ``origin``
-    says how a page relates to those first elements: ``kept``, ``replaced`` or ``added``.
+    ``measured`` elements; apart from that, only delivered pages are written. ``origin`` says how a
+    page relates to those first elements: ``kept``, ``replaced`` or ``added``.
     """
     spark = lines.sparkSession
-    table = VersionedTable(spark, f"{folder}/elements", _BY_PAGE, split_by=_SPLIT_PAGES)
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", _BY_PAGE)
-    with cached(check_lines(spread(lines), ELEMENTS)) as checked:
-        rejected = rejected_lines(checked, ELEMENTS).select(*_QUARANTINE_COLUMNS)
-        quarantine.upsert(rejected, lambda rows: rows.distinct())
-        delivered = _in_table_layout(accepted_rows(checked), "line_id", "added")
-        if table.exists:
-            stored = table.read_shards_of(delivered).withColumnRenamed("position", "order")
-        elif measured is not None:
-            stored = _in_table_layout(measured, "element_id", "kept")
-        else:
-            stored = delivered.limit(0)
-        pages = checkpointed(_delivered_pages(delivered, stored))
-        table.replace_shards(_replace_pages(stored, delivered, pages))
-    return table.read()
-
-
-def _in_table_layout(elements: DataFrame, order: str, origin: str) -> DataFrame:
-    labelled = elements.withColumn("origin", F.lit(origin))
-    return labelled.select("page_id", F.col(order).alias("order"), *_ELEMENT_COLUMNS)
-
-
-def _delivered_pages(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give one row per delivered page, with the origin that its rows are to have."""
-    first_pages = stored.where(F.col("origin") != "added").select("page_id").distinct()
-    return (
-        delivered.select("page_id")
-        .distinct()
-        .join(first_pages.withColumn("new_origin", F.lit("replaced")), "page_id", "left")
-        .fillna({"new_origin": "added"})
-    )
-
-
-def _replace_pages(stored: DataFrame, delivered: DataFrame, pages: DataFrame) -> DataFrame:
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        delivered.withColumn("is_new", F.lit(True))
-    )
-    current = (
-        lookup(both, pages, ["page_id"], measured_bytes(pages), row_id="order")
-        .where(F.col("is_new") | F.col("new_origin").isNull())
-        .withColumn("origin", F.coalesce("new_origin", "origin"))
-    )
-    numbered = number_rows(current, ["page_id"], "order", "position")
+    table = DeliveryTable(spark, f"{folder}/elements")
+    checked = write_table(check_lines(spread(lines), ELEMENTS), scratch_path(spark, "delivery"))
+    # A line's place in its file, unlike its id, is the same in every scan.
+    placed = number_rows(checked.drop(*ELEMENT.names), ["page_id"], "line_id", "line_no")
+    rejected = rejected_lines(placed, ELEMENTS).select(*_QUARANTINE_COLUMNS)
+    DeliveryTable(spark, f"{folder}/quarantine").add(rejected)
+
+    if measured is not None and not table.exists:
+        table.add(_in_table_layout(measured.withColumn("origin", F.lit("kept")), "element_id"))
+    delivered = accepted_rows(checked)
+    if table.exists:
+        first_pages = table.read_all().where("origin <> 'added' AND position = 0").select("page_id")
+        replaced = delivered.select("page_id").distinct().join(first_pages, "page_id", "left_semi")
+        origins = checkpointed(replaced.withColumn("origin", F.lit("replaced")))
+        delivered = lookup(delivered, origins, ["page_id"], measured_bytes(origins), "line_id")
+        delivered = delivered.fillna({"origin": "added"})
+    else:
+        delivered = delivered.withColumn("origin", F.lit("added"))
+    table.add(_in_table_layout(delivered, "line_id"))
+    return read_merged_elements(spark, folder)
+
+
+def read_merged_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the newest version of every page that has been merged into ``folder``."""
+    return DeliveryTable(spark, f"{folder}/elements").read_newest("page_id", row_id="position")
+
+
+def read_merge_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the malformed lines of all merges into ``folder``, each once."""
+    return DeliveryTable(spark, f"{folder}/quarantine").read_all().drop("delivery").distinct()
+
+
+def compact_elements(spark: SparkSession, folder: str) -> None:
+    """Rewrite an element table without its outdated pages, so that it is cheaper to read."""
+    current = read_merged_elements(spark, folder)
+    DeliveryTable(spark, f"{folder}/elements").add(current, supersede=True)
+
+
+def _in_table_layout(elements: DataFrame, order: str) -> DataFrame:
+    narrow = elements.select("page_id", order, *_ELEMENT_COLUMNS)
+    numbered = number_rows(narrow, ["page_id"], order, "position")
     return numbered.select("page_id", "position", *_ELEMENT_COLUMNS)
 
 

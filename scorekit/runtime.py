@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,19 +24,25 @@ class SizeLimitError(RuntimeError):
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting; it then gets a temporary folder.
+    Only a local session may do without the setting; it then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="scorekit-")
+        folder = _temporary_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="scorekit-", ignore_cleanup_errors=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """Return a new, unused path in the shared folder."""
     application = spark.sparkContext.applicationId
@@ -83,9 +90,9 @@ def concurrently(
 
 
 @contextmanager
-def alongside(spark: SparkSession, task: Callable[[], object]) -> Iterator[None]:
+def alongside(spark: SparkSession, task: Callable[[], Result]) -> Iterator[Future[Result]]:
     """Run a side action, such as a small write, during a block, and wait for it at the end."""
     with ThreadPoolExecutor(1) as pool:
         future = pool.submit(inheritable_thread_target(spark)(task))
-        yield
+        yield future
         future.result()

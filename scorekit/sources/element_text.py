@@ -19,7 +19,7 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON file or a folder of them, one row per file. A missing path is an error."""
     file_name = F.col("_metadata.file_path")
     return spark.read.text(path, wholetext=True).select(
-        page_id_of_file(file_name).alias("page_id"),
+        page_id_of_file(spark, path, file_name).alias("page_id"),
         file_name.alias("file_name"),
         F.col("value").alias("body"),
     )

@@ -19,6 +19,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def base_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds all that a file, folder or pattern names, as the path of its URI."""
+    system, location = _resolve(spark, path)
+    location = system.makeQualified(location)
+    while not (location.isRoot() or system.isDirectory(location)):
+        location = location.getParent()
+    return location.toUri().getRawPath().rstrip("/") + "/"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder; a missing folder has none."""
     system, location = _resolve(spark, folder)

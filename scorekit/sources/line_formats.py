@@ -8,11 +8,11 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
 from scorekit.functions.fields import cast_fields, select_fields, split_fields
 from scorekit.functions.literals import sql_name
-from scorekit.functions.vectors import is_finite
+from scorekit.functions.vectors import all_finite, is_finite
 from scorekit.sources import schemas
 
 
@@ -144,6 +144,19 @@ def _reason(line_format: LineFormat, runs: list[_Run]) -> Column:
     return reason
 
 
+def count_widths(lines: DataFrame, line_format: LineFormat) -> dict[int, int]:
+    """Count, for each number of features, the point lines that would be well-formed with it."""
+    numbers = cast_fields(split_fields(F.col("line"), line_format.separator), DoubleType())
+    # The generator keeps the filters from repeating the cast.
+    parsed = lines.select(F.explode(F.array(numbers)).alias("numbers"))
+    if line_format.label:
+        parsed = parsed.where((F.get("numbers", 0) == 0) | (F.get("numbers", 0) == 1))
+    width = F.size("numbers") - (1 if line_format.label else 0)
+    return dict(
+        parsed.where(all_finite(F.col("numbers")) & (width > 0)).groupBy(width).count().collect()
+    )
+
+
 def accepted_rows(checked: DataFrame, strict: bool = False) -> DataFrame:
     """Keep the typed rows of checked lines. With ``strict``, a malformed line fails the job."""
     keep = F.col("reason").isNull()

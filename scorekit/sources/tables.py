@@ -47,7 +47,8 @@ def inline_rows(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
-    rows.write.parquet(path, mode="errorifexists")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored

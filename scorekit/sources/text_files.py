@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scorekit.operators.ordering import number_rows
 from scorekit.runtime import scratch_path
+from scorekit.sources import filesystem
 from scorekit.sources.line_formats import (
     CONNECTIONS,
     ELEMENTS,
@@ -24,6 +25,9 @@ from scorekit.sources.line_formats import (
 )
 from scorekit.sources.tables import read_table, write_table
 
+_URI_ROOT = r"^[^/]*(//[^/]*)?"
+_EXTENSION = r"\.[^./]*(\.(gz|bz2|zst|lz4|snappy|deflate))?$"
+
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or a folder of files line by line. A missing path is an error.
@@ -38,22 +42,34 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def page_id_of_file(file_name: Column) -> Column:
-    """Identify a page by its file's name up to the first dot: ``17.txt`` and ``17.json`` agree.
+def page_id_of_file(spark: SparkSession, path: str, file_name: Column) -> Column:
+    """Identify a page by its file's path within the input ``path``, less the last extension.
 
-    A name that is not an integer is hashed.
+    So ``a.b/17.txt`` and ``a.b/17.json.gz`` agree. A name is hashed unless it is an integer in its
+    usual spelling.
     """
-    stem = F.substring_index(F.substring_index(file_name, "/", -1), ".", 1)
-    return F.coalesce(stem.try_cast("bigint"), F.xxhash64(stem))
+    folder = filesystem.base_folder(spark, path)
+    relative = F.substr(F.regexp_replace(file_name, _URI_ROOT, ""), F.lit(len(folder) + 1))
+    stem = F.regexp_replace(relative, _EXTENSION, "")
+    number = stem.try_cast("bigint")
+    return F.when(number.cast("string") == stem, number).otherwise(F.xxhash64(stem))
+
+
+def scan_element_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read lines like :func:`scan_lines`, adding ``page_id``. No two files may share one."""
+    page_id = page_id_of_file(spark, path, F.col("file_name"))
+    files = spark.read.load(path, "binaryFile").selectExpr("_metadata.file_path AS file_name")
+    pages = files.groupBy(page_id).agg(F.min("file_name").alias("a"), F.max("file_name").alias("b"))
+    if clash := pages.where("a <> b").first():
+        raise ValueError(f"{clash.a} and {clash.b} name the same page")
+    return scan_lines(spark, path).withColumn("page_id", page_id)
 
 
 def scan_feed(spark: SparkSession, line_format: LineFormat, **paths: str) -> DataFrame:
     """Read a feed's files, given as ``dataset=path``, into one table of lines."""
-    scans = [scan_lines(spark, paths[name]).withColumn("dataset", F.lit(name)) for name in paths]
-    lines = reduce(DataFrame.union, scans).withColumn("feed", F.lit(line_format.feed))
-    if line_format.feed == ELEMENTS.feed:
-        return lines.withColumn("page_id", page_id_of_file(F.col("file_name")))
-    return lines
+    scan = scan_element_files if line_format.feed == ELEMENTS.feed else scan_lines
+    scans = [scan(spark, paths[name]).withColumn("dataset", F.lit(name)) for name in paths]
+    return reduce(DataFrame.union, scans).withColumn("feed", F.lit(line_format.feed))
 
 
 def landed_feed(spark: SparkSession, data_dir: str, line_format: LineFormat) -> DataFrame:
@@ -83,7 +99,7 @@ def parse_elements(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def read_elements(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read page element files: ten fields separated by a comma and a space."""
-    lines = scan_lines(spark, path).withColumn("page_id", page_id_of_file(F.col("file_name")))
+    lines = scan_element_files(spark, path)
     # Numbering reads the lines twice, so their ids are fixed first.
     return parse_elements(write_table(lines, scratch_path(spark, "element_lines")), strict)
 

@@ -100,12 +100,24 @@ def test_text_files_and_element_files_agree_on_the_page(spark, tmp_path):
     objects = [{"tag": "H1", "offset_x": "3", "offset_y": 4.0, "text": "Øre"}]
     (tmp_path / "front.v2.json").write_text(json.dumps(objects, indent=2))
     (tmp_path / "broken.json").write_text('[{"tag": "H1"')
-    (tmp_path / "front.txt").write_text(HEADING)
+    (tmp_path / "front.v2.txt").write_text(HEADING)
     page_id = text_files.read_elements(spark, str(tmp_path / "*.txt")).first().page_id
     texts = read_element_text(spark, str(tmp_path / "*.json"))
     assert tuples(texts) == [(page_id, "H1", 3, 4, "Øre")]
 
 
+def test_every_element_file_is_a_page_of_its_own(spark, tmp_path):
+    root = tmp_path / "in ü%20.d"
+    for name in ("a/7.txt", "a/007.txt", "a/www.a.test.txt", "a/www.b.test.txt", "b/7.txt"):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(HEADING)
+    assert len(set(tuples(text_files.read_elements(spark, f"{root}/*"), "page_id"))) == 5
+    assert tuples(text_files.read_elements(spark, f"{root}/a/"), "page_id").count((7,)) == 1
+    (root / "b" / "7.csv").write_text(HEADING)
+    with pytest.raises(ValueError, match="7.txt name the same page"):
+        text_files.read_elements(spark, f"{root}/b")
+
+
 def test_a_written_table_is_never_replaced(spark, tmp_path):
     write_table(spark.range(1), str(tmp_path / "table"))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
