@@ -1,8 +1,7 @@
 """Models that keep learning from a stream without going back to earlier rows."""
 
-import math
 from collections.abc import Mapping
-from itertools import pairwise
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -12,17 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorekit.domains.elements import FEATURES, with_label
 from scorekit.functions.vectors import euclidean_distance
+from scorekit.models.batch_sums import add_up
 from scorekit.models.bayes import LABELS, SMOOTHING
-from scorekit.models.clusters import Clustering, ClusterModel, measure_clusters
+from scorekit.models.clusters import ClusterModel
+from scorekit.models.kernels import weighted_cluster_sums
 from scorekit.operators.datasets import having
-from scorekit.operators.sketches import approx_quantiles
+from scorekit.operators.ordering import number_rows
 from scorekit.runtime import cached
 from scorekit.sources.tables import inline_rows
 from scorekit.streaming.sinks import accumulate, open_table, update_each_batch
 
 # A point's influence on the centres halves whenever this many newer points have arrived.
 HALF_LIFE_POINTS = 1_000
-MAX_STEPS_PER_BATCH = 8
 
 _COUNTS = [f"count_{label}" for label in LABELS]
 _CENTRES = (
@@ -83,14 +83,14 @@ class _Centre(NamedTuple):
     n_points: int
     start: list[float]
 
-    def moved(self, found: Clustering, half_life: float) -> "_Centre":
-        n_new, centre = found.n_points[self.cluster], self.centre
-        remembered = self.weight * 0.5 ** (found.n_points.sum() / half_life)
-        weight = remembered + n_new
-        if n_new:
-            total = remembered * np.array(centre) + found.sum_features[self.cluster]
-            centre = (total / weight).tolist()
-        return self._replace(centre=centre, weight=weight, n_points=self.n_points + n_new)
+    def moved(self, sums: np.ndarray, decay: float) -> "_Centre":
+        """Let the past fade by ``decay``, and add the count, weight and sum of new points."""
+        n_new, new_weight, *total = sums
+        remembered, centre = self.weight * decay, self.centre
+        weight = remembered + new_weight
+        if new_weight >= np.finfo(float).tiny:
+            centre = ((remembered * np.array(centre) + total) / weight).tolist()
+        return self._replace(centre=centre, weight=weight, n_points=self.n_points + int(n_new))
 
 
 def start_kmeans(
@@ -102,8 +102,9 @@ def start_kmeans(
 ) -> StreamingQuery:
     """Let centres follow a stream of valid points, starting from ``models`` on the first run.
 
-    Each step moves a centre to the weighted mean of its old position and its new points. The old
-    position weighs as much as the points behind it, halved for every ``half_life`` points since.
+    A centre is the weighted mean of the points it has received, and a point's weight halves for
+    every ``half_life`` points after it. Within a batch, however long, points come in the order of
+    ``point_id`` and go to the nearest centre as it stood before the batch.
     """
     spark = points.sparkSession
     table = open_table(spark, folder)
@@ -118,32 +119,30 @@ def start_kmeans(
     def update(batch: DataFrame, batch_id: int) -> None:
         # The table has one row per centre of the models it started from.
         centres = sorted(_Centre(*row) for row in table.read().collect())
-        with cached(batch):
-            for step in _in_steps(batch, half_life):
-                centres = _follow(centres, step, half_life)
+        if centres:
+            with cached(batch):
+                centres = _follow(centres, batch, half_life)
         table.replace_shards(inline_rows(spark, centres, _CENTRES), batch_id)
 
     return update_each_batch(points.select("point_id", "features"), folder, table, update, interval)
 
 
-def _in_steps(batch: DataFrame, half_life: float) -> list[DataFrame]:
-    """Cut a batch longer than the half-life by ``point_id``, so that a backlog fades in order."""
-    n_steps = min(math.ceil(batch.count() / half_life), MAX_STEPS_PER_BATCH)
-    if n_steps < 2:
-        return [batch]
-    quantiles = approx_quantiles("point_id", [step / n_steps for step in range(1, n_steps)])
-    cuts, order = batch.agg(quantiles).first()[0], F.col("point_id")
-    between = [(order > low) & (order <= high) for low, high in pairwise(cuts)]
-    return [batch.where(step) for step in (order <= cuts[0], *between, order > cuts[-1])]
-
-
 def _follow(centres: list[_Centre], points: DataFrame, half_life: float) -> list[_Centre]:
-    """Move the centres of all models, given in cluster order, with one scan of new points."""
-    models: dict[int, ClusterModel] = {}
-    for each in centres:
-        models.setdefault(each.model_id, ClusterModel([])).centres.append(each.centre)
-    found = measure_clusters(points, models)
-    return [each.moved(found[each.model_id], half_life) for each in centres]
+    """Move the centres of all models, given in cluster order, with one sum over the new points."""
+    by_model = groupby(centres, key=lambda each: each.model_id)
+    centre_sets = [np.array([each.centre for each in own]) for _, own in by_model]
+    reverse = points.withColumn("_reverse", F.bitwise_not("point_id"))
+    weight = F.pow(0.5, F.col("n_later") / half_life)
+    weighted = number_rows(reverse, [], "_reverse", "n_later").select(
+        F.array_prepend("features", weight).alias("features")
+    )
+    sums = add_up(
+        weighted,
+        1 + centre_sets[0].shape[1],
+        lambda batch: np.concatenate([weighted_cluster_sums(batch, own) for own in centre_sets]),
+    )
+    decay = 0.5 ** (sums[:, 0].sum() / len(centre_sets) / half_life)
+    return [each.moved(own, decay) for each, own in zip(centres, sums, strict=True)]
 
 
 def read_centres(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -161,6 +162,13 @@ def points_at(position: float, count: int) -> Records:
     return [{"point_id": int(100 * position) + i, "features": [position]} for i in range(count)]
 
 
+def faded(*positions: float) -> tuple:
+    """A centre that began at 0 and then had four points, one half-life, at each position."""
+    weights = 0.5 ** (np.arange(4 * len(positions))[::-1] / 4)
+    centre = pytest.approx(np.average(np.repeat(positions, 4), weights=weights))
+    return [centre], pytest.approx(weights.sum()), len(weights), centre
+
+
 def test_centres_follow_new_points_and_forget_old_ones(spark, tmp_path):
     inbox, folder = Inbox(spark, tmp_path, "plain_points"), tmp_path / "job"
     models = {5: ClusterModel([[0.0], [100.0]])}
@@ -168,9 +176,10 @@ def test_centres_follow_new_points_and_forget_old_ones(spark, tmp_path):
         points = inbox.deliver(points_at(position, 4))
         learning.start_kmeans(points, models, str(folder), half_life=4).awaitTermination()
         forget_last_commit(folder)
-    # The four points at 2 have come to weigh 2, against four new ones at 8.
-    centres = learning.read_centres(spark, str(folder))
-    assert tuples(centres) == [(5, 0, [6.0], 6.0, 8, 6.0), (5, 1, [100.0], 0.0, 0, 0.0)]
+    centres = tuples(learning.read_centres(spark, str(folder)))
+    assert centres == [(5, 0, *faded(2, 8)), (5, 1, [100.0], 0.0, 0, 0.0)]
+    # The points at 2 have come to weigh half as much as those at 8.
+    assert centres[0][2] == pytest.approx([6])
 
 
 def test_a_backlog_fades_like_separate_batches(spark, tmp_path):
@@ -178,8 +187,24 @@ def test_a_backlog_fades_like_separate_batches(spark, tmp_path):
     points = inbox.deliver([*points_at(8.0, 4), *points_at(13.0, 4), *points_at(2.0, 4)])
     models = {5: ClusterModel([[0.0]])}
     learning.start_kmeans(points, models, folder, half_life=4).awaitTermination()
-    # The points at 2, 8 and 13 have come to weigh 1, 2 and 4.
-    assert tuples(learning.read_centres(spark, folder)) == [(5, 0, [10.0], 7.0, 12, 10.0)]
+    assert tuples(learning.read_centres(spark, folder)) == [(5, 0, *faded(2, 8, 13))]
+
+
+def test_a_huge_batch_keeps_the_half_life_in_no_more_jobs(spark, tmp_path):
+    n_jobs = []
+    for n_old in (10_000, 190_000):
+        (tmp_path / str(n_old)).mkdir()
+        inbox, folder = Inbox(
+            spark, tmp_path / str(n_old), "plain_points"
+        ), f"{tmp_path}/job{n_old}"
+        records = [{"point_id": i, "features": [10.0 * (i >= 0)]} for i in range(-n_old, 10_000)]
+        query = learning.start_kmeans(inbox.deliver(records), {0: ClusterModel([[0.0]])}, folder)
+        query.awaitTermination()
+        assert learning.read_centres(spark, folder).first().centre == pytest.approx(
+            [9.99], abs=1e-3
+        )
+        n_jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)))
+    assert n_jobs[0] == n_jobs[1] > 0
 
 
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
