@@ -7,7 +7,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.jobs import intrusions, overheating, points, titles, upserts, validation
+from scorekit.jobs import (
+    intrusions,
+    overheating,
+    points,
+    scoring,
+    selection,
+    titles,
+    upserts,
+    validation,
+)
 from scorekit.jobs.output import JobResult
 from scorekit.plans.catalog import named_queries
 from scorekit.session import session_builder
@@ -34,8 +43,12 @@ COMMANDS: dict[str, Callable] = {
     "logistic": points.logistic_training_error_from_files,
     "svm": points.svm_training_predictions_from_files,
     "kmeans": points.kmeans_clustering_from_files,
+    "fit-points": points.fit_any_width_from_files,
+    "select-title-model": selection.select_title_model_from_files,
+    "score": scoring.score_files,
     "load": validation.load_feed_from_files,
     "merge-elements": upserts.merge_elements_from_files,
+    "compact-elements": upserts.compact_elements,
     "write-predictions": upserts.write_predictions_from_files,
     "query": run_query,
     "stream": run_stream,

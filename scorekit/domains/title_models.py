@@ -6,33 +6,51 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.domains.elements import CATEGORICAL, CONTINUOUS, FEATURES, TOKEN_FIELDS, with_label
+from scorekit.domains.elements import (
+    CATEGORICAL,
+    CONTINUOUS,
+    FEATURES,
+    POSITION,
+    TOKEN_FIELDS,
+    with_label,
+)
 from scorekit.functions.times import week_start
 from scorekit.models.bayes import BayesModel, fit_naive_bayes
-from scorekit.models.text import FieldClassifier, count_examples, fit_field_classifier
+from scorekit.models.text import (
+    MAX_ITERATIONS,
+    PENALTY,
+    FieldClassifier,
+    count_examples,
+    fit_field_classifier,
+)
 from scorekit.models.tree_fitting import TreeSpec, fit_tree
 from scorekit.models.validation import cross_validate, validate_forward
-from scorekit.operators.datasets import having, held_out_rows, training_rows, with_fold
-from scorekit.operators.hashing import FIELD_BUCKETS, field_buckets
+from scorekit.operators.datasets import TESTING, having, held_out_rows, training_rows, with_fold
+from scorekit.operators.hashing import FIELD_BUCKETS, field_buckets, with_integer_buckets
+from scorekit.operators.joins import lookup, measured_bytes
 from scorekit.operators.metrics import confusion_counts, with_confusion_rates
+from scorekit.operators.ordering import top_rows
 from scorekit.operators.partitioning import spread
-from scorekit.runtime import concurrently
+from scorekit.runtime import checkpointed, concurrently
+from scorekit.sources.tables import inline_rows
 
-FULL_TREE = TreeSpec(CATEGORICAL, CONTINUOUS, max_depth=5, max_bins=1000, row_id="element_id")
-GEOMETRY_TREE = TreeSpec(["tag_code"], FEATURES[1:], max_depth=4, max_bins=100, row_id="element_id")
+FULL_TREE = TreeSpec(CATEGORICAL, CONTINUOUS, max_depth=5, max_bins=1000)
+GEOMETRY_TREE = TreeSpec(["tag_code"], FEATURES[1:], max_depth=4, max_bins=100)
 
 
 def _token_examples(elements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return count_examples(with_label(having(elements, TOKEN_FIELDS)), [*by, *TOKEN_FIELDS])
 
 
-def _fit_to_examples(examples: DataFrame) -> FieldClassifier:
-    return fit_field_classifier(examples, TOKEN_FIELDS)
+def _hashed_examples(elements: DataFrame, part: str) -> DataFrame:
+    return with_integer_buckets(_token_examples(elements, [part]), TOKEN_FIELDS)
 
 
-def fit_token_model(elements: DataFrame) -> FieldClassifier:
+def fit_token_model(
+    elements: DataFrame, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
+) -> FieldClassifier:
     """Fit logistic regression to the elements that have a tag code and both offsets, as tokens."""
-    return _fit_to_examples(_token_examples(elements))
+    return fit_field_classifier(_token_examples(elements), TOKEN_FIELDS, penalty, max_iterations)
 
 
 def with_field_terms(elements: DataFrame) -> DataFrame:
@@ -57,7 +75,7 @@ def token_weights(elements: DataFrame) -> DataFrame:
             F.sum(F.col("copies") * F.col("label").cast("int")).alias("n_titles"),
         )
     )
-    explained = _fit_to_examples(examples).explain(tokens, "token")
+    explained = fit_field_classifier(examples, TOKEN_FIELDS).explain(tokens, "token")
     return explained.withColumn("token", F.col("token").cast("string"))
 
 
@@ -82,14 +100,18 @@ def compare_models(elements: DataFrame) -> DataFrame:
         tree.prediction().alias("tree"),
         geometry_tree.prediction().alias("geometry_tree"),
         F.col("prediction").alias("naive_bayes"),
-    ).unpivot("label", None, "model", "prediction")
+    )
+    # A row without a label counts for nothing, but lists every model even if none is tested.
+    blank = inline_rows(elements.sparkSession, [[None]], "label double")
+    predictions = predictions.unionByName(blank, allowMissingColumns=True)
+    predictions = predictions.unpivot("label", None, "model", "prediction")
     return with_confusion_rates(_with_totals(confusion_counts(predictions, ["model"])))
 
 
 def validate_by_site(elements: DataFrame, folds: int = 5) -> DataFrame:
     """Measure the token model on each fold of sites after fitting it to the other folds."""
     placed = with_fold(having(elements, TOKEN_FIELDS), "site_id", folds)
-    scored = cross_validate(_token_examples(placed, ["fold"]), _fit_to_examples, "fold")
+    scored = cross_validate(_hashed_examples(placed, "fold"), "fold")
     sites = placed.groupBy("fold").agg(F.count_distinct("site_id").alias("n_sites"))
     return _with_totals(confusion_counts(scored, ["fold"], "copies")).join(sites, "fold")
 
@@ -97,9 +119,30 @@ def validate_by_site(elements: DataFrame, folds: int = 5) -> DataFrame:
 def validate_by_week(elements: DataFrame) -> DataFrame:
     """Measure the token model on each week but the first after fitting it to all earlier weeks."""
     dated = having(elements, ["captured_at"]).withColumn("week", week_start(F.col("captured_at")))
-    scored = validate_forward(_token_examples(dated, ["week"]), _fit_to_examples, "week")
+    scored = validate_forward(_hashed_examples(dated, "week"), "week")
     return _with_totals(confusion_counts(scored, ["week", "n_fit_rows"], "copies"))
 
 
+def site_rules(elements: DataFrame) -> DataFrame:
+    """Find the position with a title on most of each site's training pages, and test that rule.
+
+    Ties go to the highest position on the page, then the leftmost, then the first tag.
+    """
+    labelled = with_label(having(elements, ["site_id"]))
+    titles = having(training_rows(labelled).where("label = 1"), POSITION)
+    places = titles.groupBy("site_id", *POSITION).agg(F.count_distinct("page_id").alias("n_pages"))
+    best = top_rows(places, ["site_id"], [F.desc("n_pages"), "offset_y", "offset_x", "tag"], 1)
+    rules = checkpointed(best.drop("rank"))
+    packed = rules.select("site_id", F.struct(*POSITION).alias("rule"), "n_pages")
+    judged = lookup(labelled, packed, ["site_id"], measured_bytes(rules), "element_id").withColumns(
+        {
+            "label": F.when(F.col("dataset") == TESTING, F.col("label")),
+            "prediction": F.struct(*POSITION).eqNullSafe(F.col("rule")).cast("int"),
+        }
+    )
+    counts = confusion_counts(judged, ["site_id", "rule", "n_pages"]).fillna({"n_pages": 0})
+    return counts.select("site_id", "rule.*", *counts.columns[2:])
+
+
 def _with_totals(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "tp + fp + fn + tn AS n_rows", "tp + fn AS n_titles")

@@ -1,13 +1,13 @@
 """The job that learns attacks from connection record files and classifies new records."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.domains.connections import INTRUSION_TREE, with_known_outcome, with_label
 from scorekit.jobs.output import JobOutput, JobResult
-from scorekit.models.tree_fitting import fit_tree
+from scorekit.models.tree_fitting import TreeSpec, fit_tree
 from scorekit.models.trees import describe_tree
 from scorekit.operators.datasets import held_out_rows, training_rows
 from scorekit.operators.metrics import classification_metrics
@@ -15,7 +15,7 @@ from scorekit.sources.line_formats import CONNECTIONS
 from scorekit.sources.text_files import scan_feed
 
 
-def detect_intrusions(lines: DataFrame, output: str) -> JobResult:
+def detect_intrusions(lines: DataFrame, output: str, spec: TreeSpec = INTRUSION_TREE) -> JobResult:
     """Fit the intrusion tree to the training lines and classify the testing lines.
 
     A line without an outcome is labelled an attack, so accuracy is also reported for the lines
@@ -24,15 +24,15 @@ def detect_intrusions(lines: DataFrame, output: str) -> JobResult:
     job = JobOutput(lines.sparkSession, output)
     with job.intake(lines, CONNECTIONS) as connections:
         labelled = with_label(connections)
-        tree = fit_tree(training_rows(labelled), replace(INTRUSION_TREE, row_id="line_id"))
-        job.save(tree)
-        scored = held_out_rows(labelled).select(
+        tree = fit_tree(training_rows(labelled), spec)
+        job.save(tree, feed=CONNECTIONS.feed, **asdict(spec))
+        scored = tree.score(held_out_rows(labelled)).select(
             "file_name",
             "line_id",
             "outcome",
             F.col("outcome").isNotNull().alias("has_outcome"),
             "label",
-            tree.prediction().alias("prediction"),
+            "prediction",
         )
         with job.writing("tree", lambda: describe_tree(tree, training_rows(labelled))):
             predictions = job.write("predictions", scored)
@@ -42,8 +42,13 @@ def detect_intrusions(lines: DataFrame, output: str) -> JobResult:
 
 
 def detect_intrusions_from_files(
-    spark: SparkSession, training: str, testing: str, output: str
+    spark: SparkSession,
+    training: str,
+    testing: str,
+    output: str,
+    depth: int = INTRUSION_TREE.max_depth,
+    bins: int = INTRUSION_TREE.max_bins,
 ) -> JobResult:
     """Classify connection records as attack or normal with a decision tree."""
     lines = scan_feed(spark, CONNECTIONS, training=training, testing=testing)
-    return detect_intrusions(lines, output)
+    return detect_intrusions(lines, output, replace(INTRUSION_TREE, max_depth=depth, max_bins=bins))

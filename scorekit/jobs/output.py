@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.models.storage import Model, save_model
 from scorekit.operators.partitioning import spread
-from scorekit.runtime import alongside, cached, collect_at_most
+from scorekit.runtime import alongside, collect_at_most, scratch_path
 from scorekit.sources import filesystem
 from scorekit.sources.line_formats import LineFormat, accepted_rows, check_lines, rejected_lines
 from scorekit.sources.tables import write_table
@@ -43,17 +43,17 @@ class JobOutput:
         self._folder = folder
         self._report: dict[str, Any] = {}
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back, so that later steps do not recompute it."""
-        return write_table(rows, self._path(name))
+        return write_table(rows, self._path(name), partition_by)
 
     def writing(self, name: str, make: Callable[[], DataFrame]) -> AbstractContextManager[None]:
         """Make and write a side table while a block does the job's main work."""
         return alongside(self._spark, lambda: self.write(name, make()))
 
-    def save(self, model: Model, name: str = "model") -> str:
-        """Save a fitted model and return the path to load it from."""
-        save_model(self._spark, model, self._path(name))
+    def save(self, model: Model, name: str = "model", **settings: Any) -> str:
+        """Save a model and its settings, such as the ``feed`` it learned from; return its path."""
+        save_model(self._spark, model, self._path(name), settings=settings)
         return self._path(name)
 
     def report(self, name: str, figures: Any) -> None:
@@ -67,17 +67,19 @@ class JobOutput:
 
     @contextmanager
     def intake(self, lines: DataFrame, line_format: LineFormat) -> Iterator[DataFrame]:
-        """Parse lines once, report each dataset's size, quarantine faults and give typed rows."""
-        with cached(check_lines(spread(lines), line_format)) as checked:
-            counts = checked.groupBy("dataset", "reason").count()
-            sizes: dict[str, dict[str, int]] = {}
-            for dataset, reason, n in collect_at_most(counts, MAX_REPORT_ROWS, "input sizes"):
-                size = sizes.setdefault(dataset, {"lines": 0, "well_formed": 0})
-                size["lines"] += n
-                size[reason or "well_formed"] = n
-            self.report("input", sizes)
-            with self.writing("quarantine", lambda: rejected_lines(checked, line_format)):
-                yield accepted_rows(checked)
+        """Parse lines once, report each dataset's size, quarantine faults and give typed rows.
+
+        The parsed lines are stored by dataset in the shared folder, so that each later step reads
+        only the rows and columns it needs, and a lost executor costs no parsing.
+        """
+        parsed = check_lines(spread(lines), line_format)
+        checked = write_table(parsed, scratch_path(self._spark, "lines"), ["dataset"])
+        counts = checked.groupBy("dataset", "reason").count()
+        with (
+            alongside(self._spark, lambda: self._report_sizes(counts)),
+            self.writing("quarantine", lambda: rejected_lines(checked, line_format)),
+        ):
+            yield accepted_rows(checked)
 
     def finish(self, rows: DataFrame) -> JobResult:
         """Write the report, which marks the run as complete."""
@@ -85,5 +87,13 @@ class JobOutput:
         filesystem.publish_text(self._spark, self._path(REPORT_FILE), text)
         return JobResult(rows, self._report)
 
+    def _report_sizes(self, counts: DataFrame) -> None:
+        sizes: dict[str, dict[str, int]] = {}
+        for dataset, reason, n in collect_at_most(counts, MAX_REPORT_ROWS, "input sizes"):
+            size = sizes.setdefault(dataset, {"lines": 0, "well_formed": 0})
+            size["lines"] += n
+            size[reason or "well_formed"] = n
+        self.report("input", sizes)
+
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.domains.readings import fit_overheating_model
 from scorekit.jobs.output import JobOutput, JobResult
+from scorekit.models.text import MAX_ITERATIONS, PENALTY
 from scorekit.operators.metrics import prediction_counts
 from scorekit.sources.line_formats import READINGS
 from scorekit.sources.schemas import TABLES
@@ -16,7 +17,11 @@ _REQUEST = TABLES["system_requests"]
 
 
 def predict_overheating(
-    lines: DataFrame, requests: DataFrame | Iterable[tuple[int, str | None]], output: str
+    lines: DataFrame,
+    requests: DataFrame | Iterable[tuple[int, str | None]],
+    output: str,
+    penalty: float = PENALTY,
+    iterations: int = MAX_ITERATIONS,
 ) -> JobResult:
     """Fit the overheating model to all reading lines and score the requests.
 
@@ -28,16 +33,22 @@ def predict_overheating(
         requests = inline_rows(spark, requests, _REQUEST)
     job = JobOutput(spark, output)
     with job.intake(lines, READINGS) as readings:
-        model = fit_overheating_model(readings)
-    job.save(model)
+        model = fit_overheating_model(readings, penalty, iterations)
+    job.save(model, feed=READINGS.feed, penalty=penalty, iterations=iterations)
     predictions = job.write("predictions", model.score(requests))
     job.report_row("predictions", prediction_counts(predictions))
     return job.finish(predictions)
 
 
 def predict_overheating_from_files(
-    spark: SparkSession, readings: str, requests: str, output: str
+    spark: SparkSession,
+    readings: str,
+    requests: str,
+    output: str,
+    penalty: float = PENALTY,
+    iterations: int = MAX_ITERATIONS,
 ) -> JobResult:
     """Score a Parquet table of requested systems for overheating."""
     lines = scan_feed(spark, READINGS, training=readings)
-    return predict_overheating(lines, spark.read.schema(_REQUEST).parquet(requests), output)
+    systems = spark.read.schema(_REQUEST).parquet(requests)
+    return predict_overheating(lines, systems, output, penalty, iterations)

@@ -1,38 +1,58 @@
 """Jobs that fit linear classifiers and clusterings to files of numeric points."""
 
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.jobs.output import JobOutput, JobResult
-from scorekit.models.clusters import assign_clusters
-from scorekit.models.kmeans import fit_kmeans
-from scorekit.models.linear import fit_logistic, fit_svm, linear_losses, score_linear
+from scorekit.models import kmeans
+from scorekit.models.clusters import ClusterModel, assign_clusters
+from scorekit.models.linear import (
+    LOGISTIC,
+    MAX_ITERATIONS,
+    PENALTY,
+    SVM,
+    fit_linear_models,
+    fit_logistic,
+    fit_svm,
+    linear_losses,
+    score_linear,
+)
 from scorekit.operators.metrics import classification_metrics
-from scorekit.sources.line_formats import LABELED_POINTS, POINTS
+from scorekit.operators.partitioning import spread
+from scorekit.runtime import concurrently
+from scorekit.sources.line_formats import LABELED_POINTS, POINTS, LineFormat, count_widths
 from scorekit.sources.schemas import LABELED_POINT_SIZE, POINT_SIZE
 from scorekit.sources.tables import inline_rows
 from scorekit.sources.text_files import scan_feed
 
 CLUSTERS = 2
+# As a size, this stands for the most common number of features.
+ANY_SIZE = 0
 
 
 def logistic_training_error(
-    lines: DataFrame, output: str, size: int = LABELED_POINT_SIZE
+    lines: DataFrame,
+    output: str,
+    size: int = LABELED_POINT_SIZE,
+    penalty: float = PENALTY,
+    iterations: int = MAX_ITERATIONS,
 ) -> JobResult:
     """Fit logistic regression to all labelled lines and measure it on the same lines.
 
-    Writes the one-row ``summary``, ``model`` and ``quarantine``.
+    Writes the one-row ``summary``, ``quarantine`` and, if any line is well-formed, ``model``.
     """
     spark = lines.sparkSession
     job = JobOutput(spark, output)
     with job.intake(lines, replace(LABELED_POINTS, vector_size=size)) as points:
-        model = fit_logistic(points, size)
-        fit = linear_losses(score_linear(points, {0: model}, size)).first()
-    job.save(model)
+        model = fit_logistic(points, size, penalty, iterations)
+        fit = linear_losses(score_linear(points, {0: model}, size), penalty=penalty).first()
     figures = (0, 0, 0, None, None, None)
     if fit is not None:
+        job.save(model, feed=LABELED_POINTS.feed, penalty=penalty, iterations=iterations)
         counts = fit.n_points, fit.n_positive, fit.n_wrong
         figures = (*counts, fit.error_rate, fit.objective, model.weights)
     summary = inline_rows(
@@ -46,37 +66,48 @@ def logistic_training_error(
 
 
 def svm_training_predictions(
-    lines: DataFrame, output: str, size: int = LABELED_POINT_SIZE
+    lines: DataFrame,
+    output: str,
+    size: int = LABELED_POINT_SIZE,
+    penalty: float = PENALTY,
+    iterations: int = MAX_ITERATIONS,
 ) -> JobResult:
     """Fit a linear support vector machine to all labelled lines and classify the same lines.
 
-    Writes ``predictions``, ``model`` and ``quarantine``.
+    Writes ``predictions``, ``quarantine`` and, if any line is well-formed, ``model``.
     """
     job = JobOutput(lines.sparkSession, output)
     with job.intake(lines, replace(LABELED_POINTS, vector_size=size)) as points:
-        model = fit_svm(points, size)
+        model = fit_svm(points, size, penalty, iterations)
         scored = score_linear(points, {0: model}, size)
         columns = ("file_name", "line_id", "label", "margin", "prediction")
         predictions = job.write("predictions", scored.select(*columns))
-    job.save(model)
-    job.report_row("metrics", classification_metrics(predictions))
+    metrics = classification_metrics(predictions).first()
+    if metrics.n_rows:
+        job.save(model, feed=LABELED_POINTS.feed, penalty=penalty, iterations=iterations)
+    job.report("metrics", metrics.asDict())
     return job.finish(predictions)
 
 
 def kmeans_clustering(
-    lines: DataFrame, output: str, size: int = POINT_SIZE, clusters: int = CLUSTERS
+    lines: DataFrame,
+    output: str,
+    size: int = POINT_SIZE,
+    clusters: int = CLUSTERS,
+    starts: int = kmeans.STARTS,
+    iterations: int = kmeans.MAX_ITERATIONS,
 ) -> JobResult:
-    """Cluster all point lines by k-means from ten random starts.
+    """Cluster all point lines by k-means from several random starts.
 
     Writes ``clusters`` (those that have points), ``assignments``, ``model`` and ``quarantine``.
     """
     job = JobOutput(lines.sparkSession, output)
     with job.intake(lines, replace(POINTS, vector_size=size)) as points:
-        models = fit_kmeans(points, [clusters])
+        models = kmeans.fit_kmeans(points, [clusters], starts=starts, max_iterations=iterations)
         columns = ("file_name", "line_id", "cluster", "centre", "distance")
         assignments = job.write("assignments", assign_clusters(points, models).select(*columns))
     if models:
-        job.save(models[clusters])
+        job.save(models[clusters], feed=POINTS.feed, starts=starts, iterations=iterations)
     costs = assignments.groupBy("cluster", "centre").agg(
         F.count("*").alias("n_points"),
         F.sum("distance").alias("sum_distance"),
@@ -87,22 +118,158 @@ def kmeans_clustering(
     return job.finish(written)
 
 
+def fit_any_width(
+    labeled_lines: DataFrame | None,
+    point_lines: DataFrame | None,
+    output: str,
+    labeled_size: int = ANY_SIZE,
+    point_size: int = ANY_SIZE,
+    penalty: float = PENALTY,
+    iterations: int = MAX_ITERATIONS,
+    clusters: int = CLUSTERS,
+    starts: int = kmeans.STARTS,
+    kmeans_iterations: int = kmeans.MAX_ITERATIONS,
+) -> JobResult:
+    """Find each feed's width, then fit both linear models and k-means at those widths.
+
+    Writes ``summary`` and, for each feed with usable lines, a folder of its name that holds its
+    models, its ``quarantine`` and a report of its own.
+    """
+    spark = (labeled_lines or point_lines).sparkSession
+    job = JobOutput(spark, output)
+
+    def fit_linear(own: JobOutput, points: DataFrame, size: int) -> list[tuple]:
+        fitted = fit_linear_models(points, size, [(LOGISTIC, penalty), (SVM, penalty)], iterations)
+        for model in fitted:
+            own.save(
+                model, model.kind, feed=LABELED_POINTS.feed, penalty=penalty, iterations=iterations
+            )
+        losses = linear_losses(score_linear(points, dict(enumerate(fitted)), size), penalty=penalty)
+        pairs = zip(fitted, sorted(losses.collect()), strict=True)
+        return [(model.kind, [model.weights], loss.objective) for model, loss in pairs]
+
+    def fit_centres(own: JobOutput, points: DataFrame, size: int) -> list[tuple]:
+        found = kmeans.best_clusterings(
+            points, [clusters], starts, max_iterations=kmeans_iterations
+        )
+        centres = sorted(found[clusters].model.centres)
+        model = ClusterModel(centres + centres[-1:] * (clusters - len(centres)))
+        own.save(model, "kmeans", feed=POINTS.feed, starts=starts, iterations=kmeans_iterations)
+        return [("kmeans", model.centres, found[clusters].sum_squared_distance.sum())]
+
+    def run(lines: DataFrame, line_format: LineFormat, n_used: int) -> list[tuple]:
+        own, size = JobOutput(spark, f"{output}/{line_format.feed}"), line_format.vector_size
+        with own.intake(lines, line_format) as points:
+            models = (fit_linear if line_format.label else fit_centres)(own, points, size)
+        n_lines = sum(each["lines"] for each in own.finish(points).report["input"].values())
+        return [(name, size, n_used, n_lines - n_used, *fit) for name, *fit in models]
+
+    feeds = (labeled_lines, LABELED_POINTS, labeled_size), (point_lines, POINTS, point_size)
+    runs, widths = [], {}
+    for lines, line_format, declared in feeds:
+        if lines is not None:
+            counts = widths[line_format.feed] = count_widths(spread(lines), line_format)
+            if counts or declared:
+                size = _chosen_size(counts, declared)
+                runs.append(
+                    partial(run, lines, replace(line_format, vector_size=size), counts[size])
+                )
+    job.report("widths", widths)
+    summary = inline_rows(
+        spark,
+        [row for rows in concurrently(spark, runs) for row in rows],
+        "model string, width int, n_used bigint, n_rejected bigint, "
+        "parameters array<array<double>>, objective double",
+    )
+    return job.finish(job.write("summary", summary))
+
+
+def _chosen_size(counts: Mapping[int, int], declared: int) -> int:
+    """The declared number of features, or else the most common one and on a tie the least."""
+    size = declared or max(sorted(counts), key=counts.get, default=None)
+    if size not in counts:
+        raise ValueError(f"No line has {declared or 'any'} features; lines by width: {counts}")
+    return size
+
+
+def _scan(
+    spark: SparkSession, line_format: LineFormat, path: str, size: int
+) -> tuple[DataFrame, int]:
+    lines = scan_feed(spark, line_format, training=path)
+    return lines, _chosen_size(count_widths(lines, line_format), size)
+
+
 def logistic_training_error_from_files(
-    spark: SparkSession, points: str, output: str, size: int = LABELED_POINT_SIZE
+    spark: SparkSession,
+    points: str,
+    output: str,
+    size: int = ANY_SIZE,
+    penalty: float = PENALTY,
+    iterations: int = MAX_ITERATIONS,
 ) -> JobResult:
-    """Fit logistic regression to labelled point files and report its training error."""
-    return logistic_training_error(scan_feed(spark, LABELED_POINTS, training=points), output, size)
+    """Fit logistic regression to labelled point files and report its training error.
+
+    Size 0 stands for the most common number of features. A size that no line has is an error.
+    """
+    lines, size = _scan(spark, LABELED_POINTS, points, size)
+    return logistic_training_error(lines, output, size, penalty, iterations)
 
 
 def svm_training_predictions_from_files(
-    spark: SparkSession, points: str, output: str, size: int = LABELED_POINT_SIZE
+    spark: SparkSession,
+    points: str,
+    output: str,
+    size: int = ANY_SIZE,
+    penalty: float = PENALTY,
+    iterations: int = MAX_ITERATIONS,
 ) -> JobResult:
-    """Fit a support vector machine to labelled point files and classify their points."""
-    return svm_training_predictions(scan_feed(spark, LABELED_POINTS, training=points), output, size)
+    """Fit a support vector machine to labelled point files and classify their points.
+
+    Size 0 stands for the most common number of features. A size that no line has is an error.
+    """
+    lines, size = _scan(spark, LABELED_POINTS, points, size)
+    return svm_training_predictions(lines, output, size, penalty, iterations)
 
 
 def kmeans_clustering_from_files(
-    spark: SparkSession, points: str, output: str, size: int = POINT_SIZE, clusters: int = CLUSTERS
+    spark: SparkSession,
+    points: str,
+    output: str,
+    size: int = ANY_SIZE,
+    clusters: int = CLUSTERS,
+    starts: int = kmeans.STARTS,
+    iterations: int = kmeans.MAX_ITERATIONS,
 ) -> JobResult:
-    """Cluster point files by k-means and report the centres and the total distance."""
-    return kmeans_clustering(scan_feed(spark, POINTS, training=points), output, size, clusters)
+    """Cluster point files by k-means and report the centres and the total distance.
+
+    Size 0 stands for the most common number of features. A size that no line has is an error.
+    """
+    lines, size = _scan(spark, POINTS, points, size)
+    return kmeans_clustering(lines, output, size, clusters, starts, iterations)
+
+
+def fit_any_width_from_files(
+    spark: SparkSession,
+    output: str,
+    labeled_points: str = "",
+    points: str = "",
+    labeled_size: int = ANY_SIZE,
+    point_size: int = ANY_SIZE,
+    penalty: float = PENALTY,
+    iterations: int = MAX_ITERATIONS,
+    clusters: int = CLUSTERS,
+    starts: int = kmeans.STARTS,
+    kmeans_iterations: int = kmeans.MAX_ITERATIONS,
+) -> JobResult:
+    """Fit linear models to labelled point files and k-means to plain ones, at any width.
+
+    Size 0 stands for the most common number of features. A size that no line has is an error.
+    """
+    if not (labeled_points or points):
+        raise ValueError("Name labelled point files, plain point files or both")
+    feeds = [
+        scan_feed(spark, line_format, training=path) if path else None
+        for line_format, path in ((LABELED_POINTS, labeled_points), (POINTS, points))
+    ]
+    settings = penalty, iterations, clusters, starts, kmeans_iterations
+    return fit_any_width(*feeds, output, labeled_size, point_size, *settings)

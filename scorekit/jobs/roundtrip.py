@@ -17,8 +17,11 @@ from scorekit.models.tree_fitting import fit_tree
 from scorekit.models.trees import TreeModel
 from scorekit.operators.datasets import held_out_rows, training_rows
 from scorekit.runtime import concurrently
+from scorekit.sources.line_formats import CONNECTIONS, LABELED_POINTS, POINTS
 from scorekit.sources.schemas import LABELED_POINT_SIZE, POINT_SIZE
 
+_FEEDS = {"tree": CONNECTIONS, "svm": LABELED_POINTS, "kmeans": POINTS}
+
 
 def model_roundtrip(
     connections: DataFrame, labeled_points: DataFrame, plain_points: DataFrame, output: str
@@ -47,7 +50,7 @@ def model_roundtrip(
     ]
     results = []
     for name, model, rows, row_id in cases:
-        reloaded = load_model(spark, job.save(model, name))
+        reloaded = load_model(spark, job.save(model, name, feed=_FEEDS[name].feed))
         before = _with_prediction(rows, model, "prediction_before")
         after = _with_prediction(before, reloaded, "prediction_after")
         identity = F.lit(name).alias("model"), F.col(row_id).alias("row_id")
@@ -59,7 +62,7 @@ def _with_prediction(
     rows: DataFrame, model: TreeModel | LinearModel | ClusterModel, name: str
 ) -> DataFrame:
     if isinstance(model, TreeModel):
-        return rows.withColumn(name, model.prediction())
+        return model.score(rows, name)
     if isinstance(model, LinearModel):
         scored = score_linear(rows, {0: model}, len(model.weights))
         return scored.select(*rows.columns, F.col("prediction").alias(name))

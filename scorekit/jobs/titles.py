@@ -1,11 +1,11 @@
 """Jobs that learn from labelled element files where titles are, and find them on new pages."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.domains.elements import attach_text, title_candidates, with_label
+from scorekit.domains.elements import attach_text, is_candidate, with_feature_text, with_label
 from scorekit.domains.title_models import (
     FULL_TREE,
     GEOMETRY_TREE,
@@ -15,14 +15,15 @@ from scorekit.domains.title_models import (
 )
 from scorekit.jobs.output import JobOutput, JobResult
 from scorekit.models.storage import load_model
-from scorekit.models.tree_fitting import fit_tree
+from scorekit.models.text import MAX_ITERATIONS, PENALTY
+from scorekit.models.tree_fitting import TreeSpec, fit_tree
 from scorekit.models.trees import TreeModel, describe_tree
 from scorekit.operators.datasets import held_out_rows, training_rows
 from scorekit.operators.metrics import classification_metrics, prediction_counts
 from scorekit.operators.ordering import number_rows
 from scorekit.operators.partitioning import spread
-from scorekit.operators.predictions import filter_correct, filter_predicted, mark_correct
-from scorekit.runtime import cached
+from scorekit.operators.predictions import filter_predicted, mark_correct
+from scorekit.runtime import alongside, scratch_path
 from scorekit.sources import filesystem
 from scorekit.sources.element_text import (
     check_text_files,
@@ -31,57 +32,71 @@ from scorekit.sources.element_text import (
     unreadable_files,
 )
 from scorekit.sources.line_formats import ELEMENTS
+from scorekit.sources.tables import write_table
 from scorekit.sources.text_files import scan_feed
 
 
-def extract_titles(lines: DataFrame, text_files: DataFrame, output: str) -> JobResult:
+def extract_titles(
+    lines: DataFrame,
+    text_files: DataFrame,
+    output: str,
+    penalty: float = PENALTY,
+    iterations: int = MAX_ITERATIONS,
+) -> JobResult:
     """Fit the token model, score the testing pages and look up the text of predicted titles.
 
     Writes ``titles``, ``candidates``, ``model``, ``quarantine`` and ``unreadable_texts``.
     """
-    job = JobOutput(lines.sparkSession, output)
-    with (
-        cached(check_text_files(spread(text_files))) as files,
-        job.writing("unreadable_texts", lambda: unreadable_files(files)),
-    ):
-        with job.intake(lines, ELEMENTS) as elements:
-            model = fit_token_model(training_rows(elements))
-            job.save(model)
-            scores = model.score(title_candidates(held_out_rows(elements)))
-            scored = job.write("candidates", number_rows(scores, ["page_id"], "line_id"))
-        job.report_row("predictions", prediction_counts(scored))
-        titles = attach_text(filter_predicted(scored), element_texts(files))
+    spark = lines.sparkSession
+    job = JobOutput(spark, output)
+
+    def parse_texts() -> DataFrame:
+        files = write_table(check_text_files(spread(text_files)), scratch_path(spark, "texts"))
+        job.write("unreadable_texts", unreadable_files(files))
+        return element_texts(files)
+
+    with alongside(spark, parse_texts) as texts, job.intake(lines, ELEMENTS) as elements:
+        model = fit_token_model(training_rows(elements), penalty, iterations)
+        job.save(model, feed=ELEMENTS.feed, penalty=penalty, iterations=iterations)
+        numbered = number_rows(
+            held_out_rows(elements).where(is_candidate()), ["page_id"], "line_id"
+        )
+        scored = job.write("candidates", model.score(with_feature_text(numbered)))
+    with alongside(spark, lambda: job.report_row("predictions", prediction_counts(scored))):
+        titles = attach_text(filter_predicted(scored), texts.result())
         columns = ("page_id", "line_id", "id", "tag", "text", "probability")
         written = job.write("titles", titles.select(*columns))
     return job.finish(written)
 
 
-def title_tree(lines: DataFrame, output: str) -> JobResult:
-    """Fit the depth-5 tree on all features, measure it, save it, reload it and measure it again.
+def title_tree(lines: DataFrame, output: str, spec: TreeSpec = FULL_TREE) -> JobResult:
+    """Fit the tree on all features, measure it, save it, reload it and measure it again.
 
-    Writes ``predictions``, ``correct``, ``model``, ``tree`` and ``quarantine``.
+    Writes ``predictions``, ``model``, ``tree`` and ``quarantine``. The rightly classified rows are
+    the partition ``correct=true`` of the predictions.
     """
     spark = lines.sparkSession
     job = JobOutput(spark, output)
     with job.intake(lines, ELEMENTS) as elements:
         labelled = with_label(elements)
-        tree = fit_tree(training_rows(labelled), replace(FULL_TREE, row_id="line_id"))
-        scored = held_out_rows(labelled).withColumn("prediction", tree.prediction())
-        job.report_row("metrics_before_saving", classification_metrics(scored))
-        predictions = _deliver_tree(job, load_model(spark, job.save(tree)), labelled)
+        tree = fit_tree(training_rows(labelled), spec)
+        before = classification_metrics(tree.score(held_out_rows(labelled)))
+        with alongside(spark, lambda: job.report_row("metrics_before_saving", before)):
+            reloaded = load_model(spark, job.save(tree, feed=ELEMENTS.feed, **asdict(spec)))
+            predictions = _deliver_tree(job, reloaded, labelled)
     return job.finish(predictions)
 
 
-def title_tree_geometry(lines: DataFrame, output: str) -> JobResult:
-    """Fit the depth-4 tree on tag code and geometry, and classify the testing lines.
+def title_tree_geometry(lines: DataFrame, output: str, spec: TreeSpec = GEOMETRY_TREE) -> JobResult:
+    """Fit the tree on tag code and geometry, and classify the testing lines.
 
-    Writes ``predictions``, ``correct``, ``model``, ``tree`` and ``quarantine``.
+    Writes the same tables as :func:`title_tree`.
     """
     job = JobOutput(lines.sparkSession, output)
     with job.intake(lines, ELEMENTS) as elements:
         labelled = with_label(elements)
-        tree = fit_tree(training_rows(labelled), replace(GEOMETRY_TREE, row_id="line_id"))
-        job.save(tree)
+        tree = fit_tree(training_rows(labelled), spec)
+        job.save(tree, feed=ELEMENTS.feed, **asdict(spec))
         predictions = _deliver_tree(job, tree, labelled)
     return job.finish(predictions)
 
@@ -89,10 +104,9 @@ def title_tree_geometry(lines: DataFrame, output: str) -> JobResult:
 def _deliver_tree(job: JobOutput, tree: TreeModel, labelled: DataFrame) -> DataFrame:
     """Describe the tree, then write, measure and return its predictions for the testing lines."""
     with job.writing("tree", lambda: describe_tree(tree, training_rows(labelled))):
-        scored = held_out_rows(labelled).withColumn("prediction", tree.prediction())
-        predictions = job.write("predictions", mark_correct(scored))
+        scored = mark_correct(tree.score(held_out_rows(labelled)))
+        predictions = job.write("predictions", scored, partition_by=["correct"])
         job.report_row("metrics", classification_metrics(predictions))
-        job.write("correct", filter_correct(predictions))
     return predictions
 
 
@@ -105,7 +119,7 @@ def title_naive_bayes(lines: DataFrame, output: str) -> JobResult:
     with job.intake(lines, ELEMENTS) as elements:
         labelled = with_label(elements)
         model = fit_field_bayes(training_rows(labelled))
-        job.save(model)
+        job.save(model, feed=ELEMENTS.feed)
         scored = model.score(with_field_terms(held_out_rows(labelled)))
         predictions = job.write("predictions", scored.drop("indices", "entries"))
     job.report_row("metrics", classification_metrics(predictions))
@@ -113,34 +127,53 @@ def title_naive_bayes(lines: DataFrame, output: str) -> JobResult:
 
 
 def extract_titles_from_files(
-    spark: SparkSession, training: str, testing: str, texts: str, output: str
+    spark: SparkSession,
+    training: str,
+    testing: str,
+    texts: str,
+    output: str,
+    penalty: float = PENALTY,
+    iterations: int = MAX_ITERATIONS,
 ) -> JobResult:
     """Find the titles of the testing pages and deliver their text.
 
-    An element file and a JSON file belong together if their names agree up to the first dot, or
-    if ``testing`` and ``texts`` each name just one file.
+    An element file and a JSON file belong together if their paths within the two inputs differ only
+    in the extension, or if ``testing`` and ``texts`` each name just one file.
     """
     lines = scan_feed(spark, ELEMENTS, training=training, testing=testing)
     text_files = scan_text_files(spark, texts)
     if filesystem.is_file(spark, testing) and filesystem.is_file(spark, texts):
         only_page = F.lit(0).cast("bigint")
         lines, text_files = (rows.withColumn("page_id", only_page) for rows in (lines, text_files))
-    return extract_titles(lines, text_files, output)
+    return extract_titles(lines, text_files, output, penalty, iterations)
 
 
 def title_tree_from_files(
-    spark: SparkSession, training: str, testing: str, output: str
+    spark: SparkSession,
+    training: str,
+    testing: str,
+    output: str,
+    depth: int = FULL_TREE.max_depth,
+    bins: int = FULL_TREE.max_bins,
 ) -> JobResult:
-    """Find titles with a depth-5 decision tree, and save the tree."""
-    return title_tree(scan_feed(spark, ELEMENTS, training=training, testing=testing), output)
+    """Find titles with a decision tree on all features, and save the tree."""
+    lines = scan_feed(spark, ELEMENTS, training=training, testing=testing)
+    return title_tree(lines, output, replace(FULL_TREE, max_depth=depth, max_bins=bins))
 
 
 def title_tree_geometry_from_files(
-    spark: SparkSession, training: str, testing: str, output: str
+    spark: SparkSession,
+    training: str,
+    testing: str,
+    output: str,
+    depth: int = GEOMETRY_TREE.max_depth,
+    bins: int = GEOMETRY_TREE.max_bins,
 ) -> JobResult:
-    """Find titles with a depth-4 decision tree on tag code and geometry."""
+    """Find titles with a decision tree on tag code and geometry."""
     lines = scan_feed(spark, ELEMENTS, training=training, testing=testing)
-    return title_tree_geometry(lines, output)
+    return title_tree_geometry(
+        lines, output, replace(GEOMETRY_TREE, max_depth=depth, max_bins=bins)
+    )
 
 
 def title_naive_bayes_from_files(

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 
 from scorekit import cli
 from scorekit.jobs.overheating import predict_overheating
-from scorekit.jobs.upserts import merge_elements, write_predictions
+from scorekit.jobs.upserts import (
+    merge_elements,
+    read_merge_quarantine,
+    read_merged_elements,
+    write_predictions,
+)
 from scorekit.jobs.validation import (
     quarantine_lines,
     validated_element_texts,
@@ -25,7 +30,7 @@ from scorekit.sources.tables import read_table, table_path
 from scorekit.sources.text_files import scan_feed
 from scorekit.sources.versioned import VersionedTable, VersionLog
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_same_rows, duck, tuples
+from tests.support import arrow_table, assert_same_rows, duck, settings, tuples
 
 PAGE = """\
 DIV, 227, 0, 0, 0, 0, 0, 0, 9, unknown
@@ -95,6 +100,14 @@ def test_extract_titles_keeps_pages_with_equal_geometry_apart(output, pages, tmp
     }
 
 
+def test_pages_whose_names_begin_alike_get_their_own_titles(output, pages, tmp_path):
+    names = ("www.a.test", "www.b.test")
+    pages["testing"] = write_files(tmp_path / "named", {f"{name}.txt": PAGE for name in names})
+    texts = write_files(tmp_path / "texts", {f"{name}.json": heading_file(name) for name in names})
+    run("extract-titles", **pages, texts=texts, output=output.path)
+    assert output.rows("titles", "text") == [(name,) for name in names]
+
+
 def test_one_testing_file_and_one_text_file_belong_together(output, pages, tmp_path):
     texts = write_files(tmp_path / "texts", {"lookup.json": heading_file("Only")})
     pages["testing"] /= "2.txt"
@@ -137,7 +150,7 @@ def test_geometry_tree_writes_only_right_rows_as_correct(output, pages):
     (pages["testing"] / "3.txt").write_text(PAGE.replace("title", "unknown"))
     run("title-tree-geometry", **pages, output=output.path)
     assert output.report["metrics"]["accuracy"] == 7 / 8
-    assert output.rows("correct", "correct") == [(True,)] * 7
+    assert output.rows("predictions/correct=true", "label", "prediction") == [(0, 0)] * 6 + [(1, 1)]
 
 
 def test_title_naive_bayes_reports_accuracy_in_percent(output, pages):
@@ -245,13 +258,13 @@ def test_a_merge_can_be_stopped_resumed_and_repeated(spark, awkward_dir, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(VersionLog, "publish", stop_before_publishing_elements)
         merge_elements(lines.where("page_id <> 1"), str(tmp_path), measured)
-    assert tuples(VersionedTable(spark, str(tmp_path / "elements")).read()) == first
+    assert tuples(read_merged_elements(spark, str(tmp_path))) == first
 
     expected = duck(awkward_dir, MERGE_ELEMENT_FILES).fetchall()
     for delivery in (lines.where("page_id <> 1"), lines):
         assert_same_rows(merge_elements(delivery, str(tmp_path), measured).collect(), expected)
     n_merged = sum(origin != "kept" for _, _, origin, *_ in expected)
-    quarantine = VersionedTable(spark, str(tmp_path / "quarantine")).read()
+    quarantine = read_merge_quarantine(spark, str(tmp_path))
     assert quarantine.count() == lines.count() - n_merged
 
 
@@ -259,11 +272,33 @@ def test_element_files_can_start_a_new_table(spark, pages, tmp_path):
     run("merge-elements", files=pages["testing"], dataset="testing", folder=tmp_path / "store")
     (pages["testing"] / "2.txt").write_text(PAGE.splitlines()[1])
     run("merge-elements", files=pages["testing"], dataset="testing", folder=tmp_path / "store")
-    table = VersionedTable(spark, str(tmp_path / "store" / "elements")).read()
+    table = read_merged_elements(spark, str(tmp_path / "store"))
     third_page = [(3, position, tag) for position, tag in enumerate(["DIV", "A", "H1", "P"])]
     assert tuples(table, "page_id", "position", "tag") == [(2, 0, "A"), *third_page]
 
 
+def test_a_merge_writes_only_its_pages_and_is_the_same_however_files_are_split(spark, tmp_path):
+    store = str(tmp_path / "store")
+    first = write_files(tmp_path / "first", {f"www.{name}.test.txt": PAGE for name in "abcdefgh"})
+    second = write_files(tmp_path / "second", {"www.z.test.txt": PAGE})
+
+    def tables() -> list:
+        return [
+            tuples(read(spark, store)) for read in (read_merged_elements, read_merge_quarantine)
+        ]
+
+    for files in (first, second):
+        run("merge-elements", files=files, dataset="testing", folder=store)
+    before = tables()
+    assert list(map(len, before)) == [9 * 4, 9]
+    assert spark.read.parquet(f"{store}/elements/data/*").count() == 9 * 4
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        run("merge-elements", files=first, dataset="testing", folder=store)
+    assert tables() == before
+    run("compact-elements", folder=store)
+    assert tables() == before
+
+
 def test_scores_are_upserted_from_a_parquet_path(spark, awkward_dir, tmp_path):
     run("write-predictions", scores=table_path(awkward_dir, "score_log"), table=tmp_path)
     n_expected = len(duck(awkward_dir, WRITE_PREDICTIONS).fetchall())
