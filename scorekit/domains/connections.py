@@ -4,20 +4,24 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.functions.labels import label_unless
+from scorekit.functions.labels import class_label, label_unless
 from scorekit.functions.vectors import assemble_features, columns_are_finite
 from scorekit.models.clusters import assign_clusters
 from scorekit.models.kmeans import fit_kmeans
-from scorekit.models.tree_fitting import TreeSpec, fit_tree
+from scorekit.models.tree_fitting import TreeSpec, coded_vector, fit_tree
 from scorekit.models.trees import score_trees
 from scorekit.operators.categories import distinct_categories, encode_categories
 from scorekit.operators.datasets import having, held_out_rows, training_rows, with_fold
 from scorekit.operators.metrics import classification_metrics
+from scorekit.operators.partitioning import in_fixed_layout
+from scorekit.operators.predictions import with_prediction
 from scorekit.operators.profiling import feature_summary
-from scorekit.runtime import concurrently
+from scorekit.runtime import checkpointed, concurrently
 from scorekit.sources.schemas import CONNECTION
 from scorekit.sources.tables import inline_rows
 
@@ -28,7 +32,7 @@ NUMERIC = tuple(name for name in FEATURES if name not in CATEGORICAL)
 # The outcome of a harmless connection; the full stop is part of it.
 NORMAL = "normal."
 
-INTRUSION_TREE = TreeSpec(CATEGORICAL, NUMERIC, max_depth=4, max_bins=100, row_id="connection_id")
+INTRUSION_TREE = TreeSpec(CATEGORICAL, NUMERIC, max_depth=4, max_bins=100)
 ATTACK_TYPE_TREE = replace(INTRUSION_TREE, max_depth=5)
 
 
@@ -67,7 +71,38 @@ def classify_attack_types(connections: DataFrame) -> DataFrame:
     """Learn one class per outcome, and add ``predicted_outcome`` to the complete testing rows."""
     usable = complete(connections)
     tree = fit_tree(with_known_outcome(training_rows(usable)), ATTACK_TYPE_TREE, label="outcome")
-    return held_out_rows(usable).withColumn("predicted_outcome", tree.predicted_class())
+    return tree.score(held_out_rows(usable), "predicted_outcome", tree.predicted_class())
+
+
+def forest_scores(
+    connections: DataFrame, n_trees: int = 50, max_depth: int = 8, seed: int = 0
+) -> DataFrame:
+    """Fit a random forest, and add its ``probability`` and ``prediction`` to the testing rows.
+
+    Rows must be complete, and their categories come back as codes. Without training rows both new
+    columns are null.
+    """
+    usable = with_label(complete(connections))
+    dictionary = checkpointed(distinct_categories(training_rows(usable), CATEGORICAL))
+    coded = encode_categories(usable, dictionary, CATEGORICAL, "connection_id")
+    n_rows, attack_share = training_rows(usable).agg(F.count("*"), F.avg("label")).first()
+    if attack_share in (None, 0, 1):
+        constant = F.lit(attack_share).cast("double")
+        return with_prediction(held_out_rows(coded).withColumn("probability", constant))
+    sizes = dict(dictionary.groupBy("field").count().collect())
+    # An unseen value has the code after the last. Spark sends it where it sends unlisted codes.
+    arities = [min(sizes[field] + 1, n_rows) for field in CATEGORICAL]
+    features = coded_vector([*CATEGORICAL, *NUMERIC], arities)
+    training = in_fixed_layout(
+        training_rows(coded).select("connection_id", "label", *FEATURES), n_rows
+    )
+    estimator = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=max_depth, maxBins=max(32, *arities), seed=seed
+    )
+    forest = estimator.fit(training.select(features, class_label("label")))
+    scored = forest.transform(held_out_rows(coded).select("*", features))
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return with_prediction(scored.select(*coded.columns, probability))
 
 
 def tune_tree_depth(
@@ -103,7 +138,7 @@ def anomaly_scores(connections: DataFrame, clusters: int = 8, starts: int = 3) -
     """Cluster normal training traffic and add ``cluster`` and ``distance`` to the testing rows.
 
     Distances are in standard deviations of that baseline, over the features that vary in it.
-    Without a baseline there is nothing to be near to, and no rows are returned.
+    Without a baseline there is nothing to be near to, and both are null.
     """
     usable = complete(connections)
     is_normal = F.col("outcome") == NORMAL
@@ -113,4 +148,8 @@ def anomaly_scores(connections: DataFrame, clusters: int = 8, starts: int = 3) -
     points = usable.withColumn("features", F.expr(f"array({', '.join(standardised) or '0D'})"))
     baseline = training_rows(points).where(is_normal)
     models = fit_kmeans(baseline, [clusters], starts=starts, spread_starts=True)
+    if not models:
+        return held_out_rows(usable).selectExpr(
+            "*", "int(NULL) AS cluster", "double(NULL) AS distance"
+        )
     return assign_clusters(held_out_rows(points), models).drop("model_id", "centre", "features")

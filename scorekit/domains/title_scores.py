@@ -1,5 +1,7 @@
 """Scores that title models have logged for elements: the current ones, page by page."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,3 +100,34 @@ def rank_metrics(scored: DataFrame) -> DataFrame:
             F.avg(1 / rank).alias("mean_reciprocal_rank"),
         )
     )
+
+
+def f1_intervals(scored: DataFrame, n_resamples: int = 4000, seed: int = 0) -> DataFrame:
+    """Give each model's F1 with a 95% interval from resampling whole pages.
+
+    F1 needs just two counts of a page, and most pages have the same few. So pages are counted by
+    those, and a resample is one multinomial draw over the kinds, however many pages there are.
+    """
+    label, prediction = F.col("label"), F.col("prediction")
+    kinds = (
+        scored.groupBy(*_PAGE)
+        .agg(F.sum(2 * label * prediction).alias("hits"), F.sum(label + prediction).alias("tries"))
+        .groupBy("model", "hits", "tries")
+        .count()
+    )
+
+    def resample(own: pa.Table) -> pa.Table:
+        own = own.sort_by([("hits", "ascending"), ("tries", "ascending")])
+        hits, tries, counts = (own[name].to_numpy() for name in ("hits", "tries", "count"))
+        random, n_pages = np.random.default_rng(seed), counts.sum()
+
+        def f1(drawn: np.ndarray) -> float:
+            return drawn @ hits / max(drawn @ tries, 1)
+
+        scores = [f1(random.multinomial(n_pages, counts / n_pages)) for _ in range(n_resamples)]
+        low, high = np.quantile(scores, [0.025, 0.975])
+        measures = {"n_pages": [n_pages], "f1": [f1(counts)], "f1_low": [low], "f1_high": [high]}
+        return pa.table({"model": own["model"][:1], **measures})
+
+    schema = "model string, n_pages bigint, f1 double, f1_low double, f1_high double"
+    return kinds.groupBy("model").applyInArrow(resample, schema)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from scorekit.functions.labels import class_of_probability
 from scorekit.functions.metrics import probability_bin
 from scorekit.functions.vectors import total
+from scorekit.operators.joins import broadcast_if_small
 from scorekit.operators.metrics import with_confusion_rates
 from scorekit.operators.ordering import running_totals
+from scorekit.runtime import checkpointed
 
 
 def _class_counts() -> list[Column]:
@@ -90,8 +92,10 @@ def best_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         "positives_above + positives AS tp",
         "negatives_above + negatives AS fp",
     )
-    totals = levels.groupBy(*by).agg(F.sum("positives").alias("n_positive"))
-    counts = levels.join(totals, list(by)).withColumn("fn", F.col("n_positive") - F.col("tp"))
+    totals = checkpointed(levels.groupBy(*by).agg(F.sum("positives").alias("n_positive")))
+    counts = levels.join(broadcast_if_small(totals), list(by)).selectExpr(
+        "*", "n_positive - tp AS fn"
+    )
     columns = ("min_probability", "tp", "fp", "fn", "precision", "recall", "f1")
     best = F.max_by(F.struct(*columns), F.struct("f1", "min_probability"))
     return with_confusion_rates(counts).groupBy(*by).agg(best.alias("best")).select(*by, "best.*")

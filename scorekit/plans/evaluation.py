@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorekit.domains import elements, title_scores
 from scorekit.functions.times import week_start
+from scorekit.models.isotonic import recalibrate
 from scorekit.operators import curves, metrics, predictions
 from scorekit.operators.partitioning import spread
 from scorekit.runtime import checkpointed
@@ -98,6 +99,17 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.withColumnRenamed("positive_share", "title_share")
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct each model's probabilities to the observed title rates, keeping their order."""
+    scores = pair_labels(spark, data_dir).select("model", "element_id", "probability", "label")
+    return recalibrate(scores, "model", "element_id")
+
+
+def title_f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a 95% confidence interval on each model's F1, by resampling whole pages."""
+    return title_scores.f1_intervals(_scored(spark, data_dir))
+
+
 def title_rank_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how high each model ranks the true title among a page's scored elements."""
     return title_scores.rank_metrics(_scored(spark, data_dir))

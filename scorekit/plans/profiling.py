@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorekit.domains import connections, elements, readings
 from scorekit.operators import sketches
+from scorekit.operators.correlation import pairwise_correlations
 from scorekit.operators.datasets import held_out_rows, training_rows
 from scorekit.operators.ordering import preview
 from scorekit.operators.profiling import best_splits, feature_shift, feature_summary
@@ -68,6 +69,11 @@ def connection_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_shift(read_table(spark, data_dir, "net_connections"), connections.NUMERIC)
 
 
+def connection_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every pair of numeric connection features, to find redundant ones."""
+    return pairwise_correlations(_training(spark, data_dir, "net_connections"), connections.NUMERIC)
+
+
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values of each element feature, and of title tokens."""
     pools = {field: [field] for field in elements.FEATURES} | {"token": elements.TOKEN_FIELDS}

@@ -112,3 +112,21 @@ FROM widest
 QUALIFY distance >= max(distance) OVER (PARTITION BY field) - 1e-12
 ORDER BY field, threshold
 """
+
+CONNECTION_FEATURE_CORRELATIONS = f"""
+WITH fields AS (SELECT unnest({NUMERIC_FEATURES}) AS field),
+finite AS (
+    SELECT connection_id, field, value FROM {_CONNECTION_VALUES}
+    WHERE dataset = 'training' AND isfinite(value)
+),
+measured AS (
+    SELECT a.field AS field_a, b.field AS field_b, count(*) AS n,
+        CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN corr(a.value, b.value) END AS correlation
+    FROM finite a JOIN finite b USING (connection_id)
+    GROUP BY field_a, field_b
+)
+SELECT a.field AS field_a, b.field AS field_b, coalesce(n, 0) AS n_rows, correlation
+FROM fields a JOIN fields b ON a.field[2:]::INTEGER < b.field[2:]::INTEGER
+LEFT JOIN measured ON (measured.field_a, measured.field_b) = (a.field, b.field)
+"""

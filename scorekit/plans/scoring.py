@@ -1,17 +1,22 @@
 """Queries that apply the models in the ``saved_models`` table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.domains import connections
 from scorekit.domains.points import valid_dense, valid_sparse, with_binary_label
-from scorekit.models import clusters, linear, trees
+from scorekit.models import clusters, linear, tree_analysis, trees
 from scorekit.models.storage import (
+    apply_saved,
     linear_model_rows,
     saved_cluster_models,
     saved_linear_models,
     saved_trees,
 )
+from scorekit.operators.datasets import held_out_rows, training_rows
 from scorekit.operators.metrics import prediction_counts
 from scorekit.operators.ordering import top_rows
 from scorekit.operators.sketches import MAX_SKETCHING_TASKS, approx_quantiles
@@ -26,8 +31,9 @@ RADIUS_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 def _linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     points = valid_dense(read_table(spark, data_dir, "labeled_points"), LABELED_POINT_SIZE)
     saved = read_table(spark, data_dir, "saved_models")
-    models = saved_linear_models(saved.where(F.size("weights") == LABELED_POINT_SIZE))
-    return linear.score_linear(points, models, LABELED_POINT_SIZE)
+    score = partial(linear.score_linear, points, size=LABELED_POINT_SIZE)
+    fitting = saved.where(F.size("weights") == LABELED_POINT_SIZE)
+    return apply_saved(fitting, saved_linear_models, score)
 
 
 def score_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +59,13 @@ def linear_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.linear_losses(scored, by=["dataset"]).drop("n_positive")
 
 
+def _with_trees(spark: SparkSession, data_dir: str, apply: Callable) -> DataFrame:
+    return apply_saved(read_table(spark, data_dir, "saved_models"), saved_trees, apply)
+
+
 def _tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = saved_trees(read_table(spark, data_dir, "saved_models"))
-    return trees.score_trees(read_table(spark, data_dir, "net_connections"), models)
+    records = read_table(spark, data_dir, "net_connections")
+    return _with_trees(spark, data_dir, partial(trees.score_trees, records))
 
 
 def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +86,14 @@ def attack_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     known = connections.with_known_outcome(read_table(spark, data_dir, "net_connections"))
-    models = saved_trees(read_table(spark, data_dir, "saved_models"))
-    return trees.describe_trees(models, connections.with_label(known))
+    return connections.with_label(known)
+
+
+def _tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    describe = partial(trees.describe_trees, labelled=_labelled(spark, data_dir))
+    return _with_trees(spark, data_dir, describe)
 
 
 def tree_node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,23 +108,43 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.feature_importance(_tree_nodes(spark, data_dir))
 
 
-def _points_and_centres(
-    spark: SparkSession, data_dir: str
-) -> tuple[DataFrame, dict[int, clusters.ClusterModel]]:
+def prune_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each saved tree back to its best version at every size."""
+    prune = partial(tree_analysis.best_prunings, labelled=_labelled(spark, data_dir))
+    return _with_trees(spark, data_dir, prune)
+
+
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which features made a saved tree flag each testing connection, and by how much."""
+    explain = partial(
+        tree_analysis.explain_positives,
+        labelled=training_rows(_labelled(spark, data_dir)),
+        rows=held_out_rows(read_table(spark, data_dir, "net_connections")),
+    )
+    return _with_trees(spark, data_dir, explain).select(
+        "model_id", "connection_id", "field", "contribution", "base_rate", "leaf_rate"
+    )
+
+
+def _with_centres(spark: SparkSession, data_dir: str, apply: Callable) -> DataFrame:
     points = valid_dense(read_table(spark, data_dir, "plain_points"), POINT_SIZE)
-    return points, saved_cluster_models(read_table(spark, data_dir, "saved_models"))
+    saved = read_table(spark, data_dir, "saved_models")
+    return apply_saved(saved, saved_cluster_models, partial(apply, points))
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every point to its nearest centre under each saved clustering."""
-    assigned = clusters.assign_clusters(*_points_and_centres(spark, data_dir))
+    assigned = _with_centres(spark, data_dir, clusters.assign_clusters)
     return assigned.select("model_id", "point_id", "cluster", "centre", "distance")
 
 
 def cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size, total distance and total squared distance of every saved cluster."""
-    clusterings = clusters.measure_clusters(*_points_and_centres(spark, data_dir))
-    return clusters.describe_clusters(spark, clusterings).drop("centre")
+
+    def measure(points: DataFrame, models: dict[int, clusters.ClusterModel]) -> DataFrame:
+        return clusters.describe_clusters(spark, clusters.measure_clusters(points, models))
+
+    return _with_centres(spark, data_dir, measure).drop("centre")
 
 
 def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +157,7 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the saved clusterings by their silhouette over all points."""
-    return clusters.silhouette(*_points_and_centres(spark, data_dir))
+    return _with_centres(spark, data_dir, clusters.silhouette)
 
 
 def approx_cluster_radii(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,38 @@ SELECT model_id, count(*) AS n_points, count(DISTINCT cluster)::INTEGER AS n_clu
 FROM sides
 GROUP BY model_id
 """
+
+EXPLAIN_ALERTS = f"""
+WITH RECURSIVE {TREE_VISITS},
+shares AS (
+    SELECT model_id, node_id, avg((outcome <> 'normal.')::INTEGER) AS share
+    FROM visits JOIN net_connections USING (connection_id)
+    WHERE dataset = 'training'
+    GROUP BY model_id, node_id
+),
+branches AS (
+    SELECT model_id, node_id AS parent_id, field, unnest([left_id, right_id]) AS node_id
+    FROM tree_nodes
+    WHERE left_id IS NOT NULL
+),
+rates AS (
+    SELECT model_id, node_id, NULL::VARCHAR AS field, 0::DOUBLE AS change,
+        coalesce(share, 0) AS base_rate, coalesce(share, 0) AS rate
+    FROM tree_nodes LEFT JOIN shares USING (model_id, node_id)
+    WHERE node_id = 0
+    UNION ALL
+    SELECT b.model_id, b.node_id, b.field, coalesce(share - rate, 0), base_rate,
+        coalesce(share, rate)
+    FROM branches b LEFT JOIN shares USING (model_id, node_id)
+    JOIN rates ON rates.model_id = b.model_id AND rates.node_id = parent_id
+),
+alerts AS (
+    SELECT model_id, connection_id, rate AS leaf_rate
+    FROM leaves JOIN net_connections USING (connection_id) JOIN rates USING (model_id)
+    WHERE node_id = leaf_id AND prediction = 1 AND dataset = 'testing'
+)
+SELECT model_id, connection_id, field, sum(change) AS contribution, base_rate, leaf_rate
+FROM alerts JOIN visits USING (model_id, connection_id) JOIN rates USING (model_id, node_id)
+WHERE field IS NOT NULL
+GROUP BY model_id, connection_id, field, base_rate, leaf_rate
+"""

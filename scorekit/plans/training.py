@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.domains import connections, elements, points, readings, title_models
 from scorekit.models import bayes, kmeans, trees
-from scorekit.models.clusters import describe_clusters
-from scorekit.models.storage import saved_cluster_models
+from scorekit.models.clusters import ClusterModel, describe_clusters
+from scorekit.models.storage import apply_saved, saved_cluster_models
 from scorekit.models.text import fit_text_classifier
 from scorekit.models.tree_fitting import TreeSpec, fit_tree
 from scorekit.operators.datasets import having, held_out_rows, training_rows
@@ -95,6 +95,12 @@ def classify_attack_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("connection_id", "outcome", "predicted_outcome")
 
 
+def intrusion_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each testing connection its attack probability by a random forest, to rank alerts."""
+    scored = connections.forest_scores(read_table(spark, data_dir, "net_connections"))
+    return scored.select("connection_id", "outcome", "probability", "prediction")
+
+
 def building_overheating_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a separate overheating model for every building and score the systems in it."""
     distinct = readings.distinct_readings(read_table(spark, data_dir, "hvac_readings"))
@@ -110,8 +116,11 @@ def overheating_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue k-means from each saved model's centres on the current points."""
     valid = points.valid_dense(read_table(spark, data_dir, "plain_points"), POINT_SIZE)
-    models = saved_cluster_models(read_table(spark, data_dir, "saved_models"))
-    return describe_clusters(spark, kmeans.refine_centres(valid, models)).drop("sum_distance")
+
+    def refine(models: dict[int, ClusterModel]) -> DataFrame:
+        return describe_clusters(spark, kmeans.refine_centres(valid, models)).drop("sum_distance")
+
+    return apply_saved(read_table(spark, data_dir, "saved_models"), saved_cluster_models, refine)
 
 
 def connection_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +135,11 @@ def compare_title_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("model", *_TITLE_COUNTS, "f1")
 
 
+def site_title_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn where each site usually puts its title, and measure that baseline on its new pages."""
+    return title_models.site_rules(read_table(spark, data_dir, "page_elements"))
+
+
 def title_site_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the title model by site, to see how it does on sites it never saw."""
     training = training_rows(read_table(spark, data_dir, "page_elements"))

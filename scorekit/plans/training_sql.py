@@ -72,3 +72,30 @@ SELECT model_id, cluster, step_10.centre, count(point_id) AS n_points,
 FROM step_10 LEFT JOIN ({nearest("step_10")}) USING (model_id, cluster)
 GROUP BY ALL
 """
+
+SITE_TITLE_RULES = """
+WITH rules AS (
+    SELECT site_id, tag, offset_x, offset_y, count(DISTINCT page_id) AS n_pages
+    FROM page_elements
+    WHERE dataset = 'training' AND kind = 'title'
+        AND tag IS NOT NULL AND offset_x IS NOT NULL AND offset_y IS NOT NULL
+    GROUP BY site_id, tag, offset_x, offset_y
+    QUALIFY row_number()
+        OVER (PARTITION BY site_id ORDER BY n_pages DESC, offset_y, offset_x, tag) = 1
+),
+judged AS (
+    SELECT site_id, r.tag, r.offset_x, r.offset_y, coalesce(n_pages, 0) AS n_pages,
+        CASE WHEN dataset = 'testing' THEN coalesce(kind = 'title', false) END AS is_title,
+        coalesce(e.tag = r.tag AND e.offset_x = r.offset_x AND e.offset_y = r.offset_y, false)
+            AS predicted
+    FROM page_elements e LEFT JOIN rules r USING (site_id)
+    WHERE site_id IS NOT NULL
+)
+SELECT site_id, tag, offset_x, offset_y, n_pages,
+    count(*) FILTER (is_title AND predicted) AS tp,
+    count(*) FILTER (NOT is_title AND predicted) AS fp,
+    count(*) FILTER (is_title AND NOT predicted) AS fn,
+    count(*) FILTER (NOT is_title AND NOT predicted) AS tn
+FROM judged
+GROUP BY site_id, tag, offset_x, offset_y, n_pages
+"""

@@ -1,9 +1,14 @@
 """The whole jobs, run on the text files that have landed in a data folder."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorekit.jobs import intrusions, overheating, points, roundtrip, titles
-from scorekit.runtime import scratch_path
+from scorekit.jobs import intrusions, overheating, points, roundtrip, scoring, selection, titles
+from scorekit.operators.datasets import held_out_rows, training_rows
+from scorekit.runtime import concurrently, scratch_path
 from scorekit.sources.line_formats import CONNECTIONS, ELEMENTS, LABELED_POINTS, POINTS, READINGS
 from scorekit.sources.tables import read_table
 from scorekit.sources.text_files import landed_feed
@@ -77,3 +82,37 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("net_connections", "labeled_points", "plain_points")
     tables = [read_table(spark, data_dir, name) for name in names]
     return roundtrip.model_roundtrip(*tables, scratch_path(spark, "model_roundtrip")).rows
+
+
+def score_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let four jobs save their models, then score the testing lines from those folders alone."""
+    elements, records = (landed_feed(spark, data_dir, each) for each in (ELEMENTS, CONNECTIONS))
+    no_texts = read_table(spark, data_dir, "page_texts").where("false")
+
+    def fit_then_score(name: str, lines: DataFrame, fit: Callable) -> DataFrame:
+        folder = scratch_path(spark, name)
+        fit(training_rows(lines), output=f"{folder}/fit")
+        result = scoring.score_lines(held_out_rows(lines), f"{folder}/fit/model", f"{folder}/new")
+        return result.rows.select(F.lit(name).alias("job"), "line_id", "prediction", "probability")
+
+    jobs = [
+        ("extract_titles", elements, partial(titles.extract_titles, text_files=no_texts)),
+        ("title_tree", elements, titles.title_tree),
+        ("title_naive_bayes", elements, titles.title_naive_bayes),
+        ("detect_intrusions", records, intrusions.detect_intrusions),
+    ]
+    results = concurrently(spark, [partial(fit_then_score, *job) for job in jobs])
+    return reduce(DataFrame.union, results)
+
+
+def fit_any_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the width of the point lines, and fit both linear models and k-means at that width."""
+    feeds = [landed_feed(spark, data_dir, each) for each in (LABELED_POINTS, POINTS)]
+    return points.fit_any_width(*feeds, scratch_path(spark, "any_width")).rows
+
+
+def select_title_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try six title models on held-out pages, then refit, measure and save the best."""
+    lines, trials = landed_feed(spark, data_dir, ELEMENTS), selection.parse_trials(selection.TRIALS)
+    result = selection.select_title_model(lines, scratch_path(spark, "selection"), trials)
+    return result.rows.drop("settings")

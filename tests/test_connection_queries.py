@@ -11,6 +11,9 @@ from scorekit.plans.loading_sql import READ_CONNECTIONS
 from tests.node_tables import checked_accuracy
 from tests.support import duck, roc_area, tuples, write_tables
 
+PLAIN = dict.fromkeys(NUMERIC, 0.1) | {"protocol": "tcp", "service": "web", "flag": "OK"}
+PLAIN |= {"dataset": "training"}
+
 
 def complete_rows(data_dir: str, dataset: str) -> pd.DataFrame:
     statement = f"""
@@ -55,6 +58,36 @@ def test_tree_depth_is_chosen_by_accuracy(spark, sample_dir):
     assert [row for row in result if row.best] == [max(result, key=lambda row: row.accuracy)]
 
 
+def test_no_row_helps_to_fit_the_tree_that_predicts_it(spark, tmp_path):
+    # Each row has a service of its own, which gives its outcome away to any tree that saw it.
+    records = [
+        PLAIN | {
+            "connection_id": i, "service": str(i), "outcome": "flood." if i < 12 else "normal."
+        }
+        for i in range(30)
+    ]
+    result = training.tune_tree_depth(spark, write_tables(tmp_path, {"net_connections": records}))
+    assert tuples(result, "n_correct") == [(18,)] * 3
+
+
+def test_the_forest_ranks_attacks_first(spark, sample_dir):
+    rows = complete_rows(sample_dir, "testing")
+    result = training.intrusion_forest(spark, sample_dir).toPandas()
+    paired = rows.merge(result, on=["connection_id", "outcome"], validate="1:1")
+    assert len(paired) == len(rows) == len(result)
+    assert paired.groupby(list(FEATURES)).probability.nunique().max() == 1
+    known = paired[paired.outcome.notna()]
+    assert (known.label == known.prediction).mean() >= 0.92
+    assert roc_area(known.label, known.probability) >= 0.94
+
+
+def test_testing_rows_stay_without_anything_to_learn_from(spark, tmp_path):
+    records = [PLAIN | {"connection_id": 1, "dataset": "testing"}]
+    data_dir = write_tables(tmp_path, {"net_connections": records})
+    for query in (training.connection_anomalies, training.intrusion_forest):
+        assert tuples(query(spark, data_dir)) == [(1, None, None, None)]
+
+
 def test_attacks_lie_far_from_normal_traffic(spark, sample_dir):
     result = training.connection_anomalies(spark, sample_dir).toPandas()
     testing = complete_rows(sample_dir, "testing")
@@ -65,13 +98,12 @@ def test_attacks_lie_far_from_normal_traffic(spark, sample_dir):
 
 
 def test_anomaly_distance_is_in_standard_deviations_of_varying_features(spark, tmp_path):
-    plain = dict.fromkeys(NUMERIC, 0.1) | {"protocol": "tcp", "service": "web", "flag": "OK"}
-    normal = plain | {"dataset": "training", "outcome": "normal."}
+    normal = PLAIN | {"outcome": "normal."}
     records = [
         normal | {"connection_id": 1, "f0": -1.0},
         normal | {"connection_id": 2, "f0": -3.0},
         normal | {"connection_id": 3, "f0": 50.0, "outcome": "flood."},
-        plain | {"connection_id": 4, "dataset": "testing", "f0": 5.0, "f4": 99.0},
+        PLAIN | {"connection_id": 4, "dataset": "testing", "f0": 5.0, "f4": 99.0},
     ]
     data_dir = write_tables(tmp_path, {"net_connections": records})
     (row,) = training.connection_anomalies(spark, data_dir).collect()

@@ -11,10 +11,12 @@ from tests.test_exact_queries import EXACT, QUERIES
 ROWS_WITHOUT_DATA = {
     "approx_category_counts": 10,
     "choose_cluster_count": 7,
+    "compare_title_models": 4,
     "describe_title_tree": 1,
     "describe_tree": 1,
     "fit_sparse_logistic": 10_000,
     "logistic_training_error": 1,
+    "select_title_model": 6,
     "tune_linear_models": 6,
     "tune_tree_depth": 3,
 }

@@ -8,6 +8,8 @@ import re
 import pytest
 
 from scorekit.domains.elements import attach_text
+from scorekit.models.linear import LinearModel, score_sparse_by_join
+from scorekit.models.storage import saved_model_table
 from scorekit.plans.catalog import named_queries
 from tests.support import settings, tuples
 
@@ -25,6 +27,9 @@ BUDGETS = {
     "score_sparse_linear": (1, 0, False),
     "score_naive_bayes": (1, 0, False),
     "score_tree": (1, 0, False),
+    "explain_alerts": (1, 0, False),
+    "intrusion_forest": (1, 0, False),
+    "site_title_rules": (1, 1, False),
     "assign_clusters": (1, 0, True),
     "cluster_outliers": (1, 1, True),
     "connection_feature_summary": (1, 1, False),
@@ -78,6 +83,28 @@ def test_lines_and_files_are_parsed_once(plan_of):
     assert plan_of("read_element_text").count("from_json(") == 1
 
 
+def test_scores_are_not_shuffled_by_their_few_models(plan_of):
+    plan = plan_of("best_thresholds")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_weekly_plan_has_no_branch_per_week(plan_of):
+    plan = plan_of("title_weekly_refit")
+    assert "Union" not in plan and plan.count("Join") == 2
+
+
+def test_the_intercept_is_no_key_of_the_join_with_the_weights(spark):
+    points = spark.range(5).selectExpr(
+        "id AS point_id", "3 AS vector_size", "slice(array(1), 1, int(id)) AS indices",
+        "slice(array(2D), 1, int(id)) AS entries",
+    )
+    models = saved_model_table(spark, {1: LinearModel("svm", [1.0, 10.0, 100.0], 0.5)})
+    scored = score_sparse_by_join(points, models).select("margin")
+    assert tuples(scored) == [(0.5,)] + [(20.5,)] * 4
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search("Generate .*intercept", plan)
+
+
 def test_top_rows_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("worst_mistakes"))
 
