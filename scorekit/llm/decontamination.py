@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.llm.selection import ROW, broadcast_if_small, identified, per_row, without_rows
+from scorekit.llm.selection import ROW, identified, per_row, without_rows
 from scorekit.llm.templates import NAME, is_placeholder, template, tokens
+from scorekit.operators.joins import broadcast_if_small
 from scorekit.runtime import checkpointed
 
 _ALIGNMENT = (*ROW, "item_id", "item_key", "item_tokens", "shift")
@@ -200,5 +201,7 @@ def _repeats(values: Column) -> Column:
 
 def _has_run(positions: Column, length: Column) -> Column:
     """Whether distinct, sorted positions include ``length`` consecutive ones."""
-    spans = F.transform(positions, lambda first, place: F.get(positions, place + length - 1) - first)
+    spans = F.transform(
+        positions, lambda first, place: F.get(positions, place + length - 1) - first
+    )
     return F.coalesce(F.array_contains(spans, length - 1), F.lit(False))

@@ -38,7 +38,8 @@ from scorekit.operators.joins import lookup, measured_bytes
 from scorekit.runtime import checkpointed
 
 _SHARD = ("host", "shard")
-_PAGE = "host long, shard long, n_shards long, n_pages long, page_key long, page_id long, url string"
+_HOST = "host long, shard long, n_shards long, n_pages long"
+_PAGE = "page_key long, page_id long, url string"
 _BLOCKS = "text binary, sizes array<int>, slots array<long>, roles array<byte>"
 _COUNTS = "host long, n_shards long, needed long, repeat long, n long"
 _EXTRACTED = "page_id long, url string, text string, n_repeated_words long, n_furniture_words long"
@@ -75,7 +76,7 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     has no host stands alone. Ids may be null or equal; repeated rows each get the same result.
     Other columns are ignored, and an empty table gives an empty table.
     """
-    shards = map_batches(_in_shards(pages, boilerplate), _parse, f"{_PAGE}, {_BLOCKS}")
+    shards = map_batches(_in_shards(pages, boilerplate), _parse, f"{_HOST}, {_PAGE}, {_BLOCKS}")
     nominated = map_groups(shards, _SHARD, partial(_nominate, boilerplate), _COUNTS)
     count, extract = partial(_count, boilerplate), partial(_extract, boilerplate)
     counted = map_group_pairs(shards, _frequent(nominated), _SHARD, count, _COUNTS)
@@ -101,7 +102,9 @@ def _in_shards(pages: DataFrame, boilerplate: Boilerplate) -> DataFrame:
         F.col("page_id").cast("long"), F.col("url").cast("string"), utf8("html").alias("html")
     ).withColumn("page_key", F.xxhash64("page_id", "url", "html"))
     host = host_of(F.col("url"))
-    rows = rows.withColumn("host", F.when(host.isNull(), F.col("page_key")).otherwise(F.xxhash64(host)))
+    rows = rows.withColumn(
+        "host", F.when(host.isNull(), F.col("page_key")).otherwise(F.xxhash64(host))
+    )
     # A page without html still takes room.
     n_bytes = F.sum(F.octet_length("html").cast("long") + 256)
     hosts = rows.groupBy("host").agg(
@@ -117,12 +120,15 @@ def _frequent(counts: DataFrame) -> DataFrame:
     """Sum the shards' counts, and hand those that suffice to every shard of the host."""
     totals = counts.groupBy("host", "n_shards", "needed", "repeat").agg(F.sum("n").alias("n"))
     shards = F.sequence(F.lit(0), F.col("n_shards") - 1)
-    return totals.where("n >= needed").select("host", F.explode(shards).alias("shard"), "repeat", "n")
+    return totals.where("n >= needed").select(
+        "host", F.explode(shards).alias("shard"), "repeat", "n"
+    )
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for first, last in arrays.bounded_ranges(Ragged.of_bytes(batch["html"]).bounds, SLICE_BYTES):
+        bounds = Ragged.of_bytes(batch["html"]).bounds
+        for first, last in arrays.bounded_ranges(bounds, SLICE_BYTES):
             part = batch[first:last]
             pages = [page_blocks(raw.decode(errors="replace")) for raw in part["html"].to_pylist()]
             yield {

@@ -13,7 +13,9 @@ LICENSES = {
     "Apache-2.0": (PERMISSIVE, ["the Apache License, Version 2.0", "the Apache 2.0 License"]),
     "Unlicense": (PERMISSIVE, ["the Unlicense"]),
     "CC0-1.0": (PERMISSIVE, ["CC0 1.0"]),
-    "CC-BY-4.0": (PERMISSIVE, ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"]),
+    "CC-BY-4.0": (
+        PERMISSIVE, ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"]
+    ),
     "CC-BY-SA-4.0": (
         COPYLEFT,
         ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.llm.license_templates import standard_templates
-from scorekit.llm.selection import ROW, broadcast_if_small, identified, per_row
+from scorekit.llm.selection import ROW, identified, per_row
+from scorekit.operators.joins import broadcast_if_small
 from scorekit.runtime import checkpointed
 from scorekit.sources.tables import inline_rows
 
@@ -33,9 +34,9 @@ def find_licenses(
     """Return ``doc_id, row_key, first_word, last_word, license, category, dice`` for each match.
 
     ``templates`` has ``license, category, text``, and defaults to the common licences. Passages are
-    cut in three ways: across gaps of up to ``max_gap`` unknown bigrams, which suits edited texts; at
-    every gap; and also at every end of a line or sentence, which parts neighbouring notices. Known
-    bigrams count once towards a passage's size, and unknown ones each time.
+    cut in three ways: across gaps of up to ``max_gap`` unknown bigrams, which suits edited texts;
+    at every gap; and also at every end of a line or sentence, which parts neighbouring notices.
+    Known bigrams count once towards a passage's size, and unknown ones each time.
 
     A passage takes its best template, the first licence by name on a tie. A match that lies within
     another is dropped.
@@ -47,7 +48,9 @@ def find_licenses(
         templates = inline_rows(docs.sparkSession, standard_templates(), schema)
     templates = _bigram_sets(templates)
     known = broadcast_if_small(templates.select(F.explode("expected").alias("bigram")).distinct())
-    hits = _with_bigrams(identified(docs, id_column, text_column)).join(known, "bigram", "left_semi")
+    hits = _with_bigrams(identified(docs, id_column, text_column)).join(
+        known, "bigram", "left_semi"
+    )
     candidates = _passages(hits, max_gap).join(_by_passage_size(templates, threshold), "size")
 
     shared = F.size(F.array_intersect("bigrams", "expected"))

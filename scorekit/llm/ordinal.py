@@ -52,7 +52,9 @@ def fit_cumulative_link(
             break
         admitted = wanting[np.argsort(-pull[wanting])[: max(_MIN_NEW_FEATURES, len(features))]]
         features, weights = np.append(features, admitted), np.pad(weights, (0, len(admitted)))
-        cuts, weights, scores = _refit(_restricted(entries, features), ranks, cuts, weights, penalty)
+        cuts, weights, scores = _refit(
+            _restricted(entries, features), ranks, cuts, weights, penalty
+        )
         features, weights = features[weights != 0], weights[weights != 0]
     order = np.argsort(features)
     return features[order], weights[order], _thresholds(cuts)
@@ -82,7 +84,9 @@ def _restricted(entries: Entries, features: np.ndarray) -> Entries:
     places[features] = np.arange(len(features))
     columns = places[entries.columns]
     kept = np.flatnonzero(columns >= 0)
-    return Entries(entries.rows[kept].astype(np.intp), columns[kept].astype(np.intp), entries.values[kept])
+    return Entries(
+        entries.rows[kept].astype(np.intp), columns[kept].astype(np.intp), entries.values[kept]
+    )
 
 
 def _refit(
@@ -99,7 +103,8 @@ def _refit(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         loss, by_score, by_cut = negative_log_likelihood(scores_at(point), point[:n_cuts], ranks)
-        return loss, np.append(by_cut, np.bincount(entries.columns, values * by_score[entries.rows]))
+        by_weight = np.bincount(entries.columns, values * by_score[entries.rows])
+        return loss, np.append(by_cut, by_weight)
 
     penalties = np.append(np.zeros(n_cuts), penalty / scales)
     with np.errstate(over="ignore", invalid="ignore", divide="ignore"):

@@ -64,7 +64,10 @@ def padded_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame
     padding = F.lit(np.array(pad_id, TOKEN_ID).tobytes())
     padded = F.rpad(ids, (length * TOKEN_ID.itemsize).cast("int"), padding)
     return sequences.select(
-        "sequence_id", "n_tokens", F.col("pieces.length").alias("lengths"), padded.alias("token_ids")
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.length").alias("lengths"),
+        padded.alias("token_ids"),
     )
 
 

@@ -129,8 +129,12 @@ def hashed_features(texts: Ragged) -> Entries:
     owners = words.codes.owners()
 
     is_letter = ~_PUNCTUATION[vocabulary.values]
-    bare = Ragged.of_sizes(lower_ascii(vocabulary).values[is_letter], vocabulary.row_sums(is_letter))
-    present = np.sort((owners << BUCKET_BITS) + _bucket(hash_all(bare.as_bytes().to_pylist()))[codes])
+    bare = Ragged.of_sizes(
+        lower_ascii(vocabulary).values[is_letter], vocabulary.row_sums(is_letter)
+    )
+    present = np.sort(
+        (owners << BUCKET_BITS) + _bucket(hash_all(bare.as_bytes().to_pylist()))[codes]
+    )
     present = present[arrays.changes(present)]
 
     echoes = ~arrays.changes(codes, owners)

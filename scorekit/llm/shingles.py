@@ -29,7 +29,9 @@ def shingle_sets(texts: Ragged, width: int) -> Ragged:
     words = split_words(lower_ascii(texts))
     n_words = words.codes.sizes
     short = (n_words > 0) & (n_words < width)
-    filled = np.insert(words.hashes(), np.repeat(words.codes.bounds[1:], short * (width - n_words)), 0)
+    filled = np.insert(
+        words.hashes(), np.repeat(words.codes.bounds[1:], short * (width - n_words)), 0
+    )
     hashes = Ragged.of_sizes(filled, np.where(short, width, n_words))
     shingles = Ragged.of_sizes(
         arrays.window_hashes(filled, width)[hashes.window_starts(width)],

@@ -2,7 +2,7 @@
 
 Each takes the session, the documents that the stage before kept, and the data folder. All but the
 last return the columns of ``documents`` and drop any others. An empty table gives an empty table.
-Nulls in ``lang``, ``source`` and ``n_chars`` are passed on, and texts of any length are taken whole.
+Nulls in ``lang``, ``source`` and ``n_chars`` are passed on, and long texts are taken whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,8 @@ SEQUENCE_TOKENS = 2048
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the grades of the labelled documents, and keep those that are probably clean.
 
-    Null and wordless texts go. Every row is judged on its own, whatever its id. Without any labelled
-    document, all that have a word stay.
+    Null and wordless texts go. Every row is judged on its own, whatever its id. Without any
+    labelled document, all that have a word stay.
     """
     graded = grade_documents(docs, fit_grade_model(docs, read_grades(spark, data_dir)), CLEAN)
     return graded.where("kept").select(*DOCUMENT_COLUMNS)

@@ -15,7 +15,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the labelled documents as junk, fluent but toxic, or clean; null if the labels leave it open."""
+    """Rate labelled documents as junk, fluent but toxic, or clean; null if that is left open."""
     quality, toxic = F.col("quality"), F.col("toxic")
     grade = (
         F.when(quality == 0, JUNK)

@@ -84,11 +84,15 @@ def write_token_store(
     folder = files.new_folder(docs.sparkSession, path)
     largest_id = max(encoding.end_id, *Tokenizer.from_str(encoding.definition).get_vocab().values())
     write = partial(_write_shard, folder, encoding, 2 if largest_id < 2**16 else 4)
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), utf8(text_column).alias("text"))
+    rows = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"), utf8(text_column).alias("text")
+    )
     by_id = F.asc_nulls_last("doc_id")
     ordered = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
     shards = checkpointed(map_batches(ordered, write, _SHARDS))
-    return write_table(running_totals(shards, [], "file", {"n_tokens": "start"}), f"{path}/manifest")
+    return write_table(
+        running_totals(shards, [], "file", {"n_tokens": "start"}), f"{path}/manifest"
+    )
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:

@@ -29,7 +29,9 @@ from scorekit.llm.warc_format import (
 from scorekit.sources.tables import write_table
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_URL = "about:invalid"
 
 _SCANNED = {
@@ -118,7 +120,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("record_id").alias("refers_to_record"), "payload"
     )
     revisits = records.where("record_type = 'revisit'").drop("payload")
-    resolved = revisits.join(originals.dropDuplicates(["refers_to_record"]), "refers_to_record", "left")
+    resolved = revisits.join(
+        originals.dropDuplicates(["refers_to_record"]), "refers_to_record", "left"
+    )
     return records.where("record_type <> 'revisit'").unionByName(resolved)
 
 
@@ -205,7 +209,9 @@ def _described(record: Record) -> dict:
         "page_id": _integer(fields.get("page-id", "")),
     }
     if fields["warc-type"] != "revisit":
-        return row | {"payload_bytes": len(payload), "payload_digest": digest(payload), "payload": payload}
+        return row | {
+            "payload_bytes": len(payload), "payload_digest": digest(payload), "payload": payload
+        }
     return row | {
         "refers_to": _integer(fields.get("refers-to-page-id", "")),
         "refers_to_record": fields.get("warc-refers-to"),

@@ -115,9 +115,10 @@ def _member(file: BinaryIO, offset: int, limit: int) -> list[Record | Gap]:
 def _record(file: BinaryIO, offset: int, size: int, limit: int) -> Record:
     head = _head(file, offset)
     fields, _ = split_head(head)
-    if "warc-type" not in fields or not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+    declared = fields.get("content-length", "")
+    if "warc-type" not in fields or not re.fullmatch("[0-9]{1,18}", declared):
         raise _Damage("bad_header")
-    length = int(fields["content-length"])
+    length = int(declared)
     end = offset + len(head) + length + len(_BLANK_LINE)
     if end > size:
         raise _Damage("truncated")

@@ -12,7 +12,10 @@ from scorekit.operators import joins
 from scorekit.sources.tables import inline_rows
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, plan_of, prose
 
-WALK = "{0} walks {2} {4} and {1} walks {3} {4} every morning. How much farther does {5} walk than {6}?"
+WALK = (
+    "{0} walks {2} {4} and {1} walks {3} {4} every morning. "
+    "How much farther does {5} walk than {6}?"
+)
 QUESTION = WALK.format("Alice", "Bob", 3, 2.5, "miles", "Alice", "Bob")
 ITEMS = [
     (1, QUESTION),
@@ -53,13 +56,18 @@ def benchmark(spark):
 def test_numbers_names_and_units_become_placeholders(spark):
     text = "If Zoë's 2nd car does 1,200.5km in two hours, THE mile 漢字"
     (found,) = spark.range(1).select(template(tokens(F.lit(text)))).first()
-    assert " ".join(found) == "if <name> s <num> nd car does <num> <unit> in <num> <unit> the mile 漢 字"
+    assert " ".join(
+        found
+    ) == "if <name> s <num> nd car does <num> <unit> in <num> <unit> the mile 漢 字"
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
 def test_leaks_are_told_from_lookalikes(spark, benchmark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    texts = [f"{prose(100 + i, 30)} {text} {prose(200 + i, 30)}" for i, text in enumerate(LEAKS + HARMLESS)]
+    texts = [
+        f"{prose(100 + i, 30)} {text} {prose(200 + i, 30)}"
+        for i, text in enumerate(LEAKS + HARMLESS)
+    ]
     marked = mark_contaminated(documents(spark, enumerate(texts)), benchmark)
     assert bag(marked.select("doc_id", "contaminated")) == bag(
         (i, i < len(LEAKS)) for i in range(len(texts))
@@ -68,23 +76,31 @@ def test_leaks_are_told_from_lookalikes(spark, benchmark, monkeypatch, broadcast
 
 def test_a_leak_reports_its_place_and_changed_slots(spark, benchmark):
     found = find_leaks(documents(spark, [(1, f"as we saw {LEAKS[3]}")]), benchmark)
-    assert bag(found.select("item_id", "first_token", "n_tokens", "n_changed")) == bag([(1, 3, 19, 8)])
+    assert bag(
+        found.select("item_id", "first_token", "n_tokens", "n_changed")
+    ) == bag([(1, 3, 19, 8)])
 
 
 def test_odd_rows(spark, benchmark):
-    leaky = [(None, QUESTION), (903, QUESTION), (903, QUESTION), (1, prose(1, 100_000) + " " + QUESTION)]
+    leaky = [
+        (None, QUESTION), (903, QUESTION), (903, QUESTION), (1, prose(1, 100_000) + " " + QUESTION)
+    ]
     docs = documents(spark, [*ODD_DOCUMENTS, *leaky])
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag(ODD_DOCUMENTS)
     assert mark_contaminated(docs, benchmark).where("contaminated").count() == len(leaky)
-    assert mark_contaminated(docs, benchmark.limit(0)).where("NOT contaminated").count() == docs.count()
+    assert mark_contaminated(docs, benchmark.limit(0)).where(
+        "NOT contaminated"
+    ).count() == docs.count()
     assert mark_contaminated(documents(spark, []), benchmark).count() == 0
 
 
 def test_sample_leaks_are_found_without_python(spark, sample_dir):
     items, docs = (
-        spark.read.parquet(f"{sample_dir}/{name}.parquet").collect() for name in ("benchmark", "documents")
+        spark.read.parquet(f"{sample_dir}/{name}.parquet").collect() for name in (
+            "benchmark", "documents"
+        )
     )
     marked = queries.benchmark_leaks(spark, sample_dir)
     found = {row.doc_id for row in marked.collect() if row.contaminated}

@@ -34,10 +34,16 @@ def texts(spark, rows, **settings) -> dict:
         ('<p title="a > b">x</p><svg/>y<script>never closed', "x y"),
         ("<header>h</header><nav>n</nav>x<aside>s</aside><form>f</form><footer>f", "x"),
         ("<div class='cookie-notice'>c</div><div id=comments><p>c</div><p hidden>h<p>x", "x"),
-        ("o<article><header><h1>T</h1>by me</header><p>x<div class=ad>ad</div>y</article>o", "T x y"),
+        (
+            "o<article><header><h1>T</h1>by me</header><p>x<div class=ad>ad</div>y</article>o",
+            "T x y",
+        ),
         ("<form><div class=has-sidebar><main>x</main></div></form>", "x"),
         ("<p>x</p><div class=comments><article>c</article></div>", "x"),
-        ("<ul><li><a href=/>Home<li><a href=/>News</ul><p>see <a href=/>it</a> here", "see it here"),
+        (
+            "<ul><li><a href=/>Home<li><a href=/>News</ul><p>see <a href=/>it</a> here",
+            "see it here",
+        ),
         ("</div></p>x</b><div", "x"),
         pytest.param("<div>" * 50_000 + "x" + "</i>" * 50_000 + "&#" + "1" * 5000, "x�", id="deep"),
     ],

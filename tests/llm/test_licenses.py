@@ -4,8 +4,6 @@ import random
 import re
 from itertools import pairwise
 
-import pytest
-
 from scorekit.llm import queries
 from scorekit.llm.license_templates import TEXTS, standard_templates
 from scorekit.llm.licenses import scan_licenses
@@ -17,7 +15,10 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 
 def licenses_of(spark, texts) -> list:
     embedded = [f"{prose(i, 40)}.\n{text}\n{prose(i + 500, 40)}" for i, text in enumerate(texts)]
-    return [row.licenses for row in sorted(scan_licenses(documents(spark, enumerate(embedded))).collect())]
+    return [
+        row.licenses
+        for row in sorted(scan_licenses(documents(spark, enumerate(embedded))).collect())
+    ]
 
 
 def test_every_template_is_told_from_all_others(spark):
@@ -29,7 +30,9 @@ def test_edited_commented_and_neighbouring_texts(spark):
     cases = {
         TEXTS["MIT"].replace("THE AUTHORS OR COPYRIGHT HOLDERS", "Example Widgets Ltd"): ["MIT"],
         TEXTS["Apache-2.0"].replace("\n", "\n// ").replace("License", "LICENCE"): ["Apache-2.0"],
-        "Copyright 2020 Example. All rights reserved. Released under the MIT License.": [RESERVED, "MIT"],
+        "Copyright 2020 Example. All rights reserved. Released under the MIT License.": [
+            RESERVED, "MIT"
+        ],
         TEXTS["MIT"][:200]: [],
         "The license of the fishermen was under the table, all rights considered.": [],
     }
@@ -60,7 +63,9 @@ def test_size_bounds_lose_no_match_of_a_full_comparison(spark):
         return max(sorted(found), key=lambda match: match[1], default=(None, None))
 
     rows = [(name, None, " ".join(words)) for name, words in templates.items()]
-    table = inline_rows(spark, [*rows, rows[0], ("none", "x", None)], "license string, category string, text string")
+    table = inline_rows(
+        spark, [*rows, rows[0], ("none", "x", None)], "license string, category string, text string"
+    )
     found = scan_licenses(documents(spark, enumerate(map(" ".join, texts))), table).collect()
     assert [(row.license, row.dice) for row in sorted(found)] == [best(words) for words in texts]
 

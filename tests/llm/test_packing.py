@@ -54,12 +54,16 @@ def test_odd_documents_are_packed_whole_across_pools(spark):
     expected = []
     for doc_id, text in rows:
         ids = np.array(plain_ids(WORD_BPE, text, 1), "<u4")
-        expected += [(doc_id, at, ids[at : at + 96].tobytes(), len(ids)) for at in range(0, len(ids), 96)]
+        expected += [
+            (doc_id, at, ids[at : at + 96].tobytes(), len(ids)) for at in range(0, len(ids), 96)
+        ]
     assert bag(pieces.select("doc_id", "start", "token_ids", "doc_tokens")) == bag(expected)
 
     sequences = defaultdict(bytes)
     for piece in pieces.orderBy("offset").collect():
-        assert (4 * piece.offset, 4 * piece.length) == (len(sequences[piece.sequence_id]), len(piece.token_ids))
+        assert (4 * piece.offset, 4 * piece.length) == (
+            len(sequences[piece.sequence_id]), len(piece.token_ids)
+        )
         sequences[piece.sequence_id] += piece.token_ids
     for row in padded_sequences(pieces, 96, pad_id=258).collect():
         n_padding = 0 if row.n_tokens.bit_count() == 1 else 96 - row.n_tokens
@@ -71,6 +75,8 @@ def test_odd_documents_are_packed_whole_across_pools(spark):
 
 
 def test_sample_sequences_are_nearly_full(spark, sample_dir):
-    lengths = queries.packed_pieces(spark, sample_dir).groupBy("sequence_id").sum("length").collect()
+    lengths = queries.packed_pieces(
+        spark, sample_dir
+    ).groupBy("sequence_id").sum("length").collect()
     assert max(row[1] for row in lengths) == 2048
     assert np.mean([row[1] for row in lengths]) > 0.97 * 2048

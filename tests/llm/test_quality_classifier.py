@@ -35,7 +35,9 @@ def test_weights_and_thresholds_are_recovered():
     draw = np.random.default_rng(0)
     x = draw.normal(size=(20_000, 4))
     ranks = np.digitize(x @ [2, 0, -1, 0] + draw.logistic(size=len(x)), [-2, 0, 1.5])
-    features, weights, thresholds = fit_cumulative_link(Entries(*np.nonzero(x), x.ravel()), ranks, 0.01)
+    features, weights, thresholds = fit_cumulative_link(
+        Entries(*np.nonzero(x), x.ravel()), ranks, 0.01
+    )
     assert features.tolist() == [0, 2]
     assert weights == pytest.approx([2, -1], abs=0.2)
     assert thresholds == pytest.approx([-2, 0, 1.5], abs=0.2)
@@ -69,7 +71,9 @@ def test_odd_rows_and_too_few_grades(spark, ratings, grade):
 
 
 def test_held_out_junk_and_toxic_documents_are_rejected(spark, large_dir):
-    docs, labels = spark.read.parquet(f"{large_dir}/documents.parquet"), read_grades(spark, large_dir)
+    docs, labels = spark.read.parquet(f"{large_dir}/documents.parquet"), read_grades(
+        spark, large_dir
+    )
     model = fit_grade_model(docs, labels.where("doc_id % 4 > 0"))
     graded = grade_documents(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), model, CLEAN)
     kept = dict(graded.groupBy("label").agg(F.avg(F.col("kept").cast("int"))).collect())

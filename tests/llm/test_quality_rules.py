@@ -13,7 +13,9 @@ from scorekit.llm.selection import labelled_sample
 from scorekit.sources.tables import inline_rows
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, plan_of, prose, split
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = (
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+)
 
 
 def brute_force(doc_id, text):
@@ -21,7 +23,9 @@ def brute_force(doc_id, text):
     lines = [line for line in (text or "").split("\n") if split(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = {start + step for start, w in enumerate(windows) if counts[w] > 1 for step in range(3)}
+    repeats = {
+        start + step for start, w in enumerate(windows) if counts[w] > 1 for step in range(3)
+    }
     return (
         doc_id,
         len(words),
@@ -49,7 +53,9 @@ def test_conjunctions_are_recovered_from_noisy_labels(spark):
     table = {name: draw.random(6000) for name in ("a", "b", "c", "noise")}
     truth = ((table["a"] > 0.6) & (table["b"] <= 0.4)) | (table["c"] > 0.9)
     noisy = truth ^ (draw.random(6000) < 0.03)
-    rules = learn_decision_list({name: values[:3000] for name, values in table.items()}, noisy[:3000])
+    rules = learn_decision_list(
+        {name: values[:3000] for name, values in table.items()}, noisy[:3000]
+    )
     assert 2 <= len(rules.rules) <= 5
 
     unseen = list(zip(*(values.tolist() for values in (*table.values(), truth))))[3000:]
@@ -73,7 +79,9 @@ def test_the_sample_is_bounded_and_skips_unclear_labels(spark):
 
 def test_rules_reject_held_out_junk(spark, large_dir):
     docs = spark.read.parquet(f"{large_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{large_dir}/labels.parquet").selectExpr("doc_id", "quality AS label")
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet").selectExpr(
+        "doc_id", "quality AS label"
+    )
     rules = fit_quality_rules(docs, labels.where("doc_id % 2 = 0"))
     judged = apply_quality_rules(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules)
     rejected = dict(judged.groupBy("label").agg(F.count("rule") / F.count("*")).collect())

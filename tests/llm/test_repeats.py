@@ -106,6 +106,8 @@ def test_empty_table(spark):
 
 
 def test_texts_are_shuffled_once_for_three_passes(spark, sample_dir):
-    found = remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet")).select("n_removed")
+    found = remove_repeats(
+        spark.read.parquet(f"{sample_dir}/documents.parquet")
+    ).select("n_removed")
     found.collect()
     assert plan_of(found).split("Initial Plan")[0].count("ReusedExchange") == 2

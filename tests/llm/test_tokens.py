@@ -24,7 +24,9 @@ FRAGMENTS = [*" \n\t\r.,!'aZs1é́\xa0\x85 \x1cΣ漢🙂", "  ", "'ll", "word"
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 @settings(deadline=None, max_examples=400, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1)
+)
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name, texts):
     found = Encoding(definition(name), 7, by_words=True).encode(Ragged.of_bytes(pa.array(texts)))
     assert [ids.tolist() for ids in found] == [plain_ids(name, text, 7) for text in texts]
@@ -35,7 +37,9 @@ def test_a_full_cache_forgets_without_changing_ids(monkeypatch):
     encoding = Encoding(definition(BYTE_BPE), 0, by_words=True)
     for seed in range(5):
         text = prose(seed, 1000)
-        assert encoding.encode(Ragged.of_bytes(pa.array([text])))[0].tolist() == plain_ids(BYTE_BPE, text, 0)
+        assert encoding.encode(Ragged.of_bytes(pa.array([text])))[0].tolist() == plain_ids(
+            BYTE_BPE, text, 0
+        )
 
 
 def test_a_tokenizer_that_looks_across_words_is_refused():

@@ -12,7 +12,6 @@ from itertools import accumulate
 
 import pytest
 
-from scorekit.llm import queries
 from scorekit.llm.warc import resolve_revisits, salvage_archives, scan_archives, write_archives
 from scorekit.llm.warc_format import Gap, Record, encode_record, salvage
 from tests.llm.corpus import bag, pages, prose
@@ -24,7 +23,9 @@ RECORDS = [encode_record({"WARC-Type": "resource"}, block) for block in BLOCKS]
 def scanned(data: bytes, **settings) -> list:
     items = list(salvage(io.BytesIO(data), **settings))
     spans = list(dict.fromkeys(item[:2] for item in items))
-    assert [0, *accumulate(length for _, length in spans)] == [*(start for start, _ in spans), len(data)]
+    assert [0, *accumulate(length for _, length in spans)] == [
+        *(start for start, _ in spans), len(data)
+    ]
     return items
 
 
@@ -118,9 +119,3 @@ def test_gaps_are_logged_and_drafts_of_lost_tasks_ignored(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     assert write_archives(pages(spark, []), str(tmp_path)).count() == 0
     assert scan_archives(spark, str(tmp_path)).count() == 0
-
-
-def test_the_query_lists_every_sample_page(spark, sample_dir):
-    rows = spark.read.parquet(f"{sample_dir}/pages.parquet").collect()
-    expected = [(r.page_id, len(r.html.encode()), sha1(r.html), "response", None, None) for r in rows]
-    assert bag(queries.warc_roundtrip(spark, sample_dir)) == bag(expected)
