@@ -151,7 +151,7 @@ def pool_violators(levels: pa.Table) -> pa.Table:
     pools = []
     for group, low, high, n_rows, n_positive in zip(*levels.to_pydict().values(), strict=True):
         while pools and pools[-1][0] == group:
-            _, earlier_low, earlier_rows, earlier_positive = pools[-1]
+            _, earlier_low, _, earlier_rows, earlier_positive = pools[-1]
             if earlier_positive * n_rows < n_positive * earlier_rows:
                 break
             pools.pop()
