@@ -3,7 +3,7 @@
 A page becomes a stream of tokens: its words, with a token for the layout slot before and after each
 block. The streams of a host are concatenated and their suffixes sorted, which brings equal
 substrings together. Those on many distinct pages are the host's template. The words they cover are
-removed and the unique runs kept, less what the markup itself declares to be no part of the article:
+removed and the unique runs kept, less what the markup itself shows to be no part of the article:
 repetition cannot reveal an advert or a reader's comment that appears only once.
 
 A large host is sorted in shards, yet its repeats are counted exactly. A substring that is frequent
@@ -37,10 +37,13 @@ from scorekit.llm.words import hash_all, split_words
 from scorekit.operators.joins import lookup, measured_bytes
 from scorekit.runtime import checkpointed
 
+# A slot with fewer words may be just a heading, and does not show where the article lies.
+_MIN_BODY_WORDS = 25
+
 _SHARD = ("host", "shard")
 _HOST = "host long, shard long, n_shards long, n_pages long"
 _PAGE = "page_key long, page_id long, url string"
-_BLOCKS = "text binary, sizes array<int>, slots array<long>, roles array<byte>"
+_BLOCKS = "text binary, sizes array<int>, slots array<long>, roles array<byte>, kin array<int>"
 _COUNTS = "host long, n_shards long, needed long, repeat long, n long"
 _EXTRACTED = "page_id long, url string, text string, n_repeated_words long, n_furniture_words long"
 
@@ -137,6 +140,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 "sizes": [[block.text.count(" ") + 1 for block in page] for page in pages],
                 "slots": [[block.slot for block in page] for page in pages],
                 "roles": [[block.role for block in page] for page in pages],
+                "kin": [[block.kinship for block in page] for page in pages],
             }
 
 
@@ -149,8 +153,8 @@ class _Stream:
 
     def __init__(self, shard: pa.Table, width: int) -> None:
         self.words = split_words(Ragged.of_bytes(shard["text"]))
-        self.block_sizes, self.slots, self.roles = (
-            pc.list_flatten(shard[name]).to_numpy() for name in ("sizes", "slots", "roles")
+        self.block_sizes, self.slots, self.roles, self.kinships = (
+            pc.list_flatten(shard[name]).to_numpy() for name in ("sizes", "slots", "roles", "kin")
         )
         n_blocks = pc.list_value_length(shard["sizes"]).to_numpy()
         self.block_pages = np.repeat(np.arange(len(shard)), n_blocks)
@@ -237,9 +241,11 @@ def _extract(boilerplate: Boilerplate, shard: pa.Table, repeats: pa.Table) -> Co
 
     # On a host of few pages a majority may be chance, which a declared article outweighs.
     majority = (_host_pages(shard) - copies) // 2 + np.where(stream.roles == Role.ARTICLE, 4, 1)
-    needed = np.where(_in_main_slot(stream, sharing < 2), np.maximum(majority, 2), 2)
+    is_main = _in_main_slot(stream, sharing < 2)
+    needed = np.where(is_main, np.maximum(majority, 2), 2)
     repeated = _smoothed(stream, sharing >= stream.per_word(needed), boilerplate.min_run_words)
-    furniture = stream.per_word(stream.roles == Role.FURNITURE) & ~repeated
+    is_aside = (stream.roles == Role.FURNITURE) | _outside_article(stream, is_main)
+    furniture = stream.per_word(is_aside) & ~repeated
 
     codes, kept = stream.words.codes, ~repeated & ~furniture
     words = stream.words.vocabulary.cast(pa.string()).take(codes.values[kept])
@@ -263,6 +269,15 @@ def _in_main_slot(stream: _Stream, is_unique: np.ndarray) -> np.ndarray:
     return np.isin(slot_of, ranked[arrays.changes(slots[ranked] >> 32)])
 
 
+def _outside_article(stream: _Stream, is_main: np.ndarray) -> np.ndarray:
+    """Flag the blocks outside the smallest element that holds a page's headline and main slot."""
+    pages, n_pages = stream.block_pages[is_main], len(stream.separators)
+    depths = np.full(n_pages, np.iinfo(np.int32).max)
+    np.minimum.at(depths, pages, stream.kinships[is_main])
+    depths[np.bincount(pages, stream.block_sizes[is_main], n_pages) < _MIN_BODY_WORDS] = 0
+    return stream.kinships < depths[stream.block_pages]
+
+
 def _smoothed(stream: _Stream, covered: np.ndarray, min_run_words: int) -> np.ndarray:
     """Let short runs, such as a date in a notice or a stock phrase in prose, follow their block."""
     blocks = Ragged.of_sizes(covered, stream.block_sizes)

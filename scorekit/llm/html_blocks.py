@@ -7,8 +7,10 @@ import html
 import re
 import zlib
 from collections import Counter
+from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -23,11 +25,16 @@ class Role(IntEnum):
 
 
 class Block(NamedTuple):
-    """Words joined by single spaces. ``slot`` is a hash of the containers around them."""
+    """Words joined by single spaces.
+
+    ``slot`` is a hash of the containers around them, and ``kinship`` the number of elements that
+    hold both them and the page's headline; it is 0 if the article is declared or has no headline.
+    """
 
     text: str
     slot: int
     role: Role
+    kinship: int = 0
 
 
 # The elements of HTML by their effect on text. Any other element runs on within a block.
@@ -47,10 +54,10 @@ _ENDED_BY_NEXT |= {"td": {"td", "th"}, "th": {"td", "th"}, "a": {"a"}}
 
 # Words in a class, id or role that announce something other than the article.
 _FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination footer contentinfo sidebar
-    complementary widget related share notice cookie cookies consent popup modal newsletter
-    subscribe ad ads advert adverts advertisement sponsor sponsored promo banner comment comments
-    reply replies""".split()
+    """nav navbar navigation menu topbar toolbar breadcrumb breadcrumbs pagination footer foot
+    contentinfo copyright sidebar aside complementary widget related recommended share social notice
+    cookie cookies consent gdpr popup modal newsletter subscribe signup login ad ads advert adverts
+    advertisement sponsor sponsored promo banner comment comments reply replies""".split()
 )
 _HEADER_WORDS = frozenset(["header", "masthead"])
 # A class such as "has-sidebar" or "tag-cookies" describes a wrapper of the article.
@@ -69,97 +76,140 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 class _Element(NamedTuple):
     tag: str
+    start: int
     slot: int
     role: Role
     region: Role
     in_link: bool
 
 
+@dataclass(slots=True)
+class _Draft:
+    """A block as read. ``shared_depth`` counts the elements that hold it and the block before."""
+
+    slot: int
+    role: Role
+    is_headline: bool
+    shared_depth: int
+    text: str = ""
+    is_links: bool = False
+
+
 def page_blocks(page: str) -> list[Block]:
     """Return the blocks in page order, with references decoded and white space collapsed.
 
     A block is ``FURNITURE`` if the markup declares it so, if it lies outside a declared article, or
     if no article is declared and it consists of links. Other blocks are ``ARTICLE`` or ``UNKNOWN``.
     """
-    reader, done = _Reader(), 0
-    for markup in _MARKUP.finditer(page):
-        reader.text(page[done : markup.start()])
-        done = markup.end()
-        if markup["end"]:
-            reader.close(markup["tag"].lower())
-        elif markup["tag"]:
-            reader.open(markup["tag"].lower(), markup["attributes"])
-    reader.text(page[done:])
-    return reader.finish()
+    reader = _Reader(page, wrappers=frozenset())
+    blocks = reader.blocks()
+    if reader.around_headline and all(block.role == Role.FURNITURE for block in blocks):
+        # What looked like furniture, such as a form around the whole page, holds the article.
+        return _Reader(page, reader.around_headline).blocks()
+    return blocks
 
 
 class _Reader:
-    """The open elements, the block being read, and the finished blocks."""
+    """One pass over a page. The elements that begin at ``wrappers`` are not taken for furniture."""
 
-    def __init__(self) -> None:
-        self._stack = [_Element("", 0, Role.UNKNOWN, Role.UNKNOWN, False)]
+    def __init__(self, page: str, wrappers: frozenset[int]) -> None:
+        self.around_headline = frozenset()
+        self._wrappers = wrappers
+        self._stack = [_Element("", -1, 0, Role.UNKNOWN, Role.UNKNOWN, False)]
         self._n_open = Counter()
+        self._lowest = 0
         self._parts: list[tuple[str, _Element]] = []
-        self._blocks: list[tuple[Block, bool]] = []
+        self._draft: _Draft | None = None
+        self._drafts: list[_Draft] = []
+        done = 0
+        for markup in _MARKUP.finditer(page):
+            self._text(page[done : markup.start()])
+            done = markup.end()
+            if markup["end"]:
+                self._close(markup["tag"].lower())
+            elif markup["tag"]:
+                self._open(markup["tag"].lower(), markup["attributes"], markup.start())
+        self._text(page[done:])
+        self._end_block()
 
-    def text(self, raw: str) -> None:
-        if raw:
-            self._parts.append((_unescape(raw), self._stack[-1]))
+    def blocks(self) -> list[Block]:
+        roles = {draft.role for draft in self._drafts if not draft.is_links}
+        declared = max(roles & {Role.MAIN, Role.ARTICLE}, default=Role.UNKNOWN)
+        content = Role.ARTICLE if declared else Role.UNKNOWN
+        kinships = [0] * len(self._drafts) if declared else self._kinships()
+        return [
+            Block(draft.text, draft.slot, content, kinship)
+            if draft.role == declared and (declared or draft.is_headline or not draft.is_links)
+            else Block(draft.text, draft.slot, Role.FURNITURE)
+            for draft, kinship in zip(self._drafts, kinships, strict=True)
+        ]
+
+    def _kinships(self) -> list[int]:
+        depths = [draft.shared_depth for draft in self._drafts]
+        for place, draft in enumerate(self._drafts):
+            if draft.is_headline and draft.role == Role.UNKNOWN:
+                before = reversed([*accumulate(depths[place:0:-1], min)])
+                return [*before, max(depths), *accumulate(depths[place + 1 :], min)]
+        return [0] * len(depths)
 
-    def open(self, tag: str, attributes: str) -> None:
+    def _text(self, raw: str) -> None:
+        if not raw:
+            return
+        text, element = _unescape(raw), self._stack[-1]
+        self._parts.append((text, element))
+        if self._draft is None and text.strip():
+            self._draft = _Draft(element.slot, element.role, self._n_open["h1"] > 0, self._lowest)
+            self._lowest = len(self._stack)
+
+    def _open(self, tag: str, attributes: str, start: int) -> None:
         if tag in _BLOCKS:
             self._end_block()
         if tag in _VOID:
             return
         if tag in _BLOCKS and self._n_open["p"]:
-            self.close("p")
+            self._close("p")
         while self._stack[-1].tag in _ENDED_BY_NEXT.get(tag, ()):
-            self.close(self._stack[-1].tag)
-        parent, element = self._stack[-1], _child(self._stack[-1], tag, attributes)
+            self._close(self._stack[-1].tag)
+        parent = self._stack[-1]
+        element = _child(parent, tag, attributes, start, start in self._wrappers)
         if element.role != parent.role:
             self._end_block()
+        if tag == "h1" and parent.role == Role.FURNITURE and not self.around_headline:
+            self.around_headline = frozenset(each.start for each in self._stack)
         self._stack.append(element)
         self._n_open[tag] += 1
 
-    def close(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         role = self._stack[-1].role
         closed = None
         while self._n_open[tag] and closed != tag:
             closed = self._stack.pop().tag
             self._n_open[closed] -= 1
+        self._lowest = min(self._lowest, len(self._stack))
         if tag in _BLOCKS or role != self._stack[-1].role:
             self._end_block()
 
-    def finish(self) -> list[Block]:
-        self._end_block()
-        roles = {block.role for block, is_links in self._blocks if not is_links}
-        declared = max(roles & {Role.MAIN, Role.ARTICLE}, default=Role.UNKNOWN)
-        content = Role.ARTICLE if declared else Role.UNKNOWN
-        return [
-            Block(text, slot, content)
-            if role == declared and (declared or not is_links)
-            else Block(text, slot, Role.FURNITURE)
-            for (text, slot, role), is_links in self._blocks
-        ]
-
     def _end_block(self) -> None:
-        parts, self._parts = self._parts, []
-        if parts and (text := " ".join("".join(part for part, _ in parts).split())):
-            element = next(element for part, element in parts if part.strip())
+        draft, parts = self._draft, self._parts
+        self._draft, self._parts = None, []
+        if draft:
+            draft.text = " ".join("".join(part for part, _ in parts).split())
             linked = sum(len(" ".join(part.split())) for part, where in parts if where.in_link)
-            is_links = 3 * linked > 2 * len(text)
-            self._blocks.append((Block(text, element.slot, element.role), is_links))
+            draft.is_links = 3 * linked > 2 * len(draft.text)
+            self._drafts.append(draft)
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, start: int, is_wrapper: bool) -> _Element:
     label, own = _declared(tag, attributes)
+    if is_wrapper and own == Role.FURNITURE:
+        own = Role.UNKNOWN
     slot = zlib.crc32(label, parent.slot)
     region = max(parent.region, own) if own <= Role.ARTICLE else parent.region
     role = max(parent.role, own)
     # The main region may sit in any wrapper, and the heading in an article's header is its title.
     if own == Role.MAIN or (role == Role.HEADER and region and tag in _HEADINGS):
         role = region
-    return _Element(tag, slot, role, region, parent.in_link or tag == "a")
+    return _Element(tag, start, slot, role, region, parent.in_link or tag == "a")
 
 
 @lru_cache(maxsize=1024)

@@ -44,6 +44,8 @@ def texts(spark, rows, **settings) -> dict:
             "<ul><li><a href=/>Home<li><a href=/>News</ul><p>see <a href=/>it</a> here",
             "see it here",
         ),
+        ("<form><nav>n</nav><h1><a href=/>T</a></h1>x<div class=ad>ad</div></form>", "T x"),
+        ("<header><h1>Site</h1></header><nav>n</nav>", ""),
         ("</div></p>x</b><div", "x"),
         pytest.param("<div>" * 50_000 + "x" + "</i>" * 50_000 + "&#" + "1" * 5000, "x�", id="deep"),
     ],
@@ -65,6 +67,15 @@ def test_repetition_alone_reveals_the_template_of_a_host(spark):
     }
 
 
+def test_unique_text_outside_the_container_of_the_article_goes(spark):
+    body, remark = prose(1, 90), f"<div><div>{prose(2, 20)}</div></div>"
+    rows = [
+        (1, None, f"{remark}<div><div><h1>T</h1></div><p>{body}<table><td>x</table></div>{remark}"),
+        (2, None, "<div class=a><h1>A longer title</h1></div><div>Brief</div>"),
+    ]
+    assert texts(spark, rows) == {1: f"T {body} x", 2: "A longer title Brief"}
+
+
 def test_copied_articles_and_quotations_stay(spark):
     quote = prose(-4, 30)
     articles = {i: [prose(i, 50), quote][: 1 + (i < 13)] for i in range(10, 20)}
