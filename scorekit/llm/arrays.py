@@ -146,6 +146,13 @@ def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return found, places[found]
 
 
+def roots(parents: np.ndarray) -> np.ndarray:
+    """The root of every node of a forest, in which a root is its own parent."""
+    while not np.array_equal(parents, parents[parents]):
+        parents = parents[parents]
+    return parents
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one."""
     values = values.astype(np.uint64) + GOLDEN_RATIO

@@ -1,31 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorekit.llm.arrays import roots
+from scorekit.llm.tasks import Columns, map_groups
 from scorekit.runtime import checkpointed
 
+LINKS_PER_TASK = 250_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Return ``node, component`` for the nodes in the columns ``left`` and ``right`` of ``links``.
 
     In each round every node takes the name of the neighbour, or itself, that hashes lowest. That
     shrinks any graph by a constant factor, so even a long chain takes few rounds. A node's
-    neighbours only meet in a partial aggregation, and every round is checkpointed.
+    neighbours only meet in a partial aggregation, and every round is checkpointed. Once no more
+    than ``links_per_task`` are counted, a task contracts those without further shuffles.
     """
     links = checkpointed(links.select("left", "right").where("left <> right"))
     renamings = []
-    for seed in count():
-        if links.isEmpty():
-            break
-        renamings.append(checkpointed(_lowest_neighbours(links, seed)))
+    while links.count() > links_per_task:
+        renamings.append(checkpointed(_lowest_neighbours(links, seed=len(renamings))))
         links = _renamed(_renamed(links, "left", renamings[-1]), "right", renamings[-1])
         links = checkpointed(links.where("left <> right").distinct())
-    if not renamings:
-        return links.toDF("node", "component")
-    components = renamings.pop()
+    rest = links.withColumn("group", F.lit("rest"))
+    components = map_groups(rest, ["group"], _contract, links.toDF("node", "component").schema)
     for earlier in reversed(renamings):
         components = _renamed(earlier, "component", components)
     return checkpointed(components)
@@ -44,3 +46,14 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     joined = rows.join(renaming.toDF(column, "new_name"), column, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+
+
+def _contract(links: pa.Table) -> Columns:
+    nodes = pa.concat_arrays([*links["left"].chunks, *links["right"].chunks]).dictionary_encode()
+    ends = nodes.indices.to_numpy().reshape(2, -1)
+    parents = np.arange(len(nodes.dictionary))
+    while np.any(ends[0] != ends[1]):
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        parents = roots(parents)
+        ends = parents[ends]
+    return {"node": nodes.dictionary, "component": nodes.dictionary.take(parents)}

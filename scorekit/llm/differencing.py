@@ -1,9 +1,11 @@
-"""Splitting numbers into near-equal sums by the differencing method of Karmarkar and Karp (1982)."""
+"""Near-equal sums by the differencing method of Karmarkar and Karp (1982)."""
 
 import heapq
 
 import numpy as np
 
+from scorekit.llm.arrays import roots
+
 # Windows that miss no more than this share of the capacity are full enough to be closed.
 TOLERANCE = 0.02
 
@@ -24,9 +26,7 @@ def balance(sizes: np.ndarray, n_windows: int) -> np.ndarray:
     while len(partials) > 1:
         widest = heapq.heappop(partials)
         heapq.heapreplace(partials, _merge(widest, partials[0], n_windows, parents))
-    while not np.array_equal(parents, parents[parents]):
-        parents = parents[parents]
-    return np.unique(parents, return_inverse=True)[1]
+    return np.unique(roots(parents), return_inverse=True)[1]
 
 
 def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:

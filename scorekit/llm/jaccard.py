@@ -20,7 +20,7 @@ from scorekit.llm import arrays
 from scorekit.llm.arrays import Ragged
 from scorekit.llm.chunks import CHUNK_BYTES, in_chunks, in_order, look_up, shared_keys
 from scorekit.llm.components import connected_components
-from scorekit.llm.selection import one_row_each, without_rows
+from scorekit.llm.selection import one_row_each, with_group_values, without_rows
 from scorekit.llm.shingles import shingle_sets, signatures, similar_sets, spare_signatures
 from scorekit.llm.tasks import Columns, map_group_pairs, map_groups
 from scorekit.runtime import checkpointed, scratch_path
@@ -118,11 +118,11 @@ def _grouped(
     itself = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "row_key")
     rows = sets.select("doc_id", "row_key", "n_shingles", "set_id")
     worded = _with_component(rows.where("n_shingles > 0"), _components(sets, similarity))
-    groups = worded.groupBy("component").agg(
-        F.min(itself).alias("leader"), F.count("*").alias("n_rows")
+    grouped = with_group_values(
+        worded, "component", "row_key", leader=(F.min, itself), n_rows=(F.sum, F.lit(1))
     )
     wordless = rows.where("n_shingles = 0").withColumns({"leader": itself, "n_rows": F.lit(1)})
-    return worded.join(groups, "component").drop("component").unionByName(wordless)
+    return grouped.drop("component").unionByName(wordless)
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,7 +144,9 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     large = _with_component(large, components)
     sizes = large.groupBy("tile", "component").count()
     main = sizes.groupBy("tile").agg(F.max(F.struct("count", "component")).alias("main"))
-    large = large.join(main, "tile").withColumn("is_outsider", F.expr("component <> main.component"))
+    is_outsider = F.col("component") != F.col("main.component")
+    # Joined as a stored table, it leaves Spark free to split the partition of a huge tile.
+    large = large.join(checkpointed(main), "tile").withColumn("is_outsider", is_outsider)
     links = _links(_across_blocks(checkpointed(large), similarity), sets, similarity)
     return connected_components(links.select("left", "right").union(components))
 
@@ -165,16 +167,15 @@ def _sets(docs: DataFrame, similarity: Similarity, id_column: str, text_column:
 def _members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct sets of every tile that has several, with the tile's number of blocks."""
     members = sets.select(F.explode("tiles").alias("tile"), "set_id", "n_shingles").distinct()
-    tiles = members.groupBy("tile").agg(
-        F.count("*").alias("n_sets"), _n_blocks(F.lit(True), similarity).alias("n_blocks")
-    )
-    return checkpointed(members.join(tiles.where("n_sets > 1").drop("n_sets"), "tile"))
+    load = _load(F.lit(True))
+    sized = with_group_values(members, "tile", "set_id", load=(F.sum, load))
+    n_blocks = F.ceil(F.col("load") / similarity.block_shingles)
+    return checkpointed(sized.where(F.col("load") > load).withColumn("n_blocks", n_blocks))
 
 
-def _n_blocks(counts: Column, similarity: Similarity) -> Column:
+def _load(counts: Column) -> Column:
     # A small set is charged as a larger one, which also bounds the pairs in a block.
-    load = F.sum(F.when(counts, F.greatest("n_shingles", F.lit(64))).otherwise(0))
-    return F.ceil(load / similarity.block_shingles)
+    return F.when(counts, F.greatest("n_shingles", F.lit(64))).otherwise(0)
 
 
 def _block(n_blocks: str, seed: int) -> Column:
@@ -184,21 +185,23 @@ def _block(n_blocks: str, seed: int) -> Column:
 def _across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each block of outsiders with itself, every later one and every block of insiders."""
     is_outsider = F.col("is_outsider")
-    tiles = members.groupBy("tile").agg(
-        _n_blocks(is_outsider, similarity).alias("n_outer"),
-        _n_blocks(~is_outsider, similarity).alias("n_inner"),
+    loads = {"n_outer": (F.sum, _load(is_outsider)), "n_inner": (F.sum, _load(~is_outsider))}
+    sized = with_group_values(members, "tile", "set_id", **loads).withColumns(
+        {name: F.ceil(F.col(name) / similarity.block_shingles) for name in loads}
     )
     n_outer = F.col("n_outer")
     side = F.when(is_outsider, _block("n_outer", 0)).otherwise(n_outer + _block("n_inner", 0))
     n_partners = n_outer + F.when(is_outsider, F.col("n_inner")).otherwise(0)
-    paired = members.join(tiles.where(n_outer > 0), "tile").select(
+    paired = sized.where(n_outer > 0).select(
         "tile",
         "set_id",
         "component",
         side.alias("side"),
         F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"),
     )
-    blocks = {"first_block": F.least("side", "partner"), "second_block": F.greatest("side", "partner")}
+    blocks = {
+        "first_block": F.least("side", "partner"), "second_block": F.greatest("side", "partner")
+    }
     return paired.withColumns(blocks).drop("partner")
 
 

@@ -48,7 +48,9 @@ def families():
             edited = list(draw.choice(family))
             for _ in range(draw.randint(0, 1 + size // 50)):
                 place = draw.choice([0, len(edited), draw.randint(0, len(edited))])
-                edited[place : place + draw.randint(0, 2)] = words(draw.random(), draw.randint(0, 2))
+                edited[place : place + draw.randint(0, 2)] = words(
+                    draw.random(), draw.randint(0, 2)
+                )
             family.append(edited)
         texts += [" ".join(member) for member in family]
     texts += ["ONE", "ÜNÏ", "ünï", prose(7, 30_000), prose(7, 29_000) + " " + prose(8, 500)]
@@ -104,9 +106,11 @@ def test_empty_table(spark):
     assert similar_groups(documents(spark, [])).count() == 0
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("links_per_task", [0, 50, 1000])
+def test_components_of_a_long_chain_and_a_star(spark, links_per_task):
     links = [(node, node + 1) for node in range(300)] + [(1000, n) for n in range(1000, 1300)]
-    found = connected_components(inline_rows(spark, links, "left long, right long")).collect()
+    table = inline_rows(spark, links, "left long, right long")
+    found = connected_components(table, links_per_task).collect()
     assert len(found) == 601
     assert len({(row.node < 1000, row.component) for row in found}) == 2
     assert len({row.component for row in found}) == 2
