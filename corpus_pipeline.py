@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences, with every stage stored as Parquet."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorekit.llm import stages
 from scorekit.llm.tables import read_corpus_table
 from scorekit.runtime import scratch_path
+from scorekit.session import session_builder
 from scorekit.sources import filesystem
 from scorekit.sources.tables import write_table
 
@@ -32,3 +35,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         else:
             docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder that receives a table for each stage")
+    options = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), options.data_dir, options.output)
