@@ -1,6 +1,7 @@
 """Helpers for building test tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -53,6 +54,12 @@ def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -
         assert _close(got, wanted), f"{got} differs from {wanted}"
 
 
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """Rule out Python calls per row, and joins that pair all rows."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan)
+
+
 def _sort_key(value: Any) -> tuple:
     if value is None or value != value:
         return (0, value is None)

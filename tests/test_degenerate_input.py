@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from scorekit.runtime import concurrently
+from tests.support import assert_scalable_plan
 from tests.test_exact_queries import EXACT, QUERIES
 
 # Queries that list their settings, nodes or positions, and so have rows without any data.
@@ -28,3 +29,4 @@ def test_query_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir
     awkward, empty = concurrently(spark, runs)
     assert awkward.dtypes == empty.dtypes
     assert len(awkward.collect()) >= len(empty.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    assert_scalable_plan(awkward)

@@ -8,7 +8,7 @@ import pytest
 
 from scorekit.plans.catalog import named_queries
 from scorekit.runtime import concurrently
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, assert_scalable_plan, duck
 
 QUERIES = named_queries()
 
@@ -28,5 +28,6 @@ def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir,
         actual = QUERIES[name](spark, data_dir)
         assert actual.columns == [column[0] for column in expected.description]
         assert_same_rows(actual.collect(), expected.fetchall())
+        assert_scalable_plan(actual)
 
     concurrently(spark, [partial(compare, each) for each in (sample_dir, awkward_dir, empty_dir)])
