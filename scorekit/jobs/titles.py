@@ -23,7 +23,7 @@ from scorekit.operators.metrics import classification_metrics, prediction_counts
 from scorekit.operators.ordering import number_rows
 from scorekit.operators.partitioning import spread
 from scorekit.operators.predictions import filter_predicted, mark_correct
-from scorekit.runtime import alongside, scratch_path
+from scorekit.runtime import alongside, checkpointed, scratch_path
 from scorekit.sources import filesystem
 from scorekit.sources.element_text import (
     check_text_files,
@@ -56,12 +56,12 @@ def extract_titles(
         return element_texts(files)
 
     with alongside(spark, parse_texts) as texts, job.intake(lines, ELEMENTS) as elements:
-        model = fit_token_model(training_rows(elements), penalty, iterations)
-        job.save(model, feed=ELEMENTS.feed, penalty=penalty, iterations=iterations)
-        numbered = number_rows(
-            held_out_rows(elements).where(is_candidate()), ["page_id"], "line_id"
-        )
-        scored = job.write("candidates", model.score(with_feature_text(numbered)))
+        candidates = held_out_rows(elements).where(is_candidate())
+        in_order = number_rows(candidates, ["page_id"], "line_id")
+        with alongside(spark, lambda: checkpointed(in_order)) as numbered:
+            model = fit_token_model(training_rows(elements), penalty, iterations)
+            job.save(model, feed=ELEMENTS.feed, penalty=penalty, iterations=iterations)
+        scored = job.write("candidates", model.score(with_feature_text(numbered.result())))
     with alongside(spark, lambda: job.report_row("predictions", prediction_counts(scored))):
         titles = attach_text(filter_predicted(scored), texts.result())
         columns = ("page_id", "line_id", "id", "tag", "text", "probability")

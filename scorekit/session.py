@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fits and jobs run many similar plans, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Checkpoints are compressed, and Spark drops each one once no DataFrame needs it.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
