@@ -1,6 +1,10 @@
 """Encoding texts with a trained tokenizer of the ``tokenizers`` library."""
 
+import math
 import os
+import threading
+import time
+import weakref
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -17,6 +21,7 @@ from scorekit.llm.words import Words, is_between
 TOKEN_ID = np.dtype("<u4")
 MAX_CACHE_BYTES = 48 * 2**20
 _ENCODE_BYTES = 2**17
+_IDLE_SECONDS = 15
 
 _IS_MARK = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 _PROBE = "It's 12,345.6 km...  Ünï,\n\nx.\nA\t b!! ΟΔΟΣ é \u0301 漢字 z\u00a0 we'll #1 \n c?' "
@@ -40,6 +45,7 @@ class Encoding:
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, then the end id. Bytes that are not UTF-8 count as U+FFFD."""
         encoder = _encoder(self)
+        encoder.last_used = time.monotonic()
         ids = encoder.by_words(texts) if self.by_words else encoder.whole(texts)
         ended = np.insert(ids.values, ids.bounds[1:], self.end_id)
         return Ragged.of_sizes(ended, ids.sizes + 1)
@@ -62,6 +68,7 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = encoding.literal_specials
         self._words = self._ids = pa.array([], pa.large_binary())
         self._uses = np.empty(0, np.int32)
+        self.last_used = time.monotonic()
         probe = Ragged.of_bytes(pa.array([_PROBE]))
         if encoding.by_words and not np.array_equal(self.by_words(probe)[0], self.whole(probe)[0]):
             raise ValueError("This tokenizer merges across words; encode with by_words=False")
@@ -97,12 +104,24 @@ class _Encoder:
             kept = np.argsort(-self._uses)[: len(self._uses) * 3 // 4]
             self._words, self._ids = self._words.take(kept), self._ids.take(kept)
             self._uses = self._uses[kept]
+        pa.default_memory_pool().release_unused()
         return ids
 
 
 @lru_cache(maxsize=1)
 def _encoder(encoding: Encoding) -> _Encoder:
-    return _Encoder(encoding)
+    """Keep an encoder from task to task, but not while the worker serves later stages."""
+    encoder = _Encoder(encoding)
+    threading.Thread(target=_forget_when_idle, args=[weakref.ref(encoder)], daemon=True).start()
+    return encoder
+
+
+def _forget_when_idle(encoder: weakref.ref) -> None:
+    while time.monotonic() - getattr(encoder(), "last_used", -math.inf) < _IDLE_SECONDS:
+        time.sleep(1)
+    if encoder() is not None:
+        _encoder.cache_clear()
+        pa.default_memory_pool().release_unused()
 
 
 def _cut_after_words(texts: Ragged) -> Words:
