@@ -57,11 +57,15 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has one row per key and measures ``n_bytes``.
 
-    A small table is broadcast. A larger one is joined on salted keys, and each of its rows is
-    copied only for the salts that ask for it.
+    A small table is broadcast, and a larger one joined by :func:`salted_lookup`.
     """
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_lookup(rows, table, keys, row_id)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Left-join on salted keys. A row of ``table`` is copied only for the salts that ask for it."""
     salted = rows.withColumn("_salt", salt(row_id))
     copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
