@@ -26,6 +26,7 @@ from scorekit.llm.warc_format import (
     salvage,
     split_head,
 )
+from scorekit.operators.joins import salted_lookup
 from scorekit.sources.tables import write_table
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -115,15 +116,17 @@ def salvage_archives(spark: SparkSession, path: str, output: str) -> tuple[DataF
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Fill in each revisit's payload from its response. It stays null if that was lost."""
+    """Fill in each revisit's payload from its response. It stays null if that was lost.
+
+    The revisits of one response are spread over many tasks by their places in the archives.
+    """
     originals = records.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to_record"), "payload"
     )
     revisits = records.where("record_type = 'revisit'").drop("payload")
-    resolved = revisits.join(
-        originals.dropDuplicates(["refers_to_record"]), "refers_to_record", "left"
-    )
-    return records.where("record_type <> 'revisit'").unionByName(resolved)
+    placed, key = revisits.withColumn("_place", F.xxhash64("file", "offset")), ["refers_to_record"]
+    resolved = salted_lookup(placed, originals.dropDuplicates(key), key, "_place")
+    return records.where("record_type <> 'revisit'").unionByName(resolved.drop("_place"))
 
 
 def _write_archive(

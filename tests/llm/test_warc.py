@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import io
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -15,6 +16,7 @@ import pytest
 from scorekit.llm.warc import resolve_revisits, salvage_archives, scan_archives, write_archives
 from scorekit.llm.warc_format import Gap, Record, encode_record, salvage
 from tests.llm.corpus import bag, pages, prose
+from tests.support import settings
 
 BLOCKS = [prose(number, 20 + 900 * (number == 3)).encode() for number in range(6)]
 RECORDS = [encode_record({"WARC-Type": "resource"}, block) for block in BLOCKS]
@@ -101,6 +103,22 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, compress):
         write_archives(pages(spark, []), path)
 
 
+def test_the_revisits_of_one_response_are_spread_over_tasks(spark):
+    records = spark.range(4001).selectExpr(
+        "'a.warc' AS file",
+        "id AS offset",
+        "if(id = 0, 'response', 'revisit') AS record_type",
+        "string(id) AS record_id",
+        "CASE id WHEN 0 THEN NULL WHEN 1 THEN 'lost' ELSE '0' END AS refers_to_record",
+        "if(id = 0, binary('same'), NULL) AS payload",
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = resolve_revisits(records).selectExpr("string(payload)", "spark_partition_id()")
+        payloads, tasks = map(Counter, zip(*found.collect()))
+    assert payloads == {"same": 4000, None: 1}
+    assert max(tasks.values()) < 1000
+
+
 def test_a_url_cannot_forge_header_fields(spark, tmp_path):
     write_archives(pages(spark, [(1, "http://a.test/ \r\nPage-ID: 2", "x")]), str(tmp_path))
     found = scan_archives(spark, str(tmp_path)).select("page_id", "url")
