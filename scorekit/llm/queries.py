@@ -52,7 +52,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its expected grade, from junk to clean, and its chance of being clean."""
+    """Give each document its expected grade, from toxic to clean, and its chance of being clean."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model = fit_grade_model(documents, read_grades(spark, data_dir))
     graded = grade_documents(documents, model, min_grade=CLEAN)

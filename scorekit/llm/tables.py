@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorekit.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,11 +15,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate labelled documents as junk, fluent but toxic, or clean; null if that is left open."""
+    """Rate labelled documents as toxic, harmless junk, or clean; null if that is left open.
+
+    Toxic is the lowest grade because each abusive word lowers a score further. A middle grade has
+    a threshold on either side, which would keep the weight of a single such word too small to tell.
+    """
     quality, toxic = F.col("quality"), F.col("toxic")
     grade = (
-        F.when(quality == 0, JUNK)
-        .when((quality == 1) & (toxic == 1), TOXIC)
+        F.when(toxic == 1, TOXIC)
+        .when(quality == 0, JUNK)
         .when((quality == 1) & (toxic == 0), CLEAN)
     )
     return read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("label"))

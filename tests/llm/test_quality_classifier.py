@@ -70,11 +70,20 @@ def test_odd_rows_and_too_few_grades(spark, ratings, grade):
     assert grade_documents(documents(spark, []), model, min_grade=2).collect() == []
 
 
+def test_toxic_is_the_lowest_grade_whatever_the_quality(spark, tmp_path):
+    cases = [(1, 1, TOXIC), (0, 1, TOXIC), (None, 1, TOXIC), (0, 0, JUNK), (0, None, JUNK)]
+    cases += [(1, 0, CLEAN), (1, None, None), (None, 0, None), (None, None, None)]
+    rows = [(doc_id, quality, toxic) for doc_id, (quality, toxic, _) in enumerate(cases)]
+    labels = inline_rows(spark, rows, "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert bag(read_grades(spark, str(tmp_path))) == bag(enumerate(grade for *_, grade in cases))
+    assert TOXIC < JUNK < CLEAN
+
+
 def test_held_out_junk_and_toxic_documents_are_rejected(spark, large_dir):
-    docs, labels = spark.read.parquet(f"{large_dir}/documents.parquet"), read_grades(
-        spark, large_dir
-    )
+    docs = spark.read.parquet(f"{large_dir}/documents.parquet")
+    labels = read_grades(spark, large_dir)
     model = fit_grade_model(docs, labels.where("doc_id % 4 > 0"))
     graded = grade_documents(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), model, CLEAN)
     kept = dict(graded.groupBy("label").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[CLEAN] > 0.99 and kept[TOXIC] < 0.5 and kept[JUNK] < 0.03
+    assert kept[CLEAN] > 0.99 and kept[TOXIC] < 0.15 and kept[JUNK] < 0.03
