@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, with every stage stored as Parquet."""
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,19 +25,28 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the ``documents`` of a data folder, and return the packed pieces.
 
     Each stage's table goes into ``output``, by default a new folder in ``spark.checkpoint.dir``.
-    A stage that an earlier run finished there is not run again.
+    A stage that an earlier run finished there is not run again. What a run left half written stays
+    untouched, and the stage is written beside it as ``<name>-2``, ``<name>-3`` and so on.
     """
     output = output or scratch_path(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{output}/{name}"
-        if filesystem.exists(spark, f"{path}/_SUCCESS"):
+        path = _stage_folder(spark, f"{output}/{name}")
+        if filesystem.exists(spark, path):
             docs = spark.read.parquet(path)
         else:
             docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
 
 
+def _stage_folder(spark: SparkSession, base: str) -> str:
+    """The folder of a stage's finished attempt, or else a free one for the next."""
+    for attempt in count(1):
+        path = base if attempt == 1 else f"{base}-{attempt}"
+        if filesystem.exists(spark, f"{path}/_SUCCESS") or not filesystem.exists(spark, path):
+            return path
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")

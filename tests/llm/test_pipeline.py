@@ -67,6 +67,19 @@ def test_every_stage_takes_effect_and_a_finished_run_is_reused(spark, data_dir,
     assert set(Path(tmp_path).rglob("*")) == files
 
 
+def test_a_run_resumes_beside_a_half_written_stage(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    leftover = tmp_path / "packing" / "part-0.parquet"
+    leftover.parent.mkdir()
+    # Made up: a file that an interrupted run cut short.
+    leftover.write_bytes(b"PAR1")
+    for _ in range(2):
+        pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path))
+        assert {row.doc_id for row in pieces.collect()} == set(CLEAN | JUNK | PLANTED)
+    assert {path.name for path in tmp_path.iterdir()} == {"packing", "packing-2"}
+    assert leftover.read_bytes() == b"PAR1"
+
+
 @pytest.mark.parametrize(
     ("stage", "kept"),
     [
