@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Spark keeps the plans of its last 1,000 queries on the heap even without a web page.
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Clocks go forward here within the weeks of the data, which exposes any use of the zone.
         .config("spark.sql.session.timeZone", "America/New_York")
