@@ -16,11 +16,11 @@ from scorekit.llm.arrays import Ragged
 from scorekit.llm.ordinal import Entries, fit_cumulative_link
 from scorekit.llm.selection import labelled_sample
 from scorekit.llm.tasks import Columns, per_text
-from scorekit.llm.words import hash_all, lower_ascii, split_words
+from scorekit.llm.words import Words, hash_all, lower_ascii, split_words
 from scorekit.runtime import checkpointed
 
 BUCKET_BITS = 22
-_SHAPE_BITS = 10
+_STEM_BYTES = 5
 # A shape's value is its share of the words times this, which puts it on a par with a word.
 _SHAPE_WEIGHT = 10
 
@@ -119,33 +119,56 @@ def grade_documents(
 
 
 def hashed_features(texts: Ragged) -> Entries:
-    """Hash which words a text has, and what share of its words have each shape.
+    """Hash the words that a text has, their stems, and the share of its words with each shape."""
+    words = split_words(texts)
+    rows, codes, forms = _distinct_forms(words)
+    present = _counted(rows, _bucket(hash_all(forms))[codes])
+    kinds = present, _stem_features(rows, codes, forms), _shape_features(words)
+    return Entries(*map(np.concatenate, zip(*kinds, strict=True)))
+
 
-    Words are lower-cased and lose their ASCII punctuation. Each counts once, so that a single
+def _distinct_forms(words: Words) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Pair each text with the codes of its forms, and list the forms by code.
+
+    A form is a word in lower case without ASCII punctuation. Each counts once, so that a single
     telling word is not drowned in a long text.
     """
-    words = split_words(texts)
-    vocabulary, codes = Ragged.of_bytes(words.vocabulary), words.codes.values
-    owners = words.codes.owners()
-
+    vocabulary = Ragged.of_bytes(words.vocabulary)
     is_letter = ~_PUNCTUATION[vocabulary.values]
-    bare = Ragged.of_sizes(
-        lower_ascii(vocabulary).values[is_letter], vocabulary.row_sums(is_letter)
-    )
-    present = np.sort(
-        (owners << BUCKET_BITS) + _bucket(hash_all(bare.as_bytes().to_pylist()))[codes]
-    )
-    present = present[arrays.changes(present)]
+    letters = lower_ascii(vocabulary).values[is_letter]
+    forms = Ragged.of_sizes(letters, vocabulary.row_sums(is_letter)).as_bytes().dictionary_encode()
+    rows, codes, _ = _counted(words.codes.owners(), forms.indices.to_numpy()[words.codes.values])
+    return rows, codes, forms.dictionary.to_pylist()
+
 
+def _stem_features(rows: np.ndarray, codes: np.ndarray, forms: list[bytes]) -> Entries:
+    """The logarithm of how many forms a text has of each stem, the first bytes of a longer word.
+
+    This carries a word's weight over to inflections that no labelled text has. A single form counts
+    for nothing, since unrelated words often begin alike.
+    """
+    has_stem = (np.fromiter(map(len, forms), np.int64) > _STEM_BYTES)[codes]
+    stems = _bucket(hash_all(form[:_STEM_BYTES] + b"-" for form in forms))[codes]
+    rows, stems, counts = _counted(rows[has_stem], stems[has_stem])
+    several = counts > 1
+    return Entries(rows[several], stems[several], np.log2(counts[several]))
+
+
+def _shape_features(words: Words) -> Entries:
+    """The share of each shape. A word that echoes the one before it has a shape of its own."""
+    codes, owners = words.codes.values, words.codes.owners()
     echoes = ~arrays.changes(codes, owners)
-    shapes = np.sort((owners << _SHAPE_BITS) + 2 * _shapes(vocabulary)[codes] + echoes)
-    firsts, counts = arrays.runs(arrays.changes(shapes))
-    shape_rows, shapes = np.divmod(shapes[firsts], 2**_SHAPE_BITS)
-    return Entries(
-        np.concatenate([present >> BUCKET_BITS, shape_rows]),
-        np.concatenate([present % 2**BUCKET_BITS, _bucket(arrays.mix(shapes))]),
-        np.append(np.ones(len(present)), _SHAPE_WEIGHT * counts / words.codes.sizes[shape_rows]),
-    )
+    shapes = 2 * _shapes(Ragged.of_bytes(words.vocabulary))[codes] + echoes
+    rows, shapes, counts = _counted(owners, shapes)
+    shares = counts / words.codes.sizes[rows]
+    return Entries(rows, _bucket(arrays.mix(shapes)), _SHAPE_WEIGHT * shares)
+
+
+def _counted(rows: np.ndarray, codes: np.ndarray) -> Entries:
+    """How often each row has each of its codes."""
+    pairs = np.sort((rows << 32) + codes)
+    firsts, counts = arrays.runs(arrays.changes(pairs))
+    return Entries(*np.divmod(pairs[firsts], 2**32), counts)
 
 
 def _shapes(vocabulary: Ragged) -> np.ndarray:

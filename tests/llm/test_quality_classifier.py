@@ -8,7 +8,7 @@ from scorekit.llm.ordinal import Entries, fit_cumulative_link, negative_log_like
 from scorekit.llm.quality_classifier import GradeModel, fit_grade_model, grade_documents
 from scorekit.llm.tables import CLEAN, JUNK, TOXIC, read_grades
 from scorekit.sources.tables import inline_rows
-from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, split
+from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, split, words
 
 LABELS = "doc_id long, label int"
 PRAISE = {1: "dreadful", 2: "poor", 4: "fine", 5: "superb"}
@@ -54,6 +54,18 @@ def test_expected_grades_of_unseen_reviews(spark, reviews):
         assert row.kept == (row.tail_probability >= 0.5) == (row.label >= 3)
 
 
+def test_unseen_inflections_count_but_one_word_that_begins_alike_does_not(spark):
+    # "Grumb" is a made-up insult, with other endings in every text.
+    insults = [[f"grumb{ending}" for ending in words(1000 + i, 3 * (i % 2))] for i in range(100)]
+    texts = [" ".join([prose(i, 30), *insult]) for i, insult in enumerate(insults)]
+    labels = inline_rows(spark, [(i, int(not insult)) for i, insult in enumerate(insults)], LABELS)
+    model = fit_grade_model(documents(spark, enumerate(texts)), labels)
+    endings = ["Grumbest, grumbing grumbly", "grumbleton Grumbleton, grumbleton!"]
+    unseen = documents(spark, enumerate(f"{prose(200, 30)} {ending}" for ending in endings))
+    graded = grade_documents(unseen, model, min_grade=1)
+    assert bag(graded.select("doc_id", "kept")) == bag([(0, False), (1, True)])
+
+
 def test_the_model_does_not_depend_on_partitioning_and_obeys_its_bounds(reviews):
     docs, labels = reviews
     assert fit_grade_model(docs.repartition(5), labels) == fit_grade_model(docs, labels)
@@ -86,4 +98,4 @@ def test_held_out_junk_and_toxic_documents_are_rejected(spark, large_dir):
     model = fit_grade_model(docs, labels.where("doc_id % 4 > 0"))
     graded = grade_documents(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), model, CLEAN)
     kept = dict(graded.groupBy("label").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[CLEAN] > 0.99 and kept[TOXIC] < 0.15 and kept[JUNK] < 0.03
+    assert kept[CLEAN] > 0.99 and kept[TOXIC] < 0.03 and kept[JUNK] < 0.03
