@@ -55,7 +55,7 @@ def find_leaks(
         *_ALIGNMENT,
         (F.col("position") + F.col("pos")).alias("position"),
         F.col("col.kinds").alias("kind"),
-        F.lower("col.expected").alias("expected"),
+        F.col("col.expected").alias("expected"),
         F.lower("col.found").alias("found"),
     )
     is_slot, is_same = is_placeholder(F.col("kind")), F.col("expected") == F.col("found")
@@ -114,20 +114,25 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Every window of every item, as written and as it would look without its capitals."""
+    """Every window of every item, once for each template that its spellings have."""
     items = benchmark.select("item_id", tokens("text").alias("written")).distinct()
-    spellings = F.array_distinct(F.array("written", F.transform("written", lambda t: F.lower(t))))
     variants = items.where(F.size("written") >= rule.min_item_tokens).select(
         "item_id",
         F.xxhash64("written").alias("item_key"),
         F.size("written").alias("item_tokens"),
         F.least(F.size("written"), F.lit(rule.window)).alias("width"),
-        F.explode(spellings).alias("written"),
+        template(F.col("written")).alias("own_symbols"),
+        F.explode(_spellings(F.col("written"))).alias("written"),
     )
     windows = _with_positions(variants.withColumn("symbols", template(F.col("written"))))
     kinds, expected = _window_of("symbols"), _window_of("written")
-    # A window of mostly placeholders would match any table of figures, so it must match verbatim.
-    is_verbatim = 8 * F.size(F.filter(kinds, is_placeholder)) > 5 * F.col("width")
+    # Two kinds of window must match word for word. One of mostly placeholders would match any table
+    # of figures, and one whose names come from respelling would match any heading.
+    is_vague = 8 * F.size(F.filter(kinds, is_placeholder)) > 5 * F.col("width")
+    new_names = F.zip_with(
+        kinds, _window_of("own_symbols"), lambda kind, own: (kind == NAME) & (own != NAME)
+    )
+    is_verbatim = is_vague | F.array_contains(new_names, True)
     return checkpointed(
         windows.select(
             "item_id",
@@ -139,11 +144,27 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
             is_verbatim.alias("is_verbatim"),
             _wording(is_verbatim, expected).alias("wording"),
             kinds.alias("kinds"),
-            expected.alias("expected"),
-        )
+            _lowered(expected).alias("expected"),
+        ).distinct()
     )
 
 
+def _spellings(written: Column) -> Column:
+    """The tokens as written, in lower case, as a heading, and opening or continuing a sentence.
+
+    Capitals decide what counts as a name, so a copy with other capitals has another template.
+    """
+    heading = F.transform(written, lambda token: F.initcap(token))
+    rest = F.slice(written, 2, F.size(written))
+    recased = [_lowered(written), heading]
+    reopened = [F.concat(F.slice(spelling, 1, 1), rest) for spelling in recased]
+    return F.array_distinct(F.array(written, *recased, *reopened))
+
+
+def _lowered(written: Column) -> Column:
+    return F.transform(written, lambda token: F.lower(token))
+
+
 def _hits(rows: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Join all windows of the documents to those of the items.
 

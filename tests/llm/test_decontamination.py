@@ -56,9 +56,8 @@ def benchmark(spark):
 def test_numbers_names_and_units_become_placeholders(spark):
     text = "If Zoë's 2nd car does 1,200.5km in two hours, THE mile 漢字"
     (found,) = spark.range(1).select(template(tokens(F.lit(text)))).first()
-    assert " ".join(
-        found
-    ) == "if <name> s <num> nd car does <num> <unit> in <num> <unit> the mile 漢 字"
+    expected = "if <name> s <num> nd car does <num> <unit> in <num> <unit> the mile 漢 字"
+    assert found == expected.split()
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
@@ -76,9 +75,23 @@ def test_leaks_are_told_from_lookalikes(spark, benchmark, monkeypatch, broadcast
 
 def test_a_leak_reports_its_place_and_changed_slots(spark, benchmark):
     found = find_leaks(documents(spark, [(1, f"as we saw {LEAKS[3]}")]), benchmark)
-    assert bag(
-        found.select("item_id", "first_token", "n_tokens", "n_changed")
-    ) == bag([(1, 3, 19, 8)])
+    places = found.select("item_id", "first_token", "n_tokens", "n_changed")
+    assert bag(places) == bag([(1, 3, 19, 8)])
+
+
+def test_a_copy_is_found_whatever_its_capitals(spark):
+    items = ["Name the river that Anna crossed", "list the moons near Saturn"]
+    copies = [
+        "Name The River That Anna Crossed",
+        "so please name the river that Anna crossed",
+        "List the moons near Saturn.",
+        "List The Moons Near Saturn",
+        "LIST THE MOONS NEAR SATURN",
+    ]
+    others = ["Paint The Fence That Otto Built", "Watch The Boats Leave Harbour"]
+    benchmark = inline_rows(spark, enumerate(items), "item_id long, text string")
+    kept = drop_contaminated(documents(spark, enumerate(copies + others)), benchmark)
+    assert {row.text for row in kept.collect()} == set(others)
 
 
 def test_odd_rows(spark, benchmark):
@@ -90,18 +103,14 @@ def test_odd_rows(spark, benchmark):
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag(ODD_DOCUMENTS)
     assert mark_contaminated(docs, benchmark).where("contaminated").count() == len(leaky)
-    assert mark_contaminated(docs, benchmark.limit(0)).where(
-        "NOT contaminated"
-    ).count() == docs.count()
+    without_items = mark_contaminated(docs, benchmark.limit(0))
+    assert without_items.where("NOT contaminated").count() == docs.count()
     assert mark_contaminated(documents(spark, []), benchmark).count() == 0
 
 
 def test_sample_leaks_are_found_without_python(spark, sample_dir):
-    items, docs = (
-        spark.read.parquet(f"{sample_dir}/{name}.parquet").collect() for name in (
-            "benchmark", "documents"
-        )
-    )
+    items = spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
     marked = queries.benchmark_leaks(spark, sample_dir)
     found = {row.doc_id for row in marked.collect() if row.contaminated}
 
