@@ -6,14 +6,13 @@ substrings together. Those on many distinct pages are the host's template. The w
 removed and the unique runs kept, less what the markup itself shows to be no part of the article:
 repetition cannot reveal an advert or a reader's comment that appears only once.
 
-A large host is sorted in shards, yet its repeats are counted exactly. A substring that is frequent
-on the host must be frequent in some shards. Those nominate it, and all shards then count it.
+A large host is sorted in shards, yet its repeats are counted exactly. Each shard reports on how
+many pages it has each substring, and is told the host's totals for those that are repeats.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -39,30 +38,33 @@ from scorekit.runtime import checkpointed
 
 # A slot with fewer words may be just a heading, and does not show where the article lies.
 _MIN_BODY_WORDS = 25
+# Counted like a window that is on every page with any text.
+_ANY_TEXT = 0
 
 _SHARD = ("host", "shard")
-_HOST = "host long, shard long, n_shards long, n_pages long"
+_HOST = "host long, shard long, n_shards long"
 _PAGE = "page_key long, page_id long, url string"
 _BLOCKS = "text binary, sizes array<int>, slots array<long>, roles array<byte>, kin array<int>"
-_COUNTS = "host long, n_shards long, needed long, repeat long, n long"
+_COUNTS = "host long, shard long, bucket long, windows array<long>, counts array<long>"
 _EXTRACTED = "page_id long, url string, text string, n_repeated_words long, n_furniture_words long"
 
 
 @dataclass(frozen=True)
 class Boilerplate:
-    """A repeat is ``min_tokens`` long, and on ``min_share`` of a host's pages and two at least.
+    """A repeat is ``min_tokens`` long, and on ``min_pages`` of a host, however large that is.
 
     Within a block, a covered or unique run of under ``min_run_words`` goes with the majority.
     ``shard_bytes`` of html are sorted at a time, which does not affect the result.
     """
 
     min_tokens: int = 8
-    min_share: float = 0.01
+    min_pages: int = 2
     min_run_words: int = 12
     shard_bytes: int = 4 * 2**20
 
-    def pages_needed(self, n_pages: int) -> int:
-        return max(ceil(self.min_share * n_pages), 2)
+    def __post_init__(self) -> None:
+        if self.min_pages < 2:
+            raise ValueError("A repeat needs at least two pages")
 
 
 def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()) -> DataFrame:
@@ -72,18 +74,17 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     follow: the words removed as repeats, and the further ones removed on the markup's word.
 
     Articles quote and copy each other, so two kinds of repeat stay. Pages with the same text count
-    as one. And in the slot that holds most of a page's unique words, only what is on most of the
-    host's pages goes.
+    as one. And in the slot that holds most of a page's own words, only what is on most of the
+    host's pages with text goes.
 
     Null or empty html gives an empty text, and long html is read whole. A page whose URL is null or
     has no host stands alone. Ids may be null or equal; repeated rows each get the same result.
     Other columns are ignored, and an empty table gives an empty table.
     """
     shards = map_batches(_in_shards(pages, boilerplate), _parse, f"{_HOST}, {_PAGE}, {_BLOCKS}")
-    nominated = map_groups(shards, _SHARD, partial(_nominate, boilerplate), _COUNTS)
-    count, extract = partial(_count, boilerplate), partial(_extract, boilerplate)
-    counted = map_group_pairs(shards, _frequent(nominated), _SHARD, count, _COUNTS)
-    extracted = map_group_pairs(shards, _frequent(counted), _SHARD, extract, _EXTRACTED)
+    counts = map_groups(shards, _SHARD, partial(_count, boilerplate), _COUNTS)
+    repeats = map_groups(counts, ("host", "bucket"), partial(_total, boilerplate), _COUNTS)
+    extracted = map_group_pairs(shards, repeats, _SHARD, partial(_extract, boilerplate), _EXTRACTED)
     return extracted.select(
         "page_id",
         "url",
@@ -111,7 +112,6 @@ def _in_shards(pages: DataFrame, boilerplate: Boilerplate) -> DataFrame:
     # A page without html still takes room.
     n_bytes = F.sum(F.octet_length("html").cast("long") + 256)
     hosts = rows.groupBy("host").agg(
-        F.count("*").alias("n_pages"),
         F.least(F.count("*"), F.ceil(n_bytes / boilerplate.shard_bytes)).alias("n_shards"),
     )
     large = checkpointed(hosts.where("n_shards > 1"))
@@ -119,15 +119,6 @@ def _in_shards(pages: DataFrame, boilerplate: Boilerplate) -> DataFrame:
     return sized.fillna({"n_shards": 1}).withColumn("shard", F.pmod("page_key", "n_shards"))
 
 
-def _frequent(counts: DataFrame) -> DataFrame:
-    """Sum the shards' counts, and hand those that suffice to every shard of the host."""
-    totals = counts.groupBy("host", "n_shards", "needed", "repeat").agg(F.sum("n").alias("n"))
-    shards = F.sequence(F.lit(0), F.col("n_shards") - 1)
-    return totals.where("n >= needed").select(
-        "host", F.explode(shards).alias("shard"), "repeat", "n"
-    )
-
-
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         bounds = Ragged.of_bytes(batch["html"]).bounds
@@ -180,69 +171,76 @@ class _Stream:
     def per_word(self, per_block: np.ndarray) -> np.ndarray:
         return np.repeat(per_block, self.block_sizes)
 
-    def occurrences(self, repeats: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The places at which any of the listed repeats begins, and which of them it is."""
-        rows = pc.index_in(self.windows, value_set=repeats["repeat"]).fill_null(-1).to_numpy()
-        places = np.flatnonzero((rows >= 0) & self.is_start)
-        return places, rows[places].astype(np.int64)
-
     def count_pages(self, places: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """The number of distinct pages among the places of each group."""
         pairs = np.sort((groups << 32) + self.page_numbers[self.tokens.owners()[places]])
         return np.bincount(pairs[arrays.changes(pairs)] >> 32)
 
 
-def _nominate(boilerplate: Boilerplate, shard: pa.Table) -> Columns:
-    """Sort a shard's suffixes, and report by how much each substring exceeds an allowance.
+def _count(boilerplate: Boilerplate, shard: pa.Table) -> Columns:
+    """Sort a shard's suffixes, and report the number of its pages that have each window.
 
-    What all shards leave unreported is less than a repeat needs, and at most two thirds of it if
-    there are several. So none is missed, and a host has a bounded number of nominees.
+    Windows are dealt by hash into as many buckets as the host has shards, so a bucket is about as
+    large as a shard. They travel in arrays, one for each shard and bucket.
     """
     stream = _Stream(shard, boilerplate.min_tokens)
     symbols = pa.array(stream.tokens.values).dictionary_encode().indices.to_numpy()
     starts, first = equal_windows(symbols, stream.is_start, boilerplate.min_tokens)
-    needed, n_shards = boilerplate.pages_needed(_host_pages(shard)), shard["n_shards"][0].as_py()
-    allowance = (needed - 1) // (2 * n_shards - 1)
-    excess = stream.count_pages(starts, np.cumsum(first) - 1) - allowance
-    return _report(shard, needed - n_shards * allowance, stream.windows[starts[first]], excess)
-
-
-def _count(boilerplate: Boilerplate, shard: pa.Table, nominees: pa.Table) -> Columns:
-    stream = _Stream(shard, boilerplate.min_tokens)
-    counts = stream.count_pages(*stream.occurrences(nominees))
-    needed = boilerplate.pages_needed(_host_pages(shard))
-    return _report(shard, needed, nominees["repeat"].to_numpy(), counts)
-
-
-def _report(shard: pa.Table, needed: int, repeats: np.ndarray, counts: np.ndarray) -> Columns:
-    rows = np.flatnonzero(counts > 0)
+    n_with_text = len(np.unique(stream.page_numbers[stream.block_pages]))
+    windows = np.append(stream.windows[starts[first]], _ANY_TEXT)
+    counts = np.append(stream.count_pages(starts, np.cumsum(first) - 1), n_with_text)
+    n_shards = shard["n_shards"][0].as_py()
+    if n_shards == 1:
+        # These counts are the host's totals already.
+        is_repeat = counts >= boilerplate.min_pages
+        windows, counts = windows[is_repeat], counts[is_repeat]
+    return _bundled(shard, "bucket", windows % n_shards, windows, counts)
+
+
+def _total(boilerplate: Boilerplate, bucket: pa.Table) -> Columns:
+    """Sum the shards' counts, and hand each repeat's total to the shards that have it."""
+    windows, counts = _unbundled(bucket)
+    shards = np.repeat(bucket["shard"].to_numpy(), pc.list_value_length(bucket["windows"]))
+    codes = pa.array(windows).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(codes, counts).astype(np.int64)[codes]
+    is_repeat = totals >= boilerplate.min_pages
+    return _bundled(bucket, "shard", shards[is_repeat], windows[is_repeat], totals[is_repeat])
+
+
+def _bundled(
+    group: pa.Table, key: str, targets: np.ndarray, windows: np.ndarray, counts: np.ndarray
+) -> Columns:
+    """One row of windows and counts for each of the ``targets``, which go into column ``key``."""
+    order = np.argsort(targets)
+    firsts, sizes = arrays.runs(arrays.changes(targets[order]))
+    in_rows = partial(pa.ListArray.from_arrays, arrays.bounds_of(sizes))
     return {
-        "host": pa.repeat(shard["host"][0], len(rows)),
-        "n_shards": pa.repeat(shard["n_shards"][0], len(rows)),
-        "needed": np.full(len(rows), needed),
-        "repeat": repeats[rows],
-        "n": counts[rows],
+        **{name: pa.repeat(group[name][0], len(firsts)) for name in _SHARD},
+        key: targets[order[firsts]],
+        "windows": in_rows(windows[order]),
+        "counts": in_rows(counts[order]),
     }
 
 
-def _host_pages(shard: pa.Table) -> int:
-    return shard["n_pages"][0].as_py() or len(shard)
+def _unbundled(bundles: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(bundles[name]).to_numpy() for name in ("windows", "counts")]
 
 
 def _extract(boilerplate: Boilerplate, shard: pa.Table, repeats: pa.Table) -> Columns:
     stream = _Stream(shard, boilerplate.min_tokens)
-    places, rows = stream.occurrences(repeats)
-    support = np.zeros(len(stream.windows), np.int64)
-    support[places] = repeats["n"].to_numpy()[rows]
+    windows, totals = _unbundled(repeats)
+    rows = pc.index_in(stream.windows, value_set=pa.array(windows)).fill_null(-1).to_numpy()
+    support = np.append(totals, 0)[rows] * stream.is_start
     # For each word, the most pages that share a window over it, not counting its page's copies.
     copies = np.maximum(support[stream.separators] - 1, 0)[stream.block_pages]
     sharing = arrays.spread_forward(support, boilerplate.min_tokens)[stream.word_places]
     sharing -= stream.per_word(copies)
 
     # On a host of few pages a majority may be chance, which a declared article outweighs.
-    majority = (_host_pages(shard) - copies) // 2 + np.where(stream.roles == Role.ARTICLE, 4, 1)
-    is_main = _in_main_slot(stream, sharing < 2)
-    needed = np.where(is_main, np.maximum(majority, 2), 2)
+    n_pages = totals[windows == _ANY_TEXT].max(initial=0)
+    majority = (n_pages - copies) // 2 + np.where(stream.roles == Role.ARTICLE, 4, 1)
+    is_main = _in_main_slot(stream, _own_words(stream, sharing))
+    needed = np.maximum(majority * is_main, boilerplate.min_pages)
     repeated = _smoothed(stream, sharing >= stream.per_word(needed), boilerplate.min_run_words)
     is_aside = (stream.roles == Role.FURNITURE) | _outside_article(stream, is_main)
     furniture = stream.per_word(is_aside) & ~repeated
@@ -259,14 +257,26 @@ def _extract(boilerplate: Boilerplate, shard: pa.Table, repeats: pa.Table) -> Co
     }
 
 
-def _in_main_slot(stream: _Stream, is_unique: np.ndarray) -> np.ndarray:
-    """Flag the blocks in the slot with most unique words of its page, or on a tie most words."""
-    is_content = stream.roles != Role.FURNITURE
-    n_unique = Ragged.of_sizes(is_unique, stream.block_sizes).row_sums(is_unique)
+def _own_words(stream: _Stream, sharing: np.ndarray) -> np.ndarray:
+    """Count each block's words, one that ``n`` pages share as ``1 / n`` and furniture as none.
+
+    So an article with a few near copies still outweighs both the template and a unique remark.
+    """
+    blocks = stream.per_word(np.arange(len(stream.slots)))
+    shares = np.bincount(blocks, 1 / np.maximum(sharing, 1), len(stream.slots))
+    return shares * (stream.roles != Role.FURNITURE)
+
+
+def _in_main_slot(stream: _Stream, own_words: np.ndarray) -> np.ndarray:
+    """Flag the blocks in the slot with most of its page's own words."""
     slots, slot_of = np.unique((stream.block_pages << 32) + stream.slots, return_inverse=True)
-    merits = [-np.bincount(slot_of, n * is_content) for n in (stream.block_sizes, n_unique)]
-    ranked = np.lexsort((*merits, slots >> 32))
-    return np.isin(slot_of, ranked[arrays.changes(slots[ranked] >> 32)])
+    return slot_of == _best_of_page(slots >> 32, np.bincount(slot_of, own_words))[slot_of]
+
+
+def _best_of_page(pages: np.ndarray, merits: np.ndarray) -> np.ndarray:
+    """For each part of the sorted ``pages``, the part of the same page with the greatest merit."""
+    firsts, sizes = arrays.runs(arrays.changes(pages))
+    return np.repeat(np.lexsort((-merits, pages))[firsts], sizes)
 
 
 def _outside_article(stream: _Stream, is_main: np.ndarray) -> np.ndarray:

@@ -93,12 +93,37 @@ def test_repeats_are_counted_over_the_whole_host_however_it_is_sharded(spark, sh
         (i, "http://a.test", plain_page(prose(i, 40), extra=f"<div class=d>{extra}</div>"))
         for i, extra in enumerate(extras, 10)
     ]
-    found = texts(spark, rows, min_share=0.05, shard_bytes=shard_bytes)
+    assert texts(spark, rows, shard_bytes=shard_bytes) == {i: prose(i, 40) for i, _, _ in rows}
+    found = texts(spark, rows, min_pages=10, shard_bytes=shard_bytes)
     assert found == {
         i: prose(i, 40) + f" {rare}" * (extra == rare) for i, extra in enumerate(extras, 10)
     }
 
 
+@pytest.mark.parametrize("shard_bytes", [20_000, 2**22])
+def test_a_notice_on_two_pages_goes_however_large_the_host(spark, shard_bytes):
+    notice = f"<div class=d>{OFFER}</div>"
+    rows = [
+        (i, "http://a.test", plain_page(prose(i, 40), extra=notice * (i < 12)))
+        for i in range(10, 610)
+    ]
+    assert texts(spark, rows, shard_bytes=shard_bytes) == {i: prose(i, 40) for i, _, _ in rows}
+
+
+def test_an_article_on_two_pages_outweighs_their_unique_remarks(spark):
+    rows = [(i, "http://a.test", plain_page(prose(i, 40))) for i in range(10, 20)]
+    for i in (20, 21):
+        remark = f"<div class=d>{prose(i, 30)}</div>"
+        rows.append((i, "http://a.test", plain_page(prose(9, 200), extra=remark)))
+    assert texts(spark, rows)[20] == f"{prose(9, 200)} {prose(20, 30)}"
+
+
+def test_empty_pages_and_repeated_rows_do_not_hide_a_template(spark):
+    rows = [(i, "http://a.test", f"<p>{prose(i, 40)}<p>{LEGAL}") for i in range(10, 15)]
+    rows += rows[:1] * 20 + [(i, "http://a.test", "") for i in range(20, 40)]
+    assert texts(spark, rows) == {i: prose(i, 40) * (i < 20) for i, _, _ in rows}
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     rows = [
