@@ -44,7 +44,10 @@ _ANY_TEXT = 0
 _SHARD = ("host", "shard")
 _HOST = "host long, shard long, n_shards long"
 _PAGE = "page_key long, page_id long, url string"
-_BLOCKS = "text binary, sizes array<int>, slots array<long>, roles array<byte>, kin array<int>"
+_BLOCKS = (
+    "text binary, sizes array<int>, slots array<long>, roles array<byte>, kin array<int>, "
+    "containers array<int>"
+)
 _COUNTS = "host long, shard long, bucket long, windows array<long>, counts array<long>"
 _EXTRACTED = "page_id long, url string, text string, n_repeated_words long, n_furniture_words long"
 
@@ -74,8 +77,8 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     follow: the words removed as repeats, and the further ones removed on the markup's word.
 
     Articles quote and copy each other, so two kinds of repeat stay. Pages with the same text count
-    as one. And in the slot that holds most of a page's own words, only what is on most of the
-    host's pages with text goes.
+    as one. And in the elements that hold a page's own text, only what is on most of the host's
+    pages with text goes. Their siblings lose every repeat, even if their markup is the same.
 
     Null or empty html gives an empty text, and long html is read whole. A page whose URL is null or
     has no host stands alone. Ids may be null or equal; repeated rows each get the same result.
@@ -132,6 +135,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 "slots": [[block.slot for block in page] for page in pages],
                 "roles": [[block.role for block in page] for page in pages],
                 "kin": [[block.kinship for block in page] for page in pages],
+                "containers": [[block.container for block in page] for page in pages],
             }
 
 
@@ -147,6 +151,7 @@ class _Stream:
         self.block_sizes, self.slots, self.roles, self.kinships = (
             pc.list_flatten(shard[name]).to_numpy() for name in ("sizes", "slots", "roles", "kin")
         )
+        self.containers = pc.list_flatten(shard["containers"]).to_numpy().astype(np.uint32)
         n_blocks = pc.list_value_length(shard["sizes"]).to_numpy()
         self.block_pages = np.repeat(np.arange(len(shard)), n_blocks)
         self.page_numbers = np.unique(shard["page_key"].to_numpy(), return_inverse=True)[1]
@@ -239,8 +244,10 @@ def _extract(boilerplate: Boilerplate, shard: pa.Table, repeats: pa.Table) -> Co
     # On a host of few pages a majority may be chance, which a declared article outweighs.
     n_pages = totals[windows == _ANY_TEXT].max(initial=0)
     majority = (n_pages - copies) // 2 + np.where(stream.roles == Role.ARTICLE, 4, 1)
-    is_main = _in_main_slot(stream, _own_words(stream, sharing))
-    needed = np.maximum(majority * is_main, boilerplate.min_pages)
+    own_words = _own_words(stream, sharing)
+    is_main = _in_main_slot(stream, own_words)
+    is_body = _in_body(stream, is_main, own_words, sharing < 2)
+    needed = np.maximum(majority * is_body, boilerplate.min_pages)
     repeated = _smoothed(stream, sharing >= stream.per_word(needed), boilerplate.min_run_words)
     is_aside = (stream.roles == Role.FURNITURE) | _outside_article(stream, is_main)
     furniture = stream.per_word(is_aside) & ~repeated
@@ -273,6 +280,28 @@ def _in_main_slot(stream: _Stream, own_words: np.ndarray) -> np.ndarray:
     return slot_of == _best_of_page(slots >> 32, np.bincount(slot_of, own_words))[slot_of]
 
 
+def _in_body(
+    stream: _Stream, is_main: np.ndarray, own_words: np.ndarray, is_unique: np.ndarray
+) -> np.ndarray:
+    """Flag the blocks of the main slot whose container holds the page's article, or a part of it.
+
+    That is the container with most own words, any whose words are nearly as much the page's own,
+    and any with enough unique words for a body.
+    """
+    blocks = np.flatnonzero(is_main)
+    keys = (stream.block_pages[blocks] << 32) + stream.containers[blocks]
+    containers, container_of = np.unique(keys, return_inverse=True)
+    unique_words = Ragged.of_sizes(is_unique, stream.block_sizes).row_sums(is_unique)
+    n_words, n_own, n_unique = (
+        np.bincount(container_of, n[blocks]) for n in (stream.block_sizes, own_words, unique_words)
+    )
+    shares = n_own / n_words
+    is_alike = 3 * shares > 2 * shares[_best_of_page(containers >> 32, n_own)]
+    is_body = np.zeros(len(is_main), bool)
+    is_body[blocks] = (is_alike | (n_unique >= _MIN_BODY_WORDS))[container_of]
+    return is_body
+
+
 def _best_of_page(pages: np.ndarray, merits: np.ndarray) -> np.ndarray:
     """For each part of the sorted ``pages``, the part of the same page with the greatest merit."""
     firsts, sizes = arrays.runs(arrays.changes(pages))

@@ -29,12 +29,15 @@ class Block(NamedTuple):
 
     ``slot`` is a hash of the containers around them, and ``kinship`` the number of elements that
     hold both them and the page's headline; it is 0 if the article is declared or has no headline.
+    ``container`` tells apart the elements of one slot. Paragraphs, lists and the parts of a
+    declared article belong to the element around them.
     """
 
     text: str
     slot: int
     role: Role
     kinship: int = 0
+    container: int = -1
 
 
 # The elements of HTML by their effect on text. Any other element runs on within a block.
@@ -81,6 +84,7 @@ class _Element(NamedTuple):
     role: Role
     region: Role
     in_link: bool
+    container: int
 
 
 @dataclass(slots=True)
@@ -91,6 +95,7 @@ class _Draft:
     role: Role
     is_headline: bool
     shared_depth: int
+    container: int
     text: str = ""
     is_links: bool = False
 
@@ -115,7 +120,7 @@ class _Reader:
     def __init__(self, page: str, wrappers: frozenset[int]) -> None:
         self.around_headline = frozenset()
         self._wrappers = wrappers
-        self._stack = [_Element("", -1, 0, Role.UNKNOWN, Role.UNKNOWN, False)]
+        self._stack = [_Element("", -1, 0, Role.UNKNOWN, Role.UNKNOWN, False, -1)]
         self._n_open = Counter()
         self._lowest = 0
         self._parts: list[tuple[str, _Element]] = []
@@ -138,7 +143,7 @@ class _Reader:
         content = Role.ARTICLE if declared else Role.UNKNOWN
         kinships = [0] * len(self._drafts) if declared else self._kinships()
         return [
-            Block(draft.text, draft.slot, content, kinship)
+            Block(draft.text, draft.slot, content, kinship, draft.container)
             if draft.role == declared and (declared or draft.is_headline or not draft.is_links)
             else Block(draft.text, draft.slot, Role.FURNITURE)
             for draft, kinship in zip(self._drafts, kinships, strict=True)
@@ -158,7 +163,9 @@ class _Reader:
         text, element = _unescape(raw), self._stack[-1]
         self._parts.append((text, element))
         if self._draft is None and text.strip():
-            self._draft = _Draft(element.slot, element.role, self._n_open["h1"] > 0, self._lowest)
+            self._draft = _Draft(
+                element.slot, element.role, self._n_open["h1"] > 0, self._lowest, element.container
+            )
             self._lowest = len(self._stack)
 
     def _open(self, tag: str, attributes: str, start: int) -> None:
@@ -209,7 +216,9 @@ def _child(parent: _Element, tag: str, attributes: str, start: int, is_wrapper:
     # The main region may sit in any wrapper, and the heading in an article's header is its title.
     if own == Role.MAIN or (role == Role.HEADER and region and tag in _HEADINGS):
         role = region
-    return _Element(tag, start, slot, role, region, parent.in_link or tag == "a")
+    stands_apart = tag in _BLOCKS and tag not in _PROSE and parent.region != Role.ARTICLE
+    container = start if stands_apart else parent.container
+    return _Element(tag, start, slot, role, region, parent.in_link or tag == "a", container)
 
 
 @lru_cache(maxsize=1024)

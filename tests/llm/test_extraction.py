@@ -124,6 +124,33 @@ def test_empty_pages_and_repeated_rows_do_not_hide_a_template(spark):
     assert texts(spark, rows) == {i: prose(i, 40) * (i < 20) for i, _, _ in rows}
 
 
+@pytest.mark.parametrize("names", [("id=a", "id=b", "id=c"), ("class=c1", "class=c2", "class=c3")])
+def test_several_unmarked_templates_go_though_none_has_a_majority(spark, names):
+    articles = {i: [prose(i, 40), OFFER][: 1 + (i < 14)] for i in range(10, 40)}
+    articles[40] = articles[20]
+    rows = []
+    for i, article in articles.items():
+        head, foot = prose(100 + i % 3, 15), f"{prose(200 + i % 3, 50)} {i}"
+        parts = zip(names, (head, "<p>".join(article), foot))
+        rows.append((i, "http://a.test", "".join(f"<div {a}>{b}</div>" for a, b in parts)))
+    found = texts(spark, rows, shard_bytes=5000)
+    assert found == {i: " ".join(article) for i, article in articles.items()}
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><p class=x>{}<p class=x>{}<p class=x>{}</div>",
+        "<article><div>{}</div><div>{}</div><div>{}</div></article>",
+        "<section><p>{}</section><section><p>{}<p>{}</section>",
+    ],
+)
+def test_a_quotation_stays_in_an_article_of_several_elements(spark, layout):
+    parts = {i: (prose(i, 60), prose(i + 50, 30), LEGAL * (i < 13)) for i in range(10, 20)}
+    rows = [(i, "http://a.test", layout.format(*part)) for i, part in parts.items()]
+    assert texts(spark, rows) == {i: " ".join(part).strip() for i, part in parts.items()}
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     rows = [
