@@ -4,12 +4,15 @@ Both sides are reduced to templates, and windows of those are joined on their ha
 match one item at one offset form an *alignment*. It is a leak if it is long enough and its slots
 are consistent: wherever the item repeats a value, the document repeats its own. Everything is a
 built-in Spark expression.
+
+Both sides are read twice: token by token, and with each run of numbers or of names merged into one
+slot. The second reading finds values of another length, such as "twenty-five" in place of "2.5".
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.llm.selection import ROW, identified, per_row, without_rows
@@ -17,7 +20,8 @@ from scorekit.llm.templates import NAME, is_placeholder, template, tokens
 from scorekit.operators.joins import broadcast_if_small
 from scorekit.runtime import checkpointed
 
-_ALIGNMENT = (*ROW, "item_id", "item_key", "item_tokens", "shift")
+_PAIR = (*ROW, "item_id", "item_key")
+_ALIGNMENT = (*_PAIR, "item_tokens", "is_merged", "shift")
 
 
 @dataclass(frozen=True)
@@ -49,19 +53,20 @@ def find_leaks(
     ``n_tokens``, and ``n_changed``, the slots with another value than in the item.
     """
     hits = _hits(identified(docs, id_column, text_column), _item_windows(benchmark, rule))
-    covered = hits.select(
-        *_ALIGNMENT, "position", F.posexplode(F.arrays_zip("kinds", "expected", "found"))
-    ).select(
+    parts = F.arrays_zip("kinds", "expected", "found", "places")
+    covered = hits.select(*_ALIGNMENT, "position", F.posexplode(parts)).select(
         *_ALIGNMENT,
         (F.col("position") + F.col("pos")).alias("position"),
+        _token_places("col.places", "col.found").alias("places"),
         F.col("col.kinds").alias("kind"),
         F.col("col.expected").alias("expected"),
         F.lower("col.found").alias("found"),
     )
     is_slot, is_same = is_placeholder(F.col("kind")), F.col("expected") == F.col("found")
     alignments = covered.groupBy(*_ALIGNMENT).agg(
-        F.min("position").alias("first_token"),
-        F.size(F.collect_set("position")).alias("n_tokens"),
+        F.min(F.array_min("places")).alias("first_token"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_tokens"),
+        F.size(F.collect_set("position")).alias("n_covered"),
         F.size(F.collect_set(F.when(~is_same, F.col("position")))).alias("n_changed"),
         F.collect_set(F.when(is_slot, F.struct("kind", "expected", "found"))).alias("bindings"),
         F.sort_array(F.collect_set(F.when(is_same, F.col("position")))).alias("unchanged"),
@@ -69,8 +74,8 @@ def find_leaks(
     needed = F.least("item_tokens", F.lit(rule.min_tokens))
     is_consistent = _conflicts(F.col("bindings")) <= rule.max_conflicts * F.size("bindings")
     is_quoted = _has_run(F.col("unchanged"), needed)
-    leaks = alignments.where((F.col("n_tokens") >= needed) & (is_consistent | is_quoted))
-    return leaks.select(*ROW, "item_id", "first_token", "n_tokens", "n_changed")
+    leaks = alignments.where((F.col("n_covered") >= needed) & (is_consistent | is_quoted))
+    return _once_each(leaks).select(*ROW, "item_id", "first_token", "n_tokens", "n_changed")
 
 
 def mark_contaminated(
@@ -114,33 +119,46 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Every window of every item, once for each template that its spellings have."""
+    """Every window of every item, once for each reading of each of its spellings."""
     items = benchmark.select("item_id", tokens("text").alias("written")).distinct()
     variants = items.where(F.size("written") >= rule.min_item_tokens).select(
         "item_id",
         F.xxhash64("written").alias("item_key"),
-        F.size("written").alias("item_tokens"),
-        F.least(F.size("written"), F.lit(rule.window)).alias("width"),
         template(F.col("written")).alias("own_symbols"),
         F.explode(_spellings(F.col("written"))).alias("written"),
     )
-    windows = _with_positions(variants.withColumn("symbols", template(F.col("written"))))
+    templated = variants.withColumn("symbols", template(F.col("written")))
+    readings = _readings(templated.withColumn("token_symbols", F.col("symbols")))
+    readings = readings.where(~(F.col("is_merged") & F.exists("bounds", _splits_name)))
+    windows = _with_positions(
+        readings.where(F.size("symbols") >= rule.min_item_tokens).withColumn(
+            "width", F.least(F.size("symbols"), F.lit(rule.window))
+        )
+    )
     kinds, expected = _window_of("symbols"), _window_of("written")
     # Two kinds of window must match word for word. One of mostly placeholders would match any table
     # of figures, and one whose names come from respelling would match any heading.
-    is_vague = 8 * F.size(F.filter(kinds, is_placeholder)) > 5 * F.col("width")
+    by_token = _tokens_under_window("token_symbols")
+    # Merging must not turn a few words and a list of figures into a short, common phrase.
+    judged = F.when(F.size("symbols") < rule.min_tokens, by_token).otherwise(kinds)
+    is_vague = 8 * F.size(F.filter(judged, is_placeholder)) > 5 * F.size(judged)
     new_names = F.zip_with(
-        kinds, _window_of("own_symbols"), lambda kind, own: (kind == NAME) & (own != NAME)
+        by_token,
+        _tokens_under_window("own_symbols"),
+        lambda kind, own: (kind == NAME) & (own != NAME),
     )
     is_verbatim = is_vague | F.array_contains(new_names, True)
+    # A whole item that matches word for word is found token by token.
+    is_needless = F.col("is_merged") & is_verbatim & (F.size("symbols") == F.col("width"))
     return checkpointed(
-        windows.select(
+        windows.where(~is_needless).select(
             "item_id",
             "item_key",
-            "item_tokens",
+            F.size("symbols").alias("item_tokens"),
+            "is_merged",
             "width",
             F.col("position").alias("item_position"),
-            F.xxhash64(kinds).alias("pattern"),
+            F.xxhash64("is_merged", kinds).alias("pattern"),
             is_verbatim.alias("is_verbatim"),
             _wording(is_verbatim, expected).alias("wording"),
             kinds.alias("kinds"),
@@ -161,6 +179,13 @@ def _spellings(written: Column) -> Column:
     return F.array_distinct(F.array(written, *recased, *reopened))
 
 
+def _splits_name(bound: Column) -> Column:
+    """Whether respelling left the rest of a name, which would then count as another name."""
+    own, respelt = F.col("own_symbols"), F.col("token_symbols")
+    around = F.array(F.get(own, bound - 1), F.get(own, bound), F.get(respelt, bound))
+    return F.forall(around, lambda symbol: symbol.eqNullSafe(NAME))
+
+
 def _lowered(written: Column) -> Column:
     return F.transform(written, lambda token: F.lower(token))
 
@@ -171,7 +196,7 @@ def _hits(rows: DataFrame, item_windows: DataFrame) -> DataFrame:
     The first join has one row per pattern. It discards nearly all windows before their words are
     copied, and keeps a common pattern from being paired with every item that has it.
     """
-    widths = item_windows.agg(F.collect_set("width")).first()[0]
+    widths = item_windows.agg(F.collect_set(F.struct("is_merged", "width"))).first()[0]
     patterns = item_windows.select("pattern", "is_verbatim").distinct()
     candidates = _document_windows(rows, widths).join(broadcast_if_small(patterns), "pattern")
     worded = candidates.withColumn("wording", _wording(F.col("is_verbatim"), F.col("found")))
@@ -180,22 +205,55 @@ def _hits(rows: DataFrame, item_windows: DataFrame) -> DataFrame:
     return hits.withColumn("shift", F.col("position") - F.col("item_position"))
 
 
-def _document_windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _document_windows(rows: DataFrame, widths: Sequence[tuple[bool, int]]) -> DataFrame:
     templated = rows.select(*ROW, tokens("text").alias("written")).withColumn(
         "symbols", template(F.col("written"))
     )
-    windows = _with_positions(
-        templated.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
+    plain, merged = (
+        F.lit(sorted(n for is_merged, n in widths if is_merged == reading)).cast("array<int>")
+        for reading in (False, True)
     )
+    width = F.explode(F.when(F.col("is_merged"), merged).otherwise(plain))
+    windows = _with_positions(_readings(templated).withColumn("width", width))
     return windows.select(
         *ROW,
         "position",
-        F.xxhash64(_window_of("symbols")).alias("pattern"),
+        _window_of("bounds").alias("places"),
+        F.xxhash64("is_merged", _window_of("symbols")).alias("pattern"),
         _window_of("symbols").alias("symbols"),
         _window_of("written").alias("found"),
     )
 
 
+def _readings(rows: DataFrame) -> DataFrame:
+    """Give ``written`` and ``symbols`` as they are, and again with runs of a placeholder merged.
+
+    ``bounds`` holds the token at which each entry begins, and last the number of tokens.
+    """
+    symbols, written, bounds = F.col("symbols"), F.col("written"), F.col("bounds")
+
+    def is_bound(place: Column) -> Column:
+        symbol = F.get(symbols, place)
+        return ~(symbol.eqNullSafe(F.get(symbols, place - 1)) & is_placeholder(symbol))
+
+    def joined(first: Column, entry: Column) -> Column:
+        return F.array_join(F.slice(written, first + 1, bounds[entry + 1] - first), " ")
+
+    places = F.sequence(F.lit(0), F.size(symbols))
+    read = rows.withColumn("is_merged", F.explode(F.lit([False, True]))).withColumn(
+        "bounds", F.when(F.col("is_merged"), F.filter(places, is_bound)).otherwise(places)
+    )
+    has_runs = F.size(bounds).between(1, F.size(symbols))
+    firsts = F.slice(bounds, 1, F.size(bounds) - 1)
+    merged = {
+        "symbols": F.transform(firsts, lambda first: symbols[first]),
+        "written": F.transform(firsts, joined),
+    }
+    return read.withColumns(
+        {name: F.when(has_runs, entries).otherwise(F.col(name)) for name, entries in merged.items()}
+    )
+
+
 def _with_positions(rows: DataFrame) -> DataFrame:
     last = F.size("symbols") - F.col("width")
     return rows.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
@@ -205,14 +263,45 @@ def _window_of(column: str) -> Column:
     return F.slice(column, F.col("position") + 1, F.col("width"))
 
 
+def _tokens_under_window(column: str) -> Column:
+    bounds, position = F.col("bounds"), F.col("position")
+    first, end = bounds[position], bounds[position + F.col("width")]
+    return F.slice(column, first + 1, end - first)
+
+
+def _token_places(first: str, entry: str) -> Column:
+    return F.sequence(first, F.col(first) + F.size(F.split(entry, " ")) - 1)
+
+
+def _once_each(leaks: DataFrame) -> DataFrame:
+    """Drop the leaks of the merged reading that overlap one already found of the same item."""
+    first, is_merged = F.col("first_token"), F.col("is_merged")
+    end, pair = first + F.col("n_tokens"), Window.partitionBy(*_PAIR)
+    earlier = pair.orderBy(first, is_merged, end.desc(), "shift")
+    reached = F.max(end).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    next_unmerged = F.min(F.when(~is_merged, first)).over(pair.orderBy(first.desc()))
+    overlaps = F.coalesce((reached > first) | (next_unmerged < end), F.lit(False))
+    return leaks.withColumn("is_known", is_merged & overlaps).where("NOT is_known")
+
+
 def _wording(is_verbatim: Column, written: Column) -> Column:
     return F.when(is_verbatim, F.xxhash64(F.lower(F.array_join(written, " ")))).otherwise(0)
 
 
 def _conflicts(bindings: Column) -> Column:
-    """Count the bindings that give an item's value a second one, or two of its names the same."""
-    names = F.filter(bindings, lambda binding: binding["kind"] == NAME)
-    values = F.transform(bindings, lambda binding: binding.dropFields("found"))
+    """Count the bindings that give an item's value a second one, or two of its names the same.
+
+    A run of names may take in a capitalised neighbour, so it agrees with a name that it contains.
+    """
+
+    def extends(binding: Column, other: Column) -> Column:
+        whole, part = (F.concat(F.lit(" "), each["found"], F.lit(" ")) for each in (binding, other))
+        is_same_name = (binding["kind"] == NAME) & (binding["expected"] == other["expected"])
+        return is_same_name & (whole != part) & whole.contains(part)
+
+    shortest = F.filter(bindings, lambda one: ~F.exists(bindings, lambda two: extends(one, two)))
+    names = F.filter(shortest, lambda binding: binding["kind"] == NAME)
+    values = F.transform(shortest, lambda binding: binding.dropFields("found"))
     return _repeats(values) + _repeats(names["found"])
 
 

@@ -79,6 +79,34 @@ def test_a_leak_reports_its_place_and_changed_slots(spark, benchmark):
     assert bag(places) == bag([(1, 3, 19, 8)])
 
 
+@pytest.mark.parametrize(("item", "in_context"), [(0, (2, 27)), (3, (3, 25))])
+def test_values_of_another_length_are_found_once(spark, item, in_context):
+    refills = [
+        QUESTION,
+        QUESTION.replace("2.5", "twenty-five"),
+        QUESTION.replace("2.5", "3/4"),
+        WALK.format("Mary Ann", "Jean Luc", "3/4", "twenty-five", "km", "Mary Ann", "Jean Luc"),
+    ]
+    texts = [
+        *refills,
+        f"Read This: Yesterday {refills[3]} Nobody knows.",
+        WALK.format("Mary Ann", "Jean Luc", "1/2", "forty-two", "m", "Eva Lou", "Karl Otto"),
+        WALK.format("Mary Ann", "Mary Ann", "1/2", "forty-two", "m", "Mary Ann", "Mary Ann"),
+    ]
+    benchmark = inline_rows(spark, [(1, refills[item])], "item_id long, text string")
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert bag(found.select("doc_id", "first_token", "n_tokens")) == bag(
+        [(0, 0, 19), (1, 0, 20), (2, 0, 20), (3, 0, 25), (4, *in_context)]
+    )
+
+
+def test_a_list_of_figures_is_not_taken_for_one_value(spark):
+    item = "What is the sum of 5 3 8 1 9 2 7 4 6 0 11 15"
+    benchmark = inline_rows(spark, [(1, item)], "item_id long, text string")
+    docs = documents(spark, [(1, item), (2, "What is the sum of 2 and 2?")])
+    assert bag(find_leaks(docs, benchmark).select("doc_id")) == bag([(1,)])
+
+
 def test_a_copy_is_found_whatever_its_capitals(spark):
     items = ["Name the river that Anna crossed", "list the moons near Saturn"]
     copies = [
