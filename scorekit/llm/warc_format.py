@@ -8,11 +8,17 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
+from itertools import chain, islice
+from math import inf
 from typing import BinaryIO, NamedTuple
 
 MAX_RECORD_BYTES = 2**30
 _MAX_HEADER_BYTES = 2**24
 _READ_BYTES = 2**13
+# A member that inflates to more is not held, but inflated again while it is scanned.
+_HELD_BYTES = 2**24
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
@@ -41,6 +47,33 @@ class _Damage(Exception):
     """A check failed; the message names it."""
 
 
+class _Inflated:
+    """The content of a gzip member, inflated as it is read and held until it is released."""
+
+    def __init__(self, file: BinaryIO, offset: int) -> None:
+        self._pieces = _inflate(file, offset)
+        self._held = bytearray()
+        self._start = self._place = 0
+
+    def seek(self, place: int) -> None:
+        self._place = place
+
+    def read(self, length: int) -> bytes:
+        begin = self._place - self._start
+        # Damage ends the content; it was noted when the member was measured.
+        with suppress(_Damage, StopIteration):
+            while len(self._held) < begin + length:
+                self._held += next(self._pieces)[0]
+        data = bytes(memoryview(self._held)[begin : begin + length])
+        self._place += len(data)
+        return data
+
+    def release(self, place: int) -> None:
+        n_bytes = min(place - self._start, len(self._held))
+        del self._held[:n_bytes]
+        self._start += n_bytes
+
+
 def digest(data: bytes) -> str:
     """SHA-1 in upper-case base32, as is customary in web archives."""
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -65,21 +98,25 @@ def salvage(file: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterato
     """Yield the valid records of a seekable file and the gaps between them, in order.
 
     Records may be plain or in gzip members. After a failed check the scan resumes at the next
-    member or version line that passes all checks. One record or member is in memory at a time; a
-    larger one than ``max_record_bytes`` becomes a gap.
+    member or version line that passes all checks. A member may be of any size, since it is read
+    record by record; a record larger than ``max_record_bytes`` becomes a gap.
+
+    A member that is cut off keeps the records before the cut. One that fails gzip's own checks
+    keeps those that a digest proves intact, unless it holds a single record, which fails with it.
     """
-    return _scan(file, max_record_bytes, may_inflate=True)
+    return _scan(file, file.seek(0, io.SEEK_END), max_record_bytes, may_inflate=True)
 
 
-def _scan(file: BinaryIO, limit: int, may_inflate: bool) -> Iterator[Record | Gap]:
-    size = file.seek(0, io.SEEK_END)
+def _scan(file: BinaryIO, size: int, limit: int, may_inflate: bool) -> Iterator[Record | Gap]:
     offset, gap = 0, None
     while offset < size:
+        _release(file, offset)
         try:
             if may_inflate and _read(file, offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                found = _member(file, offset, limit)
+                found, end, problem = _member(file, offset, limit)
             else:
-                found = [_record(file, offset, size, limit)]
+                record = _record(file, offset, size, limit)
+                found, end, problem = [record], offset + record.length, None
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
             offset = _next_restart(file, offset + 1, size)
@@ -87,29 +124,87 @@ def _scan(file: BinaryIO, limit: int, may_inflate: bool) -> Iterator[Record | Ga
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from found
-        offset, gap = offset + found[0].length, None
+        offset, gap = end, Gap(end, 0, problem) if problem else None
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _member(file: BinaryIO, offset: int, limit: int) -> list[Record | Gap]:
-    """Inflate and scan one gzip member. All that is in it is located by the member's bytes."""
-    inflater, content, end = zlib.decompressobj(wbits=31), io.BytesIO(), offset
+def _member(
+    file: BinaryIO, offset: int, limit: int
+) -> tuple[Iterator[Record | Gap], int, str | None]:
+    """Scan one gzip member: all that is in it, located by the member's bytes, its end and damage.
+
+    A damaged member ends with the last record that can be kept.
+    """
+    held, size, end, problem = io.BytesIO(), 0, offset, None
+    try:
+        for piece, end in _inflate(file, offset):
+            size += len(piece)
+            if size <= _HELD_BYTES:
+                held.write(piece)
+    except _Damage as damage:
+        problem = str(damage)
+
+    def items() -> Iterator[Record | Gap]:
+        content = held if size <= _HELD_BYTES else _Inflated(file, offset)
+        for item in _scan(content, size, limit, may_inflate=False):
+            is_suspect = problem == "bad_gzip" and isinstance(item, Record)
+            if is_suspect and (item.length == size or not _has_digest(item)):
+                item = Gap(item.offset, item.length, problem)
+            yield item
+
+    if problem:
+        ends = (item.offset + item.length for item in items() if isinstance(item, Record))
+        n_intact = max(ends, default=0)
+        if not n_intact:
+            raise _Damage(problem)
+        end = _end_of_content(file, offset, n_intact)
+        found = (item for item in items() if item.offset < n_intact)
+    else:
+        rest = items()
+        # Two gaps never follow each other.
+        first = list(islice(rest, 2))
+        if not any(isinstance(item, Record) for item in first):
+            raise _Damage(first[0].problem if first else "no_version_line")
+        found = chain(first, rest)
+    return (item._replace(offset=offset, length=end - offset) for item in found), end, problem
+
+
+def _inflate(
+    file: BinaryIO, offset: int, bytewise_from: float = inf
+) -> Iterator[tuple[bytes, int]]:
+    """Yield a member's content up to any damage, in pieces with their ends in the file."""
+    inflater = zlib.decompressobj(wbits=31)
     while not inflater.eof:
-        data = _read(file, end, _READ_BYTES)
+        data = _read(file, offset, _READ_BYTES if offset < bytewise_from else 1)
         if not data:
             raise _Damage("truncated")
+        before = inflater.copy()
         try:
-            content.write(inflater.decompress(data))
+            piece = inflater.decompress(data)
         except zlib.error as error:
-            raise _Damage("bad_gzip") from error
-        if content.tell() > limit:
-            raise _Damage("too_large")
-        end += len(data) - len(inflater.unused_data)
-    found = list(_scan(content, limit, may_inflate=False))
-    if not any(isinstance(item, Record) for item in found):
-        raise _Damage(found[0].problem if found else "no_version_line")
-    return [item._replace(offset=offset, length=end - offset) for item in found]
+            if len(data) == 1:
+                raise _Damage("bad_gzip") from error
+            # A failed call returns nothing, not even what came before the damage.
+            inflater, bytewise_from = before, offset
+            continue
+        offset += len(data) - len(inflater.unused_data)
+        yield piece, offset
+
+
+def _end_of_content(file: BinaryIO, offset: int, n_bytes: int) -> int:
+    """The first place in the file by which a member has given ``n_bytes`` of its content."""
+
+    def last_short_end(bytewise_from: float) -> int:
+        size, last = 0, offset
+        for piece, end in _inflate(file, offset, bytewise_from):
+            size += len(piece)
+            if size >= n_bytes:
+                break
+            last = end
+        return last
+
+    return last_short_end(bytewise_from=last_short_end(inf)) + 1
 
 
 def _record(file: BinaryIO, offset: int, size: int, limit: int) -> Record:
@@ -152,19 +247,30 @@ def _head(file: BinaryIO, offset: int) -> bytes:
 def _agrees(labelled: str, block: bytes) -> bool:
     """Check a digest in base32 or hex. A record need not have one, nor one of a known kind."""
     algorithm, _, value = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGESTS:
         return True
     raw = hashlib.new(algorithm, block).digest()
     return value.rstrip("=") in (base64.b32encode(raw).decode().lower().rstrip("="), raw.hex())
 
 
+def _has_digest(record: Record) -> bool:
+    return record.fields.get("warc-block-digest", "").lower().partition(":")[0] in _DIGESTS
+
+
 def _next_restart(file: BinaryIO, offset: int, size: int) -> int:
     for begin in range(offset, size, _READ_BYTES):
+        _release(file, begin)
         if found := _RESTART.search(_read(file, begin, _READ_BYTES + _RESTART_BYTES)):
             return begin + found.start()
     return size
 
 
+def _release(file: BinaryIO, offset: int) -> None:
+    """Let go of what lies before ``offset``, to which the scan does not return."""
+    if isinstance(file, _Inflated):
+        file.release(offset)
+
+
 def _read(file: BinaryIO, offset: int, length: int) -> bytes:
     file.seek(offset)
     return file.read(length)

@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
@@ -76,6 +77,45 @@ def test_an_archive_in_a_payload_is_left_alone_and_a_member_may_hold_many():
     assert scanned(b"") == []
 
 
+def test_the_size_limit_holds_for_each_record_of_a_member():
+    items = scanned(gzip.compress(b"".join(RECORDS)), max_record_bytes=2000)
+    assert blocks_of(items) == BLOCKS[:3] + BLOCKS[4:]
+    assert items[3].problem == "too_large"
+
+
+@pytest.mark.parametrize("cut", [0, 40])
+def test_a_huge_member_is_read_in_little_memory(cut):
+    record = encode_record({"WARC-Type": "resource"}, BLOCKS[3] * 16)
+    member = gzip.compress(record * 1000 + RECORDS[0], compresslevel=4)
+    tracemalloc.start()
+    try:
+        items = salvage(io.BytesIO(member[: len(member) - cut]), max_record_bytes=2**20)
+        kinds = Counter(type(item) for item in items)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kinds == ({Record: 1000, Gap: 1} if cut else {Record: 1001})
+    assert peak < 400 * len(record)
+
+
+@pytest.mark.parametrize("level", [0, 9])
+@pytest.mark.parametrize("n_later", [0, 2])
+def test_a_member_that_is_cut_off_keeps_its_earlier_records_once(level, n_later):
+    member = gzip.compress(b"".join(RECORDS), compresslevel=level)
+    later = b"".join(map(gzip.compress, RECORDS[:n_later]))
+    for cut in [*range(2, 9), *range(12, 60)]:
+        items = scanned(member[:-cut] + later)
+        assert blocks_of(items) == BLOCKS[: 5 + (cut < 9)] + BLOCKS[:n_later]
+        assert sum(isinstance(item, Gap) for item in items) == 1
+
+
+def test_a_member_with_a_wrong_checksum_keeps_the_records_that_a_digest_proves():
+    unproven = RECORDS[1].replace(b"WARC-Block-Digest", b"Remark")
+    items = scanned(gzip.compress(RECORDS[0] + unproven + RECORDS[2])[:-8] + bytes(8))
+    assert blocks_of(items) == [BLOCKS[0], BLOCKS[2]]
+    assert items[-1].problem == "bad_gzip"
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_odd_pages_make_the_round_trip(spark, tmp_path, compress):
     tricky, long = "é\r\n\r\nWARC/1.1\r\n\x00🙂", prose(1, 500_000)
