@@ -2,7 +2,8 @@
 
 A row's chunk and its place in it follow from its id and text alone. Groups of copies and hot
 sources are therefore spread evenly, a retried task sees just what the first attempt saw, and
-several passes over the chunks in one plan share one shuffle of the texts.
+several passes over the chunks in one plan share one shuffle of the texts. A row that is repeated
+often, id and all, is spread by the numbers of its copies.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,9 +17,13 @@ from pyspark.sql import functions as F
 
 from scorekit.llm.arrays import changes, find, runs
 from scorekit.llm.tasks import Columns, map_groups, utf8
+from scorekit.operators.joins import broadcast_if_small
+from scorekit.runtime import checkpointed
 
 CHUNK_BYTES = 2 * 2**20
 _BUCKETS_PER_PARTITION = 8
+# Equal rows are dealt out in lots, of which this many fill a chunk.
+_LOTS_PER_CHUNK = 16
 
 # Given a chunk in order, returns 64-bit keys and, for each, a small number for where it lies.
 KeyFinder = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
@@ -51,9 +56,37 @@ def in_chunks(
         *([F.struct(*carry).alias("carried")] if carry else []),
     )
     # A row without text still takes room.
-    n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + 64)).first()[0] or 0
-    n_chunks = n_bytes // chunk_bytes + 1
-    return rows.select(F.pmod("row_key", F.lit(n_chunks)).alias("chunk"), "*"), n_chunks
+    row_bytes = F.octet_length("text").cast("long") + 64
+    lot_bytes = chunk_bytes // _LOTS_PER_CHUNK
+    sizes = rows.groupBy("row_key").agg(F.count("*").alias("n"), F.sum(row_bytes).alias("n_bytes"))
+    is_crowd = (F.col("n") > 1) & (F.col("n_bytes") > lot_bytes)
+    n_bytes, has_crowds = sizes.agg(F.sum("n_bytes"), F.bool_or(is_crowd)).first()
+    n_chunks = (n_bytes or 0) // chunk_bytes + 1
+    dealt = rows.select(F.pmod("row_key", F.lit(n_chunks)).alias("chunk"), "*")
+    if not has_crowds:
+        return dealt, n_chunks
+    crowds = broadcast_if_small(checkpointed(sizes.where(is_crowd).select("row_key")))
+    lot_rows = F.greatest(F.floor(lot_bytes / row_bytes), F.lit(1))
+    spread = _in_lots(rows.join(crowds, "row_key", "left_semi"), lot_rows, n_chunks)
+    others = dealt.join(crowds, "row_key", "left_anti")
+    return others.unionByName(spread).select(*dealt.columns), n_chunks
+
+
+def _in_lots(rows: DataFrame, lot_rows: Column, n_chunks: int) -> DataFrame:
+    """Deal equal rows to the chunks in turn. A lot travels as one row, and is then expanded."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    lots = counted.withColumn(
+        "lot", F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / lot_rows) - 1))
+    )
+    carried = [F.to_json("carried")] if "carried" in rows.columns else []
+    first_chunk = F.pmod(F.xxhash64("row_key", *carried), F.lit(n_chunks))
+    dealt = lots.withColumn("chunk", (first_chunk + F.col("lot")) % n_chunks)
+    # With no number given, Spark would merge these partitions, which are small until expanded.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_copies = F.least(lot_rows, F.col("n") - F.col("lot") * lot_rows)
+    copies = F.explode(F.sequence(F.lit(1), n_copies))
+    expanded = dealt.repartition(partitions, "row_key", "chunk").withColumn("copy", copies)
+    return expanded.select("chunk", *rows.columns)
 
 
 def in_order(chunk: pa.Table) -> pa.Table:
