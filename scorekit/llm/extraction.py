@@ -6,13 +6,17 @@ substrings together. Those on many distinct pages are the host's template. The w
 removed and the unique runs kept, less what the markup itself shows to be no part of the article:
 repetition cannot reveal an advert or a reader's comment that appears only once.
 
-A large host is sorted in shards, yet its repeats are counted exactly. Each shard reports on how
-many pages it has each substring, and is told the host's totals for those that are repeats.
+A large host is sorted in shards, yet its repeats are counted exactly. Most windows of tokens occur
+once, and their fingerprints would outweigh the text. So the shards first compare marks: shortened
+fingerprints of the windows' anchors. A window whose mark is found once is in no other shard. For
+the others, and for its own repeats, a shard reports the window's whole fingerprint with its number
+of pages, and is told the host's total. Answers name a fingerprint by its rank within the shard.
 """
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.llm import arrays
+from scorekit.llm import arrays, rice
 from scorekit.llm.arrays import Ragged
-from scorekit.llm.html_blocks import Role, page_blocks
+from scorekit.llm.html_blocks import Block, Role, page_blocks
 from scorekit.llm.suffix_array import equal_windows
 from scorekit.llm.tasks import (
     SLICE_BYTES,
@@ -39,16 +43,27 @@ from scorekit.runtime import checkpointed
 # A slot with fewer words may be just a heading, and does not show where the article lies.
 _MIN_BODY_WORDS = 25
 # Counted like a window that is on every page with any text.
-_ANY_TEXT = 0
+_ANY_TEXT = np.uint64(0)
+# A window's anchor is the one with the least hash among this many overlapping parts of it.
+_ANCHOR_CHOICES = 3
+# Possible marks for each byte of a host's html. More make chance meetings rarer, but marks longer.
+_MARKS_PER_BYTE = 4
+# A bucket gets about as many windows as this many shards have.
+_SHARDS_PER_BUCKET = 4
+
+# A page's number of blocks, and the size of what is compressed after it.
+_PAGE_HEADER = struct.Struct("<IQ")
+# Words, slot, role, kinship and container, as unsigned 32-bit integers.
+_BLOCK_FIELDS = 5
 
 _SHARD = ("host", "shard")
+_BUCKET = ("host", "bucket")
 _HOST = "host long, shard long, n_shards long"
-_PAGE = "page_key long, page_id long, url string"
-_BLOCKS = (
-    "text binary, sizes array<int>, slots array<long>, roles array<byte>, kin array<int>, "
-    "containers array<int>"
-)
-_COUNTS = "host long, shard long, bucket long, windows array<long>, counts array<long>"
+_PAGE = "page_key long, page_id long, url string, blocks binary"
+_MARKS = "host long, shard long, bucket long, first_rank long, marks binary"
+_MATCHES = "host long, shard long, ranks binary"
+_COUNTS = "host long, shard long, bucket long, ranks binary, windows binary, counts binary"
+_TOTALS = "host long, shard long, ranks binary, counts binary"
 _EXTRACTED = "page_id long, url string, text string, n_repeated_words long, n_furniture_words long"
 
 
@@ -84,9 +99,11 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     has no host stands alone. Ids may be null or equal; repeated rows each get the same result.
     Other columns are ignored, and an empty table gives an empty table.
     """
-    shards = map_batches(_in_shards(pages, boilerplate), _parse, f"{_HOST}, {_PAGE}, {_BLOCKS}")
-    counts = map_groups(shards, _SHARD, partial(_count, boilerplate), _COUNTS)
-    repeats = map_groups(counts, ("host", "bucket"), partial(_total, boilerplate), _COUNTS)
+    shards = map_batches(_in_shards(pages, boilerplate), _parse, f"{_HOST}, {_PAGE}")
+    marks = map_groups(shards, _SHARD, partial(_mark, boilerplate), _MARKS)
+    matches = map_groups(marks, _BUCKET, _match, _MATCHES)
+    counts = map_group_pairs(shards, matches, _SHARD, partial(_count, boilerplate), _COUNTS)
+    repeats = map_groups(counts, _BUCKET, partial(_total, boilerplate), _TOTALS)
     extracted = map_group_pairs(shards, repeats, _SHARD, partial(_extract, boilerplate), _EXTRACTED)
     return extracted.select(
         "page_id",
@@ -130,15 +147,29 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             pages = [page_blocks(raw.decode(errors="replace")) for raw in part["html"].to_pylist()]
             yield {
                 **{name: part[name] for name in part.column_names},
-                "text": [" ".join(block.text for block in page).encode() for page in pages],
-                "sizes": [[block.text.count(" ") + 1 for block in page] for page in pages],
-                "slots": [[block.slot for block in page] for page in pages],
-                "roles": [[block.role for block in page] for page in pages],
-                "kin": [[block.kinship for block in page] for page in pages],
-                "containers": [[block.container for block in page] for page in pages],
+                "blocks": [_compressed(page) for page in pages],
             }
 
 
+def _compressed(page: list[Block]) -> bytes:
+    """A page's blocks as they are shuffled. Spark's default codec does little for prose."""
+    fields = [
+        (block.text.count(" ") + 1, block.slot, block.role, block.kinship, block.container)
+        for block in page
+    ]
+    text = " ".join(block.text for block in page).encode()
+    data = np.array(fields, np.int64).astype("<u4").tobytes("F") + text
+    return _PAGE_HEADER.pack(len(page), len(data)) + pa.Codec("zstd", 3).compress(data, True)
+
+
+def _expanded(page: bytes) -> tuple[np.ndarray, bytes]:
+    """The fields of a page's blocks, one row for each field, and its text."""
+    n_blocks, size = _PAGE_HEADER.unpack_from(page)
+    data = pa.decompress(page[_PAGE_HEADER.size :], size, "zstd", asbytes=True)
+    fields = np.frombuffer(data, "<u4", _BLOCK_FIELDS * n_blocks)
+    return fields.reshape(_BLOCK_FIELDS, n_blocks), data[fields.nbytes :]
+
+
 class _Stream:
     """The concatenated tokens of a shard's pages.
 
@@ -147,12 +178,12 @@ class _Stream:
     """
 
     def __init__(self, shard: pa.Table, width: int) -> None:
-        self.words = split_words(Ragged.of_bytes(shard["text"]))
-        self.block_sizes, self.slots, self.roles, self.kinships = (
-            pc.list_flatten(shard[name]).to_numpy() for name in ("sizes", "slots", "roles", "kin")
+        fields, texts = zip(*map(_expanded, shard["blocks"].to_pylist()))
+        self.words = split_words(Ragged.of_bytes(pa.array(texts, pa.large_binary())))
+        self.block_sizes, self.slots, self.roles, self.kinships, self.containers = np.concatenate(
+            fields, axis=1, dtype=np.int64
         )
-        self.containers = pc.list_flatten(shard["containers"]).to_numpy().astype(np.uint32)
-        n_blocks = pc.list_value_length(shard["sizes"]).to_numpy()
+        n_blocks = np.array([page.shape[1] for page in fields])
         self.block_pages = np.repeat(np.arange(len(shard)), n_blocks)
         self.page_numbers = np.unique(shard["page_key"].to_numpy(), return_inverse=True)[1]
 
@@ -171,7 +202,18 @@ class _Stream:
         tokens[self.separators[:, None] + np.arange(width)] = hash_all(contents)[:, None]
         self.tokens = Ragged(tokens, bounds)
         self.is_start = self.tokens.window_starts(width)
-        self.windows = arrays.window_hashes(tokens, width).view(np.int64)
+        self.width = width
+
+    @cached_property
+    def windows(self) -> np.ndarray:
+        """A fingerprint of the window at each place."""
+        return arrays.window_hashes(self.tokens.values, self.width)
+
+    def anchors(self, starts: np.ndarray) -> np.ndarray:
+        """A fingerprint that equal windows always share, and neighbouring ones often do."""
+        n_parts = min(_ANCHOR_CHOICES, self.width)
+        parts = arrays.window_hashes(self.tokens.values, self.width - n_parts + 1)
+        return arrays.mix(arrays.sliding(np.minimum, parts, n_parts)[starts])
 
     def per_word(self, per_block: np.ndarray) -> np.ndarray:
         return np.repeat(per_block, self.block_sizes)
@@ -182,58 +224,100 @@ class _Stream:
         return np.bincount(pairs[arrays.changes(pairs)] >> 32)
 
 
-def _count(boilerplate: Boilerplate, shard: pa.Table) -> Columns:
-    """Sort a shard's suffixes, and report the number of its pages that have each window.
+def _mark(boilerplate: Boilerplate, shard: pa.Table) -> Columns:
+    """Report a mark for each distinct anchor, unless the shard is all of its host."""
+    n_shards = shard["n_shards"][0].as_py()
+    # A filter ahead of this task would have the pages parsed and shuffled a second time.
+    if n_shards == 1:
+        return {}
+    stream = _Stream(shard, boilerplate.min_tokens)
+    anchors = _ranked(stream.anchors(np.flatnonzero(stream.is_start)))
+    marks = anchors // (2**64 // int(_MARKS_PER_BYTE * boilerplate.shard_bytes * n_shards))
+    keys, bounds = _in_buckets(shard, anchors)
+    return {
+        **keys,
+        "first_rank": bounds[:-1],
+        "marks": [*map(rice.pack_ascending, Ragged(marks, bounds))],
+    }
 
-    Windows are dealt by hash into as many buckets as the host has shards, so a bucket is about as
-    large as a shard. They travel in arrays, one for each shard and bucket.
-    """
+
+def _match(bucket: pa.Table) -> Columns:
+    """Tell each shard the ranks of its anchors whose marks were reported more than once."""
+    marks = _unpacked(bucket["marks"], rice.unpack_ascending)
+    ordered = np.sort(marks.values)
+    places, _ = arrays.find(ordered[~arrays.changes(ordered)], marks.values)
+    rows = marks.owners()[places]
+    ranks = bucket["first_rank"].to_numpy()[rows] + places - marks.bounds[rows]
+    firsts, sizes = arrays.runs(arrays.changes(rows))
+    return {
+        **{name: bucket[name].take(rows[firsts]) for name in _SHARD},
+        "ranks": [*map(rice.pack_ascending, Ragged.of_sizes(ranks, sizes))],
+    }
+
+
+def _count(boilerplate: Boilerplate, shard: pa.Table, matches: pa.Table) -> Columns:
+    """Sort a shard's suffixes, and report its number of pages for each window that may repeat."""
     stream = _Stream(shard, boilerplate.min_tokens)
     symbols = pa.array(stream.tokens.values).dictionary_encode().indices.to_numpy()
     starts, first = equal_windows(symbols, stream.is_start, boilerplate.min_tokens)
     n_with_text = len(np.unique(stream.page_numbers[stream.block_pages]))
     windows = np.append(stream.windows[starts[first]], _ANY_TEXT)
     counts = np.append(stream.count_pages(starts, np.cumsum(first) - 1), n_with_text)
-    n_shards = shard["n_shards"][0].as_py()
-    if n_shards == 1:
-        # These counts are the host's totals already.
-        is_repeat = counts >= boilerplate.min_pages
-        windows, counts = windows[is_repeat], counts[is_repeat]
-    return _bundled(shard, "bucket", windows % n_shards, windows, counts)
+
+    anchors = np.append(stream.anchors(starts[first]), _ANY_TEXT)
+    matched = _ranked(anchors)[_unpacked(matches["ranks"], rice.unpack_ascending).values]
+    is_matched = pc.is_in(anchors, value_set=pa.array(matched)).to_numpy(zero_copy_only=False)
+    # The count of a window without a match is the host's total already.
+    chosen = np.flatnonzero(is_matched | (counts >= boilerplate.min_pages))
+    chosen = chosen[np.argsort(windows[chosen])]
+    windows, counts = windows[chosen], counts[chosen]
+    ranks = np.searchsorted(_ranked(stream.windows[stream.is_start]), windows)
+    keys, bounds = _in_buckets(shard, windows)
+    return {
+        **keys,
+        "ranks": [*map(rice.pack_ascending, Ragged(ranks, bounds))],
+        "windows": [*map(rice.pack_ascending, Ragged(windows, bounds))],
+        "counts": [*map(rice.pack, Ragged(counts, bounds))],
+    }
 
 
 def _total(boilerplate: Boilerplate, bucket: pa.Table) -> Columns:
-    """Sum the shards' counts, and hand each repeat's total to the shards that have it."""
-    windows, counts = _unbundled(bucket)
-    shards = np.repeat(bucket["shard"].to_numpy(), pc.list_value_length(bucket["windows"]))
-    codes = pa.array(windows).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, counts).astype(np.int64)[codes]
-    is_repeat = totals >= boilerplate.min_pages
-    return _bundled(bucket, "shard", shards[is_repeat], windows[is_repeat], totals[is_repeat])
-
-
-def _bundled(
-    group: pa.Table, key: str, targets: np.ndarray, windows: np.ndarray, counts: np.ndarray
-) -> Columns:
-    """One row of windows and counts for each of the ``targets``, which go into column ``key``."""
-    order = np.argsort(targets)
-    firsts, sizes = arrays.runs(arrays.changes(targets[order]))
-    in_rows = partial(pa.ListArray.from_arrays, arrays.bounds_of(sizes))
+    """Sum the shards' counts, and answer each with its total, or with 0 if that is no repeat."""
+    windows = _unpacked(bucket["windows"], rice.unpack_ascending)
+    codes = pa.array(windows.values).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(codes, _unpacked(bucket["counts"], rice.unpack).values).astype(np.int64)
+    totals[totals < boilerplate.min_pages] = 0
     return {
-        **{name: pa.repeat(group[name][0], len(firsts)) for name in _SHARD},
-        key: targets[order[firsts]],
-        "windows": in_rows(windows[order]),
-        "counts": in_rows(counts[order]),
+        **{name: bucket[name] for name in (*_SHARD, "ranks")},
+        "counts": [*map(rice.pack, Ragged(totals[codes], windows.bounds))],
     }
 
 
-def _unbundled(bundles: pa.Table) -> list[np.ndarray]:
-    return [pc.list_flatten(bundles[name]).to_numpy() for name in ("windows", "counts")]
+def _ranked(hashes: np.ndarray) -> np.ndarray:
+    """A shard's distinct fingerprints in ascending order, whatever the order of its pages."""
+    hashes = np.sort(np.append(hashes, _ANY_TEXT))
+    return hashes[arrays.changes(hashes)]
+
+
+def _in_buckets(shard: pa.Table, hashes: np.ndarray) -> tuple[Columns, np.ndarray]:
+    """Cut ascending ``hashes`` into a row for each bucket: the rows' keys, and their bounds."""
+    n_buckets = (shard["n_shards"][0].as_py() - 1) // _SHARDS_PER_BUCKET + 1
+    buckets = ((hashes >> 32) * n_buckets) >> 32
+    firsts, sizes = arrays.runs(arrays.changes(buckets))
+    keys = {name: pa.repeat(shard[name][0], len(firsts)) for name in _SHARD}
+    return {**keys, "bucket": buckets[firsts]}, arrays.bounds_of(sizes)
+
+
+def _unpacked(column: pa.ChunkedArray, unpack: Callable[[bytes], np.ndarray]) -> Ragged:
+    rows = [unpack(data) for data in column.to_pylist()]
+    return Ragged.of_sizes(np.concatenate([np.empty(0, np.uint64), *rows]), [*map(len, rows)])
 
 
 def _extract(boilerplate: Boilerplate, shard: pa.Table, repeats: pa.Table) -> Columns:
     stream = _Stream(shard, boilerplate.min_tokens)
-    windows, totals = _unbundled(repeats)
+    ranks = _unpacked(repeats["ranks"], rice.unpack_ascending).values
+    windows = _ranked(stream.windows[stream.is_start])[ranks]
+    totals = _unpacked(repeats["counts"], rice.unpack).values.astype(np.int64)
     rows = pc.index_in(stream.windows, value_set=pa.array(windows)).fill_null(-1).to_numpy()
     support = np.append(totals, 0)[rows] * stream.is_start
     # For each word, the most pages that share a window over it, not counting its page's copies.

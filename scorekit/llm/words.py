@@ -27,7 +27,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for every word, the same in every batch."""
-        return hash_all(self.vocabulary.to_pylist())[self.codes.values]
+        return hash_all(self.vocabulary.to_numpy(zero_copy_only=False))[self.codes.values]
 
 
 def hash_all(pieces: Iterable[bytes | np.ndarray]) -> np.ndarray:

@@ -25,6 +25,17 @@ def texts(spark, rows, **settings) -> dict:
     return {row.page_id: row.text for row in found.collect()}
 
 
+def shuffled_bytes(node) -> int:
+    """What the exchanges of an executed plan wrote to disk. A reused exchange writes nothing."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(node.plan())
+    children, is_shuffle = node.children(), node.nodeName() == "Exchange"
+    own = node.metrics().apply("shuffleBytesWritten").value() if is_shuffle else 0
+    return own + sum(shuffled_bytes(children.apply(i)) for i in range(children.size()))
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
@@ -110,6 +121,33 @@ def test_a_notice_on_two_pages_goes_however_large_the_host(spark, shard_bytes):
     assert texts(spark, rows, shard_bytes=shard_bytes) == {i: prose(i, 40) for i, _, _ in rows}
 
 
+def test_a_host_of_many_shards_shuffles_fewer_bytes_than_its_html(spark):
+    rows = [(i, "http://a.test", plain_page(prose(i, 600))) for i in range(10, 410)]
+    found = extract_main_text(pages(spark, rows), Boilerplate(shard_bytes=100_000))
+    assert {row.page_id: row.text for row in found.collect()} == {
+        i: prose(i, 600) for i, _, _ in rows
+    }
+    n_shuffled = shuffled_bytes(found._jdf.queryExecution().executedPlan())
+    assert 0 < n_shuffled < sum(len(page.encode()) for _, _, page in rows)
+
+
+@pytest.mark.parametrize("shard_bytes", [1, 2000])
+@pytest.mark.parametrize("min_pages", [2, 3])
+def test_single_windows_are_neither_missed_nor_confused_across_shards(
+    spark, shard_bytes, min_pages
+):
+    # Phrases of exactly one window, each on two or three pages. With one byte for a shard there
+    # are far fewer marks than windows, so that nearly all of them meet by chance.
+    rows, expected = [], {}
+    for i in range(10, 70):
+        phrase, n_pages = (prose(100 + i // 5, 8), 2) if i % 5 < 2 else (prose(200 + i // 5, 8), 3)
+        remark = f"<div class=d>a{i} {phrase} b{i}</div>"
+        rows.append((i, "http://a.test", f"<div class=b>{prose(i, 60)}</div>{remark}"))
+        expected[i] = f"{prose(i, 60)} a{i} " + f"{phrase} " * (n_pages < min_pages) + f"b{i}"
+    found = texts(spark, rows, min_pages=min_pages, min_run_words=1, shard_bytes=shard_bytes)
+    assert found == expected
+
+
 def test_an_article_on_two_pages_outweighs_their_unique_remarks(spark):
     rows = [(i, "http://a.test", plain_page(prose(i, 40))) for i in range(10, 20)]
     for i in (20, 21):
